@@ -29,6 +29,11 @@ class Entity:
         """The surrogate id column."""
         return f"{self.name}_id"
 
+    @property
+    def values(self) -> tuple[str, ...]:
+        """The key and the attributes, in the order of the table."""
+        return tuple(name for name in self.table.columns if name in self.key + self.attributes)
+
     @property
     def stamp(self) -> str:
         """What `load_dttm` is called once the table is joined to the others."""

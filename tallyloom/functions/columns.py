@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,10 +13,24 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
 
+def summed(*columns: str) -> list[Column]:
+    """Aggregates that add up partial sums or counts under their own names."""
+    return named(**{column: f"sum({column})" for column in columns})
+
+
 def listed(columns: Iterable[str]) -> str:
     return ", ".join(columns)
 
 
+def quoted(text: str) -> str:
+    """Text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def one_of(value: str, texts: Sequence[str]) -> str:
+    return f"{value} IN ({listed(map(quoted, texts))})" if texts else "false"
+
+
 def all_present(columns: Iterable[str]) -> str:
     """True if none of the columns is null."""
     return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
@@ -26,3 +40,9 @@ def null_names(columns: Iterable[str]) -> str:
     """The names of the columns that are null, joined by commas; empty if there are none."""
     names = listed(f"if({column} IS NULL, '{column}', NULL)" for column in columns)
     return f"concat_ws(',', {names})"
+
+
+def stacked(names: Sequence[str], rows: Iterable[Sequence[str]]) -> str:
+    """Turn each input row into several, one per list of expressions, in a single scan."""
+    rows = list(rows)
+    return f"stack({len(rows)}, {listed(map(listed, rows))}) AS ({listed(names)})"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timezone
 
 DAYS_TO_COMPLETE = "datediff(order_completion_date, order_created_date)"
 
@@ -22,8 +22,8 @@ def period(day: str) -> str:
     return f"date_format({day}, 'yyyy-MM')"
 
 
-def date_literal(day: date) -> str:
-    return f"DATE'{day:%Y-%m-%d}'"
+def date_literal(day: date | None) -> str:
+    return f"DATE'{day.isoformat()}'" if day else "date(NULL)"
 
 
 def moment_literal(moment: date | datetime) -> str:
@@ -35,6 +35,11 @@ def moment_literal(moment: date | datetime) -> str:
     return f"TIMESTAMP_NTZ'{moment.isoformat(sep=' ')}'"
 
 
+def utc_now() -> datetime:
+    """The present moment in the form of a load stamp."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def periods_between(first: str, last: str) -> list[str]:
     """All months from `first` to `last` inclusive, as YYYY-MM."""
     start, end = (datetime.strptime(text, "%Y-%m") for text in (first, last))

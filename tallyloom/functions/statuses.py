@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+from tallyloom.functions.columns import one_of
+
 # The life of an order, first to last. Sources may send statuses beyond these.
 LIFE_CYCLE = ("created", "in progress", "delivery", "done")
-OPEN_STATUSES = LIFE_CYCLE[:-1]
 
+IS_KNOWN = one_of("order_status", LIFE_CYCLE)
+IS_OPEN = one_of("order_status", LIFE_CYCLE[:-1])
 IS_DONE = "order_status = 'done'"
 # A null status is neither done nor not done.
 IS_NOT_DONE = "order_status <> 'done'"
 
 
-def status_in(statuses: tuple[str, ...]) -> str:
-    return "order_status IN (" + ", ".join(f"'{status}'" for status in statuses) + ")"
-
-
 def progress(status: str) -> str:
     """A status's place in the life cycle, from 1; 0 for null and for any other status."""
     places = " ".join(f"WHEN '{name}' THEN {place}" for place, name in enumerate(LIFE_CYCLE, 1))

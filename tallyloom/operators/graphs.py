@@ -1,0 +1,121 @@
+"""Connected components and random-walk scores, as joins and aggregations over edge tables.
+
+Every step of an iteration is staged, so plans stay short and a lost executor repeats one step only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tallyloom.functions.columns import named, stacked
+from tallyloom.operators.joins import lookup, lookup_id
+from tallyloom.operators.ranking import best_per_group
+from tallyloom.storage.scratch import scratch_folder, stage, stage_measured
+
+MAX_WALK_ITERATIONS = 200
+
+_BOTH_WAYS = stacked(("a", "b"), [("a", "b"), ("b", "a")])
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """One row per `node` with an edge to another, and a `component` shared by all it can reach.
+
+    `edges` has the columns `a` and `b`, of any orderable type. In each step every node merges into
+    the neighbour, or itself, with the greatest hash. That shrinks the graph by a constant factor
+    however its nodes are numbered, so a chain of n nodes takes about log n ever cheaper steps
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    """
+    with scratch_folder(edges.sparkSession) as scratch:
+        merges = []
+        while True:
+            both_ways = edges.where("a <> b").selectExpr(_BOTH_WAYS).distinct()
+            edges, left = stage_measured(both_ways, scratch, edges="count(*)")
+            if merges and not left["edges"]:
+                return stage(_composed(merges))
+            merges.append(_merge_targets(edges, seed=len(merges)))
+            edges = _renamed(_renamed(edges.where("a < b"), "a", merges[-1]), "b", merges[-1])
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    def luck(node: str) -> str:
+        return f"xxhash64({seed}, {node})"
+
+    luckiest = best_per_group(edges, ["a"], [luck("b")], keep=["b"])
+    return luckiest.selectExpr("a AS node", f"if({luck('a')} > {luck('b')}, a, b) AS component")
+
+
+def _renamed(edges: DataFrame, end: str, targets: DataFrame) -> DataFrame:
+    found = lookup(edges, targets.withColumnRenamed("node", end), [end])
+    return found.drop(end).withColumnRenamed("component", end)
+
+
+def _composed(merges: list[DataFrame]) -> DataFrame:
+    """Follow the merges to their end, starting from the last and smallest."""
+    final = merges[-1]
+    for earlier in reversed(merges[:-1]):
+        onward = final.selectExpr("node AS component", "component AS _final")
+        final = lookup(earlier, onward, ["component"], "left").selectExpr(
+            "node", "coalesce(_final, component) AS component"
+        )
+    return final
+
+
+def walk_scores(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """PageRank of the nodes of a two-sided graph: `node`, its `degree` and a `score` averaging 1.
+
+    `links` holds distinct pairs of bigint `node` and `via`. With probability `damping` a walker
+    goes from a node to one of its vias and on to one of that via's nodes; otherwise it jumps to
+    any node. Weight flows along the links in two hops, so nodes that share a via are never paired.
+
+    The scores solve (I - damping * W) x = 1 - damping. W is symmetric once nodes are weighted by
+    1 / degree, so conjugate gradients apply, and need a third of the passes of power iteration.
+    When no residual exceeds `tolerance * (1 - damping)`, no score is off by more than `tolerance`
+    of its value.
+    """
+    with scratch_folder(links.sparkSession) as scratch:
+        links = stage(links, scratch)
+        state = links.groupBy("node").agg(*named(degree="count(*)"))
+        state = state.selectExpr(
+            "*", "0D AS score", f"{1 - damping!r}D AS residual", "1D AS direction"
+        )
+        for iteration in range(MAX_WALK_ITERATIONS):
+            state, sums = stage_measured(_with_effect(state, links, damping), scratch, **_SUMS)
+            # The first step sets every score to 1, which gives each component its right total.
+            step, turn = _step_sizes(sums) if iteration else (1.0, 0.0)
+            residual = f"residual - {step!r}D * effect"
+            state = state.selectExpr(
+                "node",
+                "degree",
+                f"score + {step!r}D * direction AS score",
+                f"{residual} AS residual",
+                f"{residual} + {turn!r}D * direction AS direction",
+            )
+            if state.where(f"abs(residual) > {tolerance * (1 - damping)!r}D").isEmpty():
+                return stage(state.selectExpr("node", "degree", "score"))
+    raise ArithmeticError(f"scores did not reach a tolerance of {tolerance}")
+
+
+# The inner products that a step of conjugate gradients needs.
+_SUMS = {
+    "residuals": "sum(residual * residual / degree)",
+    "curvature": "sum(direction * effect / degree)",
+    "overlap": "sum(residual * effect / degree)",
+    "effects": "sum(effect * effect / degree)",
+}
+
+
+def _with_effect(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """Add the `effect` of moving along `direction`: (I - damping * W) applied to it."""
+    sent = lookup_id(links, state.selectExpr("node", "direction / degree AS share"), "node")
+    passed_on = sent.groupBy("via").agg(*named(share="avg(share)"))
+    received = lookup_id(links, passed_on, "via").groupBy("node").agg(*named(inflow="sum(share)"))
+    return state.join(received, "node").selectExpr(
+        *state.columns, f"direction - {damping!r}D * inflow AS effect"
+    )
+
+
+def _step_sizes(sums: dict) -> tuple[float, float]:
+    """How far to move along the direction, and how much of it the next direction keeps."""
+    step = sums["residuals"] / sums["curvature"]
+    remaining = sums["residuals"] - 2 * step * sums["overlap"] + step * step * sums["effects"]
+    return step, max(remaining, 0.0) / sums["residuals"]

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import listed
 
-# A broadcast table of this many bigint ids takes about 100 MB.
-MAX_BROADCAST_IDS = 2_000_000
+# A broadcast table of this many short keys, such as ids, takes a few tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,11 +35,16 @@ def lookup_id(rows: DataFrame, table: DataFrame, id_column: str, how: str = "inn
     return rows.join(renamed, F.expr(f"~{id_column} = ~_lookup_id"), how).drop("_lookup_id")
 
 
-def broadcast_if_few(ids: DataFrame, row_count: int) -> DataFrame:
-    """Mark a counted list of ids for broadcast; a longer one is left to a shuffled join."""
-    return F.broadcast(ids) if row_count <= MAX_BROADCAST_IDS else ids
+def few(row_count: int) -> bool:
+    """Whether a list of that many short keys is safe to broadcast."""
+    return row_count <= MAX_BROADCAST_KEYS
+
+
+def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
+    """Mark a counted list of short keys for broadcast; a longer one is left to a shuffled join."""
+    return F.broadcast(keys) if few(row_count) else keys
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same columns, matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of the frames, with columns matched by name; one that a frame lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

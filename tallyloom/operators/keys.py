@@ -6,12 +6,12 @@ task that is run again after losing its executor therefore hands out the same id
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyloom.functions.columns import listed, named
-from tallyloom.operators.joins import lookup_id
+from tallyloom.functions.columns import listed
+from tallyloom.operators.sequences import in_sequence
 
 LANES = 16_384
 
@@ -31,29 +31,11 @@ def with_new_ids(rows: DataFrame, id_column: str, key: Sequence[str], last_id: i
 
 
 def with_consecutive_ids(
-    rows: DataFrame,
-    id_column: str,
-    key: Sequence[str],
-    last_id: int,
-    stage: Callable[[DataFrame], DataFrame],
+    rows: DataFrame, id_column: str, key: Sequence[str], last_id: int
 ) -> DataFrame:
     """Number rows with a unique `key` from `last_id + 1` in key order, without gaps.
 
-    The keys are cut into ranges that are numbered separately and then shifted by the sizes of the
-    ranges before them. Range bounds come from a sample, so `stage` must write the cut down before
-    it is counted. Only the sizes, one row per range, pass through a single task.
+    This takes a distributed sort, which `with_new_ids` does without.
     """
-    ranges = stage(
-        rows.repartitionByRange(*key).selectExpr("*", "bigint(spark_partition_id()) AS _range")
-    )
-    shifts = (
-        ranges.groupBy("_range")
-        .agg(*named(size="count(*)"))
-        .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size AS _shift")
-    )
-    numbered = ranges.selectExpr(
-        "*", f"row_number() OVER (PARTITION BY _range ORDER BY {listed(key)}) AS _place"
-    )
-    return lookup_id(numbered, shifts, "_range").selectExpr(
-        *rows.columns, f"{last_id}L + _shift + _place AS {id_column}"
-    )
+    numbered = in_sequence(rows.selectExpr("*", "true AS _all"), ["_all"], key)
+    return numbered.selectExpr(*rows.columns, f"{last_id}L + place AS {id_column}")

@@ -12,31 +12,35 @@ from tallyloom.functions.dates import moment_literal
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.keys import with_new_ids
 
-ACTIONS = ("inserted", "updated", "unchanged", "kept")
-
 
 def merge(
-    target: DataFrame, incoming: DataFrame, entity: Entity, run_time: datetime, last_id: int
+    target: DataFrame,
+    incoming: DataFrame,
+    entity: Entity,
+    run_time: datetime,
+    last_id: int,
+    changed_only: bool = False,
 ) -> DataFrame:
     """The rows of `target` after upserting `incoming`, which has one row per complete key.
 
     Every target row with an incoming key takes its attributes, nulls included, and is stamped with
-    `run_time`. Other keys are inserted under ids above `last_id`. Two columns are added: `action`
-    is 'inserted', 'updated', 'unchanged' (matched, but equal) or 'kept' (not matched), and
-    `previous` holds the attributes that an updated row had.
+    `run_time`; with `changed_only`, only if a value differs. Other keys are inserted under ids
+    above `last_id`. Two columns are added: `action` is 'inserted', 'updated', 'unchanged' (matched,
+    but equal) or 'kept' (not matched), and `previous` holds the attributes an updated row had.
 
     A full outer join would do this in one step, but Spark can neither broadcast one nor split its
     hot partitions, and a target may repeat a key, or a null, any number of times.
     """
     stamp = moment_literal(run_time)
     attributes = f"struct({listed(entity.attributes)})"
+    stamped = f"_new <> {attributes}" if changed_only else "_new IS NOT NULL"
 
     versions = incoming.selectExpr(*entity.key, f"{attributes} AS _new")
     existing = lookup(target, versions, entity.key, "left").selectExpr(
         entity.id,
         *entity.key,
         *(f"if(_new IS NULL, {name}, _new.{name}) AS {name}" for name in entity.attributes),
-        f"if(_new IS NULL, load_dttm, {stamp}) AS load_dttm",
+        f"if({stamped}, {stamp}, load_dttm) AS load_dttm",
         f"""CASE WHEN _new IS NULL THEN 'kept'
                  WHEN _new = {attributes} THEN 'unchanged'
                  ELSE 'updated' END AS action""",
@@ -52,4 +56,4 @@ def merge(
 
 def unknown_keys(incoming: DataFrame, target: DataFrame, entity: Entity) -> DataFrame:
     """The incoming rows, one per key, whose key no row of `target` has."""
-    return incoming.join(target.select(*entity.key).distinct(), list(entity.key), "left_anti")
+    return incoming.join(target.selectExpr(*entity.key).distinct(), list(entity.key), "left_anti")

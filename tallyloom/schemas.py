@@ -9,7 +9,8 @@ from dataclasses import dataclass
 class Table:
     """A table's name, its columns with their Spark types, and what its rows must satisfy.
 
-    A `monthly` table is stored by report period, the month in which an order was created.
+    A `monthly` table is stored by report period, the month in which an order was created, and
+    must require the column that tells it.
     """
 
     name: str
@@ -18,9 +19,9 @@ class Table:
     required: tuple[str, ...] = ()
     monthly: bool = False
 
-    @property
-    def ddl(self) -> str:
-        return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
+
+def ddl(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
 def _ids(*entities: str) -> dict[str, str]:
@@ -78,13 +79,14 @@ EXT_CUSTOMERS = Table("ext_customers", _CUSTOMER)
 
 # Staging and quarantine
 
-STAGED_SOURCE_ROWS = Table("staged_source_rows", SOURCE_ROW)
-NULL_KEY_ROWS = Table(
-    "null_key_rows", {"source": "string"} | SOURCE_ROW | {"null_columns": "string"}
-)
+_SOURCE = {"source": "string"}
+UNIFIED_SOURCE_ROWS = Table("unified_source_rows", SOURCE_ROW)
+STAGED_SOURCE_ROWS = Table("staged_source_rows", _SOURCE | SOURCE_ROW)
+NULL_KEY_ROWS = Table("null_key_rows", _SOURCE | SOURCE_ROW | {"null_columns": "string"})
+
 _RESOLUTION = _ids("source_order", "product", "craftsman", "customer") | _ORDER_STATE
 STAGED_ORDERS = Table("staged_orders", _RESOLUTION)
-UNRESOLVED_ORDERS = Table("unresolved_orders", _RESOLUTION)
+UNRESOLVED_ORDERS = Table("unresolved_orders", _RESOLUTION | {"unknown_keys": "string"})
 
 # Warehouse
 
@@ -105,24 +107,15 @@ F_ORDER = Table(
     required=tuple(_without(_FACT, "order_completion_date", "order_status")),
     monthly=True,
 )
-VALUE_CHANGES = Table(
-    "value_changes",
-    {
-        "table_name": "string",
-        "row_id": "bigint",
-        "column_name": "string",
-        "old_value": "string",
-        "new_value": "string",
-    }
-    | _STAMP,
-)
 REMOVED_DUPLICATES = Table(
     "removed_duplicates", {"table_name": "string"} | _ids("removed", "kept") | _STAMP
 )
 
 # Marts
 
-_CUSTOMER_MONTH = _CUSTOMER | {
+_CUSTOMER_MONTH = {
+    "id": "bigint",
+    **_CUSTOMER,
     "customer_expenses": "decimal(15,2)",
     "platform_money": "bigint",
     "count_order": "bigint",
@@ -138,32 +131,30 @@ _CUSTOMER_MONTH = _CUSTOMER | {
 }
 CUSTOMER_REPORT = Table(
     "customer_report",
-    {"id": "bigint"} | _CUSTOMER_MONTH,
+    _CUSTOMER_MONTH,
     "id",
-    required=("id", *_without(_CUSTOMER_MONTH, "median_time_order_completed")),
+    required=tuple(_without(_CUSTOMER_MONTH, "median_time_order_completed")),
     monthly=True,
 )
-CUSTOMER_REPORT_REJECTS = Table(
-    "customer_report_rejects", _CUSTOMER_MONTH | {"bad_columns": "string"}
-)
 
-_CRAFTSMAN_MONTH = {
-    "craftsman_id": "bigint",
-    "report_period": "string",
-    "craftsman_name": "string",
-    "craftsman_money": "decimal(38,2)",
-    "platform_money": "bigint",
-    "avg_price_order": "decimal(15,2)",
-    "median_time_order_completed": "decimal(10,1)",
-    "count_order": "bigint",
-    "count_customer": "bigint",
-    "count_order_done": "bigint",
-    "top_product_type": "string",
-}
 CRAFTSMAN_REPORT = Table(
     "craftsman_report",
-    _CRAFTSMAN_MONTH,
-    required=("craftsman_id", "report_period", "count_order", "count_customer"),
+    {
+        "id": "bigint",
+        "craftsman_id": "bigint",
+        "report_period": "string",
+        "craftsman_name": "string",
+        "craftsman_money": "decimal(38,2)",
+        "platform_money": "bigint",
+        "avg_price_order": "decimal(15,2)",
+        "median_time_order_completed": "decimal(10,1)",
+        "count_order": "bigint",
+        "count_customer": "bigint",
+        "count_order_done": "bigint",
+        "top_product_type": "string",
+    },
+    "id",
+    required=("id", "craftsman_id", "report_period", "count_order", "count_customer"),
     monthly=True,
 )
 
@@ -176,5 +167,42 @@ ORDER_DETAIL = Table(
     SOURCE_ROW
     | {"diff_order_date": "int", "report_period": "string", "last_load_dttm": "timestamp_ntz"},
     "order_id",
+    required=("order_id", "report_period"),
     monthly=True,
 )
+CUSTOMER_SKETCHES = Table(
+    "customer_sketches",
+    {
+        "report_period": "string",
+        "product_type": "string",
+        "count_order": "bigint",
+        "customers": "binary",
+    },
+)
+
+# What the streaming jobs keep
+
+RECEIVED_ORDERS = Table("received_orders", EXT_PRODUCTS_ORDERS.columns)
+RECEIVED_CUSTOMERS = Table("received_customers", EXT_CUSTOMERS.columns)
+STREAMED_ORDER_STATES = Table(
+    "streamed_order_states", _RESOLUTION, required=("order_created_date",), monthly=True
+)
+STREAMED_FACT = Table("streamed_fact", _FACT)
+LOAD_ACTIVITY = Table(
+    "load_activity",
+    {
+        "load_date": "date",
+        "count_order": "bigint",
+        "count_order_done": "bigint",
+        "count_order_not_done": "bigint",
+        "oldest_created_date": "date",
+        "seven_day_orders": "bigint",
+    },
+)
+_OPEN_ORDER = _ids("order", "customer") | {
+    "order_created_date": "date",
+    "order_status": "string",
+    "age_days": "int",
+}
+OVERDUE_ORDERS = Table("overdue_orders", _OPEN_ORDER)
+RECENT_OPEN_ORDERS = Table("recent_open_orders", _OPEN_ORDER)

@@ -12,7 +12,7 @@ from tallyloom.entities import DIMENSION_KEY_COLUMNS
 from tallyloom.functions.columns import all_present, named, null_names
 from tallyloom.operators.joins import lookup, union_all
 from tallyloom.schemas import SOURCE_ROW, Table
-from tallyloom.session import side_by_side
+from tallyloom.session import side_by_side, together
 from tallyloom.sources.tables import check_table, read_table
 
 
@@ -60,34 +60,36 @@ EXTERNAL = Source(
 SOURCES = (SOURCE1, SOURCE2, SOURCE3, EXTERNAL)
 
 HAS_COMPLETE_KEYS = all_present(DIMENSION_KEY_COLUMNS)
+NULL_KEY_COLUMNS = null_names(DIMENSION_KEY_COLUMNS)
 
+# One bit per source, so that `bit_or` tells which sources a group's rows come from.
+SOURCE_BITS = {source.name: 1 << place for place, source in enumerate(SOURCES)}
+SOURCE_BIT = "CASE source {} END".format(
+    " ".join(f"WHEN '{name}' THEN {bit}" for name, bit in SOURCE_BITS.items())
+)
 
-def read_source_tables(
-    spark: SparkSession, folder: str, sources: Sequence[Source] = SOURCES
-) -> dict[Table, DataFrame]:
-    """The sources' tables, after checking that none lacks or mistypes a column."""
-
-    def checked(table: Table) -> DataFrame:
-        check_table(spark, folder, table)
-        return read_table(spark, folder, table)
 
+def check_sources(spark: SparkSession, folder: str, sources: Sequence[Source] = SOURCES) -> None:
+    """Raise if a table of the sources lacks or mistypes a column."""
     tables = [table for source in sources for table in source.tables]
-    return dict(zip(tables, side_by_side(spark, checked, tables)))
+    side_by_side(spark, lambda table: check_table(spark, folder, table), tables)
 
 
-def completed_orders(source: Source, tables: dict[Table, DataFrame]) -> DataFrame:
+def completed_orders(
+    spark: SparkSession, folder: str, source: Source, how: str = "inner"
+) -> DataFrame:
     """A source's orders joined to their partners: `source`, the 19 columns, and `copies`.
 
-    An order without a partner gives no row, and one with two different partners gives two.
-    Identical partner rows are joined once and counted in `copies`, or the orders of a large
-    customer would multiply with the copies of that customer's row.
+    An order without a partner gives no row, or with `how="left"` one with null `copies`; an order
+    with two different partners gives two. Identical partner rows are joined once and counted in
+    `copies`, or the orders of a large customer would multiply with the copies of their row.
     """
-    rows = tables[source.orders]
+    rows = read_table(spark, folder, source.orders)
     copies = ["1L"]
     for partner in source.partners:
         copies.append(f"{partner.supplies}_copies")
-        distinct = tables[partner.table].groupBy(*partner.table.columns)
-        rows = lookup(rows, distinct.agg(*named(**{copies[-1]: "count(*)"})), partner.on)
+        distinct = read_table(spark, folder, partner.table).groupBy(*partner.table.columns)
+        rows = lookup(rows, distinct.agg(*named(**{copies[-1]: "count(*)"})), partner.on, how)
     return rows.selectExpr(
         f"'{source.name}' AS source", *SOURCE_ROW, f"{' * '.join(copies)} AS copies"
     )
@@ -96,24 +98,25 @@ def completed_orders(source: Source, tables: dict[Table, DataFrame]) -> DataFram
 def read_source_rows(
     spark: SparkSession, folder: str, sources: Sequence[Source] = SOURCES
 ) -> DataFrame:
-    """The rows of all sources: `source` and the 19 columns, with ids that are the source's own.
+    """The checked rows of all sources: `source` and the 19 columns, with the sources' own ids.
 
     Repeated orders stay. Loads aggregate by key anyway, so removing them first would shuffle the
     widest rows of the whole run for nothing.
     """
-    tables = read_source_tables(spark, folder, sources)
-    return union_all(completed_orders(source, tables) for source in sources).drop("copies")
+    _, rows = together(
+        spark,
+        lambda: check_sources(spark, folder, sources),
+        lambda: union_all(completed_orders(spark, folder, source) for source in sources),
+    )
+    return rows.drop("copies")
 
 
 def distinct_rows(source_rows: DataFrame) -> DataFrame:
     """Each 19-column row once, whichever sources have it; null equals null."""
-    return source_rows.selectExpr(*SOURCE_ROW).distinct()
+    return source_rows.drop("source").distinct()
 
 
 def null_key_rows(source_rows: DataFrame) -> DataFrame:
     """The distinct rows that can never match in the warehouse, with the `null_columns` at fault."""
-    return (
-        source_rows.where(f"NOT {HAS_COMPLETE_KEYS}")
-        .distinct()
-        .selectExpr("*", f"{null_names(DIMENSION_KEY_COLUMNS)} AS null_columns")
-    )
+    incomplete = source_rows.where(f"NOT {HAS_COMPLETE_KEYS}").distinct()
+    return incomplete.selectExpr("*", f"{NULL_KEY_COLUMNS} AS null_columns")

@@ -55,6 +55,10 @@ class Star:
         """A dimension with its stamp renamed, such as `customer_load_dttm`, ready to be joined."""
         return self.dimensions[entity].withColumnRenamed("load_dttm", entity.stamp)
 
+    def known(self, rows: DataFrame, entity: Entity) -> DataFrame:
+        """The rows whose id the dimension has; for aggregates with few rows per id."""
+        return rows.join(self.dimensions[entity].selectExpr(entity.id), entity.id)
+
     def orders(self, dimensions: Sequence[Entity] = DIMENSIONS, how: str = "inner") -> DataFrame:
         """The fact rows that all `dimensions` know, with their attributes and stamps.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.columns import listed
-from tallyloom.schemas import Table
+from tallyloom.schemas import Table, ddl
 
 
 class SchemaMismatch(ValueError):
@@ -17,23 +17,27 @@ def table_path(folder: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(table_path(folder, table))
+    return spark.read.schema(ddl(table.columns)).parquet(table_path(folder, table))
 
 
 def check_table(spark: SparkSession, folder: str, table: Table) -> None:
     """Raise unless the stored table has every declared column with its declared type.
 
     A declared schema alone would read a missing column as nulls, and a load would then overwrite
-    good values with them. Additional columns are fine.
+    good values with them.
     """
-    stored = dict(spark.read.parquet(table_path(folder, table)).dtypes)
+    require_columns(dict(spark.read.parquet(table_path(folder, table)).dtypes), table, folder)
+
+
+def require_columns(found: dict[str, str], table: Table, where: str) -> None:
+    """Raise unless `found` has the table's columns and types. Additional columns are fine."""
     problems = [
-        f"{name} is {stored[name]}, not {declared}" if name in stored else f"{name} is missing"
+        f"{name} is {found[name]}, not {declared}" if name in found else f"{name} is missing"
         for name, declared in table.columns.items()
-        if stored.get(name) != declared
+        if found.get(name) != declared
     ]
     if problems:
-        raise SchemaMismatch(f"{table_path(folder, table)}: {'; '.join(problems)}")
+        raise SchemaMismatch(f"{table.name} in {where}: {'; '.join(problems)}")
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:

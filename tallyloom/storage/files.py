@@ -3,30 +3,27 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def unused_path(parent: str) -> str:
+    return f"{parent.rstrip('/')}/tallyloom-{uuid.uuid4().hex}"
+
+
 class Files:
     """The file system that holds `root`, with the session's configuration."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(root).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The names in a folder, sorted; none if it does not exist."""
-        return [status.getPath().getName() for status in self._listing(folder)]
-
-    def last_name(self, folder: str) -> str | None:
-        listing = self._listing(folder)
-        return listing[len(listing) - 1].getPath().getName() if len(listing) else None
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -47,23 +44,12 @@ class Files:
             self._fs.delete(draft, False)
             raise FileExistsError(path)
 
-    def make_own_folder(self, parent: str) -> OwnFolder:
-        """Make a folder under `parent` with a name that nothing else has."""
-        path = f"{parent.rstrip('/')}/tallyloom-{uuid.uuid4().hex}"
+    @contextmanager
+    def own_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder under `parent`, and remove that folder alone when the block ends."""
+        path = unused_path(parent)
         self._fs.mkdirs(self._path(path))
-        return OwnFolder(path, lambda: self._fs.delete(self._path(path), True))
-
-    def _listing(self, folder: str):
-        if not self.exists(folder):
-            return []
-        listing = self._fs.listStatus(self._path(folder))
-        getattr(self._jvm, "java.util.Arrays").sort(listing)
-        return listing
-
-
-class OwnFolder:
-    """A folder that this process made, and the only kind that the library ever removes."""
-
-    def __init__(self, path: str, remove):
-        self.path = path
-        self.remove = remove
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)

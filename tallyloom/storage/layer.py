@@ -1,11 +1,11 @@
 """Publishing Parquet tables so that readers never see half of a change.
 
-Data is only ever written to new folders. A small numbered JSON file then names the folders that
-make up each table, and creating that file is the commit::
+Spark only ever writes to new folders. A small numbered JSON file then names the folders that make
+up each table, and creating that file is the commit::
 
     <root>/_commits/0000000007.json
-    <root>/d_customer/write=w3f9.../part-*.parquet
-    <root>/f_order/write=wa01.../report_period=2024-11/part-*.parquet
+    <root>/data/write=w3f9.../dataset=d_customer/month=all/part-*.parquet
+    <root>/data/write=wa01.../dataset=f_order/month=2024-11/part-*.parquet
 
 A job that dies before it commits has changed nothing, and a monthly table keeps the folders of
 the months that a job did not touch.
@@ -15,24 +15,22 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.functions.columns import all_present, listed
-from tallyloom.functions.dates import period
+from tallyloom.functions.columns import all_present
 from tallyloom.operators.constraints import ConstraintViolation
-from tallyloom.schemas import Table
-from tallyloom.sources.tables import SchemaMismatch, empty_table, read_table, table_path
+from tallyloom.schemas import Table, ddl
+from tallyloom.sources.tables import empty_table, read_table, require_columns, table_path
 from tallyloom.storage.files import Files
-from tallyloom.storage.scratch import write_measured
+from tallyloom.storage.months import WHOLE_TABLE, grouped_by_month, in_months, month_of
+from tallyloom.storage.scratch import observed
 
-MONTH = "report_period"
-# Stands in for the month in tables that are not stored by month.
-WHOLE_TABLE = "all"
-# Appends to one month are merged into fewer files once there are more than this many.
-MAX_APPENDS = 32
+# The appends to one month are rewritten as a single folder once there are more than this many.
+MAX_APPENDS = 64
 
 
 class ConcurrentCommit(RuntimeError):
@@ -41,8 +39,9 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class Written:
-    """The aggregates of a write, and `read` for its rows with any undeclared columns they had."""
+    """What one write added. `read` gives its rows with any undeclared columns they had."""
 
+    row_counts: dict[Table, int]
     measures: dict
     read: Callable[[], DataFrame]
 
@@ -53,7 +52,7 @@ class Layer:
     Writes are visible through this object at once and to everyone else after `commit`, all of
     them together. A table that was never written here is read from `<initial>/<name>.parquet`,
     which is never changed; `initial` defaults to the root, so a folder of plain Parquet tables is
-    a layer too.
+    a layer too. One job at a time may write to a layer.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial: str | None = None):
@@ -61,10 +60,10 @@ class Layer:
         self.root = root.rstrip("/")
         self._files = Files(spark, self.root)
         self._frames: dict[tuple, DataFrame] = {}
-        name = self._files.last_name(f"{self.root}/_commits") or ""
-        self.version = int(name.removesuffix(".json")) if name[:1].isdigit() else 0
+        self.version = self._latest_version()
         commit = self._read_commit(self.version) if self.version else {}
         self._tables: dict[str, dict] = commit.get("tables", {})
+        self._last_ids: dict[str, int] = commit.get("last_ids", {})
         self.properties: dict = commit.get("properties", {})
         self.initial = initial or commit.get("initial")
 
@@ -80,7 +79,7 @@ class Layer:
 
     def is_empty(self, table: Table) -> bool:
         """Whether the layer holds the table without any rows. Reads no data."""
-        return self.holds(table) and not self._tables[table.name]["folders"]
+        return self.holds(table) and not self._months(table)
 
     def definition(self, table: Table) -> Table:
         """The table's columns and constraints as they were stored."""
@@ -88,62 +87,85 @@ class Layer:
         columns, required = dict(stored["columns"]), tuple(stored["required"])
         return Table(table.name, columns, stored["primary_key"], required, stored["monthly"])
 
+    def folders(self, table: Table, months: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders that make up the table, or some months of it, for any reader."""
+        return [
+            f"{self.root}/data/{folder}"
+            for month, folders in sorted(self._months(table).items())
+            if months is None or month in months
+            for folder in folders
+        ]
+
     def read(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
-        """The table, or only the given YYYY-MM months of a monthly one."""
+        """The table as it is now, or only the given YYYY-MM months of a monthly one.
+
+        Later writes do not change the DataFrame, so it can be used to compute them.
+        """
         if not self.holds(table):
             given = read_table(self.spark, self.initial or self.root, table)
             return given if months is None else given.where(in_months(table, months))
-        if self.definition(table).columns != table.columns:
-            raise SchemaMismatch(f"{table.name} in {self.root} was stored with other columns")
-        by_month = self._tables[table.name]["folders"]
-        wanted = sorted(by_month if months is None else by_month.keys() & set(months))
-        folders = tuple(folder for month in wanted for folder in by_month[month])
-        return self._read_folders(table, folders)
+        require_columns(self.definition(table).columns, table, self.root)
+        return self._read_folders(table, self.folders(table, months))
 
     def last_id(self, table: Table) -> int:
-        """The highest primary key the table ever held, so that no id is given out twice."""
-        if self.holds(table):
-            return self._tables[table.name]["last_id"] or 0
-        return self.read(table).selectExpr(f"coalesce(max({table.primary_key}), 0)").first()[0]
+        """The highest id ever written or reserved, so that no id is given out twice."""
+        return self._last_ids.get(table.name, 0)
 
     # Writing
 
+    def reserve_ids(self, table: Table, up_to: int | None) -> None:
+        self._last_ids[table.name] = max(self.last_id(table), up_to or 0)
+
     def create(self, table: Table) -> None:
         """Make the table empty and restart its ids, whether or not it existed."""
-        self._register(table, {}, last_id=None)
+        self.clear(table)
+        self._last_ids.pop(table.name, None)
 
     def create_if_missing(self, *tables: Table) -> None:
         for table in tables:
-            if not self.exists(table):
-                self.create(table)
+            if not self.holds(table):
+                self.clear(table)
+
+    def clear(self, table: Table, months: Collection[str] | None = None) -> None:
+        """Take all rows, or those of some months, out of the table. Their files stay."""
+        kept = {} if months is None else self._months(table)
+        self._tables[table.name] = {
+            "columns": table.columns,
+            "primary_key": table.primary_key,
+            "required": list(table.required),
+            "monthly": table.monthly,
+            "months": {month: kept[month] for month in kept if month not in months},
+        }
 
-    def overwrite(self, table: Table, rows: DataFrame, **measures: str) -> Written:
-        """Replace the table by `rows`. Keyword arguments are aggregates to take while writing."""
-        return self._write(table, rows, {}, measures)
+    def append(self, table: Table, rows: DataFrame, **measures: str) -> Written:
+        """Add rows. Keyword arguments are aggregates to take while writing them."""
+        return self._write(grouped_by_month(rows, table), {table: "true"}, measures)
 
-    def replace_months(
-        self, table: Table, rows: DataFrame, months: Collection[str] | None, **measures: str
+    def overwrite(
+        self, table: Table, rows: DataFrame, months: Collection[str] | None = None, **measures: str
     ) -> Written:
-        """Replace some months by `rows`, which must all lie in them. None means all months."""
-        if months is None:
-            return self.overwrite(table, rows, **measures)
-        stored = self._tables[table.name]["folders"]
-        others = {month: folders for month, folders in stored.items() if month not in months}
-        return self._write(table, rows, others, measures, allowed_months=months)
+        """Replace the table, or the months that `rows` lie in, by `rows`."""
+        self.clear(table, months)
+        return self.append(table, rows, **measures)
 
-    def append(self, table: Table, rows: DataFrame, **measures: str) -> Written:
-        """Add rows, creating the table if the layer does not hold it."""
-        stored = self._tables[table.name]["folders"] if self.holds(table) else {}
-        written = self._write(table, rows, stored, measures)
-        stored = self._tables[table.name]["folders"]
-        crowded = [month for month, folders in stored.items() if len(folders) > MAX_APPENDS]
-        if crowded:
-            self.replace_months(table, self.read(table, crowded).hint("rebalance"), crowded)
-        return written
+    def divide(
+        self, rows: DataFrame, condition: str, table: Table, otherwise: Table, **measures: str
+    ) -> Written:
+        """In one pass, append the rows that meet `condition` to `table` and the rest elsewhere.
+
+        Rows for a monthly table should come `grouped_by_month`, or straight from its own files.
+        """
+        routes = {table: f"({condition}) IS TRUE", otherwise: f"({condition}) IS NOT TRUE"}
+        return self._write(rows, routes, measures)
 
     def commit(self) -> None:
         """Publish everything written since the last commit."""
-        state = {"tables": self._tables, "properties": self.properties, "initial": self.initial}
+        state = {
+            "tables": self._tables,
+            "last_ids": self._last_ids,
+            "properties": self.properties,
+            "initial": self.initial,
+        }
         try:
             self._files.create_text(self._commit_path(self.version + 1), json.dumps(state))
         except FileExistsError as error:
@@ -151,100 +173,82 @@ class Layer:
         self.version += 1
 
     def superseded_folders(self, keep_commits: int = 1) -> list[str]:
-        """Data folders that none of the last `keep_commits` commits uses.
+        """Folders that earlier commits used and none of the last `keep_commits` does.
 
-        The library deletes nothing that an earlier run wrote. Hand these to the storage's own
-        clean-up while no job is writing: a running job's uncommitted folders are listed too.
+        The library deletes nothing that an earlier run wrote; hand these to the storage's own
+        clean-up once no reader can still be working on an older commit.
         """
-        versions = range(max(self.version - keep_commits, 0) + 1, self.version + 1)
-        used = {
-            f"{name}/{folder}"
-            for version in versions
-            for name, stored in self._read_commit(version)["tables"].items()
-            for folders in stored["folders"].values()
+        last_use = {
+            folder: version
+            for version in range(1, self.version + 1)
+            for stored in self._read_commit(version)["tables"].values()
+            for folders in stored["months"].values()
             for folder in folders
         }
-        found = [
-            f"{name}/{folder}"
-            for name, stored in self._tables.items()
-            for write in self._files.names(f"{self.root}/{name}")
-            for folder in self._folders_of(name, write, stored["monthly"]).values()
-        ]
-        return [f"{self.root}/{folder}" for folder in found if folder not in used]
-
-    def _write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        kept: dict[str, list[str]],
-        measures: dict[str, str],
-        allowed_months: Collection[str] | None = None,
-    ) -> Written:
-        types = dict(rows.dtypes)
-        wrong = [name for name, declared in table.columns.items() if types.get(name) != declared]
-        if wrong:
-            raise SchemaMismatch(f"rows for {table.name} lack or mistype {listed(wrong)}")
-        types = table.columns | types
-        rows = rows.selectExpr(*types)
-        if table.monthly:
-            if MONTH not in types:
-                rows = rows.selectExpr("*", f"{_month_of(table)} AS {MONTH}")
-            # Few, well-sized files per month; a large month is spread over many tasks.
-            rows = rows.hint("rebalance", MONTH)
-
-        checks = {"row_count": "count(*)"}
-        if table.primary_key:
-            checks["highest_id"] = f"max({table.primary_key})"
-        if table.required:
-            checks["incomplete"] = f"count_if(NOT {all_present(table.required)})"
-        write = f"write=w{uuid.uuid4().hex}"
-        path = f"{self.root}/{table.name}/{write}"
-        measured = write_measured(rows, path, checks | measures, MONTH if table.monthly else None)
-        if measured.get("incomplete"):
-            raise ConstraintViolation(
-                f"{measured['incomplete']} rows for {table.name} hold null in a required column"
-            )
-
-        new = self._folders_of(table.name, write, table.monthly) if measured["row_count"] else {}
-        if allowed_months is not None and not new.keys() <= set(allowed_months):
-            raise ConstraintViolation(f"rows for {table.name} lie outside the replaced months")
-        folders = {month: list(paths) for month, paths in kept.items()}
-        for month, folder in new.items():
-            folders.setdefault(month, []).append(folder)
-        ids = [self._tables.get(table.name, {}).get("last_id"), measured.get("highest_id")]
-        self._register(table, folders, max((i for i in ids if i is not None), default=None))
-        as_written = replace(table, columns=types)
-        return Written(measured, lambda: self._read_folders(as_written, tuple(new.values())))
-
-    def _register(self, table: Table, folders: dict[str, list[str]], last_id: int | None) -> None:
-        self._tables[table.name] = {
-            "columns": table.columns,
-            "primary_key": table.primary_key,
-            "required": list(table.required),
-            "monthly": table.monthly,
-            "last_id": last_id,
-            "folders": folders,
-        }
+        expired = self.version - max(keep_commits, 1)
+        return sorted(f"{self.root}/data/{f}" for f, use in last_use.items() if use <= expired)
+
+    def _write(self, rows: DataFrame, routes: dict[Table, str], measures: dict) -> Written:
+        """Write each row to the table whose condition it meets.
 
-    def _folders_of(self, table_name: str, write: str, monthly: bool) -> dict[str, str]:
-        if not monthly:
-            return {WHOLE_TABLE: write}
-        names = self._files.names(f"{self.root}/{table_name}/{write}")
-        prefix = f"{MONTH}="
-        return {n.removeprefix(prefix): f"{write}/{n}" for n in names if n.startswith(prefix)}
+        Columns named with a leading underscore serve the measures only and are not stored.
+        """
+        columns = {name: kind for name, kind in rows.dtypes if not name.startswith("_")}
+        for table, condition in routes.items():
+            require_columns(columns, table, "the rows to write")
+            measures = measures | _checks(table, condition)
+        columns = next(iter(routes)).columns | columns
 
-    def _read_folders(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
+        write = f"write=w{uuid.uuid4().hex}"
+        measured = _save(rows, list(columns), routes, measures, f"{self.root}/data/{write}")
+        for table in routes:
+            if incomplete := measured.get(f"{table.name}_incomplete"):
+                raise ConstraintViolation(f"{table.name}: {incomplete} rows lack a required value")
+
+        counts = {table: measured[f"{table.name}_rows"] for table in routes}
+        self.create_if_missing(*routes)
+        folders = []
+        for table in filter(counts.get, routes):
+            self.reserve_ids(table, measured.get(f"{table.name}_last_id"))
+            folders += self._add_folders(table, write, measured[f"{table.name}_months"])
+        as_written = Table(write, columns)
+        return Written(counts, measured, lambda: self._read_folders(as_written, folders))
+
+    def _add_folders(self, table: Table, write: str, months: list[str]) -> list[str]:
+        added = {month: f"{write}/dataset={table.name}/month={month}" for month in months}
+        for month, folder in added.items():
+            self._months(table).setdefault(month, []).append(folder)
+        if crowded := [month for month in added if len(self._months(table)[month]) > MAX_APPENDS]:
+            self.overwrite(table, self.read(table, crowded), crowded)
+        return [f"{self.root}/data/{folder}" for folder in added.values()]
+
+    def _months(self, table: Table) -> dict[str, list[str]]:
+        return self._tables[table.name]["months"]
+
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         """Folders never change, so a frame over them, with its file listing, can be used again."""
         if not folders:
             return empty_table(self.spark, table)
-        key = (table.ddl, folders)
+        key = (table.name, *folders)
         if key not in self._frames:
-            base = f"{self.root}/{table.name}"
-            reader = self.spark.read.schema(table.ddl).option("basePath", base)
-            files = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-            self._frames[key] = files.selectExpr(*table.columns)
+            reader = self.spark.read.schema(ddl(table.columns | {"month": "string"}))
+            files = reader.option("basePath", f"{self.root}/data").parquet(*folders)
+            # Taken from the folder's name, a filter on the period skips whole folders.
+            from_folder = {"report_period": "month AS report_period"} if table.monthly else {}
+            self._frames[key] = files.selectExpr(*(from_folder.get(c, c) for c in table.columns))
         return self._frames[key]
 
+    def _latest_version(self) -> int:
+        """Commits are numbered from 1 without gaps, so a search finds the last without a listing."""
+
+        def is_free(version: int) -> bool:
+            return not self._files.exists(self._commit_path(version))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(1, free), True, lo=free // 2, key=is_free)
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
 
@@ -252,12 +256,29 @@ class Layer:
         return json.loads(self._files.read_text(self._commit_path(version)))
 
 
-def _month_of(table: Table) -> str:
-    return MONTH if MONTH in table.columns else period("order_created_date")
-
-
-def in_months(table: Table, months: Collection[str]) -> str:
-    """The condition that a row of a monthly table lies in one of the YYYY-MM months."""
-    if not months:
-        return "false"
-    return f"{_month_of(table)} IN ({listed(repr(month) for month in sorted(months))})"
+def _checks(table: Table, condition: str) -> dict[str, str]:
+    checks = {"rows": f"count_if({condition})", "months": f"array('{WHOLE_TABLE}')"}
+    if table.monthly:
+        checks["months"] = f"collect_set(if({condition}, month, NULL))"
+    if table.primary_key:
+        checks["last_id"] = f"max({table.primary_key})"
+    if table.required:
+        checks["incomplete"] = f"count_if({condition} AND NOT {all_present(table.required)})"
+    return {f"{table.name}_{name}": aggregate for name, aggregate in checks.items()}
+
+
+def _save(
+    rows: DataFrame, columns: list[str], routes: dict[Table, str], measures: dict, path: str
+) -> dict:
+    datasets = " ".join(f"WHEN {when} THEN '{table.name}'" for table, when in routes.items())
+    months = " ".join(f"WHEN {when} THEN {month_of(table)}" for table, when in routes.items())
+    placed = rows.selectExpr("*", f"CASE {datasets} END AS dataset", f"CASE {months} END AS month")
+    placed, observation = observed(placed, measures)
+    first, *others = routes
+    if others or first.monthly:
+        partitions = ["dataset", "month"]
+        placed.selectExpr(*columns, *partitions).write.parquet(path, partitionBy=partitions)
+    else:
+        # Named outright, a single folder needs no sort by partition.
+        placed.selectExpr(*columns).write.parquet(f"{path}/dataset={first.name}/month={WHOLE_TABLE}")
+    return observation.get

@@ -7,12 +7,12 @@ tells the planner its true size.
 from __future__ import annotations
 
 import tempfile
-import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tallyloom.functions.columns import named
-from tallyloom.storage.files import Files
+from tallyloom.storage.files import Files, unused_path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,8 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+        return folder
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
     return context.getCheckpointDir()
@@ -29,44 +29,38 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path in the shared folder, for output that the caller gave no place for."""
-    return f"{shared_folder(spark)}/tallyloom-{uuid.uuid4().hex}"
+    return unused_path(shared_folder(spark))
 
 
-def write_measured(
-    rows: DataFrame, path: str, measures: dict[str, str], partition_by: str | None = None
-) -> dict:
-    """Write new Parquet files and return aggregates of the rows, taken while they are written."""
-    observation = Observation()
-    if measures:
-        rows = rows.observe(observation, *named(**measures))
-    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
-    return observation.get if measures else {}
-
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder to stage in, removed again at the end of the `with` block."""
+    parent = shared_folder(spark)
+    return Files(spark, parent).own_folder(parent)
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Stage rows that a lazily returned DataFrame will read, and that therefore stay."""
-    return Scratch(rows.sparkSession).stage(rows)
 
+def observed(rows: DataFrame, measures: dict[str, str]) -> tuple[DataFrame, Observation]:
+    """Attach aggregates that Spark takes while the rows are written, at no extra pass."""
+    observation = Observation()
+    return rows.observe(observation, *named(**measures)), observation
 
-class Scratch:
-    """A new folder for staged results. As a context manager it is removed at the end."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        parent = shared_folder(spark)
-        self._folder = Files(spark, parent).make_own_folder(parent)
 
-    def __enter__(self) -> Scratch:
-        return self
+def stage(
+    rows: DataFrame, folder: str | None = None, spark: SparkSession | None = None
+) -> DataFrame:
+    """Write rows down and read them back, in their own session or in `spark`.
 
-    def __exit__(self, *error) -> None:
-        self._folder.remove()
+    Without a `folder` they stay in the shared folder, as a lazily returned DataFrame needs them to.
+    The batch of a stateful stream is best read back elsewhere: its session cannot plan adaptively.
+    """
+    spark = spark or rows.sparkSession
+    path = unused_path(folder or shared_folder(spark))
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        return self.stage_measured(rows)[0]
 
-    def stage_measured(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
-        """Stage rows and return them with the given aggregates, at no extra pass."""
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        measured = write_measured(rows, path, measures)
-        return self._spark.read.schema(rows.schema).parquet(path), measured
+def stage_measured(
+    rows: DataFrame, folder: str | None = None, **measures: str
+) -> tuple[DataFrame, dict]:
+    """Stage rows and return them with the given aggregates over them."""
+    rows, observation = observed(rows, measures)
+    return stage(rows, folder), observation.get
