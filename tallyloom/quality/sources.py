@@ -1,0 +1,150 @@
+"""What a load would lose, merge or have to choose between, found before it runs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyloom.entities import DIMENSIONS, ENTITIES, ORDER, SOURCE_ORDER_KEY, Entity
+from tallyloom.functions.columns import all_present, listed, named, stacked, summed
+from tallyloom.operators.joins import lookup, union_all
+from tallyloom.sources.orders import (
+    HAS_COMPLETE_KEYS,
+    SOURCE_BIT,
+    SOURCE_BITS,
+    Source,
+    completed_orders,
+)
+from tallyloom.sources.tables import read_table
+from tallyloom.storage.layer import Layer
+
+# One shape for the keys of all dimensions: `detail` is an email or a description.
+_ANY_KEY = ("entity", "name", "detail", "price")
+
+
+def row_accounting(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+    """One row that follows a source's orders from its table down to loadable order keys."""
+    distinct = (
+        completed_orders(spark, folder, source, "left")
+        .selectExpr("*", "copies IS NOT NULL AS matched")
+        .groupBy("matched", *SOURCE_ORDER_KEY, *_other_columns())
+        .agg(*named(repeats="sum(coalesce(copies, 1))"))
+    )
+    keys = distinct.groupBy("matched", *SOURCE_ORDER_KEY).agg(
+        *summed("repeats"), *named(variants="count(*)")
+    )
+    received = read_table(spark, folder, source.orders).selectExpr("count(*) AS order_rows")
+    totals = {
+        "order_rows": "sum(order_rows)",
+        "unmatched_rows": "sum(repeats) FILTER (WHERE NOT matched)",
+        "joined_rows": "sum(repeats) FILTER (WHERE matched)",
+        "distinct_rows": "sum(variants) FILTER (WHERE matched)",
+        "null_key_rows": f"sum(variants) FILTER (WHERE matched AND NOT {HAS_COMPLETE_KEYS})",
+        "order_keys": f"count_if(matched AND {HAS_COMPLETE_KEYS})",
+    }
+    return union_all([keys, received]).selectExpr(
+        f"'{source.name}' AS source",
+        *(f"coalesce({total}, 0) AS {name}" for name, total in totals.items()),
+    )
+
+
+def _other_columns() -> list[str]:
+    return [name for entity in ENTITIES for name in (entity.id, *entity.attributes)]
+
+
+def unmatched_orders(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+    """The orders that the source's own joins drop, with the partner that is `missing`."""
+    ids = ("order_id", "craftsman_id", "product_id", "customer_id")
+    orders = read_table(spark, folder, source.orders).selectExpr(*ids)
+    for partner in source.partners:
+        known = read_table(spark, folder, partner.table).selectExpr(*partner.on).distinct()
+        found = known.selectExpr("*", f"true AS has_{partner.supplies}")
+        orders = lookup(orders, found, partner.on, "left")
+    lacks = listed(f"nvl2(has_{p.supplies}, NULL, '{p.supplies}')" for p in source.partners)
+    missing = f"if(size(array_compact(array({lacks}))) > 1, 'both', coalesce({lacks}))"
+    return (
+        orders.where(f"NOT {all_present(f'has_{p.supplies}' for p in source.partners)}")
+        .selectExpr(f"'{source.name}' AS source", *ids, f"{missing} AS missing")
+        .groupBy("source", *ids, "missing")
+        .agg(*named(row_count="count(*)"))
+    )
+
+
+def _any_key(dimension: Entity) -> list[str]:
+    """The dimension's key in the shape of `_ANY_KEY`, and then whether it is complete."""
+    padding = ["CAST(NULL AS decimal(15,2))"] * (3 - len(dimension.key))
+    return [f"'{dimension.name}'", *dimension.key, *padding, all_present(dimension.key)]
+
+
+def key_conflicts(source_rows: DataFrame) -> DataFrame:
+    """The natural keys that come with more than one version of their attributes."""
+    version = ("text_attribute", "date_attribute")
+    mentions = [[*_any_key(d), *(*d.attributes, "date(NULL)")[:2]] for d in DIMENSIONS]
+    return (
+        source_rows.selectExpr(
+            "source", "order_created_date", stacked([*_ANY_KEY, "complete", *version], mentions)
+        )
+        .where("complete")
+        .groupBy(*_ANY_KEY, *version)
+        .agg(
+            *named(
+                sources=f"bit_or({SOURCE_BIT})",
+                earliest="min(order_created_date)",
+                latest="max(order_created_date)",
+            )
+        )
+        .groupBy(*_ANY_KEY)
+        .agg(
+            *named(
+                version_count="count(*)",
+                source_count="bigint(bit_count(bit_or(sources)))",
+                first_order_date="min(earliest)",
+                last_order_date="max(latest)",
+            )
+        )
+        .where("version_count > 1")
+    )
+
+
+def order_collisions(source_rows: DataFrame) -> DataFrame:
+    """The order keys under which several source orders, or several states, become one fact row."""
+    return (
+        source_rows.where(all_present(SOURCE_ORDER_KEY))
+        .selectExpr("*", f"struct({listed(ORDER.attributes)}) AS state")
+        .groupingSets(
+            [[*SOURCE_ORDER_KEY, "source", "order_id"], [*SOURCE_ORDER_KEY, "state"]],
+            *(*SOURCE_ORDER_KEY, "source", "order_id", "state"),
+        )
+        .count()
+        .groupBy(*SOURCE_ORDER_KEY)
+        .agg(
+            *named(
+                source_orders="count(source)",
+                source_count=f"bigint(bit_count(bit_or({SOURCE_BIT})))",
+                state_count="count(state)",
+            )
+        )
+        .where("source_orders > 1 OR state_count > 1")
+    )
+
+
+def overlap(source_rows: DataFrame, warehouse: Layer) -> DataFrame:
+    """Per entity and combination of sources: its keys, and how many the warehouse has already."""
+    columns = [*_ANY_KEY, "complete"]
+    mentioned = source_rows.selectExpr(
+        f"{SOURCE_BIT} AS source_bit", stacked(columns, map(_any_key, DIMENSIONS))
+    )
+    stored = [
+        warehouse.read(d.table).selectExpr("true", *_any_key(d)).toDF("known", *columns)
+        for d in DIMENSIONS
+    ]
+    flags = [f"(sources & {bit}) > 0 AS in_{name}" for name, bit in SOURCE_BITS.items()]
+    return (
+        union_all([mentioned, *stored])
+        .where("complete")
+        .groupBy(*_ANY_KEY)
+        .agg(*named(sources="bit_or(source_bit)", known="bool_or(known)"))
+        .where("sources IS NOT NULL")
+        .groupBy("entity", "sources")
+        .agg(*named(key_count="count(*)", known_count="count(known)"))
+        .selectExpr("entity", *flags, "key_count", "known_count")
+    )
