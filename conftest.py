@@ -1,0 +1,4 @@
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")
+pytest_plugins = ["tests.support.fixtures"]

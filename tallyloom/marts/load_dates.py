@@ -37,6 +37,11 @@ def newest_stamp_day(delta: Delta, last: date, run_date: date) -> date:
     return max(delta.newest_order, delta.newest_dimension) if delta.orders else last
 
 
+def rule_for(changed_only: bool) -> LoadDateRule:
+    """The rule that suits the way in which the warehouse is loaded."""
+    return newest_stamp_day if changed_only else newest_dimension_day
+
+
 def last_load_date(marts: Layer, table: Table) -> date:
     """The greatest stored date, so that appending an older one never moves it back."""
     if marts.is_empty(table):

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.defaults import LOAD_DATE, RUN_DATE
+from tallyloom.marts.craftsman_report import CRAFTSMAN_MART
 from tallyloom.marts.customer_report import CUSTOMER_MART
 from tallyloom.marts.delta import change_impact, delta_rows, refresh_workload
 from tallyloom.marts.export import export_orders
@@ -33,6 +34,15 @@ def customer_report_full_build(
     return marts.read(CUSTOMER_REPORT)
 
 
+def craftsman_report_full_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Build the monthly craftsman report from all orders, and return it."""
+    marts = Layer(spark, output_dir or new_folder(spark))
+    rebuild(marts, CRAFTSMAN_MART, Star.read(spark, data_dir), run_date)
+    return marts.read(CRAFTSMAN_MART.table).drop("id")
+
+
 def mart_bootstrap(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Take a new mart through its life: created, filled, reset. Returns its tables at each stage."""
     marts = Layer(spark, new_folder(spark))

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tallyloom.marts.customer_report import CUSTOMER_MART
-from tallyloom.marts.load_dates import newest_dimension_day, newest_stamp_day
+from tallyloom.marts.load_dates import rule_for
 from tallyloom.marts.mart import Mart
 from tallyloom.marts.refresh import Refresh, refresh
 from tallyloom.sources.star import Star
@@ -52,6 +52,6 @@ def run_nightly(
         changed_only=changed_only,
     )
     star, marts = Star.of(load.warehouse), Layer(spark, mart_dir)
-    rule = newest_stamp_day if changed_only else newest_dimension_day
+    rule = rule_for(changed_only)
     refreshes = [refresh(marts, mart, star, run_time.date(), rule) for mart in reports]
     return NightlyRun(load, marts, refreshes)

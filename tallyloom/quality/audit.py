@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyloom.entities import ENTITIES, ORDER, Entity
-from tallyloom.functions.columns import all_present, named, stacked, summed
+from tallyloom.entities import DIMENSIONS, ENTITIES, ORDER, Entity
+from tallyloom.functions.columns import all_present, listed, named, stacked, summed
 from tallyloom.operators.joins import union_all
+from tallyloom.sources.star import Star
 from tallyloom.storage.layer import Layer
 
 
@@ -18,6 +19,13 @@ def audit_constraints(warehouse: Layer) -> DataFrame:
     return results.selectExpr("*", "violating_rows = 0 AS passed")
 
 
+def orphan_orders(star: Star) -> DataFrame:
+    """The fact rows that no report counts, with the dimensions `missing` for them."""
+    missing = listed(f"nvl2({d.stamp}, NULL, '{d.name}')" for d in DIMENSIONS)
+    orphans = star.orders(how="left").where(f"NOT {all_present(d.stamp for d in DIMENSIONS)}")
+    return orphans.selectExpr("order_id", *ORDER.key, f"concat_ws(',', {missing}) AS missing")
+
+
 def _id_rules(warehouse: Layer, entity: Entity) -> DataFrame:
     """Ids are counted together with the orders that refer to them, which takes no join."""
     name = entity.table.name

@@ -9,7 +9,7 @@ from tallyloom.marts.customer_report import CUSTOMER_MART
 from tallyloom.marts.mart import IS_VALID
 from tallyloom.operators.joins import union_all
 from tallyloom.quality import sources
-from tallyloom.quality.audit import audit_constraints
+from tallyloom.quality.audit import audit_constraints, orphan_orders
 from tallyloom.quality.orders import arrival_lags, state_anomalies
 from tallyloom.quality.profile import frequent_keys, profile
 from tallyloom.quality.reconciliation import reconcile_report, reconcile_sources
@@ -84,6 +84,11 @@ def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_constraints(Layer(spark, data_dir))
 
 
+def warehouse_orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that every report leaves out because a dimension lacks their id."""
+    return orphan_orders(Star.read(spark, data_dir))
+
+
 def customer_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the customer months that the report cannot take; return them with their faults.
 

@@ -8,8 +8,11 @@ from tallyloom.entities import CRAFTSMAN, CUSTOMER, ORDER, PRODUCT, SOURCE_ORDER
 from tallyloom.functions.columns import all_present, named
 from tallyloom.functions.dates import month_start, period
 from tallyloom.functions.money import total
+from tallyloom.marts.mart import Mart
+from tallyloom.marts.publish import compare
 from tallyloom.operators.joins import union_all
 from tallyloom.sources.star import Star
+from tallyloom.storage.layer import Layer
 
 
 def reconcile_sources(source_rows: DataFrame, star: Star) -> DataFrame:
@@ -83,3 +86,20 @@ def reconcile_report(star: Star, report: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"{gap} AS rounding_gap")
     )
+
+
+def mart_drift(marts: Layer, mart: Mart, star: Star) -> DataFrame:
+    """Per month, how the stored mart and its rejects differ from a full build. Writes nothing.
+
+    After a refresh all rows are `current`. Anything else means that the warehouse was changed
+    without a stamp, and names the months to backfill.
+    """
+    rows = compare(mart, mart.stored_rows(marts), mart.rows(star))
+    return rows.groupBy("report_period").agg(
+        *named(
+            current_rows="count_if(NOT differs)",
+            stale_rows="count_if(differs AND id IS NOT NULL AND action <> 'removed')",
+            missing_rows="count_if(id IS NULL)",
+            surplus_rows="count_if(action = 'removed')",
+        )
+    )

@@ -113,6 +113,11 @@ CONSTRAINT_AUDIT = " UNION ALL ".join(
     for table, rule, broken in _RULES
 )
 
+_MISSING = ", ".join(f"if({n}_id IN (SELECT {n}_id FROM d_{n}), NULL, '{n}')" for n in KEYS)
+ORPHAN_ORDERS = f"""
+SELECT order_id, {FACT_KEY}, concat_ws(',', {_MISSING}) AS missing FROM f_order WHERE missing <> ''
+"""
+
 REPORT_REJECTS = f"""
 WITH {STAR_ORDERS}
 SELECT customer_id, report_period, count_order, bad_columns

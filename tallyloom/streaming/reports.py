@@ -15,8 +15,8 @@ from tallyloom.storage.layer import Layer
 from tallyloom.streaming.sink import Sink
 
 
-def maintain_mart(fact_rows: DataFrame, mart: Mart, warehouse_dir: str, sink: Sink) -> StreamingQuery:
-    """Recompute the owners of each batch's orders, using the dimensions in `warehouse_dir`.
+def maintain_mart(fact_rows: DataFrame, mart: Mart, sink: Sink) -> StreamingQuery:
+    """Recompute the owners of each batch's orders, with the warehouse in the sink's `initial`.
 
     Every streamed row is a new order. A median or a favourite cannot be updated from the batch
     alone, so the orders are kept next to the mart and committed together with it.
@@ -25,7 +25,7 @@ def maintain_mart(fact_rows: DataFrame, mart: Mart, warehouse_dir: str, sink: Si
     def apply(marts: Layer, batch: DataFrame) -> None:
         marts.create_if_missing(*mart.tables)
         new = marts.append(STREAMED_FACT, batch)
-        warehouse = Layer(marts.spark, warehouse_dir)
+        warehouse = Layer(marts.spark, marts.initial or marts.root)
         star = Star(marts.read(STREAMED_FACT), {d: warehouse.read(d.table) for d in DIMENSIONS})
         if mart.is_empty(marts):
             write_all(marts, mart, star)

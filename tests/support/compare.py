@@ -34,3 +34,11 @@ def assert_same(actual: pa.Table, expected: pa.Table, ignoring: tuple[str, ...]
         f"{len(unexpected)} unexpected rows, such as {unexpected[:2]}; "
         f"{len(missing)} missing rows, such as {missing[:2]}"
     )
+
+
+def assert_ids_kept(rows: pa.Table, id_column: str, prior_column: str = "prior_id") -> None:
+    """Ids are unique, rows that had one keep it, and new ones lie above all earlier ones."""
+    pairs = list(zip(rows[id_column].to_pylist(), rows[prior_column].to_pylist()))
+    highest = max(prior for _, prior in pairs if prior is not None)
+    assert len({number for number, _ in pairs}) == len(pairs)
+    assert all(number > highest if prior is None else number == prior for number, prior in pairs)

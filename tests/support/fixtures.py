@@ -1,0 +1,79 @@
+"""The Spark session and the sample data that all tests share."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyloom.session import build_session
+from tests.support.marketplace import write_tables
+from tests.support.odd_rows import odd_rows
+
+# On tables this small the time goes into compiling code that runs once; these keep that short.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "1m",
+}
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    settings = QUICK_START | {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.ui.showConsoleProgress": "false",
+        # Far from UTC and with summer time, so that any result that depends on the zone shows.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    }
+    session = build_session("tests", "local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    """The sample tables at a size that is large enough for models to learn from."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """The smallest sample tables with the awkward rows added."""
+    smallest = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return write_tables(tmp_path_factory.mktemp("odd"), smallest, **odd_rows())
+
+
+def run_all(spark: SparkSession, data_dir: str, queries) -> dict[Callable, Future]:
+    """Run queries a few at a time. A failure is raised by the one test that asks for the result."""
+    with ThreadPoolExecutor(4) as pool:
+        results = {q: pool.submit(lambda q: q(spark, data_dir).toArrow(), q) for q in queries}
+    return results
+
+
+def values(rows: DataFrame, *expressions: str) -> list[tuple]:
+    """The expressions of all rows as sorted tuples, nulls first."""
+    found = map(tuple, rows.selectExpr(*(expressions or ["*"])).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
