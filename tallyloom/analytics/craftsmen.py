@@ -1,14 +1,14 @@
-"""Which craftsmen stand out: by their sales in a month, and by whom their customers also buy from."""
+"""Which craftsmen stand out: by their sales in a month, and by the customers they share."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallyloom.entities import CRAFTSMAN
-from tallyloom.functions.columns import named, summed
 from tallyloom.functions.dates import period
 from tallyloom.functions.money import total
-from tallyloom.operators.graphs import walk_scores
+from tallyloom.operators.pagerank import walk_scores
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.sources.star import Star
 
@@ -24,25 +24,30 @@ def top_craftsmen_by_month(spark: SparkSession, data_dir: str, count: int = 10)
     sales = (
         star.orders()
         .groupBy(*group, "craftsman_id", "customer_id")
-        .agg(*named(count_order="count(*)", turnover="sum(product_price)"))
+        .agg(F.count("*").alias("orders"), F.sum("product_price").alias("price"))
         .groupingSets([[*group, "craftsman_id"], group], *group, "craftsman_id")
-        .agg(*summed("count_order"), *named(turnover=total("sum(turnover)"), buyers="count(*)"))
+        .agg(
+            F.sum("orders").alias("count_order"),
+            total(F.sum("price")).alias("turnover"),
+            F.count("*").alias("count_customer"),
+        )
     )
-    order = "craftsman_id IS NOT NULL, count_order DESC, turnover DESC, craftsman_id"
+    order = [F.isnotnull("craftsman_id"), F.desc("count_order"), F.desc("turnover"), "craftsman_id"]
+    group_orders = F.max("count_order").over(Window.partitionBy(*group))
     return (
         top_per_group(sales, group, order, count + 1)
-        .selectExpr("*", "max(count_order) OVER (PARTITION BY order_month, product_type) AS orders")
+        .withColumn("order_share", F.col("count_order") / group_orders)
         .join(star.dimensions[CRAFTSMAN], "craftsman_id")
-        .selectExpr(
-            f"{period('order_month')} AS report_period",
+        .select(
+            period("order_month").alias("report_period"),
             "product_type",
-            "place - 1 AS place",
+            (F.col("place") - 1).alias("place"),
             "craftsman_id",
             "craftsman_name",
             "count_order",
             "turnover",
-            "buyers AS count_customer",
-            "count_order / orders AS order_share",
+            "count_customer",
+            "order_share",
         )
     )
 
@@ -56,5 +61,5 @@ def craftsman_network_rank(
     inflate anyone's score.
     """
     orders = Star.read(spark, data_dir).orders()
-    links = orders.selectExpr("craftsman_id AS node", "customer_id AS via").distinct()
+    links = orders.select("craftsman_id", "customer_id").distinct().toDF("node", "via")
     return walk_scores(links, damping, tolerance).toDF("craftsman_id", "count_customer", "score")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyloom.entities import CRAFTSMAN, CUSTOMER, PRODUCT
-from tallyloom.functions.columns import named, summed
+from tallyloom.entities import CUSTOMER
+from tallyloom.functions.columns import summed, zero_filled
 from tallyloom.functions.dates import month_number, period
 from tallyloom.functions.money import net_amount, total
-from tallyloom.functions.statuses import IS_NOT_DONE
+from tallyloom.functions.statuses import is_done
 from tallyloom.operators.percentiles import median, with_positions
 from tallyloom.sources.star import Star
 
@@ -16,97 +17,97 @@ from tallyloom.sources.star import Star
 def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's whole history in one row, also if they never ordered."""
     star = Star.read(spark, data_dir)
-    orders = star.orders([CRAFTSMAN, PRODUCT])
+    orders = star.orders(without=CUSTOMER)
     durations = orders.groupBy("customer_id", "order_month", "diff_order_date").agg(
-        *named(
-            count_order="count(*)",
-            count_order_not_done=f"count_if({IS_NOT_DONE})",
-            turnover="sum(product_price)",
-            earliest="min(order_created_date)",
-            latest="max(order_created_date)",
-        )
+        F.count("*").alias("count_order"),
+        F.count_if(~is_done()).alias("count_order_not_done"),
+        F.sum("product_price").alias("turnover"),
+        F.min("order_created_date").alias("earliest"),
+        F.max("order_created_date").alias("latest"),
     )
     history = (
         with_positions(durations, ["customer_id"], "diff_order_date", "count_order")
         .groupBy("customer_id")
         .agg(
             *summed("count_order", "count_order_not_done", "turnover"),
-            *named(
-                active_months="count(DISTINCT order_month)",
-                first_order_date="min(earliest)",
-                last_order_date="max(latest)",
-                median_time_order_completed=median("diff_order_date"),
-            ),
+            F.count_distinct("order_month").alias("active_months"),
+            F.min("earliest").alias("first_order_date"),
+            F.max("latest").alias("last_order_date"),
+            median("diff_order_date").alias("median_time_order_completed"),
         )
     )
     craftsmen = orders.groupBy("customer_id").agg(
-        *named(count_craftsman="count(DISTINCT craftsman_id)")
+        F.count_distinct("craftsman_id").alias("count_craftsman")
     )
-    counts = ("count_order", "count_order_not_done", "count_craftsman", "active_months")
     return (
         star.dimensions[CUSTOMER]
         .join(history.join(craftsmen, "customer_id"), "customer_id", "left")
-        .selectExpr(
+        .select(
             "customer_id",
-            *(f"coalesce({name}, 0) AS {name}" for name in counts),
+            *zero_filled("count_order", "count_order_not_done", "count_craftsman", "active_months"),
             "first_order_date",
             "last_order_date",
-            f"{net_amount('coalesce(turnover, 0)')} AS customer_expenses",
+            net_amount(F.zeroifnull("turnover")).alias("customer_expenses"),
             "median_time_order_completed",
         )
     )
 
 
-def _active_months(star: Star) -> DataFrame:
-    """Orders and turnover per customer and month, partitioned by customer."""
-    months = (
-        star.orders([CRAFTSMAN, PRODUCT])
-        .groupBy("customer_id", "order_month")
-        .agg(*named(count_order="count(*)", turnover="coalesce(sum(product_price), 0)"))
-        .selectExpr("*", f"{month_number('order_month')} AS month_number")
-    )
-    return star.known(months.repartition("customer_id"), CUSTOMER)
-
-
 def customer_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's monthly spending next to last month's, three months' and the running total."""
-    by_month = "PARTITION BY customer_id ORDER BY month_number"
+    """Each customer's monthly spending next to last month's, three months' and the total so far."""
+    by_month = Window.partitionBy("customer_id").orderBy("month_number")
+    pause = F.col("month_number") - F.lag("month_number").over(by_month)
 
-    def spent(start: str, end: str) -> str:
-        return total(f"sum(customer_expenses) OVER ({by_month} RANGE BETWEEN {start} AND {end})")
+    def spent(from_month: int, to_month: int) -> Column:
+        return total(F.sum("customer_expenses").over(by_month.rangeBetween(from_month, to_month)))
 
     return (
         _active_months(Star.read(spark, data_dir))
-        .selectExpr("*", f"{net_amount('turnover')} AS customer_expenses")
-        .selectExpr(
+        .withColumn("customer_expenses", net_amount(F.col("turnover")))
+        .select(
             "customer_id",
-            f"{period('order_month')} AS report_period",
+            period("order_month").alias("report_period"),
             "customer_expenses",
-            f"{spent('1 PRECEDING', '1 PRECEDING')} AS previous_month_expenses",
-            f"{spent('2 PRECEDING', 'CURRENT ROW')} AS three_month_expenses",
-            f"{spent('UNBOUNDED PRECEDING', 'CURRENT ROW')} AS total_expenses",
-            f"month_number - lag(month_number) OVER ({by_month}) AS months_since_previous",
+            spent(-1, -1).alias("previous_month_expenses"),
+            spent(-2, Window.currentRow).alias("three_month_expenses"),
+            spent(Window.unboundedPreceding, Window.currentRow).alias("total_expenses"),
+            pause.alias("months_since_previous"),
         )
     )
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of each month's first-time customers, the share that orders in each later month."""
-    cohort_size = "max(if(months_since = 0, active_customers, 0)) OVER (PARTITION BY first_month)"
+    # Everyone is active in their first month, so no month has more customers than that one.
+    cohort_size = F.max("active_customers").over(Window.partitionBy("first_month"))
     return (
         _active_months(Star.read(spark, data_dir))
-        .selectExpr("*", "min(order_month) OVER (PARTITION BY customer_id) AS first_month")
-        .selectExpr("*", f"month_number - {month_number('first_month')} AS months_since")
+        .withColumn("first_month", F.min("order_month").over(Window.partitionBy("customer_id")))
+        .withColumn("months_since", F.col("month_number") - month_number("first_month"))
         .groupBy("first_month", "months_since")
-        .agg(*named(active_customers="count(*)"), *summed("count_order", "turnover"))
-        .selectExpr("*", f"{cohort_size} AS cohort_size")
-        .selectExpr(
-            f"{period('first_month')} AS cohort",
+        .agg(F.count("*").alias("active_customers"), *summed("count_order", "turnover"))
+        .withColumn("cohort_size", cohort_size)
+        .select(
+            period("first_month").alias("cohort"),
             "months_since",
             "cohort_size",
             "active_customers",
-            "active_customers / cohort_size AS retention",
+            (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
             "count_order",
-            f"{total('turnover')} AS turnover",
+            total("turnover").alias("turnover"),
         )
     )
+
+
+def _active_months(star: Star) -> DataFrame:
+    """Orders and turnover per customer and month, partitioned by customer."""
+    months = (
+        star.orders(without=CUSTOMER)
+        .groupBy("customer_id", "order_month")
+        .agg(
+            F.count("*").alias("count_order"),
+            F.zeroifnull(F.sum("product_price")).alias("turnover"),
+        )
+        .withColumn("month_number", month_number("order_month"))
+    )
+    return star.known(months.repartition("customer_id"), CUSTOMER)

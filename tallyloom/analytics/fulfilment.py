@@ -2,35 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyloom.entities import CRAFTSMAN, CUSTOMER, PRODUCT
-from tallyloom.functions.columns import named, stacked, summed
+from tallyloom.entities import CUSTOMER
+from tallyloom.functions.columns import aliased, stacked, summed
 from tallyloom.functions.dates import date_literal, period
 from tallyloom.functions.money import total
-from tallyloom.functions.statuses import IS_OPEN
+from tallyloom.functions.statuses import is_open
 from tallyloom.operators.joins import union_all
 from tallyloom.operators.percentiles import percentile, with_positions
 from tallyloom.sources.star import Star
-from tallyloom.storage.scratch import stage_measured
+from tallyloom.storage.scratch import materialize_observed
+
+_FLOWS = ("opened", "completed", "value")
 
 
 def completion_time_percentiles(
     spark: SparkSession, data_dir: str, percents: tuple[int, ...] = (50, 90, 99)
 ) -> DataFrame:
     """Exact percentiles of the days to completion, per product type and month."""
-    group = ["product_type", "order_month"]
-    orders = Star.read(spark, data_dir).orders()
-    histogram = orders.groupBy(*group, "diff_order_date").agg(*named(orders="count(*)"))
+    group, days = ["product_type", "order_month"], "diff_order_date"
+    histogram = Star.read(spark, data_dir).orders().groupBy(*group, days).count()
     measures = {
-        "count_order": "sum(orders)",
-        "count_completed": "sum(nvl2(diff_order_date, orders, 0))",
-    } | {f"p{p}_days": percentile("diff_order_date", p, "decimal(12,2)") for p in percents}
+        "count_order": F.sum("count"),
+        "count_completed": F.sum(F.when(F.isnull(days), 0).otherwise(F.col("count"))),
+        **{f"p{percent}_days": percentile(days, percent, "decimal(12,2)") for percent in percents},
+    }
     return (
-        with_positions(histogram, group, "diff_order_date", "orders")
+        with_positions(histogram, group, days, "count")
         .groupBy(*group)
-        .agg(*named(**measures))
-        .selectExpr("product_type", f"{period('order_month')} AS report_period", *measures)
+        .agg(*aliased(measures))
+        .select("product_type", period("order_month").alias("report_period"), *measures)
     )
 
 
@@ -42,14 +45,15 @@ def approx_customer_median_days(
     One shuffle of small mergeable summaries, where the report's exact median takes two.
     """
     star = Star.read(spark, data_dir)
+    accuracy = round(1 / rank_error)
     measures = {
-        "count_order": "count(*)",
-        "count_completed": "count(diff_order_date)",
-        "median_days": f"double(percentile_approx(diff_order_date, 0.5, {round(1 / rank_error)}))",
+        "count_order": F.count("*"),
+        "count_completed": F.count("diff_order_date"),
+        "median_days": F.percentile_approx("diff_order_date", 0.5, accuracy).cast("double"),
     }
-    months = star.orders([CRAFTSMAN, PRODUCT]).groupBy("customer_id", "order_month")
-    return star.known(months.agg(*named(**measures)), CUSTOMER).selectExpr(
-        "customer_id", f"{period('order_month')} AS report_period", *measures
+    months = star.orders(without=CUSTOMER).groupBy("customer_id", "order_month")
+    return star.known(months.agg(*aliased(measures)), CUSTOMER).select(
+        "customer_id", period("order_month").alias("report_period"), *measures
     )
 
 
@@ -57,37 +61,45 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders open at the end of each calendar day, and their value, per product type.
 
     An order is two events, opened and completed, and the backlog is their running sum over days.
-    Orders that ended without a usable completion date are left out, or they would stay open forever.
     """
-    events = [
-        ("order_created_date", "1", "0", "product_price"),
-        ("order_completion_date", "0", "1", "-product_price"),
-    ]
-    flows = ("opened", "completed", "value")
-    daily, span = stage_measured(
-        Star.read(spark, data_dir)
-        .orders()
-        .where(f"diff_order_date >= 0 OR (order_completion_date IS NULL AND {IS_OPEN})")
-        .selectExpr("product_type", stacked(("day", *flows), events))
-        .groupBy("product_type", "day")
-        .agg(*summed(*flows)),
-        first="min(day)",
-        last="max(if(opened > 0, day, NULL))",
-    )
+    day = F.col("day")
+    bounds = {"first": F.min(day), "last": F.max(F.when(F.col("opened") > 0, day))}
+    flows, span = materialize_observed(_daily_flows(Star.read(spark, data_dir)), bounds)
     first, last = date_literal(span["first"]), date_literal(span["last"])
-    types = daily.selectExpr("product_type").distinct()
-    calendar = types.selectExpr("*", f"explode(sequence({first}, {last})) AS day")
-    so_far = "OVER (PARTITION BY product_type ORDER BY day)"
+
+    types = flows.select("product_type").distinct()
+    calendar = types.withColumn("day", F.explode(F.sequence(first, last)))
+    so_far = Window.partitionBy("product_type").orderBy(day)
     return (
-        union_all([daily.where(f"day <= {last}"), calendar])
-        .groupBy("product_type", "day")
-        .agg(*named(**{flow: f"coalesce(sum({flow}), 0)" for flow in flows}))
-        .selectExpr(
+        union_all([flows.where(day <= last), calendar])
+        .groupBy("product_type", day)
+        .agg(*(F.zeroifnull(F.sum(flow)).alias(flow) for flow in _FLOWS))
+        .select(
             "product_type",
             "day",
             "opened",
             "completed",
-            f"sum(opened - completed) {so_far} AS open_orders",
-            f"{total(f'sum(value) {so_far}')} AS open_value",
+            F.sum(F.col("opened") - F.col("completed")).over(so_far).alias("open_orders"),
+            total(F.sum("value").over(so_far)).alias("open_value"),
         )
     )
+
+
+def _daily_flows(star: Star) -> DataFrame:
+    """Per product type and day: orders opened and completed, and the change in open `value`.
+
+    Orders that ended without a usable completion date are left out, or they would never close.
+    """
+    price, one, none = F.col("product_price"), F.lit(1), F.lit(0)
+    events = [
+        ("order_created_date", one, none, price),
+        ("order_completion_date", none, one, -price),
+    ]
+    still_open = F.isnull("order_completion_date") & is_open()
+    return (
+        star.orders()
+        .where((F.col("diff_order_date") >= 0) | still_open)
+        .select("product_type", stacked(("day", *_FLOWS), events))
+        .groupBy("product_type", "day")
+        .agg(*summed(*_FLOWS))
+    )

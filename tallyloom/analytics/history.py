@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallyloom.entities import CUSTOMER, ORDER, PRODUCT
-from tallyloom.functions.columns import all_present, listed, named, summed
+from tallyloom.functions.columns import all_present
 from tallyloom.operators.joins import union_all
 from tallyloom.operators.sequences import in_sequence
 from tallyloom.sources.orders import SOURCES
@@ -23,11 +24,9 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.read(ORDER.table)
         .groupBy("product_id")
         .agg(
-            *named(
-                earliest="min(order_created_date)",
-                latest="max(order_created_date)",
-                count_order="count(*)",
-            )
+            F.min("order_created_date").alias("earliest"),
+            F.max("order_created_date").alias("latest"),
+            F.count("*").alias("orders"),
         )
     )
     prices = (
@@ -36,26 +35,25 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(sales, "product_id", "left")
         .groupBy(*PRODUCT.key)
         .agg(
-            *named(
-                product_id="min(product_id)",
-                first_order_date="min(earliest)",
-                last_order_date="max(latest)",
-            ),
-            *summed("count_order"),
+            F.min("product_id").alias("product_id"),
+            F.min("earliest").alias("first_order_date"),
+            F.max("latest").alias("last_order_date"),
+            F.sum("orders").alias("count_order"),
         )
-        .where("count_order > 0")
+        .where(F.col("count_order") > 0)
     )
     listing = ["product_name", "product_description"]
-    return in_sequence(prices, listing, ["first_order_date", "product_price"]).selectExpr(
+    previous_price = F.col("previous.product_price")
+    return in_sequence(prices, listing, ["first_order_date", "product_price"]).select(
         "product_id",
         *PRODUCT.key,
-        "int(place) AS version",
+        F.col("place").cast("int").alias("version"),
         "first_order_date",
         "last_order_date",
         "count_order",
-        "previous.product_price AS previous_price",
-        "product_price - previous.product_price AS price_change",
-        "following.first_order_date AS next_version_date",
+        previous_price.alias("previous_price"),
+        (F.col("product_price") - previous_price).alias("price_change"),
+        F.col("following.first_order_date").alias("next_version_date"),
     )
 
 
@@ -65,25 +63,20 @@ def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Only order tables that carry the address show it as it was on the day. A period ends,
     exclusively, where the next begins. Windows run over a customer's days, not their orders.
     """
-    columns = (*CUSTOMER.key, "customer_address", "order_created_date")
-    tables = [source.orders for source in SOURCES if "customer_address" in source.orders.columns]
-    customer = f"PARTITION BY {listed(CUSTOMER.key)}"
-    by_day = f"OVER ({customer} ORDER BY order_created_date)"
+    address, day = "customer_address", "order_created_date"
+    columns = (*CUSTOMER.key, address, day)
+    tables = [source.orders for source in SOURCES if address in source.orders.columns]
+    customer = Window.partitionBy(*CUSTOMER.key)
+    by_day = customer.orderBy(day)
     return (
-        union_all(read_table(spark, data_dir, table).selectExpr(*columns) for table in tables)
+        union_all(read_table(spark, data_dir, table).select(*columns) for table in tables)
         .where(all_present(columns))
-        .groupBy(*CUSTOMER.key, "order_created_date")
-        .agg(*named(address="max(customer_address)"))
-        .selectExpr("*", f"address IS DISTINCT FROM lag(address) {by_day} AS moved")
-        .selectExpr("*", f"int(count_if(moved) {by_day}) AS version")
-        .groupBy(*CUSTOMER.key, "version", "address")
-        .agg(*named(valid_from="min(order_created_date)", order_days="count(*)"))
-        .selectExpr(
-            *CUSTOMER.key,
-            "version",
-            "address AS customer_address",
-            "valid_from",
-            f"lead(valid_from) OVER ({customer} ORDER BY version) AS valid_to",
-            "order_days",
-        )
+        .groupBy(*CUSTOMER.key, day)
+        .agg(F.max(address).alias(address))
+        .withColumn("moved", ~F.equal_null(address, F.lag(address).over(by_day)))
+        .withColumn("version", F.count_if("moved").over(by_day).cast("int"))
+        .groupBy(*CUSTOMER.key, "version", address)
+        .agg(F.min(day).alias("valid_from"), F.count("*").alias("order_days"))
+        .withColumn("valid_to", F.lead("valid_from").over(customer.orderBy("version")))
+        .select(*CUSTOMER.key, "version", address, "valid_from", "valid_to", "order_days")
     )

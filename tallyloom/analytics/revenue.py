@@ -1,40 +1,25 @@
-"""Turnover and active people by month and product type, with subtotals."""
+"""Turnover and active people by month and product type, with subtotals.
+
+The finest group, one product type in one month, is called a cell.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import named, stacked, summed
+from tallyloom.functions.columns import stacked, summed
 from tallyloom.functions.dates import period
 from tallyloom.functions.money import platform_fee, total
-from tallyloom.functions.sketches import distinct_sketch, estimate
+from tallyloom.functions.sketches import distinct_sketch
 from tallyloom.schemas import CUSTOMER_SKETCHES
 from tallyloom.sources.star import Star
 from tallyloom.storage.layer import Layer
 from tallyloom.storage.scratch import new_folder
 
-_GROUP = ("level", "period", "product_type")
 _CELL = ("order_month", "product_type")
-
-# The period and the product type under which a month-and-type cell is counted at each level.
-_LEVELS = {
-    "month_type": ("report_period", "cell_type"),
-    "month": ("report_period", "NULL"),
-    "year": ("substring_index(report_period, '-', 1)", "NULL"),
-    "type": ("NULL", "cell_type"),
-    "total": ("NULL", "NULL"),
-}
-
-# Whether a cell is a person's first within its group of each level.
-_BY_MONTH = "OVER (PARTITION BY customer_id, craftsman_id ORDER BY order_month, product_type)"
-_BY_TYPE = "OVER (PARTITION BY customer_id, craftsman_id, product_type ORDER BY order_month)"
-_IS_FIRST = {
-    "month_type": "true",
-    "month": f"order_month IS DISTINCT FROM lag(order_month) {_BY_MONTH}",
-    "year": f"year(order_month) IS DISTINCT FROM year(lag(order_month) {_BY_MONTH})",
-    "type": f"row_number() {_BY_TYPE} = 1",
-    "total": f"lag(order_month) {_BY_MONTH} IS NULL",
-}
+_GROUP = ("level", "period", "product_type")
+_PEOPLE = ("customer_id", "craftsman_id")
 
 
 def platform_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,67 +29,88 @@ def platform_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     fifteen times. Instead each person's cells, at most months times types, are marked where the
     person is new to a level. The marks do add up, so all levels come from the small table of cells.
     """
-    people = ("customer_id", "craftsman_id")
-    visits = (
-        Star.read(spark, data_dir)
-        .orders()
-        .groupingSets([[*_CELL, person] for person in people], *_CELL, *people)
-        .agg(*named(orders="count(*)", price="sum(product_price)"))
-        .repartition(*people)
-        .selectExpr("*", *(f"{test} AS new_{level}" for level, test in _IS_FIRST.items()))
+    levels, is_customer = _levels(), F.col("is_customer")
+    cells = (
+        _visits(Star.read(spark, data_dir))
+        .groupBy(*_CELL, F.isnotnull("customer_id").alias("is_customer"))
+        .agg(*summed("orders", "price", *(f"new_to_{level}" for level in levels)))
+        .withColumn("report_period", period("order_month"))
     )
-    newcomers = {
-        f"{level}_{person}": f"count_if(new_{level} AND {person} IS NOT NULL)"
-        for level in _LEVELS
-        for person in people
-    }
-    once = "FILTER (WHERE customer_id IS NOT NULL)"
-    cells = visits.groupBy(*_CELL).agg(
-        *named(count_order=f"sum(orders) {once}", turnover=f"sum(price) {once}", **newcomers)
-    )
-    levels = [
-        (f"'{level}'", *group, *(f"{level}_{person}" for person in people))
-        for level, group in _LEVELS.items()
-    ]
-    counts = ("count_customer", "count_craftsman")
+    groups = [(*group, f"new_to_{level}") for level, group in levels.items()]
+    # Each order is in the cells twice, once through its customer and once through its craftsman.
     return (
-        cells.selectExpr(
-            "*", f"{period('order_month')} AS report_period", "product_type AS cell_type"
-        )
-        .selectExpr("count_order", "turnover", stacked((*_GROUP, *counts), levels))
+        cells.select("is_customer", "orders", "price", stacked((*_GROUP, "people"), groups))
         .groupBy(*_GROUP)
-        .agg(*summed("count_order", *counts), *named(turnover=total("sum(turnover)")))
-        .selectExpr("*", f"{platform_fee('turnover')} AS platform_money")
+        .agg(
+            F.sum(F.when(is_customer, F.col("orders"))).alias("count_order"),
+            F.sum(F.when(is_customer, F.col("people"))).alias("count_customer"),
+            F.sum(F.when(~is_customer, F.col("people"))).alias("count_craftsman"),
+            total(F.sum(F.when(is_customer, F.col("price")))).alias("turnover"),
+        )
+        .withColumn("platform_money", platform_fee(F.col("turnover")))
     )
 
 
+def approx_active_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store one sketch per month and product type, and estimate distinct customers from those."""
+    marts = Layer(spark, output_dir or new_folder(spark))
+    marts.overwrite(CUSTOMER_SKETCHES, customer_sketches(Star.read(spark, data_dir)))
+    marts.commit()
+    return active_customers(marts.read(CUSTOMER_SKETCHES))
+
+
 def customer_sketches(star: Star) -> DataFrame:
-    """Per month and product type: the orders, and a sketch of the customers who placed them."""
+    """Per cell: the orders, and a sketch of the customers who placed them."""
     return (
         star.orders()
         .groupBy(*_CELL)
-        .agg(*named(count_order="count(*)", customers=distinct_sketch("customer_id")))
-        .selectExpr(f"{period('order_month')} AS report_period", "*")
-        .drop("order_month")
+        .agg(F.count("*").alias("count_order"), distinct_sketch("customer_id").alias("customers"))
+        .withColumn("report_period", period("order_month"))
     )
 
 
 def active_customers(sketches: DataFrame) -> DataFrame:
     """Combine stored sketches into months, years and the total, without reading any order."""
-    levels = [(f"'{level}'", *group) for level, group in _LEVELS.items() if level != "type"]
+    groups = [group for level, group in _levels().items() if level != "type"]
+    customers = F.hll_sketch_estimate(F.hll_union_agg("customers"))
     return (
-        sketches.withColumnRenamed("product_type", "cell_type")
-        .selectExpr("count_order", "customers", stacked(_GROUP, levels))
+        sketches.select("count_order", "customers", stacked(_GROUP, groups))
         .groupBy(*_GROUP)
-        .agg(*summed("count_order"), *named(active_customers=estimate("hll_union_agg(customers)")))
+        .agg(*summed("count_order"), customers.alias("active_customers"))
     )
 
 
-def approx_active_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store one sketch per month and product type, and estimate distinct customers from those."""
-    marts = Layer(spark, output_dir or new_folder(spark))
-    marts.overwrite(CUSTOMER_SKETCHES, customer_sketches(Star.read(spark, data_dir)))
-    marts.commit()
-    return active_customers(marts.read(CUSTOMER_SKETCHES))
+def _levels() -> dict[str, tuple[Column, Column, Column]]:
+    """The level, period and product type under which a cell is counted at each level."""
+    month, product_type, every = F.col("report_period"), F.col("product_type"), F.lit(None)
+    groups = {
+        "month_type": (month, product_type),
+        "month": (month, every),
+        "year": (F.substring_index(month, "-", 1), every),
+        "type": (every, product_type),
+        "total": (every, every),
+    }
+    return {level: (F.lit(level), *group) for level, group in groups.items()}
+
+
+def _visits(star: Star) -> DataFrame:
+    """One row per cell and person in it; `new_to_<level>` is 1 in their first cell of a group."""
+    in_time = Window.partitionBy(*_PEOPLE).orderBy(*_CELL)
+    in_type = Window.partitionBy(*_PEOPLE, "product_type").orderBy("order_month")
+    month, earlier = F.col("order_month"), F.col("earlier_month")
+    is_new = {
+        "month_type": F.lit(True),
+        "month": ~month.eqNullSafe(earlier),
+        "year": ~F.year(month).eqNullSafe(F.year(earlier)),
+        "type": F.row_number().over(in_type) == 1,
+        "total": earlier.isNull(),
+    }
+    return (
+        star.orders()
+        .groupingSets([[*_CELL, person] for person in _PEOPLE], *_CELL, *_PEOPLE)
+        .agg(F.count("*").alias("orders"), F.sum("product_price").alias("price"))
+        .withColumn("earlier_month", F.lag(month).over(in_time))
+        .withColumns({f"new_to_{level}": new.cast("int") for level, new in is_new.items()})
+    )

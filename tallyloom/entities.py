@@ -5,24 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from tallyloom import schemas
-from tallyloom.functions.statuses import progress
 from tallyloom.schemas import Table
 
 
 @dataclass(frozen=True, eq=False)
 class Entity:
-    """What a load matches on and what it overwrites.
+    """What a load matches on, the natural `key`, and what it overwrites, the `attributes`.
 
-    `key` is the natural key. Text in it matches exactly, and a key holding a null matches
-    nothing. When incoming rows disagree on the `attributes` of one key, the row that is greatest
-    by the `precedence` expressions wins, nulls being lowest.
+    Text in a key matches exactly, and a key holding a null matches nothing.
     """
 
     name: str
     table: Table
     key: tuple[str, ...]
     attributes: tuple[str, ...]
-    precedence: tuple[str, ...]
 
     @property
     def id(self) -> str:
@@ -40,24 +36,20 @@ class Entity:
         return f"{self.name}_load_dttm"
 
 
-def _dimension(name: str, table: Table, key: tuple[str, ...], attributes: tuple[str, ...]):
-    return Entity(name, table, key, attributes, precedence=("order_created_date", *attributes))
-
-
-CRAFTSMAN = _dimension(
+CRAFTSMAN = Entity(
     "craftsman",
     schemas.D_CRAFTSMAN,
     key=("craftsman_name", "craftsman_email"),
     attributes=("craftsman_address", "craftsman_birthday"),
 )
 # The price belongs to the key: a new price is a new row, and old orders keep theirs.
-PRODUCT = _dimension(
+PRODUCT = Entity(
     "product",
     schemas.D_PRODUCT,
     key=("product_name", "product_description", "product_price"),
     attributes=("product_type",),
 )
-CUSTOMER = _dimension(
+CUSTOMER = Entity(
     "customer",
     schemas.D_CUSTOMER,
     key=("customer_name", "customer_email"),
@@ -68,7 +60,6 @@ ORDER = Entity(
     schemas.F_ORDER,
     key=("product_id", "craftsman_id", "customer_id", "order_created_date"),
     attributes=("order_completion_date", "order_status"),
-    precedence=("order_completion_date", progress("order_status"), "order_status"),
 )
 
 DIMENSIONS = (CRAFTSMAN, PRODUCT, CUSTOMER)

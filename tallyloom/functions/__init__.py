@@ -1,4 +1 @@
-"""Business rules as Spark SQL expressions, so that every job computes them the same way.
-
-The functions take and return SQL text, for use in `selectExpr`, `where` and `named`.
-"""
+"""Business rules as column expressions, so that every job computes them the same way."""

@@ -2,47 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from itertools import chain
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(**expressions: str) -> list[Column]:
-    """Columns from `name="sql"` pairs, typically the arguments of `agg`."""
-    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under the names that they are mapped from."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
-def summed(*columns: str) -> list[Column]:
+def summed(*names: str) -> list[Column]:
     """Aggregates that add up partial sums or counts under their own names."""
-    return named(**{column: f"sum({column})" for column in columns})
+    return [F.sum(name).alias(name) for name in names]
 
 
-def listed(columns: Iterable[str]) -> str:
-    return ", ".join(columns)
+def zero_filled(*names: str) -> list[Column]:
+    """The numeric columns with 0 in the place of null."""
+    return [F.zeroifnull(name).alias(name) for name in names]
 
 
-def quoted(text: str) -> str:
-    """Text as a SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def all_present(names: Iterable[str]) -> Column:
+    """True if none of the columns is null."""
+    return reduce(and_, map(F.isnotnull, names))
 
 
-def one_of(value: str, texts: Sequence[str]) -> str:
-    return f"{value} IN ({listed(map(quoted, texts))})" if texts else "false"
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True if one of the conditions is."""
+    return reduce(or_, conditions)
 
 
-def all_present(columns: Iterable[str]) -> str:
-    """True if none of the columns is null."""
-    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+def labels_where(conditions: Mapping[str, Column]) -> Column:
+    """The labels whose conditions hold, joined by commas; empty if there are none."""
+    return F.concat_ws(",", *(F.when(holds, label) for label, holds in conditions.items()))
 
 
-def null_names(columns: Iterable[str]) -> str:
+def null_names(names: Iterable[str]) -> Column:
     """The names of the columns that are null, joined by commas; empty if there are none."""
-    names = listed(f"if({column} IS NULL, '{column}', NULL)" for column in columns)
-    return f"concat_ws(',', {names})"
+    return labels_where({name: F.isnull(name) for name in names})
 
 
-def stacked(names: Sequence[str], rows: Iterable[Sequence[str]]) -> str:
-    """Turn each input row into several, one per list of expressions, in a single scan."""
-    rows = list(rows)
-    return f"stack({len(rows)}, {listed(map(listed, rows))}) AS ({listed(names)})"
+def stacked(names: Sequence[str], rows: Sequence[Sequence[Column | str]]) -> Column:
+    """Turn each input row into the given `rows`, with columns called `names`, in a single scan."""
+    return F.stack(F.lit(len(rows)), *chain.from_iterable(rows)).alias(*names)

@@ -1,38 +1,38 @@
-"""Months, durations and literals. None of them depends on the session's time zone."""
+"""Months and literals. None of them depends on the time zone of the session or the machine."""
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, timezone
 
-DAYS_TO_COMPLETE = "datediff(order_completion_date, order_created_date)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def month_start(day: str) -> str:
+def month_start(day: Column | str) -> Column:
     """The first day of the month: cheaper to group by than its text."""
-    return f"trunc({day}, 'MM')"
+    return F.trunc(day, "month")
 
 
-def month_number(day: str) -> str:
+def month_number(day: Column | str) -> Column:
     """Months since year 0, so that differences are calendar months."""
-    return f"(year({day}) * 12 + month({day}) - 1)"
+    return F.year(day) * 12 + F.month(day) - 1
 
 
-def period(day: str) -> str:
+def period(day: Column | str) -> Column:
     """The month as the text YYYY-MM."""
-    return f"date_format({day}, 'yyyy-MM')"
+    return F.date_format(day, "yyyy-MM")
 
 
-def date_literal(day: date | None) -> str:
-    return f"DATE'{day.isoformat()}'" if day else "date(NULL)"
+def date_literal(day: date | None) -> Column:
+    """A date column that is still typed as one when there is no day."""
+    return F.lit(day.isoformat() if day else None).cast("date")
 
 
-def moment_literal(moment: date | datetime) -> str:
+def stamp_literal(moment: date | datetime) -> Column:
     """A timestamp without time zone; a date stands for the midnight that starts it."""
-    if not isinstance(moment, datetime):
-        moment = datetime.combine(moment, time.min)
-    if moment.tzinfo is not None:
+    if isinstance(moment, datetime) and moment.tzinfo is not None:
         raise ValueError(f"load stamps carry no time zone, got {moment}")
-    return f"TIMESTAMP_NTZ'{moment.isoformat(sep=' ')}'"
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def utc_now() -> datetime:

@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # How the price of an order is divided between the goods and the platform's fee.
-NET_SHARE = "0.9"
-PLATFORM_SHARE = "0.1"
+NET_SHARE = Decimal("0.9")
+PLATFORM_SHARE = Decimal("0.1")
 
 TOTAL_TYPE = "decimal(38,2)"
 
 
-def total(amount: str) -> str:
+def total(amount: Column | str) -> Column:
     """A summed amount as it is reported: 0 if there was nothing to add."""
-    return f"CAST(coalesce({amount}, 0) AS {TOTAL_TYPE})"
+    return F.zeroifnull(amount).cast(TOTAL_TYPE)
 
 
-def net_amount(turnover: str, data_type: str = TOTAL_TYPE) -> str:
+def net_amount(turnover: Column, data_type: str = TOTAL_TYPE) -> Column:
     """Turnover less the platform's fee, in cents; null if it does not fit `data_type`."""
-    return f"try_cast({turnover} * {NET_SHARE} AS {data_type})"
+    return (turnover * NET_SHARE).try_cast(data_type)
 
 
-def platform_fee(turnover: str) -> str:
+def platform_fee(turnover: Column) -> Column:
     """The platform's fee in whole units. A plain cast would truncate it."""
-    return f"try_cast(round({turnover} * {PLATFORM_SHARE}, 0) AS bigint)"
+    return F.round(turnover * PLATFORM_SHARE).try_cast("bigint")
 
 
-def mean_price(turnover: str, priced_orders: str, data_type: str) -> str:
+def mean_price(turnover: Column, priced_orders: Column, data_type: str) -> Column:
     """Turnover per priced order, in cents; null without any, or if it does not fit `data_type`.
 
-    Decimal division rounds to six places first, which can move the cent in groups of ten thousand
-    orders and more. Integer division of the cents does not.
+    `avg` keeps six decimal places, which can move the cent in groups of ten thousand orders and
+    more. Dividing a narrower type keeps thirteen, enough for a hundred billion.
     """
-    cents = f"(abs({turnover}) * 200 + {priced_orders}) div nullif(2 * {priced_orders}, 0)"
-    return f"try_cast(if({turnover} < 0, -0.01, 0.01) * ({cents}) AS {data_type})"
+    return F.try_divide(turnover.cast("decimal(27,2)"), priced_orders).try_cast(data_type)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # 2^14 registers: at most 16 KB per sketch, and a standard error of about 0.8%.
 REGISTER_BITS = 14
 
 
-def distinct_sketch(value: str) -> str:
-    """Aggregate: a sketch of the non-null values of a bigint expression."""
-    return f"hll_sketch_agg({value}, {REGISTER_BITS})"
-
-
-def estimate(sketch: str) -> str:
-    return f"hll_sketch_estimate({sketch})"
+def distinct_sketch(value: Column | str) -> Column:
+    """Aggregate: a sketch of the non-null values of a bigint column."""
+    return F.hll_sketch_agg(value, REGISTER_BITS)

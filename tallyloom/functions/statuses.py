@@ -1,26 +1,34 @@
-"""Order statuses. They compare exactly: 'Done' and 'done ' are other statuses, not 'done'."""
+"""Conditions on `order_status`. It compares exactly: 'Done' and 'done ' are not 'done'."""
 
 from __future__ import annotations
 
-from tallyloom.functions.columns import one_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The life of an order, first to last. Sources may send statuses beyond these.
 LIFE_CYCLE = ("created", "in progress", "delivery", "done")
 
-IS_KNOWN = one_of("order_status", LIFE_CYCLE)
-IS_OPEN = one_of("order_status", LIFE_CYCLE[:-1])
-IS_DONE = "order_status = 'done'"
-# A null status is neither done nor not done.
-IS_NOT_DONE = "order_status <> 'done'"
 
+def has_status(*statuses: str) -> Column:
+    """True if the status is one of those given; null if it is null."""
+    return F.col("order_status").isin(*statuses)
 
-def progress(status: str) -> str:
-    """A status's place in the life cycle, from 1; 0 for null and for any other status."""
-    places = " ".join(f"WHEN '{name}' THEN {place}" for place, name in enumerate(LIFE_CYCLE, 1))
-    return f"CASE {status} {places} ELSE 0 END"
 
+def is_open() -> Column:
+    """True for the steps of the life cycle before 'done'."""
+    return has_status(*LIFE_CYCLE[:-1])
 
-def status_at(place: str) -> str:
+
+def is_done() -> Column:
+    """True for 'done'. A null status is neither done nor, once this is negated, not done."""
+    return has_status("done")
+
+
+def progress() -> Column:
+    """The status's place in the life cycle, from 1; 0 for null and for any other status."""
+    return F.zeroifnull(F.array_position(F.lit(list(LIFE_CYCLE)), F.col("order_status")))
+
+
+def status_at(place: Column) -> Column:
     """The status at a place in the life cycle; the inverse of `progress`."""
-    names = " ".join(f"WHEN {number} THEN '{name}'" for number, name in enumerate(LIFE_CYCLE, 1))
-    return f"CASE {place} {names} END"
+    return F.get(F.lit(list(LIFE_CYCLE)), place.cast("int") - 1)

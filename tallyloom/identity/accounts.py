@@ -1,24 +1,19 @@
-"""Customer accounts, and the forms in which their fields are compared."""
+"""The customer accounts of the warehouse and of the acquired store."""
 
 from __future__ import annotations
 
-import unicodedata
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import date_literal
 from tallyloom.schemas import D_CUSTOMER, EXT_CUSTOMERS
 from tallyloom.sources.tables import read_table
 from tallyloom.storage.layer import Layer
 
-# The date that sources enter when they do not know a birthday is no evidence of anything.
-REAL_BIRTHDAY = "nullif(customer_birthday, DATE'1900-01-01')"
-
-# The Latin, Greek and Cyrillic small letters that decompose into a base letter and accents.
-_BASE_LETTERS = {
-    letter: unicodedata.normalize("NFD", letter)[0]
-    for letter in map(chr, (*range(0xE0, 0x500), *range(0x1E00, 0x1F00)))
-    if letter.islower() and len(unicodedata.normalize("NFD", letter)) > 1
-}
+# What the sources enter when they do not know a birthday.
+PLACEHOLDER_BIRTHDAY = date(1900, 1, 1)
 
 
 def read_accounts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -26,14 +21,6 @@ def read_accounts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return Layer(spark, data_dir).read(D_CUSTOMER), read_table(spark, data_dir, EXT_CUSTOMERS)
 
 
-def tidied(text: str) -> str:
-    """Lower case without outer spaces; null if nothing is left."""
-    return f"nullif(lower(trim({text})), '')"
-
-
-def folded(text: str) -> str:
-    """Lower case without accents or apostrophes, words one space apart; null if nothing is left."""
-    accented, plain = "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values())
-    bare = f"translate(lower({text}), '{accented}', '{plain}')"
-    joined = rf"regexp_replace({bare}, r'[\p{{M}}\x27’]', '')"
-    return rf"nullif(trim(regexp_replace({joined}, r'[^\p{{L}}\p{{N}}]+', ' ')), '')"
+def real_birthday() -> Column:
+    """The customer's birthday; null for the placeholder, which is no evidence of anything."""
+    return F.nullif("customer_birthday", date_literal(PLACEHOLDER_BIRTHDAY))

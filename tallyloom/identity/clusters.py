@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import named
-from tallyloom.identity.accounts import REAL_BIRTHDAY, read_accounts, tidied
-from tallyloom.operators.graphs import connected_components
+from tallyloom.functions.text import tidied
+from tallyloom.identity.accounts import read_accounts, real_birthday
+from tallyloom.operators.components import connected_components
 from tallyloom.operators.joins import lookup, union_all
 
 
@@ -15,34 +16,44 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Warehouse accounts come before external ones, and then lower ids before higher ones.
     """
-    rows = union_all(
-        table.selectExpr("*", f"struct({is_external} AS is_external, customer_id AS id) AS node")
-        for is_external, table in zip(("false", "true"), read_accounts(spark, data_dir))
-    )
+    warehouse, external = read_accounts(spark, data_dir)
+    rows = union_all([_as_nodes(warehouse, external=False), _as_nodes(external, external=True)])
     components = connected_components(_links(rows))
-    clusters = components.groupBy("component").agg(*named(head="min(node)", size="count(*)"))
-    linked = lookup(components, clusters, ["component"])
-
-    def account(node: str, origin: str, number: str) -> list[str]:
-        return [f"if({node}.is_external, 'external', 'warehouse') AS {origin}", f"{node}.id {number}"]
-
+    clusters = components.groupBy("component").agg(
+        F.min("node").alias("first"), F.count("*").alias("size")
+    )
+    node, first = F.col("node"), F.coalesce("first", "node")
     return (
-        rows.selectExpr("node")
+        rows.select(node)
         .distinct()
-        .join(linked, "node", "left")
-        .selectExpr(
-            *account("node", "origin", "customer_id"),
-            *account("coalesce(head, node)", "cluster_origin", "cluster_id"),
-            "coalesce(size, 1) AS cluster_size",
+        .join(lookup(components, clusters, ["component"]), "node", "left")
+        .select(
+            _origin(node).alias("origin"),
+            node["customer_id"].alias("customer_id"),
+            _origin(first).alias("cluster_origin"),
+            first["customer_id"].alias("cluster_id"),
+            F.coalesce("size", F.lit(1)).alias("cluster_size"),
         )
     )
 
 
+def _as_nodes(accounts: DataFrame, external: bool) -> DataFrame:
+    return accounts.withColumn("node", F.struct(F.lit(external).alias("external"), "customer_id"))
+
+
+def _origin(node: Column) -> Column:
+    return F.when(node["external"], "external").otherwise("warehouse")
+
+
 def _links(rows: DataFrame) -> DataFrame:
     """Link each account to the first with the same trait: n accounts take n links, not n²."""
-    email = f"'email ' || {tidied('customer_email')}"
-    person = f"'born ' || {REAL_BIRTHDAY} || ' ' || {tidied('customer_name')}"
-    traits = rows.selectExpr("node", f"explode(array({email}, {person})) AS trait")
-    traits = traits.where("trait IS NOT NULL")
-    first = traits.groupBy("trait").agg(*named(b="min(node)", holders="count(*)"))
-    return lookup(traits, first.where("holders > 1"), ["trait"]).selectExpr("node AS a", "b")
+    email = F.concat(F.lit("email "), tidied("customer_email"))
+    person = F.concat(F.lit("born "), real_birthday(), F.lit(" "), tidied("customer_name"))
+    traits = rows.select("node", F.explode(F.array(email, person)).alias("trait"))
+    traits = traits.where(F.isnotnull("trait"))
+    shared = (
+        traits.groupBy("trait")
+        .agg(F.min("node").alias("first"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+    )
+    return lookup(traits, shared, ["trait"]).select("node", "first").toDF("a", "b")

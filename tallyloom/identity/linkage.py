@@ -11,14 +11,16 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import all_present, listed
-from tallyloom.identity.accounts import REAL_BIRTHDAY, folded, read_accounts, tidied
+from tallyloom.concurrency import parallel_map
+from tallyloom.functions.columns import all_present, labels_where
+from tallyloom.functions.text import folded, tidied
+from tallyloom.identity.accounts import read_accounts, real_birthday
 from tallyloom.operators.joins import lookup_id
-from tallyloom.operators.ranking import best_per_group
-from tallyloom.session import side_by_side
-from tallyloom.storage.scratch import stage
+from tallyloom.operators.ranking import greatest_per_group
+from tallyloom.storage.scratch import materialize
 
 # What agreement on each field adds to the score. A name counts in part if it is similar.
 WEIGHTS = {"email": 0.35, "name": 0.3, "birthday": 0.2, "address": 0.15}
@@ -41,80 +43,88 @@ def link_customers(external: DataFrame, warehouse: DataFrame) -> DataFrame:
 
     `decision` is 'match', 'review' for a weaker link, or 'new' if no account resembles it.
     """
-    theirs, ours = side_by_side(
-        external.sparkSession, stage, [_comparable(external).distinct(), _comparable(warehouse)]
-    )
-    standing_for = _keyed(ours, "customer_id").groupBy("match_key").min("customer_id")
-    candidates = (
-        lookup_id(_keyed(theirs, "row_id"), standing_for.toDF("match_key", "our_id"), "match_key")
-        .selectExpr("row_id", "our_id")
-        .distinct()
-    )
-    pairs = lookup_id(
-        candidates.join(theirs.withColumnRenamed("fields", "theirs"), "row_id"),
-        ours.selectExpr("customer_id AS our_id", "fields AS ours"),
-        "our_id",
-    )
-    best = best_per_group(
-        _scored(pairs), ["customer_id"], ["score", "~our_id"], ["our_id", "score", "evidence"]
-    )
+    accounts = [_comparable(external).distinct(), _comparable(warehouse)]
+    theirs, ours = parallel_map(external.sparkSession, materialize, accounts)
+    scored = _scored(_candidate_pairs(theirs, ours)).withColumn("age", F.bitwise_not("our_id"))
+    best = greatest_per_group(scored, ["customer_id"], ["score", "age", "our_id", "evidence"])
+
+    score = F.col("score")
+    decision = F.when(score.isNull(), "new").when(score >= MATCH_SCORE, "match").otherwise("review")
     return (
-        theirs.selectExpr("customer_id")
+        theirs.select("customer_id")
         .distinct()
         .join(best, "customer_id", "left")
-        .selectExpr(
-            "customer_id AS external_customer_id",
-            "our_id AS warehouse_customer_id",
-            "coalesce(score, 0D) AS score",
+        .select(
+            F.col("customer_id").alias("external_customer_id"),
+            F.col("our_id").alias("warehouse_customer_id"),
+            F.zeroifnull(score).alias("score"),
             "evidence",
-            f"""CASE WHEN score >= {MATCH_SCORE} THEN 'match'
-                     WHEN score IS NOT NULL THEN 'review'
-                     ELSE 'new' END AS decision""",
+            decision.alias("decision"),
         )
     )
 
 
 def _comparable(accounts: DataFrame) -> DataFrame:
-    fields = {
-        "email": tidied("customer_email"),
-        "name": folded("customer_name"),
-        "birthday": REAL_BIRTHDAY,
-        "address": folded("customer_address"),
-    }
-    values = listed(f"{value} AS {field}" for field, value in fields.items())
-    rows = accounts.selectExpr("customer_id", f"struct({values}) AS fields")
-    return rows.selectExpr("*", "xxhash64(customer_id, fields) AS row_id")
+    fields = F.struct(
+        tidied("customer_email").alias("email"),
+        folded("customer_name").alias("name"),
+        real_birthday().alias("birthday"),
+        folded("customer_address").alias("address"),
+    )
+    rows = accounts.select("customer_id", fields.alias("fields"))
+    return rows.withColumn("row_id", F.xxhash64("customer_id", "fields"))
 
 
-def _keyed(accounts: DataFrame, id_column: str) -> DataFrame:
-    """One narrow row per account and match key.
+def _candidate_pairs(theirs: DataFrame, ours: DataFrame) -> DataFrame:
+    """Each external row with the warehouse accounts that stand for one of its match keys."""
+    match_key = F.explode(_match_keys()).alias("match_key")
+
+    def keyed(accounts: DataFrame, id_column: str) -> DataFrame:
+        keys = accounts.select(id_column, "fields.*").select(id_column, match_key)
+        return keys.where(F.isnotnull("match_key"))
+
+    ours = ours.withColumnRenamed("customer_id", "our_id")
+    standing_for = keyed(ours, "our_id").groupBy("match_key").agg(F.min("our_id").alias("our_id"))
+    pairs = (
+        lookup_id(keyed(theirs, "row_id"), standing_for, "match_key")
+        .select("row_id", "our_id")
+        .distinct()
+        .join(theirs.withColumnRenamed("fields", "theirs"), "row_id")
+    )
+    return lookup_id(pairs, ours.select("our_id", F.col("fields").alias("ours")), "our_id")
+
+
+def _match_keys() -> Column:
+    """The hashes of an account's match keys, null where a field is missing.
 
     Two names are one slip apart, a letter dropped, added, changed or swapped with its neighbour,
     if they are equal after leaving out at most one letter of each.
     """
-    exact = listed(
-        f"if({all_present(key)}, xxhash64({number}, {listed(key)}), NULL)"
-        for number, key in enumerate(_KEY_FIELDS)
+    exact = [
+        F.when(all_present(fields), F.xxhash64(F.lit(number), *fields))
+        for number, fields in enumerate(_KEY_FIELDS)
+    ]
+    slips = F.transform(
+        F.sequence(F.lit(0), F.length("name")),
+        lambda at: F.xxhash64("birthday", F.concat(F.left("name", at), F.substr("name", at + 2))),
     )
-    without = "xxhash64(birthday, left(name, i) || substr(name, i + 2))"
-    slips = f"transform(sequence(0, length(name)), i -> {without})"
-    keys = f"array({exact}) || if({all_present(['name', 'birthday'])}, {slips}, array())"
-    exploded = accounts.selectExpr(id_column, "fields.*").selectExpr(
-        id_column, f"explode({keys}) AS match_key"
-    )
-    return exploded.where("match_key IS NOT NULL")
+    has_both = all_present(["name", "birthday"])
+    return F.concat(F.array(exact), F.when(has_both, slips).otherwise(F.array()))
 
 
 def _scored(pairs: DataFrame) -> DataFrame:
-    credit = {field: f"if(theirs.{field} = ours.{field}, 1D, 0D)" for field in WEIGHTS}
-    credit["name"] = "if(edits >= 0, 1 - edits / greatest(len(theirs.name), len(ours.name)), 0D)"
-    score = " + ".join(f"{weight} * {credit[field]}" for field, weight in WEIGHTS.items())
-    same = listed(f"if(theirs.{field} = ours.{field}, '{field}', NULL)" for field in WEIGHTS)
+    theirs, ours, edits = F.col("theirs"), F.col("ours"), F.col("edits")
+    same = {field: theirs[field] == ours[field] for field in WEIGHTS}
+    longer_name = F.greatest(F.length(theirs["name"]), F.length(ours["name"]))
+    credit = {field: agrees.cast("double") for field, agrees in same.items()}
+    credit["name"] = F.when(edits >= 0, 1 - edits / longer_name)
+    score = sum(F.zeroifnull(credit[field]) * weight for field, weight in WEIGHTS.items())
+
     # With a threshold, levenshtein gives -1 beyond it and takes time linear in the length.
-    edits = f"levenshtein(theirs.name, ours.name, {MAX_NAME_EDITS})"
-    return pairs.selectExpr("*", f"{edits} AS edits").selectExpr(
+    distance = F.levenshtein(theirs["name"], ours["name"], MAX_NAME_EDITS)
+    return pairs.withColumn("edits", distance).select(
         "customer_id",
         "our_id",
-        f"round({score}, 3) AS score",
-        f"concat_ws(',', {same}, if(edits > 0, 'similar_name', NULL)) AS evidence",
+        F.round(score, 3).alias("score"),
+        labels_where(same | {"similar_name": edits > 0}).alias("evidence"),
     )

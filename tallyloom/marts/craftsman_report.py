@@ -3,50 +3,51 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.entities import CRAFTSMAN
-from tallyloom.functions.columns import named
 from tallyloom.functions.money import mean_price, net_amount, platform_fee
-from tallyloom.functions.statuses import IS_DONE
+from tallyloom.functions.statuses import is_done
 from tallyloom.marts.mart import Mart
-from tallyloom.marts.measures import mart_columns, monthly_measures, owner_orders
+from tallyloom.marts.measures import NEWEST_STAMPS, monthly_measures
 from tallyloom.schemas import CRAFTSMAN_LOAD_DATES, CRAFTSMAN_REPORT
 from tallyloom.sources.star import Star
 
 _MONTH = ["craftsman_id", "order_month"]
 
 
-def craftsman_months(star: Star, reported: str = "true") -> DataFrame:
-    """The report's rows. Amounts are null in a month without a priced order."""
-    types = CRAFTSMAN_REPORT.columns
-    months = monthly_measures(star, CRAFTSMAN, reported, count_order_done=IS_DONE)
-    sales = _customers_and_types(owner_orders(star, CRAFTSMAN).where(reported))
-    return mart_columns(
-        months.join(sales, _MONTH),
-        types,
-        craftsman_money=net_amount("turnover"),
-        platform_money=platform_fee("turnover"),
-        avg_price_order=mean_price("turnover", "priced_orders", types["avg_price_order"]),
+def craftsman_months(star: Star, _history: Star) -> DataFrame:
+    """The report's rows, each from its own month alone. Amounts are null without a priced order."""
+    columns = CRAFTSMAN_REPORT.columns
+    turnover, priced_orders = F.col("turnover"), F.col("priced_orders")
+    amounts = {
+        "craftsman_money": net_amount(turnover, columns["craftsman_money"]),
+        "platform_money": platform_fee(turnover),
+        "avg_price_order": mean_price(turnover, priced_orders, columns["avg_price_order"]),
+    }
+    return (
+        monthly_measures(star, CRAFTSMAN, {"count_order_done": is_done()})
+        .join(_customers_and_types(star.orders(without=CRAFTSMAN)), _MONTH)
+        .withColumns(amounts)
+        .select(*columns, *NEWEST_STAMPS)
     )
 
 
 def _customers_and_types(orders: DataFrame) -> DataFrame:
     """Distinct customers and the most-ordered type, the first by bytes on ties, in one pass."""
     sets = [[*_MONTH, "customer_id"], [*_MONTH, "product_type"]]
-    ranked_type = "nvl2(product_type, struct(-orders, product_type), NULL)"
-    return (
-        orders.groupingSets(sets, *_MONTH, "customer_id", "product_type")
-        .agg(*named(orders="count(*)"))
-        .groupBy(*_MONTH)
-        .agg(
-            *named(
-                count_customer="count(customer_id)",
-                top_product_type=f"min({ranked_type}).product_type",
-            )
-        )
+    counts = orders.groupingSets(sets, *_MONTH, "customer_id", "product_type").count()
+    ranked_type = F.when(F.isnotnull("product_type"), F.struct(-F.col("count"), "product_type"))
+    return counts.groupBy(*_MONTH).agg(
+        F.count("customer_id").alias("count_customer"),
+        F.min(ranked_type)["product_type"].alias("top_product_type"),
     )
 
 
 CRAFTSMAN_MART = Mart(
-    CRAFTSMAN_REPORT, CRAFTSMAN_LOAD_DATES, CRAFTSMAN, craftsman_months, checked=("report_period",)
+    table=CRAFTSMAN_REPORT,
+    load_dates=CRAFTSMAN_LOAD_DATES,
+    owner=CRAFTSMAN,
+    compute=craftsman_months,
+    checked=("report_period",),
 )

@@ -3,38 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.entities import CUSTOMER
 from tallyloom.functions.money import mean_price, net_amount, platform_fee
-from tallyloom.functions.statuses import IS_NOT_DONE, LIFE_CYCLE
+from tallyloom.functions.statuses import has_status, is_done
 from tallyloom.marts.favourites import top_masters
 from tallyloom.marts.mart import Mart
-from tallyloom.marts.measures import mart_columns, monthly_measures
+from tallyloom.marts.measures import NEWEST_STAMPS, monthly_measures
 from tallyloom.schemas import CUSTOMER_REPORT, LOAD_DATES
 from tallyloom.sources.star import Star
 
-_STATUS_COUNTS = {
-    f"count_order_{status.replace(' ', '_')}": f"order_status = '{status}'" for status in LIFE_CYCLE
-} | {"count_order_not_done": IS_NOT_DONE}
 
-
-def customer_months(star: Star, reported: str = "true") -> DataFrame:
-    """The report's rows. `top_master` looks at all of a customer's orders, reported or not."""
-    types = CUSTOMER_REPORT.columns
-    months = monthly_measures(star, CUSTOMER, reported, **_STATUS_COUNTS)
-    return mart_columns(
-        months.join(top_masters(star), "customer_id"),
-        types,
-        customer_expenses=net_amount("turnover", types["customer_expenses"]),
-        platform_money=platform_fee("turnover"),
-        avg_price_order=mean_price("turnover", "priced_orders", types["avg_price_order"]),
+def customer_months(star: Star, history: Star) -> DataFrame:
+    """The report's rows. `top_master` is the same in all months, taken from the whole `history`."""
+    columns = CUSTOMER_REPORT.columns
+    status_counts = {
+        "count_order_created": has_status("created"),
+        "count_order_in_progress": has_status("in progress"),
+        "count_order_delivery": has_status("delivery"),
+        "count_order_done": is_done(),
+        "count_order_not_done": ~is_done(),
+    }
+    turnover, priced_orders = F.col("turnover"), F.col("priced_orders")
+    amounts = {
+        "customer_expenses": net_amount(turnover, columns["customer_expenses"]),
+        "platform_money": platform_fee(turnover),
+        "avg_price_order": mean_price(turnover, priced_orders, columns["avg_price_order"]),
+    }
+    return (
+        monthly_measures(star, CUSTOMER, status_counts)
+        .join(top_masters(history), "customer_id")
+        .withColumns(amounts)
+        .select(*columns, *NEWEST_STAMPS)
     )
 
 
 CUSTOMER_MART = Mart(
-    CUSTOMER_REPORT,
-    LOAD_DATES,
-    CUSTOMER,
-    customer_months,
+    table=CUSTOMER_REPORT,
+    load_dates=LOAD_DATES,
+    owner=CUSTOMER,
+    compute=customer_months,
     checked=(*CUSTOMER.values, "customer_expenses", "avg_price_order", "top_master"),
 )

@@ -6,31 +6,18 @@ after the midnight that starts the load date.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ENTITIES, ORDER, PRODUCT, Entity
-from tallyloom.functions.columns import listed, named, stacked, summed
-from tallyloom.functions.dates import moment_literal, period
-from tallyloom.operators.joins import broadcast_if_few, few, union_all
+from tallyloom.functions.columns import aliased, any_of
+from tallyloom.functions.dates import period, stamp_literal
+from tallyloom.operators.joins import broadcast_if_few, fits_broadcast, union_all
 from tallyloom.sources.star import Star
-from tallyloom.storage.scratch import stage_measured
-
-# Aggregates that describe a set of orders, and those that combine them into a `Delta`.
-_OF_ORDERS = {
-    "count_order": "count(*)",
-    "_newest_order": f"max({ORDER.stamp})",
-    "_newest_dimension": f"max(greatest({listed(dimension.stamp for dimension in DIMENSIONS)}))",
-}
-DELTA_MEASURES = {
-    "orders": "coalesce(sum(count_order), 0)",
-    "newest_order": "date(max(_newest_order))",
-    "newest_dimension": "date(max(_newest_dimension))",
-}
+from tallyloom.storage.scratch import materialize_observed
 
 
 @dataclass(frozen=True)
@@ -41,43 +28,51 @@ class Delta:
     newest_order: date | None
     newest_dimension: date | None
 
-    @classmethod
-    def of(cls, measures: Mapping) -> Delta:
-        return cls(**{name: measures[name] for name in DELTA_MEASURES})
+
+@dataclass(frozen=True)
+class AffectedOwners:
+    """The `ids` to recompute, None if there are none, and how many of them have changed orders."""
+
+    ids: DataFrame | None
+    with_changed_orders: int
+    delta: Delta
 
 
-def _stamped_after(since: date, *entities: Entity) -> str:
-    return "(" + " OR ".join(f"{e.stamp} > {moment_literal(since)}" for e in entities) + ")"
+def stamped_after(since: date, *entities: Entity) -> Column:
+    """True if the stamp of any of the entities is later than the start of the day."""
+    midnight = stamp_literal(since)
+    return any_of(F.col(entity.stamp) > midnight for entity in entities)
 
 
-def _changed_rows(star: Star, dimension: Entity, since: date) -> DataFrame:
-    return star.dimension(dimension).where(_stamped_after(since, dimension))
+def changed_ids(star: Star, dimension: Entity, since: date) -> DataFrame:
+    """The ids of a dimension's changed rows, read with the filter pushed down to the files."""
+    return star.dimension(dimension).where(stamped_after(since, dimension)).select(dimension.id)
 
 
 def changed_orders(star: Star, since: date) -> DataFrame:
     """The changed orders, joined to all three dimensions.
 
     A condition across four tables cannot reach any scan, so the plain way joins the whole fact
-    first. Instead, each dimension's changed ids are read with the filter pushed down, counted, and
-    broadcast, and one scan of the fact picks the orders to join. If too many rows changed for
-    that, the delta is a large part of the fact anyway and the plain way is taken.
+    first. Instead, each dimension's changed ids are counted and broadcast, and one scan of the
+    fact picks the orders to join. If too many rows changed for that, the delta is a large part of
+    the fact anyway and the plain way is taken.
     """
-    changed = {d: _changed_rows(star, d, since).selectExpr(d.id) for d in DIMENSIONS}
-    counts = union_all(changed.values()).selectExpr(*(f"count({d.id})" for d in changed)).first()
-    if all(map(few, counts)):
-        fact, reasons = star.fact, [f"load_dttm > {moment_literal(since)}"]
+    changed = {dimension: changed_ids(star, dimension, since) for dimension in DIMENSIONS}
+    counts = union_all(changed.values()).agg(*(F.count(entity.id) for entity in changed)).first()
+    if all(map(fits_broadcast, counts)):
+        fact, reasons = star.fact, [F.col("load_dttm") > stamp_literal(since)]
         for (dimension, ids), count in zip(changed.items(), counts):
             if count:
-                reasons.append(f"{dimension.name}_changed")
-                marked = ids.selectExpr("*", f"true AS {reasons[-1]}")
+                marked = ids.withColumn(f"{dimension.name}_changed", F.lit(True))
                 fact = fact.join(F.broadcast(marked), dimension.id, "left")
-        star = star.with_fact(fact.where(" OR ".join(reasons)).selectExpr(*ORDER.table.columns))
-    return star.orders().where(_stamped_after(since, *ENTITIES))
+                reasons.append(F.col(f"{dimension.name}_changed"))
+        star = star.with_fact(fact.where(any_of(reasons)).select(*ORDER.table.columns))
+    return star.orders().where(stamped_after(since, *ENTITIES))
 
 
 def delta_rows(star: Star, since: date) -> DataFrame:
     """The changed orders with what the customer report needs of them, and their four stamps."""
-    return changed_orders(star, since).selectExpr(
+    return changed_orders(star, since).select(
         "order_id",
         "customer_id",
         *CUSTOMER.values,
@@ -88,98 +83,52 @@ def delta_rows(star: Star, since: date) -> DataFrame:
         "product_type",
         "diff_order_date",
         "order_status",
-        f"{period('order_month')} AS report_period",
+        period("order_month").alias("report_period"),
         *(entity.stamp for entity in (ORDER, CRAFTSMAN, CUSTOMER, PRODUCT)),
     )
 
 
+def delta_metrics() -> dict[str, Column]:
+    """Aggregates for the fields of a `Delta`, over rows that each sum up some changed orders."""
+    return {
+        "orders": F.zeroifnull(F.sum("count_order")),
+        "newest_order": F.max("newest_order").cast("date"),
+        "newest_dimension": F.max("newest_dimension").cast("date"),
+    }
+
+
 def measure_delta(star: Star, since: date) -> Delta:
-    changed = changed_orders(star, since).agg(*named(**_OF_ORDERS))
-    return Delta.of(changed.agg(*named(**DELTA_MEASURES)).first())
+    """The size and the newest stamps of the delta, without keeping its orders."""
+    totals = _summed_up(changed_orders(star, since)).agg(*aliased(delta_metrics()))
+    return Delta(**totals.first().asDict())
 
 
-def affected_owners(
-    star: Star, since: date, owner: Entity, scratch: str
-) -> tuple[DataFrame | None, int, Delta]:
-    """The customers or craftsmen to recompute, how many have changed orders, and the delta.
+def affected_owners(star: Star, since: date, owner: Entity, scratch: str) -> AffectedOwners:
+    """The customers or craftsmen that a refresh must recompute.
 
     The ids include those that a repair removed since, whose rows must leave the mart. They are
-    staged in `scratch` and marked for broadcast if they are few; None if there are none.
+    materialized in `scratch`, and marked for broadcast if they are few.
     """
-    owners = changed_orders(star, since).groupBy(owner.id).agg(*named(**_OF_ORDERS))
+    owners = _summed_up(changed_orders(star, since), owner.id)
     if star.removed is not None:
         removed = star.removed.where(
-            f"table_name = '{owner.table.name}' AND load_dttm > {moment_literal(since)}"
+            (F.col("table_name") == owner.table.name) & (F.col("load_dttm") > stamp_literal(since))
         )
-        owners = union_all([owners, removed.selectExpr(f"removed_id AS {owner.id}")])
-    owners, measured = stage_measured(
-        owners, scratch, ids="count(*)", owners="count(count_order)", **DELTA_MEASURES
-    )
-    ids = broadcast_if_few(owners.selectExpr(owner.id), measured["ids"])
-    return ids if measured["ids"] else None, measured["owners"], Delta.of(measured)
-
-
-def refresh_workload(star: Star, since: date) -> DataFrame:
-    """Per affected customer: changed orders and months, and all of them, which a refresh reads.
-
-    `is_known` tells whether any of their orders was loaded by the load date, so that a mart of
-    that date has the customer already.
-    """
-    months = (
-        star.orders([CRAFTSMAN, PRODUCT])
-        .groupBy("customer_id", "order_month")
-        .agg(
-            *named(
-                orders="count(*)",
-                changed=f"count_if({_stamped_after(since, ORDER, CRAFTSMAN, PRODUCT)})",
-                loaded_before=f"bool_or(NOT {_stamped_after(since, ORDER)})",
-            )
-        )
-    )
-    customers = months.groupBy("customer_id").agg(
-        *named(
-            is_known="bool_or(loaded_before)",
-            changed_orders="sum(changed)",
-            changed_months="count_if(changed > 0)",
-            all_orders="sum(orders)",
-            all_months="count(*)",
-        )
-    )
-    all_changed = _stamped_after(since, CUSTOMER)
-    return (
-        customers.join(star.dimension(CUSTOMER), "customer_id")
-        .selectExpr(
-            "customer_id",
-            "is_known",
-            f"if({all_changed}, all_orders, changed_orders) AS delta_orders",
-            f"if({all_changed}, all_months, changed_months) AS delta_months",
-            "all_orders",
-            "all_months",
-        )
-        .where("delta_orders > 0")
-    )
-
-
-def change_impact(star: Star, since: date) -> DataFrame:
-    """Per changed dimension row: the orders, customers and customer months it makes stale."""
-    row = ["table_name", "row_id"]
-    causes = [(f"'{d.table.name}'", d.id, _stamped_after(since, d)) for d in DIMENSIONS]
-    untouched = f"NOT {_stamped_after(since, ORDER)}"
-    impact = (
-        changed_orders(star, since)
-        .selectExpr("customer_id", "order_month", ORDER.stamp, stacked([*row, "changed"], causes))
-        .where("changed")
-        .groupBy(*row, "customer_id", "order_month")
-        .agg(*named(order_count="count(*)", unchanged_orders=f"count_if({untouched})"))
-        .groupBy(*row)
-        .agg(
-            *summed("order_count", "unchanged_orders"),
-            *named(customer_count="count(DISTINCT customer_id)", customer_months="count(*)"),
-        )
-    )
-    rows = union_all(
-        _changed_rows(star, d, since).selectExpr(f"'{d.table.name}'", d.id).toDF(*row)
-        for d in DIMENSIONS
+        owners = union_all([owners, removed.select(F.col("removed_id").alias(owner.id))])
+
+    metrics = {
+        "ids": F.count("*"),
+        "with_changed_orders": F.count("count_order"),
+        "delta": F.struct(*aliased(delta_metrics())),
+    }
+    owners, found = materialize_observed(owners, metrics, scratch)
+    ids = broadcast_if_few(owners.select(owner.id), found["ids"]) if found["ids"] else None
+    return AffectedOwners(ids, found["with_changed_orders"], Delta(**found["delta"].asDict()))
+
+
+def _summed_up(orders: DataFrame, *group: str) -> DataFrame:
+    return orders.groupBy(*group).agg(
+        F.count("*").alias("count_order"),
+        F.max(ORDER.stamp).alias("newest_order"),
+        F.max(F.greatest(*(entity.stamp for entity in DIMENSIONS))).alias("newest_dimension"),
     )
-    counts = (f"coalesce({name}, 0) AS {name}" for name in impact.columns if name not in row)
-    return rows.join(impact, row, "left").selectExpr(*row, *counts)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tallyloom.entities import ENTITIES
-from tallyloom.functions.columns import listed
 from tallyloom.functions.dates import period
 from tallyloom.schemas import ORDER_DETAIL, SOURCE_ROW
 from tallyloom.sources.star import Star
@@ -12,11 +13,11 @@ from tallyloom.storage.layer import Layer
 
 def export_orders(marts: Layer, star: Star) -> int:
     """Publish the orders by month, replacing any earlier export. Returns how many there are."""
-    rows = star.orders().selectExpr(
+    rows = star.orders().select(
         *SOURCE_ROW,
         "diff_order_date",
-        f"{period('order_month')} AS report_period",
-        f"greatest({listed(entity.stamp for entity in ENTITIES)}) AS last_load_dttm",
+        period("order_month").alias("report_period"),
+        F.greatest(*(entity.stamp for entity in ENTITIES)).alias("last_load_dttm"),
     )
     written = marts.overwrite(ORDER_DETAIL, rows)
     marts.commit()

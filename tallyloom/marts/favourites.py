@@ -2,31 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyloom.entities import CRAFTSMAN, CUSTOMER, PRODUCT
-from tallyloom.functions.columns import named
 from tallyloom.operators.joins import lookup, lookup_id
-from tallyloom.operators.ranking import best_per_group
+from tallyloom.operators.ranking import greatest_per_group
 from tallyloom.sources.star import Star
-from tallyloom.storage.scratch import stage
-
-# Among equally popular craftsmen, one with a name comes first, and then the lowest id.
-_PREFERENCE = "craftsman_name IS NOT NULL, ~craftsman_id"
-
-
-def _craftsman_counts(star: Star) -> DataFrame:
-    """Orders per customer and craftsman. Names are looked up after counting, for fewer rows."""
-    pairs = star.orders([PRODUCT]).groupBy("customer_id", "craftsman_id")
-    names = star.dimensions[CRAFTSMAN].selectExpr("craftsman_id", "craftsman_name")
-    return lookup_id(pairs.agg(*named(count_craftsman="count(*)")), names, "craftsman_id")
+from tallyloom.storage.scratch import materialize
 
 
 def top_masters(star: Star) -> DataFrame:
     """Each customer id in the fact with the name of its most-ordered craftsman, as `top_master`."""
-    precedence = ["count_craftsman", _PREFERENCE]
-    best = best_per_group(_craftsman_counts(star), ["customer_id"], precedence, ["craftsman_name"])
-    return best.withColumnRenamed("craftsman_name", "top_master")
+    favourite = F.min(F.struct(-F.col("count_craftsman"), *_tie_break()))
+    customers = _craftsman_counts(star).groupBy("customer_id")
+    return customers.agg(favourite["craftsman_name"].alias("top_master"))
 
 
 def top_craftsmen(star: Star) -> DataFrame:
@@ -34,18 +24,13 @@ def top_craftsmen(star: Star) -> DataFrame:
     levels = (
         _craftsman_counts(star)
         .groupBy("customer_id", "count_craftsman")
-        .agg(
-            *named(
-                tied_craftsmen="count(*)",
-                pick=f"max(struct({_PREFERENCE}, craftsman_id, craftsman_name))",
-            )
-        )
+        .agg(F.count("*").alias("tied_craftsmen"), F.min(F.struct(*_tie_break())).alias("pick"))
     )
-    top = best_per_group(levels, ["customer_id"], [], ["count_craftsman", "tied_craftsmen", "pick"])
-    return star.known(top, CUSTOMER).selectExpr(
+    top = greatest_per_group(levels, ["customer_id"], ["count_craftsman", "tied_craftsmen", "pick"])
+    return star.known(top, CUSTOMER).select(
         "customer_id",
         "pick.craftsman_id",
-        "pick.craftsman_name AS top_master",
+        F.col("pick.craftsman_name").alias("top_master"),
         "count_craftsman",
         "tied_craftsmen",
     )
@@ -57,16 +42,18 @@ def craftsman_popularity(star: Star) -> DataFrame:
     A wholesale customer may buy from most craftsmen there are, too many for one window. Ranks are
     worked out per distinct count instead: n orders give fewer than sqrt(2n) of those.
     """
-    pairs = stage(_craftsman_counts(star))
+    pairs = materialize(_craftsman_counts(star))
     level = ["customer_id", "count_craftsman"]
-    levels = pairs.groupBy(*level).agg(*named(tied="count(*)")).repartition("customer_id")
-    customer = "PARTITION BY customer_id"
-    ranks = levels.selectExpr(
+    levels = pairs.groupBy(*level).agg(F.count("*").alias("tied"))
+
+    customer, tied = Window.partitionBy("customer_id"), F.col("tied")
+    ahead = F.sum(tied).over(customer.orderBy(F.desc("count_craftsman"))) - tied
+    ranks = levels.select(
         *level,
-        f"sum(tied * count_craftsman) OVER ({customer}) AS customer_orders",
-        f"sum(tied) OVER ({customer} ORDER BY count_craftsman DESC) - tied + 1 AS popularity_rank",
+        F.sum(tied * F.col("count_craftsman")).over(customer).alias("customer_orders"),
+        (ahead + 1).alias("popularity_rank"),
     )
-    return lookup(pairs, star.known(ranks, CUSTOMER), level).selectExpr(
+    return lookup(pairs, star.known(ranks, CUSTOMER), level).select(
         "customer_id",
         "craftsman_id",
         "craftsman_name",
@@ -74,3 +61,19 @@ def craftsman_popularity(star: Star) -> DataFrame:
         "customer_orders",
         "popularity_rank",
     )
+
+
+def _craftsman_counts(star: Star) -> DataFrame:
+    """Orders per customer and craftsman. Names are looked up after counting, for fewer rows."""
+    pairs = (
+        lookup_id(star.fact, star.dimension(PRODUCT), "product_id")
+        .groupBy("customer_id", "craftsman_id")
+        .agg(F.count("*").alias("count_craftsman"))
+    )
+    names = star.dimensions[CRAFTSMAN].select("craftsman_id", "craftsman_name")
+    return lookup_id(pairs, names, "craftsman_id")
+
+
+def _tie_break() -> list[Column | str]:
+    """Among equally popular craftsmen, one with a name comes first, and then the lowest id."""
+    return [F.isnull("craftsman_name"), "craftsman_id", "craftsman_name"]

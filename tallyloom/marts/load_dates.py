@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from tallyloom.functions.columns import listed
+from pyspark.sql import functions as F
+
+from tallyloom.functions.columns import stacked
 from tallyloom.functions.dates import date_literal
 from tallyloom.marts.delta import Delta, measure_delta
 from tallyloom.schemas import Table
@@ -52,9 +54,9 @@ def last_load_date(marts: Layer, table: Table) -> date:
 def append_load_dates(marts: Layer, table: Table, *days: date) -> None:
     """Add the days under new ids, and commit."""
     numbered = enumerate(days, marts.last_id(table) + 1)
-    values = listed(f"({number}L, {date_literal(day)})" for number, day in numbered)
-    rows = marts.spark.sql(f"SELECT * FROM VALUES {values} AS days(id, load_dttm)")
-    marts.append(table, rows.coalesce(1))
+    rows = [(F.lit(number).cast("bigint"), date_literal(day)) for number, day in numbered]
+    one_row = marts.spark.range(1, numPartitions=1)
+    marts.append(table, one_row.select(stacked(("id", "load_dttm"), rows)))
     marts.commit()
 
 

@@ -6,7 +6,8 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.entities import Entity
 from tallyloom.functions.columns import null_names
@@ -16,26 +17,26 @@ from tallyloom.sources.star import Star
 from tallyloom.storage.layer import Layer
 from tallyloom.storage.months import in_months
 
-IS_VALID = "bad_columns = ''"
-
 
 @dataclass(frozen=True, eq=False)
 class Mart:
     """A report with one row per `owner` and month, which depends on that owner's orders only.
 
-    `compute(star, reported)` gives the rows for the orders that meet the condition `reported`. A
-    row with a null in one of the `checked` columns goes to the rejects, so that one bad customer
-    does not stop the run; values that overflow their type are computed as null.
+    The owner is whom the report is about: the customer or the craftsman. `compute(star, history)`
+    gives the rows for the orders of `star`, and takes measures that look beyond their month from
+    `history`. A row with a null in one of the `checked` columns goes to the rejects, so that one
+    bad customer does not stop the run; values that overflow their type are computed as null.
     """
 
     table: Table
     load_dates: Table
     owner: Entity
-    compute: Callable[[Star, str], DataFrame]
+    compute: Callable[[Star, Star], DataFrame]
     checked: tuple[str, ...]
 
     @property
     def key(self) -> list[str]:
+        """The columns by which a recomputed row finds the stored one."""
         return [self.owner.id, "report_period"]
 
     @cached_property
@@ -55,22 +56,28 @@ class Mart:
         return (self.table, self.load_dates, self.rejects, self.changes)
 
     def is_empty(self, marts: Layer) -> bool:
+        """Whether the stored mart has no rows, not even rejected ones."""
         return marts.is_empty(self.table) and marts.is_empty(self.rejects)
 
-    def rows(self, star: Star, reported: str = "true") -> DataFrame:
+    def rows(self, star: Star, history: Star | None = None) -> DataFrame:
         """The computed rows, valid or not, with their `bad_columns`."""
-        rows = self.compute(star, reported)
-        return rows.selectExpr("*", f"{null_names(self.checked)} AS bad_columns")
+        rows = self.compute(star, history or star)
+        return rows.withColumn("bad_columns", null_names(self.checked))
 
     def stored_rows(self, marts: Layer, months: Collection[str] | None = None) -> DataFrame:
         """The published and the rejected rows, with their `bad_columns`."""
-        published = marts.read(self.table, months).selectExpr("*", "'' AS bad_columns")
+        published = marts.read(self.table, months).withColumn("bad_columns", F.lit(""))
         rejected = marts.read(self.rejects)
         if months is not None:
             rejected = rejected.where(in_months(self.table, months))
         return union_all([published, rejected])
 
 
+def is_valid() -> Column:
+    """True for a computed row that the mart can take."""
+    return F.col("bad_columns") == ""
+
+
 def bootstrap(marts: Layer, mart: Mart, reset: bool = False) -> None:
     """Create the mart's tables where they are missing; with `reset`, drop and recreate them all."""
     if reset:
@@ -83,7 +90,8 @@ def bootstrap(marts: Layer, mart: Mart, reset: bool = False) -> None:
 
 def describe(marts: Layer, table: Table) -> DataFrame:
     """One row with the stored table's name, its column names joined by commas, and its size."""
-    columns = ",".join(marts.definition(table).columns)
-    return marts.read(table).selectExpr(
-        f"'{table.name}' AS table_name", f"'{columns}' AS column_list", "count(*) AS row_count"
+    return marts.read(table).select(
+        F.lit(table.name).alias("table_name"),
+        F.lit(",".join(marts.definition(table).columns)).alias("column_list"),
+        F.count("*").alias("row_count"),
     )

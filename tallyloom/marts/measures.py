@@ -2,47 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.entities import DIMENSIONS, ORDER, Entity
-from tallyloom.functions.columns import listed, named, summed
+from tallyloom.functions.columns import aliased, summed
 from tallyloom.functions.dates import period
 from tallyloom.operators.percentiles import median, with_positions
 from tallyloom.sources.star import Star
 
-
-def owner_orders(star: Star, owner: Entity) -> DataFrame:
-    """Orders joined to the dimensions other than the owner's, which aggregates join later."""
-    return star.orders(_other_dimensions(owner))
+# Computed rows carry these beside the mart's columns, so that a full build finds its load date
+# without a second pass over the orders.
+NEWEST_STAMPS = ("newest_order", "newest_dimension")
 
 
-def monthly_measures(star: Star, owner: Entity, reported: str, **counted: str) -> DataFrame:
-    """One row per owner and month of the `reported` orders, with the owner's attributes.
+def monthly_measures(star: Star, owner: Entity, counted: Mapping[str, Column]) -> DataFrame:
+    """One row per owner and `report_period`, with the owner's attributes.
 
     Measures are `count_order`, `priced_orders`, `turnover`, `median_time_order_completed` and a
     count of the orders that meet each condition in `counted`. The month's lowest order id serves
-    as `id`: it is unique without a shuffle to number rows by. The two `_newest` stamps let a full
-    build find its load date without a second pass.
+    as `id`: it is unique without a shuffle to number rows by.
 
     Orders are first added up per duration. However many orders an owner has, that leaves no more
     rows than the calendar has months and days, so it is safe to partition these by owner, and the
     exact median and all joins by owner need no further shuffle.
     """
-    sums = {
-        "count_order": "count(*)",
-        "priced_orders": "count(product_price)",
-        "turnover": "sum(product_price)",
-    } | {name: f"count_if({condition})" for name, condition in counted.items()}
     month = [owner.id, "order_month"]
-    stamps = listed(dimension.stamp for dimension in _other_dimensions(owner))
-
+    other_stamps = [dimension.stamp for dimension in DIMENSIONS if dimension is not owner]
+    sums = {
+        "count_order": F.count("*"),
+        "priced_orders": F.count("product_price"),
+        "turnover": F.sum("product_price"),
+        **{name: F.count_if(condition) for name, condition in counted.items()},
+    }
     durations = (
-        owner_orders(star, owner)
-        .where(reported)
+        star.orders(without=owner)
         .groupBy(*month, "diff_order_date")
         .agg(
-            *named(**sums, id="min(order_id)"),
-            *named(order_stamp=f"max({ORDER.stamp})", other_stamp=f"max(greatest({stamps}))"),
+            *aliased(sums),
+            F.min("order_id").alias("id"),
+            F.max(ORDER.stamp).alias("newest_order"),
+            F.max(F.greatest(*other_stamps)).alias("newest_dimension"),
         )
         .repartition(owner.id)
     )
@@ -51,22 +53,14 @@ def monthly_measures(star: Star, owner: Entity, reported: str, **counted: str) -
         .groupBy(*month)
         .agg(
             *summed(*sums),
-            *named(id="min(id)", median_time_order_completed=median("diff_order_date")),
-            *named(_newest_order="max(order_stamp)", _newest_other="max(other_stamp)"),
+            F.min("id").alias("id"),
+            median("diff_order_date").alias("median_time_order_completed"),
+            *(F.max(stamp).alias(stamp) for stamp in NEWEST_STAMPS),
         )
     )
-    return months.join(star.dimension(owner), owner.id).selectExpr(
-        "*",
-        f"{period('order_month')} AS report_period",
-        f"greatest(_newest_other, {owner.stamp}) AS _newest_dimension",
+    return months.join(star.dimension(owner), owner.id).withColumns(
+        {
+            "report_period": period("order_month"),
+            "newest_dimension": F.greatest("newest_dimension", owner.stamp),
+        }
     )
-
-
-def mart_columns(rows: DataFrame, columns: dict[str, str], **computed: str) -> DataFrame:
-    """A mart's `columns` in order, some of them `computed`, followed by the two stamps."""
-    selected = (f"{computed.get(name, name)} AS {name}" for name in columns)
-    return rows.selectExpr(*selected, "_newest_order", "_newest_dimension")
-
-
-def _other_dimensions(owner: Entity) -> list[Entity]:
-    return [dimension for dimension in DIMENSIONS if dimension is not owner]

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import listed
-from tallyloom.marts.delta import DELTA_MEASURES
-from tallyloom.marts.mart import IS_VALID, Mart
-from tallyloom.operators.joins import broadcast_if_few, union_all
+from tallyloom.marts.delta import delta_metrics
+from tallyloom.marts.mart import Mart, is_valid
+from tallyloom.operators.joins import broadcast_if_few, lookup_id, union_all
 from tallyloom.operators.keys import with_new_ids
 from tallyloom.sources.star import Star
 from tallyloom.storage.layer import Layer, Written
@@ -17,14 +17,14 @@ ACTIONS = ("inserted", "updated", "unchanged", "rejected", "removed")
 
 
 def write_all(marts: Layer, mart: Mart, star: Star) -> Written:
-    """Fill an empty mart and its rejects in one pass. The measures describe all the orders."""
+    """Fill an empty mart and its rejects in one pass. The metrics are the fields of a `Delta`."""
     rows = grouped_by_month(mart.rows(star), mart.table)
-    return marts.divide(rows, IS_VALID, mart.table, mart.rejects, **DELTA_MEASURES)
+    return marts.append_split(rows, is_valid(), mart.table, mart.rejects, delta_metrics())
 
 
 def update_owners(marts: Layer, mart: Mart, star: Star, ids: DataFrame) -> dict[str, int]:
     """Recompute the owners in `ids` over all their orders. Returns the rows per action."""
-    stored = mart.stored_rows(marts).join(ids, mart.owner.id, "left_semi")
+    stored = lookup_id(mart.stored_rows(marts), ids, mart.owner.id, "left_semi")
     return replace_rows(marts, mart, stored, mart.rows(star.of_owners(mart.owner, ids)))
 
 
@@ -36,60 +36,72 @@ def replace_rows(
     Known months keep their ids, also while they are rejected. The comparison is stored as the
     mart's change table, and only months in which something differs are rewritten.
     """
-    counts = {action: f"count_if(action = '{action}')" for action in ACTIONS}
-    changes = marts.overwrite(
-        mart.changes,
-        compare(mart, stored, recomputed),
-        differing="count_if(differs)",
-        stale_months="collect_set(if(differs, report_period, NULL))",
-        **counts,
-    )
-    if changes.measures["differing"]:
+    metrics = {action: F.count_if(F.col("action") == action) for action in ACTIONS}
+    metrics["differing"] = F.count_if("differs")
+    metrics["stale_months"] = F.collect_set(F.when(F.col("differs"), F.col("report_period")))
+
+    marts.clear(mart.changes)
+    compared = compare(mart, stored, recomputed)
+    changes = marts.append(mart.changes, compared, metrics, ("id", "differs", "new_values"))
+    if changes.metrics["differing"]:
         _apply(marts, mart, changes)
-    return {action: changes.measures[action] for action in ACTIONS}
+    return {action: changes.metrics[action] for action in ACTIONS}
 
 
 def compare(mart: Mart, stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Per key: the stored `id`, the `action` due, and the `new_values` if anything `differs`."""
-    values = f"struct({listed(c for c in mart.rejects.columns if c not in ('id', *mart.key))})"
-    old = stored.selectExpr(*mart.key, "id", f"{values} AS old")
-    new = recomputed.selectExpr(*mart.key, f"{values} AS new")
-    return new.join(old, mart.key, "full").selectExpr(
+    values = F.struct(*(name for name in mart.rejects.columns if name not in ("id", *mart.key)))
+    before = stored.select(*mart.key, "id", values.alias("old"))
+    after = recomputed.select(*mart.key, values.alias("new"))
+
+    old, new = F.col("old"), F.col("new")
+    differs = ~new.eqNullSafe(old)
+    action = (
+        F.when(new.isNull(), "removed")
+        .when(new["bad_columns"] != "", "rejected")
+        .when(old.isNull() | (old["bad_columns"] != ""), "inserted")
+        .when(differs, "updated")
+        .otherwise("unchanged")
+    )
+    return after.join(before, mart.key, "full").select(
         *mart.key,
-        """CASE WHEN new IS NULL THEN 'removed'
-                WHEN new.bad_columns <> '' THEN 'rejected'
-                WHEN old IS NULL OR old.bad_columns <> '' THEN 'inserted'
-                WHEN new = old THEN 'unchanged'
-                ELSE 'updated' END AS action""",
+        action.alias("action"),
         "id",
-        "new IS DISTINCT FROM old AS differs",
-        "if(new = old, NULL, new) AS new_values",
+        differs.alias("differs"),
+        F.when(differs, new).alias("new_values"),
     )
 
 
+def with_last_action(marts: Layer, mart: Mart) -> DataFrame:
+    """The mart, with what the last refresh did to each row.
+
+    `action` is 'inserted', 'updated' (recomputed, whether or not it differed) or 'kept'.
+    """
+    changes = marts.read(mart.changes).replace("unchanged", "updated", "action")
+    rows = marts.read(mart.table).join(changes, mart.key, "left")
+    return rows.select(*mart.table.columns, F.coalesce("action", F.lit("kept")).alias("action"))
+
+
 def _apply(marts: Layer, mart: Mart, changes: Written) -> None:
-    months = changes.measures["stale_months"]
-    changed = changes.read().where("differs")
-    rows = changed.where("action <> 'removed'").selectExpr("id", *mart.key, "new_values.*")
-    last_id = max(marts.last_id(mart.table), marts.last_id(mart.rejects))
-    new = with_new_ids(rows.where("id IS NULL").drop("id"), "id", mart.key, last_id)
-    fresh = grouped_by_month(union_all([rows.where("id IS NOT NULL"), new]), mart.table)
+    """Rewrite the stale months from their changed rows and the stored rows that stay."""
+    months = changes.metrics["stale_months"]
+    changed = changes.read().where(F.col("differs"))
+    fresh = changed.where(F.col("action") != "removed").select("id", *mart.key, "new_values.*")
+    fresh = grouped_by_month(_with_ids(fresh, marts, mart), mart.table)
 
     # The bulk of the mart is in month order already, and goes from file to file without a shuffle.
-    keys = broadcast_if_few(changed.selectExpr(*mart.key), changes.measures["differing"])
+    keys = broadcast_if_few(changed.select(*mart.key), changes.metrics["differing"])
     untouched = mart.stored_rows(marts, months).join(keys, mart.key, "left_anti")
-    other_rejects = marts.read(mart.rejects).where(f"NOT {in_months(mart.table, months)}")
+    other_rejects = marts.read(mart.rejects).where(~in_months(mart.table, months))
 
     marts.clear(mart.table, months)
     marts.clear(mart.rejects)
-    marts.divide(union_all([fresh, untouched, other_rejects]), IS_VALID, mart.table, mart.rejects)
+    rows = union_all([fresh, untouched, other_rejects])
+    marts.append_split(rows, is_valid(), mart.table, mart.rejects)
 
 
-def with_last_action(marts: Layer, mart: Mart) -> DataFrame:
-    """The mart, with what the last refresh did to each row.
-
-    `action` is 'inserted', 'updated' (recomputed, whether or not it differed) or 'kept'.
-    """
-    rows = marts.read(mart.table).join(marts.read(mart.changes), mart.key, "left")
-    action = "CASE WHEN action = 'unchanged' THEN 'updated' ELSE coalesce(action, 'kept') END"
-    return rows.selectExpr(*mart.table.columns, f"{action} AS action")
+def _with_ids(rows: DataFrame, marts: Layer, mart: Mart) -> DataFrame:
+    """Give the rows without an id one that neither the mart nor its rejects ever used."""
+    last_id = max(marts.last_id(mart.table), marts.last_id(mart.rejects))
+    new = with_new_ids(rows.where(F.isnull("id")), "id", mart.key, last_id)
+    return union_all([rows.where(F.isnotnull("id")), new])

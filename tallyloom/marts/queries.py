@@ -9,13 +9,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.defaults import LOAD_DATE, RUN_DATE
 from tallyloom.marts.craftsman_report import CRAFTSMAN_MART
 from tallyloom.marts.customer_report import CUSTOMER_MART
-from tallyloom.marts.delta import change_impact, delta_rows, refresh_workload
+from tallyloom.marts.delta import delta_rows
 from tallyloom.marts.export import export_orders
 from tallyloom.marts.favourites import craftsman_popularity, top_craftsmen
+from tallyloom.marts.impact import change_impact, refresh_workload
 from tallyloom.marts.mart import bootstrap, describe
 from tallyloom.marts.refresh import rebuild, refresh
 from tallyloom.operators.joins import union_all
@@ -44,13 +46,13 @@ def craftsman_report_full_build(
 
 
 def mart_bootstrap(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Take a new mart through its life: created, filled, reset. Returns its tables at each stage."""
+    """Create a new mart, fill it and reset it. Returns its stored tables at each stage."""
     marts = Layer(spark, new_folder(spark))
 
     def stored_tables(stage: str) -> DataFrame:
         published = Layer(spark, marts.root)
         tables = union_all(describe(published, table) for table in (CUSTOMER_REPORT, LOAD_DATES))
-        return tables.selectExpr(f"'{stage}' AS stage", "*")
+        return tables.select(F.lit(stage).alias("stage"), "*")
 
     bootstrap(marts, CUSTOMER_MART)
     created = stored_tables("created")

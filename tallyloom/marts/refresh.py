@@ -11,6 +11,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
+from tallyloom.concurrency import in_parallel
 from tallyloom.functions.dates import periods_between
 from tallyloom.marts.delta import Delta, affected_owners
 from tallyloom.marts.load_dates import (
@@ -22,7 +23,6 @@ from tallyloom.marts.load_dates import (
 from tallyloom.marts.mart import Mart
 from tallyloom.marts.publish import ACTIONS, replace_rows, update_owners, write_all
 from tallyloom.operators.constraints import require_unique
-from tallyloom.session import together
 from tallyloom.sources.star import Star
 from tallyloom.storage.layer import Layer
 from tallyloom.storage.scratch import scratch_folder
@@ -79,8 +79,7 @@ def refresh_rows(
 def backfill(marts: Layer, mart: Mart, star: Star, first: str, last: str) -> dict[str, int]:
     """Recompute the YYYY-MM months from `first` to `last`. Other months and the load date stay."""
     months = periods_between(first, last)
-    days = f"DATE'{months[0]}-01' AND last_day(DATE'{months[-1]}-01')"
-    recomputed = mart.rows(star, f"order_created_date BETWEEN {days}")
+    recomputed = mart.rows(star.created_between(months[0], months[-1]), history=star)
     marts.create_if_missing(*mart.tables)
     rows = replace_rows(marts, mart, mart.stored_rows(marts, months), recomputed)
     marts.commit()
@@ -91,18 +90,19 @@ def backfill(marts: Layer, mart: Mart, star: Star, first: str, last: str) -> dic
 def _build(marts: Layer, mart: Mart, star: Star) -> tuple[Delta, int, dict[str, int]]:
     written = write_all(marts, mart, star)
     rows = written.read()
-    _, owners = together(
+    _, owners = in_parallel(
         marts.spark,
         lambda: require_unique(rows, ["id"], mart.table.name),
-        lambda: rows.selectExpr(mart.owner.id).distinct().count(),
+        lambda: rows.select(mart.owner.id).distinct().count(),
     )
     counts = written.row_counts
     actions = {"inserted": counts[mart.table], "rejected": counts[mart.rejects]}
-    return Delta.of(written.measures), owners, actions
+    return Delta(**written.metrics), owners, actions
 
 
 def _update(marts: Layer, mart: Mart, star: Star, since: date) -> tuple[Delta, int, dict[str, int]]:
     marts.clear(mart.changes)
     with scratch_folder(marts.spark) as scratch:
-        ids, owners, delta = affected_owners(star, since, mart.owner, scratch)
-        return delta, owners, {} if ids is None else update_owners(marts, mart, star, ids)
+        affected = affected_owners(star, since, mart.owner, scratch)
+        rows = {} if affected.ids is None else update_owners(marts, mart, star, affected.ids)
+    return affected.delta, affected.with_changed_orders, rows

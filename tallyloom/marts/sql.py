@@ -28,7 +28,8 @@ def _favourites(orders: str) -> str:
            count(*) OVER (PARTITION BY customer_id, count(*)) AS tied_craftsmen
     FROM {orders} GROUP BY customer_id, craftsman_id, craftsman_name
     QUALIFY row_number() OVER (
-        PARTITION BY customer_id ORDER BY count(*) DESC, craftsman_name IS NULL, craftsman_id) = 1)"""
+        PARTITION BY customer_id
+        ORDER BY count(*) DESC, craftsman_name IS NULL, craftsman_id) = 1)"""
 
 
 def customer_months(orders: str = "star_orders") -> str:
@@ -68,7 +69,8 @@ def craftsman_report(orders: str = "star_orders") -> str:
                FROM {orders} WHERE product_type IS NOT NULL
                GROUP BY craftsman_id, report_period, product_type
                QUALIFY row_number() OVER (
-                   PARTITION BY craftsman_id, report_period ORDER BY count(*) DESC, product_type) = 1
+                   PARTITION BY craftsman_id, report_period
+                   ORDER BY count(*) DESC, product_type) = 1
     ) USING (craftsman_id, report_period))"""
 
 

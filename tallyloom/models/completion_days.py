@@ -11,58 +11,58 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.defaults import ORDER_CUTOFF
-from tallyloom.functions.columns import named
 from tallyloom.functions.dates import date_literal
 from tallyloom.operators.joins import lookup
 from tallyloom.sources.star import Star
-from tallyloom.storage.scratch import stage, stage_measured
+from tallyloom.storage.scratch import materialize, materialize_observed
 
 # Each factor is fitted to what the ones before it leave unexplained, the most general first.
-FACTORS = {
-    "product_type": "product_type",
-    "season": "month(order_created_date)",
-    "craftsman_id": "craftsman_id",
-}
+FACTORS = ("product_type", "season", "craftsman_id")
 # An effect is pulled towards zero as if it had this many more orders of ordinary duration.
 PRIOR_ORDERS = 3
 
 
 @dataclass(frozen=True)
 class CompletionModel:
+    """The mean logarithm of the days, and per factor a table of each value's `effect` on it."""
+
     baseline: float
     effects: dict[str, DataFrame]
 
-    def predict(self, orders: DataFrame, *keep: str) -> DataFrame:
-        """The `keep` expressions and `predicted_days`. An unknown or null factor has no effect."""
-        factors = (f"{value} AS {factor}" for factor, value in FACTORS.items())
-        fitted = self.fitted(orders.selectExpr(*keep, *factors))
-        predicted = fitted.selectExpr("*", "greatest(expm1(fitted), 0D) AS predicted_days")
-        return predicted.drop("fitted", *FACTORS)
+    def predict(self, orders: DataFrame) -> DataFrame:
+        """Add `predicted_days`. An unknown or null factor has no effect."""
+        days = F.greatest(F.expm1("fitted"), F.lit(0.0))
+        fitted = self.with_fitted(_with_season(orders))
+        return fitted.withColumn("predicted_days", days).drop("fitted", "season")
 
-    def fitted(self, rows: DataFrame) -> DataFrame:
+    def with_fitted(self, rows: DataFrame) -> DataFrame:
         """Add the `fitted` logarithm to rows that have the factors as columns."""
-        columns = rows.columns
+        rows = rows.withColumn("fitted", F.lit(self.baseline))
+        with_effect = F.col("fitted") + F.zeroifnull("effect")
         for factor, effects in self.effects.items():
             rows = lookup(rows, effects, [factor], "left")
-        terms = [f"{self.baseline!r}D", *(f"coalesce({f}_effect, 0)" for f in self.effects)]
-        return rows.selectExpr(*columns, f"{' + '.join(terms)} AS fitted")
+            rows = rows.withColumn("fitted", with_effect).drop("effect")
+        return rows
 
 
 def train(completed_orders: DataFrame) -> CompletionModel:
     """Fit the model in one pass over the orders; the rest works on sums per factor combination."""
-    cells, totals = stage_measured(
-        completed_orders.groupBy(*named(**FACTORS)).agg(
-            *named(orders="count(*)", log_days="sum(log1p(diff_order_date))")
-        ),
-        baseline="coalesce(sum(log_days) / sum(orders), 0D)",
+    orders, log_days = F.col("orders"), F.col("log_days")
+    sums = (
+        _with_season(completed_orders)
+        .groupBy(*FACTORS)
+        .agg(F.count("*").alias("orders"), F.sum(F.log1p("diff_order_date")).alias("log_days"))
     )
-    model = CompletionModel(totals["baseline"], {})
-    effect = f"sum(log_days - orders * fitted) / (sum(orders) + {PRIOR_ORDERS})"
+    sums, overall = materialize_observed(sums, {"mean": F.sum(log_days) / F.sum(orders)})
+
+    model = CompletionModel(overall["mean"] or 0.0, {})
+    effect = F.sum(log_days - orders * F.col("fitted")) / (F.sum(orders) + PRIOR_ORDERS)
     for factor in FACTORS:
-        effects = model.fitted(cells).groupBy(factor).agg(*named(**{f"{factor}_effect": effect}))
-        model = CompletionModel(model.baseline, model.effects | {factor: stage(effects)})
+        effects = model.with_fitted(sums).groupBy(factor).agg(effect.alias("effect"))
+        model = CompletionModel(model.baseline, model.effects | {factor: materialize(effects)})
     return model
 
 
@@ -71,10 +71,12 @@ def completion_days_model(
 ) -> DataFrame:
     """Learn from orders completed before the cutoff, and predict those created from it on."""
     orders, day = Star.read(spark, data_dir).orders(), date_literal(cutoff)
-    model = train(orders.where(f"order_completion_date < {day} AND diff_order_date >= 0"))
-    predicted = model.predict(
-        orders.where(f"order_created_date >= {day}"),
-        "order_id",
-        "if(diff_order_date >= 0, diff_order_date, NULL) AS actual_days",
+    days = F.col("diff_order_date")
+    model = train(orders.where((F.col("order_completion_date") < day) & (days >= 0)))
+    return model.predict(orders.where(F.col("order_created_date") >= day)).select(
+        "order_id", "predicted_days", F.when(days >= 0, days).alias("actual_days")
     )
-    return predicted.selectExpr("order_id", "predicted_days", "actual_days")
+
+
+def _with_season(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("season", F.month("order_created_date"))

@@ -12,57 +12,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.defaults import PRODUCT_CUTOFF
-from tallyloom.functions.dates import moment_literal
+from tallyloom.functions.dates import stamp_literal
 from tallyloom.schemas import D_PRODUCT
 from tallyloom.storage.layer import Layer
 
 # Words are hashed, so the model has this many weights per type whatever the vocabulary.
 FEATURES = 2**16
 SMOOTHING = 0.05
+# Each price band starts at about this many times the price of the one before.
+PRICE_BAND_RATIO = 1.65
 
-_TEXT = "lower(concat_ws(' ', product_name, product_description))"
-_WORDS = rf"regexp_extract_all({_TEXT}, r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
-# Sizes and reference codes say nothing about the type. Each price band is 1.65 times the last.
-_TERMS = (
-    f"array_distinct(filter({_WORDS}, word -> word NOT RLIKE '[0-9]'))"
-    " || array(concat_ws(' ', 'price band', floor(2 * ln(product_price))))"
-)
+# Words without a digit: sizes and article numbers say nothing about the type.
+_WORD = r"(?<![\p{L}\p{M}\p{N}])[\p{L}\p{M}]++(?!\p{N})"
 
 
 @dataclass(frozen=True)
 class TypeModel:
+    """The types that were learnt, and a classifier over their indexes if there are any."""
+
     types: list[str]
     classifier: NaiveBayesModel | None
 
     def predict(self, products: DataFrame) -> DataFrame:
-        """Add `predicted_type` and its probability, `confidence`; null and 0 if nothing is known."""
-        if self.classifier is None:
-            return products.selectExpr("*", "string(NULL) AS predicted_type", "0D AS confidence")
-        return self.classifier.transform(_with_features(products)).select(
-            *products.columns,
-            F.lit(self.types)[F.col("prediction").cast("int")].alias("predicted_type"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        """Add `predicted_type` and its probability, `confidence`; null and 0 without any types."""
+        scored, predicted, confidence = products, F.lit(None).cast("string"), F.lit(0.0)
+        if self.classifier is not None:
+            scored = self.classifier.transform(_with_features(products))
+            predicted = F.lit(self.types)[F.col("prediction").cast("int")]
+            confidence = F.array_max(vector_to_array(F.col("probability")))
+        return scored.select(
+            *products.columns, predicted.alias("predicted_type"), confidence.alias("confidence")
         )
 
 
-def _with_features(products: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
-    return hashing.transform(products.selectExpr("*", f"{_TERMS} AS terms"))
-
-
 def train(typed_products: DataFrame) -> TypeModel:
-    labels = StringIndexer(inputCol="product_type", outputCol="label").fit(typed_products)
-    if not labels.labels:
+    """Learn from products whose `product_type` is known."""
+    indexer = StringIndexer(inputCol="product_type", outputCol="label").fit(typed_products)
+    if not indexer.labels:
         return TypeModel([], None)
-    examples = labels.transform(_with_features(typed_products))
-    return TypeModel(labels.labels, NaiveBayes(smoothing=SMOOTHING).fit(examples))
+    examples = indexer.transform(_with_features(typed_products))
+    return TypeModel(indexer.labels, NaiveBayes(smoothing=SMOOTHING).fit(examples))
 
 
 def product_type_model(
     spark: SparkSession, data_dir: str, cutoff: date = PRODUCT_CUTOFF
 ) -> DataFrame:
-    """Learn from typed products loaded before the cutoff; fill in or check the type of all others."""
+    """Learn from typed products loaded before the cutoff, and predict the type of all others."""
     products = Layer(spark, data_dir).read(D_PRODUCT)
-    is_example = f"(product_type IS NOT NULL AND load_dttm < {moment_literal(cutoff)})"
-    predicted = train(products.where(is_example)).predict(products.where(f"NOT {is_example}"))
-    return predicted.selectExpr("product_id", "product_type", "predicted_type", "confidence")
+    is_example = F.isnotnull("product_type") & (F.col("load_dttm") < stamp_literal(cutoff))
+    predicted = train(products.where(is_example)).predict(products.where(~is_example))
+    return predicted.select("product_id", "product_type", "predicted_type", "confidence")
+
+
+def _with_features(products: DataFrame) -> DataFrame:
+    text = F.lower(F.concat_ws(" ", "product_name", "product_description"))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
+    band = F.floor(F.log(PRICE_BAND_RATIO, "product_price"))
+    terms = F.array_append(words, F.concat_ws(" ", F.lit("price band"), band))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
+    return hashing.transform(products.withColumn("terms", terms))

@@ -11,79 +11,74 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.defaults import ORDER_CUTOFF
-from tallyloom.functions.columns import named
 from tallyloom.functions.dates import date_literal
 from tallyloom.operators.joins import lookup, union_all
-from tallyloom.operators.ranking import best_per_group, top_per_group
+from tallyloom.operators.ranking import greatest_per_group, top_per_group
 from tallyloom.operators.sequences import in_sequence
 from tallyloom.sources.star import Star
-from tallyloom.storage.scratch import stage
+from tallyloom.storage.scratch import materialize
 
 # The overall chart weighs as much as this many craftsmen known in the favourite type.
 OVERALL_WEIGHT = 2
 # A wholesale customer reads far down a chart; the reading is shared out in pages of this length.
 PAGE = 1000
 
-_OVERALL = "'overall'"
+_OVERALL = "overall"
+
+
+def craftsman_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = ORDER_CUTOFF
+) -> DataFrame:
+    """Ten new craftsmen for each customer, learnt from the orders created before the cutoff."""
+    orders = Star.read(spark, data_dir).orders()
+    return recommend(orders.where(F.col("order_created_date") < date_literal(cutoff)))
 
 
 def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
     """Per customer in `orders`, the `count` best new craftsmen with their `place` and `score`."""
-    charts_of_order = f"explode(array({_OVERALL}, 'type ' || product_type)) AS chart"
-    links = stage(
-        orders.selectExpr("customer_id", "craftsman_id", charts_of_order)
-        .where("chart IS NOT NULL")
-        .distinct()
-    )
+    pair = ["customer_id", "craftsman_id"]
+    charts = F.array(F.lit(_OVERALL), F.concat(F.lit("type "), "product_type"))
+    links = orders.select(*pair, F.explode(charts).alias("chart"))
+    links = materialize(links.where(F.isnotnull("chart")).distinct())
+
     candidates = lookup(_places_to_read(links, count), _charts(links), ["chart", "place"])
-    votes = union_all(
-        [
-            candidates.selectExpr("customer_id", "craftsman_id", "weight * share AS vote"),
-            links.where(f"chart = {_OVERALL}").selectExpr("customer_id", "craftsman_id", "1 AS known"),
-        ]
-    )
+    votes = candidates.select(*pair, (F.col("weight") * F.col("share")).alias("vote"))
+    known = links.where(F.col("chart") == _OVERALL).select(*pair, F.lit(True).alias("known"))
     scores = (
-        votes.groupBy("customer_id", "craftsman_id")
-        .agg(*named(score="sum(vote)", known="count(known)"))
-        .where("known = 0")
+        union_all([votes, known])
+        .groupBy(*pair)
+        .agg(F.sum("vote").alias("score"), F.bool_or("known").alias("known"))
+        .where(F.isnull("known"))
     )
-    best = top_per_group(scores, ["customer_id"], "score DESC, craftsman_id", count)
-    return best.selectExpr("customer_id", "place", "craftsman_id", "score")
+    best = top_per_group(scores, ["customer_id"], [F.desc("score"), "craftsman_id"], count)
+    return best.select("customer_id", "place", "craftsman_id", "score")
 
 
 def _charts(links: DataFrame) -> DataFrame:
     """Each chart's craftsmen by `place`, with their `share` of the chart's links."""
-    entries = links.groupBy("chart", "craftsman_id").agg(*named(minus_customers="-count(*)"))
-    sizes = links.groupBy("chart").agg(*named(size="count(*)"))
-    ranked = in_sequence(entries, ["chart"], ["minus_customers", "craftsman_id"])
-    return lookup(ranked, sizes, ["chart"]).selectExpr(
-        "chart", "place", "craftsman_id", "-minus_customers / size AS share"
+    entries = links.groupBy("chart", "craftsman_id").agg(F.count("*").alias("customers"))
+    descending = entries.withColumn("most_first", -F.col("customers"))
+    ranked = in_sequence(descending, ["chart"], ["most_first", "craftsman_id"])
+    sizes = links.groupBy("chart").agg(F.count("*").alias("links"))
+    return lookup(ranked, sizes, ["chart"]).select(
+        "chart", "place", "craftsman_id", (F.col("customers") / F.col("links")).alias("share")
     )
 
 
 def _places_to_read(links: DataFrame, count: int) -> DataFrame:
-    known = links.groupBy("customer_id", "chart").agg(*named(known="count(*)"))
-    consulted = best_per_group(
-        known.selectExpr("*", f"chart = {_OVERALL} AS is_overall"),
-        ["customer_id", "is_overall"],
-        ["known"],
-        keep=["known", "chart"],
-    )
-    depth = f"known + {count:d}"
-    pages = consulted.selectExpr("*", f"explode(sequence(1L, {depth}, {PAGE}L)) AS top")
-    return pages.hint("rebalance", "customer_id", "top").selectExpr(
+    """One row per customer, chart consulted and `place` in it, with the chart's `weight`."""
+    known = links.groupBy("customer_id", "chart").agg(F.count("*").alias("known"))
+    known = known.withColumn("is_overall", F.col("chart") == _OVERALL)
+    consulted = greatest_per_group(known, ["customer_id", "is_overall"], ["known", "chart"])
+
+    depth, top = F.col("known") + count, F.col("top_of_page")
+    pages = consulted.withColumn("top_of_page", F.explode(F.sequence(F.lit(1), depth, F.lit(PAGE))))
+    return pages.hint("rebalance", "customer_id", "top_of_page").select(
         "customer_id",
         "chart",
-        f"if(is_overall, {OVERALL_WEIGHT}, known) AS weight",
-        f"explode(sequence(top, least(top + {PAGE - 1}, {depth}))) AS place",
+        F.when(F.col("is_overall"), OVERALL_WEIGHT).otherwise(F.col("known")).alias("weight"),
+        F.explode(F.sequence(top, F.least(top + (PAGE - 1), depth))).alias("place"),
     )
-
-
-def craftsman_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = ORDER_CUTOFF
-) -> DataFrame:
-    """Ten new craftsmen for each customer, learnt from the orders created before the cutoff."""
-    orders = Star.read(spark, data_dir).orders()
-    return recommend(orders.where(f"order_created_date < {date_literal(cutoff)}"))

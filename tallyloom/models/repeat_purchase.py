@@ -10,83 +10,88 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.defaults import REPEAT_PURCHASE_CUTOFF
-from tallyloom.entities import CRAFTSMAN, CUSTOMER, PRODUCT
-from tallyloom.functions.columns import listed, named, stacked
+from tallyloom.entities import CUSTOMER
+from tallyloom.functions.columns import stacked
 from tallyloom.functions.dates import date_literal
 from tallyloom.sources.star import Star
-from tallyloom.storage.scratch import stage_measured
+from tallyloom.storage.scratch import materialize_observed
 
 HORIZON_MONTHS = 3
 
-# Days with an order are counted rather than orders, so that one large basket is one visit.
-_HISTORY = {
-    "prior_orders": "sum(if(age > 0, orders, 0))",
-    "visits": "count_if(age > 0)",
-    "quarter_visits": "count_if(age BETWEEN 1 AND 91)",
-    "year_visits": "count_if(age BETWEEN 1 AND 365)",
-    "recency": "min(if(age > 0, age, NULL))",
-    "tenure": "max(age)",
-}
-FEATURES = (
-    "log1p(visits)",
-    "log1p(quarter_visits)",
-    "log1p(year_visits)",
-    "log1p(recency)",
-    "recency / 365",
-    "log1p(tenure)",
-    # The visits missed since the last one, at the customer's own pace.
-    "log1p(visits * recency / (tenure + 30))",
-)
+
+def repeat_purchase_model(
+    spark: SparkSession, data_dir: str, cutoff: date = REPEAT_PURCHASE_CUTOFF
+) -> DataFrame:
+    """Each customer's chance, as of the cutoff, of ordering again, and whether they then did."""
+    is_example = F.col("is_example")
+    counts = {
+        "examples": F.count_if(is_example),
+        "returned": F.count_if(is_example & F.col("ordered_again")),
+    }
+    customers, seen = materialize_observed(histories(Star.read(spark, data_dir), cutoff), counts)
+    if 0 < seen["returned"] < seen["examples"]:
+        probability = train(customers.where(is_example))
+    else:
+        # With one outcome or none there is nothing to tell apart; use the smoothed share.
+        probability = F.lit((seen["returned"] + 1) / (seen["examples"] + 2))
+    return customers.where(~is_example).select(
+        "customer_id", "prior_orders", probability.alias("probability"), "ordered_again"
+    )
 
 
 def histories(star: Star, cutoff: date) -> DataFrame:
-    """Each customer as of the cutoff and, with `is_example`, as of one horizon earlier."""
+    """Each customer as of the cutoff and, with `is_example`, as of one horizon earlier.
+
+    Days with an order are counted rather than orders, so that one large basket is one visit.
+    """
     day = date_literal(cutoff)
-    periods = [
-        ("true", f"add_months({day}, -{HORIZON_MONTHS})", day),
-        ("false", day, f"add_months({day}, {HORIZON_MONTHS})"),
+    horizons = [
+        (F.lit(True), F.add_months(day, -HORIZON_MONTHS), day),
+        (F.lit(False), day, F.add_months(day, HORIZON_MONTHS)),
     ]
+    age = F.datediff("horizon_start", "order_created_date")
+    is_past = age > 0
     summaries = (
-        star.orders([CRAFTSMAN, PRODUCT])
+        star.orders(without=CUSTOMER)
         .groupBy("customer_id", "order_created_date")
-        .agg(*named(orders="count(*)"))
-        .selectExpr("*", stacked(("is_example", "period_start", "period_end"), periods))
-        .where("order_created_date < period_end")
-        .selectExpr("*", "datediff(period_start, order_created_date) AS age")
+        .agg(F.count("*").alias("orders"))
+        .select("*", stacked(("is_example", "horizon_start", "horizon_end"), horizons))
+        .where(F.col("order_created_date") < F.col("horizon_end"))
         .groupBy("customer_id", "is_example")
-        .agg(*named(**_HISTORY, ordered_again="bool_or(age <= 0)"))
-        .where("visits > 0")
+        .agg(
+            F.sum(F.when(is_past, F.col("orders"))).alias("prior_orders"),
+            F.count_if(is_past).alias("visits"),
+            F.count_if(age.between(1, 91)).alias("quarter_visits"),
+            F.count_if(age.between(1, 365)).alias("year_visits"),
+            F.min(F.when(is_past, age)).alias("recency"),
+            F.max(age).alias("tenure"),
+            F.bool_or(~is_past).alias("ordered_again"),
+        )
+        .where(F.col("visits") > 0)
     )
     return star.known(summaries, CUSTOMER)
 
 
-def train(examples: DataFrame) -> str:
-    """The fitted probability as an expression over the columns of `histories`."""
-    features = array_to_vector(F.expr(f"array({listed(FEATURES)})")).alias("features")
-    regression = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50)
-    model = regression.fit(examples.select(features, *named(label="double(ordered_again)")))
-    terms = (f"{float(weight)!r}D * {value}" for weight, value in zip(model.coefficients, FEATURES))
-    return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"
+def train(examples: DataFrame) -> Column:
+    """Learn `ordered_again` from rows of `histories`; returns its probability for such rows.
 
+    The weights are applied as an expression, not by `transform`: the model holds on to its session,
+    which Spark 4.1 cannot send to executors once it has observed any metrics.
+    """
+    features, label = _features(), F.col("ordered_again").cast("double")
+    labelled = examples.select(array_to_vector(F.array(features)), label).toDF("features", "label")
+    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(labelled)
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
-def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, cutoff: date = REPEAT_PURCHASE_CUTOFF
-) -> DataFrame:
-    """Each customer's chance, as of the cutoff, of ordering again, and whether they then did."""
-    customers, seen = stage_measured(
-        histories(Star.read(spark, data_dir), cutoff),
-        examples="count_if(is_example)",
-        returned="count_if(is_example AND ordered_again)",
-    )
-    if 0 < seen["returned"] < seen["examples"]:
-        probability = train(customers.where("is_example"))
-    else:
-        # With one outcome or none there is nothing to tell apart; use the smoothed share.
-        probability = f"{(seen['returned'] + 1) / (seen['examples'] + 2)!r}D"
-    return customers.where("NOT is_example").selectExpr(
-        "customer_id", "prior_orders", f"{probability} AS probability", "ordered_again"
-    )
+
+def _features() -> list[Column]:
+    visits, recency, tenure = F.col("visits"), F.col("recency"), F.col("tenure")
+    # The visits missed since the last one, at the customer's own pace.
+    missed = visits * recency / (tenure + 30)
+    counts = (visits, "quarter_visits", "year_visits", recency, tenure, missed)
+    return [*map(F.log1p, counts), recency / 365]

@@ -4,23 +4,19 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.entities import CRAFTSMAN, CUSTOMER, PRODUCT
-from tallyloom.functions.columns import listed, named
+from tallyloom.entities import CUSTOMER
 from tallyloom.functions.dates import date_literal
 from tallyloom.functions.money import total
 from tallyloom.sources.star import Star
-from tallyloom.storage.scratch import stage_measured
+from tallyloom.storage.scratch import materialize_observed
 
-# Once standardised, the negated day of the last order is the same as the days since then.
-AXES = {
-    "frequency": "log1p(count_order)",
-    "value": "log1p(greatest(turnover, 0))",
-    "recency": "double(-unix_date(last_order_date))",
-}
-_MOMENTS = ("avg", "stddev_pop")
+# Centres are lists of coordinates in this order, so sorting them orders the segments by value.
+AXES = ("value", "frequency", "recency")
+# Below this squared distance a point counts as lying on a centre.
+_SAME_POINT = 1e-18
 
 Centres = list[list[float]]
 
@@ -29,58 +25,62 @@ def customer_segments(
     spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 7
 ) -> DataFrame:
     """Each customer with an order, in segments numbered from the lowest turnover to the highest."""
-    star = Star.read(spark, data_dir)
-    activity = (
-        star.orders([CRAFTSMAN, PRODUCT])
-        .groupBy("customer_id")
-        .agg(
-            *named(
-                count_order="count(*)",
-                turnover=total("sum(product_price)"),
-                last_order_date="max(order_created_date)",
-            )
-        )
-    )
-    customers, overall = stage_measured(
-        star.known(activity, CUSTOMER),
-        today="max(last_order_date)",
-        **{f"{axis}_{of}": f"{of}({value})" for axis, value in AXES.items() for of in _MOMENTS},
-    )
-    points = customers.selectExpr("*", *(_standardised(axis, overall) for axis in AXES))
+    metrics = {"today": F.max("last_order_date")}
+    metrics |= {axis: F.array(F.avg(axis), F.stddev_pop(axis)) for axis in AXES}
+    customers, overall = materialize_observed(_activity(Star.read(spark, data_dir)), metrics)
+
+    points = customers.withColumns({axis: _standardised(axis, *overall[axis]) for axis in AXES})
     centres = _centres(points, segments, seed) if overall["today"] else [[0.0] * len(AXES)]
-    distances = _distances(sorted(centres, key=lambda centre: centre[list(AXES).index("value")]))
-    return points.selectExpr(
+    distances = _distances(sorted(centres))
+    return points.select(
         "customer_id",
         "count_order",
         "turnover",
-        f"datediff({date_literal(overall['today'])}, last_order_date) AS recency_days",
-        f"int(array_position({distances}, array_min({distances})) - 1) AS segment",
+        F.datediff(date_literal(overall["today"]), "last_order_date").alias("recency_days"),
+        (F.array_position(distances, F.array_min(distances)) - 1).cast("int").alias("segment"),
+    )
+
+
+def _activity(star: Star) -> DataFrame:
+    """Each customer's totals, and the unscaled `AXES` that follow from them."""
+    totals = (
+        star.orders(without=CUSTOMER)
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("count_order"),
+            total(F.sum("product_price")).alias("turnover"),
+            F.max("order_created_date").alias("last_order_date"),
+        )
+    )
+    return star.known(totals, CUSTOMER).withColumns(
+        {
+            "value": F.log1p(F.greatest("turnover", F.lit(0))),
+            "frequency": F.log1p("count_order"),
+            # Once standardised, the negated day of the last order equals the days since then.
+            "recency": -F.unix_date("last_order_date").cast("double"),
+        }
     )
 
 
-def _standardised(axis: str, overall: dict) -> str:
-    mean, spread = (overall[f"{axis}_{moment}"] for moment in _MOMENTS)
-    return f"({AXES[axis]} - {mean!r}D) / {spread!r}D AS {axis}" if spread else f"0D AS {axis}"
+def _standardised(axis: str, mean: float | None, spread: float | None) -> Column:
+    return (F.col(axis) - mean) / spread if spread else F.lit(0.0)
 
 
-def _distances(centres: Centres) -> str:
+def _distances(centres: Centres) -> Column:
     """The array of a point's squared distances to the centres."""
-    squares = (
-        " + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(AXES, centre))
-        for centre in centres
-    )
-    return f"array({listed(squares)})"
+    axes = [F.col(axis) for axis in AXES]
+    return F.array([sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres])
 
 
 def _centres(points: DataFrame, count: int, seed: int) -> Centres:
-    """K-means may start from fewer centres than asked for; the worst-served points then add more."""
-    vectors = points.select(array_to_vector(F.expr(f"array({listed(AXES)})")).alias("features"))
+    """K-means may start from fewer centres than asked for; the worst-served points add more."""
+    vectors = points.select(array_to_vector(F.array(*AXES)).alias("features"))
     model = KMeans(k=count, seed=seed, tol=0.02, maxIter=40).fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while len(centres) < count:
-        gaps = points.selectExpr(f"array_min({_distances(centres)}) AS gap", *AXES)
+        gaps = points.select(F.array_min(_distances(centres)).alias("gap"), *AXES)
         gap, *farthest = gaps.orderBy("gap", *AXES, ascending=False).first()
-        if gap < 1e-18:
+        if gap < _SAME_POINT:
             break
         centres.append(farthest)
     return centres

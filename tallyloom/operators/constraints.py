@@ -5,22 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import all_present, listed, named
+from tallyloom.functions.columns import all_present
 
 
 class ConstraintViolation(ValueError):
     """Rows break a rule of the table they were meant for; nothing was published."""
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys without nulls that several rows have, with their `row_count`."""
-    counts = rows.where(all_present(key)).groupBy(*key).agg(*named(row_count="count(*)"))
-    return counts.where("row_count > 1")
-
-
 def require_unique(rows: DataFrame, key: Sequence[str], what: str) -> None:
-    """Raise if two rows share a key. The message has counts only, as keys may be personal data."""
-    repeated = repeated_keys(rows, key).count()
-    if repeated:
-        raise ConstraintViolation(f"{what}: {repeated} values of ({listed(key)}) are repeated")
+    """Raise if two rows share a key without nulls.
+
+    The message has counts only, as keys may be personal data.
+    """
+    counts = rows.where(all_present(key)).groupBy(*key).count()
+    if repeated := counts.where(F.col("count") > 1).count():
+        raise ConstraintViolation(f"{what}: {repeated} values of ({', '.join(key)}) are repeated")

@@ -16,33 +16,32 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import listed
-
 # A broadcast table of this many short keys, such as ids, takes a few tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal key columns. The hash only routes rows; the key itself must match too."""
-    route = F.expr(f"xxhash64({listed(key)})")
+    route = F.xxhash64(*key)
     routed = table.withColumn("_route", route)
     return rows.withColumn("_route", route).join(routed, ["_route", *key], how).drop("_route")
 
 
 def lookup_id(rows: DataFrame, table: DataFrame, id_column: str, how: str = "inner") -> DataFrame:
     """Join on one bigint id. Its complement is one-to-one and keeps Spark's fast path for ids."""
+    same_id = F.bitwise_not(id_column) == F.bitwise_not("_lookup_id")
     renamed = table.withColumnRenamed(id_column, "_lookup_id")
-    return rows.join(renamed, F.expr(f"~{id_column} = ~_lookup_id"), how).drop("_lookup_id")
+    return rows.join(renamed, same_id, how).drop("_lookup_id")
 
 
-def few(row_count: int) -> bool:
+def fits_broadcast(row_count: int) -> bool:
     """Whether a list of that many short keys is safe to broadcast."""
     return row_count <= MAX_BROADCAST_KEYS
 
 
 def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
     """Mark a counted list of short keys for broadcast; a longer one is left to a shuffled join."""
-    return F.broadcast(keys) if few(row_count) else keys
+    return F.broadcast(keys) if fits_broadcast(row_count) else keys
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import listed
 from tallyloom.operators.sequences import in_sequence
 
 LANES = 16_384
@@ -19,15 +19,13 @@ LANES = 16_384
 def with_new_ids(rows: DataFrame, id_column: str, key: Sequence[str], last_id: int) -> DataFrame:
     """Add distinct ids above `last_id` to rows with a unique `key`, in one pass.
 
-    Keys are hashed into lanes, and each lane counts through its own residue class. As with a
-    database sequence, ids can have gaps: lanes fill evenly, but not exactly so.
+    Keys are hashed into lanes, and each lane counts up in steps of `LANES` from its own start. As
+    with a database sequence, ids can have gaps: lanes fill evenly, but not exactly so.
     """
-    place = f"row_number() OVER (PARTITION BY _lane ORDER BY {listed(key)})"
-    return (
-        rows.selectExpr("*", f"pmod(xxhash64({listed(key)}), {LANES}) AS _lane")
-        .selectExpr("*", f"{last_id + 1}L + _lane + {LANES}L * ({place} - 1) AS {id_column}")
-        .drop("_lane")
-    )
+    in_lanes = rows.withColumn("_lane", F.pmod(F.xxhash64(*key), LANES))
+    earlier = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("bigint") - 1
+    new_id = F.col("_lane") + earlier * LANES + (last_id + 1)
+    return in_lanes.withColumn(id_column, new_id).drop("_lane")
 
 
 def with_consecutive_ids(
@@ -37,5 +35,5 @@ def with_consecutive_ids(
 
     This takes a distributed sort, which `with_new_ids` does without.
     """
-    numbered = in_sequence(rows.selectExpr("*", "true AS _all"), ["_all"], key)
-    return numbered.selectExpr(*rows.columns, f"{last_id}L + place AS {id_column}")
+    numbered = in_sequence(rows.withColumn("_all", F.lit(True)), ["_all"], key)
+    return numbered.select(*rows.columns, (F.col("place") + last_id).alias(id_column))

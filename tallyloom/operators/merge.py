@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.entities import Entity
-from tallyloom.functions.columns import listed
-from tallyloom.functions.dates import moment_literal
-from tallyloom.operators.joins import lookup
+from tallyloom.functions.dates import stamp_literal
+from tallyloom.operators.joins import lookup, union_all
 from tallyloom.operators.keys import with_new_ids
 
 
@@ -31,29 +32,39 @@ def merge(
     A full outer join would do this in one step, but Spark can neither broadcast one nor split its
     hot partitions, and a target may repeat a key, or a null, any number of times.
     """
-    stamp = moment_literal(run_time)
-    attributes = f"struct({listed(entity.attributes)})"
-    stamped = f"_new <> {attributes}" if changed_only else "_new IS NOT NULL"
-
-    versions = incoming.selectExpr(*entity.key, f"{attributes} AS _new")
-    existing = lookup(target, versions, entity.key, "left").selectExpr(
-        entity.id,
-        *entity.key,
-        *(f"if(_new IS NULL, {name}, _new.{name}) AS {name}" for name in entity.attributes),
-        f"if({stamped}, {stamp}, load_dttm) AS load_dttm",
-        f"""CASE WHEN _new IS NULL THEN 'kept'
-                 WHEN _new = {attributes} THEN 'unchanged'
-                 ELSE 'updated' END AS action""",
-        f"if(_new <> {attributes}, {attributes}, NULL) AS previous",
+    stamp = stamp_literal(run_time)
+    incoming = incoming.select(*entity.values)
+    new_rows = unknown_keys(incoming, target, entity.key)
+    inserted = with_new_ids(new_rows, entity.id, entity.key, last_id).withColumns(
+        {"load_dttm": stamp, "action": F.lit("inserted")}
     )
+    return union_all([_overwritten(target, incoming, entity, stamp, changed_only), inserted])
 
-    inserted = with_new_ids(unknown_keys(incoming, target, entity), entity.id, entity.key, last_id)
-    inserted = inserted.selectExpr(
-        entity.id, *entity.key, *entity.attributes, f"{stamp} AS load_dttm", "'inserted' AS action"
-    )
-    return existing.unionByName(inserted, allowMissingColumns=True)
 
+def unknown_keys(incoming: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The incoming rows, one per key, whose key no row of `target` has.
+
+    Not an anti join: the optimiser may move one below the aggregation that left one row per key,
+    and all source rows of a hot key would then be shuffled to one task.
+    """
+    known = target.select(*key).distinct().withColumn("_known", F.lit(True))
+    return incoming.join(known, list(key), "left").where(F.isnull("_known")).drop("_known")
+
+
+def _overwritten(
+    target: DataFrame, incoming: DataFrame, entity: Entity, stamp: Column, changed_only: bool
+) -> DataFrame:
+    # As structs, the attributes compare all at once and with null equal to null.
+    attributes, new = F.struct(*entity.attributes), F.col("_new")
+    matched, differs = new.isNotNull(), new != attributes
+    stamped = differs if changed_only else matched
+
+    columns = {
+        name: F.when(matched, new[name]).otherwise(F.col(name)) for name in entity.attributes
+    }
+    columns["load_dttm"] = F.when(stamped, stamp).otherwise(F.col("load_dttm"))
+    columns["action"] = F.when(differs, "updated").when(matched, "unchanged").otherwise("kept")
+    columns["previous"] = F.when(differs, attributes)
 
-def unknown_keys(incoming: DataFrame, target: DataFrame, entity: Entity) -> DataFrame:
-    """The incoming rows, one per key, whose key no row of `target` has."""
-    return incoming.join(target.selectExpr(*entity.key).distinct(), list(entity.key), "left_anti")
+    versions = incoming.select(*entity.key, attributes.alias("_new"))
+    return lookup(target, versions, entity.key, "left").withColumns(columns).drop("_new")

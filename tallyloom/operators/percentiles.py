@@ -7,38 +7,39 @@ more rows than there are distinct values, such as days, and fits any task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
-
-from tallyloom.functions.columns import listed
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def with_positions(
     histogram: DataFrame, group: Sequence[str], value: str, frequency: str
 ) -> DataFrame:
     """Prepare a histogram for `percentile`. Rows with a null value take no position."""
-    weight = f"if({value} IS NULL, 0, {frequency})"
-    ordered = f"PARTITION BY {listed(group)} ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return histogram.selectExpr(
-        "*",
-        f"sum({weight}) OVER ({ordered} CURRENT ROW) - {weight} AS _before",
-        f"sum({weight}) OVER ({ordered} UNBOUNDED FOLLOWING) AS _values",
+    weight = F.when(F.isnull(value), 0).otherwise(F.col(frequency))
+    ascending = Window.partitionBy(*group).orderBy(value)
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return histogram.withColumns(
+        {"_before": F.sum(weight).over(so_far) - weight, "_values": F.sum(weight).over(whole)}
     )
 
 
-def percentile(value: str, percent: int, data_type: str) -> str:
+def percentile(value: str, percent: int, data_type: str) -> Column:
     """Aggregate for the output of `with_positions`: the linearly interpolated percentile.
 
     With n values numbered from 0 it lies at position percent / 100 * (n - 1). Positions are kept
     in hundredths, so no floating point is involved. Null if the group has no value.
     """
-    position = f"{percent:d} * (_values - 1)"
-    lower = f"bigint(max(if(_before * 100 <= {position}, {value}, NULL)))"
-    upper = f"bigint(max(if(_before * 100 < {position} + 100, {value}, NULL)))"
-    hundredths = f"{lower} * 100 + ({upper} - {lower}) * max({position} % 100)"
-    return f"CAST(({hundredths}) * 0.01 AS {data_type})"
+    wanted = (F.col("_values") - 1) * percent
+    starts_at, number = F.col("_before") * 100, F.col(value).cast("bigint")
+    lower = F.max(F.when(starts_at <= wanted, number))
+    upper = F.max(F.when(starts_at < wanted + 100, number))
+    hundredths = lower * 100 + (upper - lower) * F.max(wanted % 100)
+    return (hundredths * Decimal("0.01")).cast(data_type)
 
 
-def median(value: str) -> str:
+def median(value: str) -> Column:
     """Aggregate for the output of `with_positions`: the median, which ends in .0 or .5."""
     return percentile(value, 50, "decimal(10,1)")

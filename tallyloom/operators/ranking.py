@@ -4,28 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import listed, named
 
+def greatest_per_group(rows: DataFrame, group: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per group: the `by` columns of the row that is greatest by them, nulls lowest.
 
-def best_per_group(
-    rows: DataFrame, group: Sequence[str], precedence: Sequence[str], keep: Sequence[str]
-) -> DataFrame:
-    """One row per group: the `keep` columns of its greatest row by `precedence`, nulls lowest.
-
-    Remaining ties go to the greatest kept values, so the result never depends on row order. This
-    is a plain `max`, which each task applies before the shuffle; it also works on streams.
+    The result never depends on row order. This is a plain `max`, which each task applies before
+    the shuffle; it also works on streams.
     """
-    fields = listed([*precedence, *(column for column in keep if column not in precedence)])
-    best = rows.groupBy(*group).agg(*named(_best=f"max(struct({fields}))"))
-    return best.selectExpr(*group, *(f"_best.{column}" for column in keep))
+    greatest = rows.groupBy(*group).agg(F.max(F.struct(*by)).alias("_greatest"))
+    return greatest.select(*group, "_greatest.*")
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: str, count: int) -> DataFrame:
-    """The first `count` rows of each group by the SQL ordering `order`, with their `place`.
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first `count` rows of each group in the given `order`, with their `place`.
 
     Spark recognises the limit on `row_number` and applies it in each task before the shuffle.
     """
-    place = f"row_number() OVER (PARTITION BY {listed(group)} ORDER BY {order})"
-    return rows.selectExpr("*", f"{place} AS place").where(f"place <= {count:d}")
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)

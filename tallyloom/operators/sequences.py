@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import listed, named
-from tallyloom.storage.scratch import stage
+from tallyloom.storage.scratch import materialize
 
 
 def in_sequence(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,27 +21,30 @@ def in_sequence(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     Range bounds come from a sample, so the cut is written down before it is used twice.
     """
     ranges = rows.repartitionByRange(*group, *order)
-    cut = stage(ranges.selectExpr("*", "spark_partition_id() AS _range"))
-    piece, value = [*group, "_range"], f"struct({listed(order)})"
-
-    across = f"OVER (PARTITION BY {listed(group)} ORDER BY _range)"
-    seams = (
-        cut.groupBy(*piece)
-        .agg(*named(size="count(*)", lowest=f"min({value})", highest=f"max({value})"))
-        .selectExpr(
-            *piece,
-            f"sum(size) {across} - size AS _earlier",
-            f"lag(highest) {across} AS _before",
-            f"lead(lowest) {across} AS _after",
-        )
-        .where("_before IS NOT NULL OR _after IS NOT NULL")
-    )
+    cut = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    piece, value = [*group, "_range"], F.struct(*order)
 
-    within = f"OVER (PARTITION BY {listed(piece)} ORDER BY {listed(order)})"
     # Only the first and the last group of a range can go on in another: two seams per partition.
-    return cut.join(F.broadcast(seams), piece, "left").selectExpr(
+    seams = F.broadcast(_seams(cut, group, value))
+    within = Window.partitionBy(*piece).orderBy(*order)
+    return cut.join(seams, piece, "left").select(
         *rows.columns,
-        f"coalesce(_earlier, 0) + row_number() {within} AS place",
-        f"coalesce(lag({value}) {within}, _before) AS previous",
-        f"coalesce(lead({value}) {within}, _after) AS following",
+        (F.zeroifnull("_earlier") + F.row_number().over(within)).alias("place"),
+        F.coalesce(F.lag(value).over(within), "_before").alias("previous"),
+        F.coalesce(F.lead(value).over(within), "_after").alias("following"),
+    )
+
+
+def _seams(cut: DataFrame, group: Sequence[str], value: Column) -> DataFrame:
+    """For each piece of a group that was cut: the rows before it, and the values next to it."""
+    pieces = cut.groupBy(*group, "_range").agg(
+        F.count("*").alias("_size"), F.min(value).alias("_first"), F.max(value).alias("_last")
     )
+    across = Window.partitionBy(*group).orderBy("_range")
+    return pieces.select(
+        *group,
+        "_range",
+        (F.sum("_size").over(across) - F.col("_size")).alias("_earlier"),
+        F.lag("_last").over(across).alias("_before"),
+        F.lead("_first").over(across).alias("_after"),
+    ).where(F.isnotnull("_before") | F.isnotnull("_after"))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.defaults import MISSED_RUN_DATES
 from tallyloom.functions.dates import date_literal
@@ -26,14 +27,14 @@ def catch_up(marts: Layer, mart: Mart, star: Star, run_dates: Sequence[date]) ->
 
     def run(day: date) -> DataFrame:
         done = refresh(marts, mart, star.stamped_until(day), day)
-        return marts.read(mart.table).selectExpr(
-            f"{date_literal(day)} AS run_date",
-            f"{date_literal(done.load_date_before)} AS load_date_before",
-            f"{done.delta_orders}L AS delta_orders",
-            f"{done.delta_owners}L AS delta_owners",
-            f"{date_literal(done.load_date_written)} AS load_date_written",
-            "count(*) AS mart_rows",
-            "coalesce(sum(count_order), 0) AS mart_orders",
+        return marts.read(mart.table).select(
+            date_literal(day).alias("run_date"),
+            date_literal(done.load_date_before).alias("load_date_before"),
+            F.lit(done.delta_orders).cast("bigint").alias("delta_orders"),
+            F.lit(done.delta_owners).cast("bigint").alias("delta_owners"),
+            date_literal(done.load_date_written).alias("load_date_written"),
+            F.count("*").alias("mart_rows"),
+            F.zeroifnull(F.sum("count_order")).alias("mart_orders"),
         )
 
     return union_all([run(day) for day in sorted(run_dates)])

@@ -19,6 +19,8 @@ from tallyloom.warehouse.load import Load, load_warehouse
 
 @dataclass(frozen=True)
 class NightlyRun:
+    """A finished run: its load, the marts it published to, and one refresh per report."""
+
     load: Load
     marts: Layer
     refreshes: list[Refresh]

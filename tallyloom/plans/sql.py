@@ -16,7 +16,8 @@ def _log_after(run: int, day: str) -> str:
            count(DISTINCT customer_id) AS delta_customers,
            coalesce(max(dimension_load_dttm)::DATE, DATE '{day}') AS load_date_written,
            (SELECT count(*) FROM {customer_report(seen)}) AS mart_rows,
-           (SELECT coalesce(sum(count_order), 0)::BIGINT FROM {customer_report(seen)}) AS mart_orders
+           (SELECT coalesce(sum(count_order), 0)::BIGINT FROM {customer_report(seen)})
+               AS mart_orders
     FROM {seen} WHERE last_load_dttm > {before}
     {f"UNION ALL FROM log_{run - 1}" if run else ""})"""
 

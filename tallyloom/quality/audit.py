@@ -2,62 +2,76 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.entities import DIMENSIONS, ENTITIES, ORDER, Entity
-from tallyloom.functions.columns import all_present, listed, named, stacked, summed
+from tallyloom.functions.columns import all_present, labels_where, summed
 from tallyloom.operators.joins import union_all
 from tallyloom.sources.star import Star
 from tallyloom.storage.layer import Layer
 
 
+class _Rule(NamedTuple):
+    """A rule on groups of a table's rows: the column that counts them, and when it is broken."""
+
+    table: str
+    name: str
+    rows: str
+    broken: Column
+
+
 def audit_constraints(warehouse: Layer) -> DataFrame:
-    """One row per table and rule on ids, natural keys and references, with the rows breaking it."""
+    """One row per table and rule on ids, natural keys and foreign keys, with the rows at fault."""
     results = union_all(
-        rules(warehouse, entity) for entity in ENTITIES for rules in (_id_rules, _key_rules)
+        check(warehouse, entity) for entity in ENTITIES for check in (_check_ids, _check_keys)
     )
-    return results.selectExpr("*", "violating_rows = 0 AS passed")
+    return results.withColumn("passed", F.col("violating_rows") == 0)
 
 
 def orphan_orders(star: Star) -> DataFrame:
     """The fact rows that no report counts, with the dimensions `missing` for them."""
-    missing = listed(f"nvl2({d.stamp}, NULL, '{d.name}')" for d in DIMENSIONS)
-    orphans = star.orders(how="left").where(f"NOT {all_present(d.stamp for d in DIMENSIONS)}")
-    return orphans.selectExpr("order_id", *ORDER.key, f"concat_ws(',', {missing}) AS missing")
+    missing = labels_where({entity.name: F.isnull(entity.stamp) for entity in DIMENSIONS})
+    orphans = star.orders(how="left").where(~all_present(entity.stamp for entity in DIMENSIONS))
+    return orphans.select("order_id", *ORDER.key, missing.alias("missing"))
 
 
-def _id_rules(warehouse: Layer, entity: Entity) -> DataFrame:
+def _check_ids(warehouse: Layer, entity: Entity) -> DataFrame:
     """Ids are counted together with the orders that refer to them, which takes no join."""
-    name = entity.table.name
-    ids = warehouse.read(entity.table).selectExpr(entity.id, "1 AS own", "0 AS referring")
+    table, no_id, own = entity.table.name, F.isnull(entity.id), F.col("own")
+    ids = warehouse.read(entity.table).select(entity.id, F.lit(1).alias("own"))
     rules = [
-        (name, "null_id", "own", f"{entity.id} IS NULL"),
-        (name, "repeated_id", "own", f"{entity.id} IS NOT NULL AND own > 1"),
+        _Rule(table, "null_id", "own", no_id),
+        _Rule(table, "repeated_id", "own", ~no_id & (own > 1)),
     ]
-    if entity is not ORDER:
-        references = warehouse.read(ORDER.table).selectExpr(entity.id, "0 AS own", "1 AS referring")
-        ids = union_all([ids, references])
-        unknown = f"{entity.id} IS NULL OR own = 0"
-        rules.append((ORDER.table.name, f"missing_{entity.name}", "referring", unknown))
-    return _results(ids.groupBy(entity.id).agg(*summed("own", "referring")), rules)
+    if entity is ORDER:
+        return _results(ids.groupBy(entity.id).agg(*summed("own")), rules)
 
+    orders = warehouse.read(ORDER.table).select(entity.id, F.lit(1).alias("orders"))
+    rules.append(_Rule(ORDER.table.name, f"missing_{entity.name}", "orders", no_id | own.isNull()))
+    counts = union_all([ids, orders]).groupBy(entity.id).agg(*summed("own", "orders"))
+    return _results(counts, rules)
 
-def _key_rules(warehouse: Layer, entity: Entity) -> DataFrame:
-    keys = warehouse.read(entity.table).groupBy(*entity.key).agg(*named(own="count(*)"))
-    name, complete = entity.table.name, all_present(entity.key)
+
+def _check_keys(warehouse: Layer, entity: Entity) -> DataFrame:
+    table, complete = entity.table.name, all_present(entity.key)
     rules = [
-        (name, "null_key", "own", f"NOT {complete}"),
-        (name, "repeated_key", "own", f"{complete} AND own > 1"),
+        _Rule(table, "null_key", "count", ~complete),
+        _Rule(table, "repeated_key", "count", complete & (F.col("count") > 1)),
+    ]
+    return _results(warehouse.read(entity.table).groupBy(*entity.key).count(), rules)
+
+
+def _results(groups: DataFrame, rules: list[_Rule]) -> DataFrame:
+    results = [
+        F.struct(
+            F.lit(rule.table).alias("table_name"),
+            F.lit(rule.name).alias("rule"),
+            F.zeroifnull(F.sum(rule.rows)).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(rule.broken, F.col(rule.rows)))).alias("violating_rows"),
+        )
+        for rule in rules
     ]
-    return _results(keys, rules)
-
-
-def _results(groups: DataFrame, rules: list[tuple[str, str, str, str]]) -> DataFrame:
-    """A rule is its table and name, the column that counts rows, and when a group breaks it."""
-    totals, rows = {}, []
-    for table, rule, count, broken in rules:
-        totals[f"{rule}_rows"] = f"coalesce(sum({count}), 0)"
-        totals[rule] = f"coalesce(sum({count}) FILTER (WHERE {broken}), 0)"
-        rows.append((f"'{table}'", f"'{rule}'", f"{rule}_rows", rule))
-    columns = ("table_name", "rule", "row_count", "violating_rows")
-    return groups.agg(*named(**totals)).selectExpr(stacked(columns, rows))
+    return groups.agg(F.array(results).alias("results")).select(F.inline("results"))

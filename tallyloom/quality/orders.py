@@ -3,56 +3,62 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.entities import ORDER
-from tallyloom.functions.columns import named, stacked
+from tallyloom.functions.columns import aliased
 from tallyloom.functions.dates import month_start, period
-from tallyloom.functions.statuses import IS_DONE, IS_KNOWN, IS_OPEN
+from tallyloom.functions.statuses import LIFE_CYCLE, has_status, is_done, is_open
 from tallyloom.operators.percentiles import median, with_positions
 
-ISSUES = {
-    "null_status": "order_status IS NULL",
-    "unknown_status": f"NOT {IS_KNOWN}",
-    "done_without_date": f"{IS_DONE} AND order_completion_date IS NULL",
-    "date_while_open": f"{IS_OPEN} AND order_completion_date IS NOT NULL",
-    "completed_before_created": "order_completion_date < order_created_date",
-}
-
 # The nightly load stamps an event on the day after it happened.
 EXPECTED_LAG_DAYS = 1
 
 
 def state_anomalies(fact: DataFrame) -> DataFrame:
     """One row per order and issue that it has."""
-    issues = stacked(("issue", "applies"), [(f"'{name}'", test) for name, test in ISSUES.items()])
-    rows = fact.selectExpr("order_id", issues, "order_created_date", *ORDER.attributes)
-    return rows.where("applies").drop("applies")
+    completed = F.col("order_completion_date")
+    issues = {
+        "null_status": F.isnull("order_status"),
+        "unknown_status": ~has_status(*LIFE_CYCLE),
+        "done_without_date": is_done() & completed.isNull(),
+        "date_while_open": is_open() & completed.isNotNull(),
+        "completed_before_created": completed < F.col("order_created_date"),
+    }
+    state = ["order_created_date", *ORDER.attributes]
+    return (
+        fact.withColumns(issues)
+        .unpivot(["order_id", *state], list(issues), "issue", "applies")
+        .where(F.col("applies"))
+        .select("order_id", "issue", *state)
+    )
 
 
 def arrival_lags(fact: DataFrame) -> DataFrame:
     """Per month of creation and of loading: days from an order's last event to its stamp."""
-    months = ["order_month", "load_month"]
+    loaded = F.to_date("load_dttm")
     lags = fact.groupBy(
-        *named(
-            order_month=month_start("order_created_date"),
-            load_month=month_start("date(load_dttm)"),
-            lag="datediff(date(load_dttm), greatest(order_created_date, order_completion_date))",
-        )
-    ).agg(*named(orders="count(*)"))
+        month_start("order_created_date").alias("order_month"),
+        month_start(loaded).alias("load_month"),
+        F.datediff(loaded, F.greatest("order_created_date", "order_completion_date")).alias("lag"),
+    ).agg(F.count("*").alias("orders"))
+
+    months = ["order_month", "load_month"]
+    is_late = F.col("lag") > EXPECTED_LAG_DAYS
     measures = {
-        "order_count": "sum(orders)",
-        "late_orders": f"sum(if(lag > {EXPECTED_LAG_DAYS}, orders, 0))",
+        "order_count": F.sum("orders"),
+        "late_orders": F.sum(F.when(is_late, F.col("orders")).otherwise(0)),
         "median_lag_days": median("lag"),
-        "max_lag_days": "max(lag)",
+        "max_lag_days": F.max("lag"),
     }
     return (
         with_positions(lags, months, "lag", "orders")
         .groupBy(*months)
-        .agg(*named(**measures))
-        .selectExpr(
-            f"{period('order_month')} AS report_period",
-            f"{period('load_month')} AS load_period",
+        .agg(*aliased(measures))
+        .select(
+            period("order_month").alias("report_period"),
+            period("load_month").alias("load_period"),
             *measures,
-            "load_month > order_month AS reopens_month",
+            (F.col("load_month") > F.col("order_month")).alias("reopens_month"),
         )
     )

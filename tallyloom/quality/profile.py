@@ -2,61 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-
-from tallyloom.functions.columns import listed, named, stacked
-from tallyloom.functions.sketches import distinct_sketch, estimate
-from tallyloom.schemas import Table
-
-_COLUMN_FACTS = ("column_name", "null_count", "blank_count", "max_length", "distinct_estimate")
-
-
-def profile(rows: DataFrame, table: Table) -> DataFrame:
-    """Per column, in one pass: nulls, blank texts, the longest text and estimated distinct values."""
-
-    def facts(name: str, is_text: bool) -> Sequence[str]:
-        return (
-            f"'{name}'",
-            f"count(*) - count({name})",
-            f"count_if(trim({name}) = '')" if is_text else "bigint(NULL)",
-            f"max(char_length({name}))" if is_text else "int(NULL)",
-            # Hashing first lets one kind of sketch take dates, decimals and the empty text too.
-            estimate(distinct_sketch(f"nvl2({name}, xxhash64({name}), NULL)")),
-        )
-
-    columns = {name: facts(name, kind == "string") for name, kind in table.columns.items()}
-    aggregates = {
-        f"{name}_{fact}": aggregate
-        for name, values in columns.items()
-        for fact, aggregate in zip(_COLUMN_FACTS, values)
-    }
-    per_column = [[f"{name}_{fact}" for fact in _COLUMN_FACTS] for name in columns]
-    return (
-        rows.agg(*named(row_count="count(*)", **aggregates))
-        .selectExpr("row_count", stacked(_COLUMN_FACTS, per_column))
-        .selectExpr(f"'{table.name}' AS table_name", "column_name", "row_count", *_COLUMN_FACTS[1:])
-    )
+from collections.abc import Mapping
 
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-def frequent_keys(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """The ids that at least `share` of the rows have in one of the bigint `columns`.
+from tallyloom.functions.sketches import distinct_sketch
+from tallyloom.operators.joins import union_all
+
+
+def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per named table and column: nulls, blanks, the longest text and estimated distinct values.
 
-    A frequent-items summary names at most 2 / `share` candidates per column and cannot miss one;
-    a second pass counts just those exactly. Neither pass shuffles the long tail of rare ids.
+    Each table is read once.
     """
-    candidates = rows.stat.freqItems(list(columns), support=share / 2).first()
+    columns = {column for rows in tables.values() for column in rows.dtypes}
+    facts = {column: _column_facts(*column) for column in columns}
 
-    def candidate(column: str, ids: list[int | None]) -> Sequence[str]:
-        literals = listed(["NULL", *(f"{key}L" for key in ids if key is not None)])
-        return f"'{column}'", f"if({column} IN ({literals}), {column}, NULL)"
+    def of_table(name: str, rows: DataFrame) -> DataFrame:
+        found = rows.agg(F.array([facts[column] for column in rows.dtypes]).alias("columns"))
+        return found.select(F.lit(name).alias("table_name"), F.inline("columns"))
 
+    return union_all(of_table(name, rows) for name, rows in tables.items())
+
+
+def frequent_keys(rows: DataFrame, columns: list[str], share: float) -> DataFrame:
+    """The ids that at least `share` of the rows have in one of the bigint `columns`.
+
+    A frequent-items summary names at most 2 / `share` candidates per column, few enough to
+    broadcast, and cannot miss one; a second pass counts just those exactly. Neither pass shuffles
+    the long tail of rare ids.
+    """
+    candidates = (
+        rows.stat.freqItems(columns, support=share / 2)
+        .toDF(*columns)
+        .unpivot([], columns, "column_name", "ids")
+        .select("column_name", F.explode("ids").alias("id"))
+        .withColumn("key_id", F.col("id"))
+    )
     # All other ids are counted under null, which makes a column's counts add up to the total.
-    return (
-        rows.selectExpr(stacked(("column_name", "key_id"), map(candidate, columns, candidates)))
+    counts = (
+        rows.unpivot([], columns, "column_name", "id")
+        .join(F.broadcast(candidates), ["column_name", "id"], "left")
         .groupBy("column_name", "key_id")
-        .agg(*named(estimated_orders="count(*)"))
-        .selectExpr("*", "sum(estimated_orders) OVER (PARTITION BY column_name) AS total_orders")
-        .where(f"key_id IS NOT NULL AND estimated_orders >= total_orders * {share:.9f}")
+        .agg(F.count("*").alias("estimated_orders"))
+    )
+    total = F.sum("estimated_orders").over(Window.partitionBy("column_name"))
+    is_frequent = F.col("estimated_orders") / F.col("total_orders") >= share
+    return counts.withColumn("total_orders", total).where(F.isnotnull("key_id") & is_frequent)
+
+
+def _column_facts(name: str, data_type: str) -> Column:
+    blanks, longest = F.lit(None), F.lit(None)
+    if data_type == "string":
+        blanks, longest = F.count_if(F.trim(name) == ""), F.max(F.char_length(name))
+    # Hashing first lets one kind of sketch take dates, decimals and the empty text too.
+    sketch = distinct_sketch(F.when(F.isnotnull(name), F.xxhash64(name)))
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull(name)).alias("null_count"),
+        blanks.cast("bigint").alias("blank_count"),
+        longest.cast("int").alias("max_length"),
+        F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
     )

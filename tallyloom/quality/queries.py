@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.entities import DIMENSIONS
 from tallyloom.marts.customer_report import CUSTOMER_MART
-from tallyloom.marts.mart import IS_VALID
-from tallyloom.operators.joins import union_all
-from tallyloom.quality import sources
+from tallyloom.marts.mart import is_valid
 from tallyloom.quality.audit import audit_constraints, orphan_orders
 from tallyloom.quality.orders import arrival_lags, state_anomalies
 from tallyloom.quality.profile import frequent_keys, profile
 from tallyloom.quality.reconciliation import reconcile_report, reconcile_sources
+from tallyloom.quality.source_keys import key_conflicts, order_collisions, overlap
+from tallyloom.quality.source_rows import row_accounting, unmatched_orders
 from tallyloom.schemas import F_ORDER, NULL_KEY_ROWS
 from tallyloom.sources.orders import SOURCES, null_key_rows, read_source_rows
 from tallyloom.sources.star import Star
@@ -23,13 +23,12 @@ from tallyloom.storage.scratch import new_folder
 
 def source_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, its order rows as unmatched, multiplied, repeated, keyless and loadable."""
-    return union_all(sources.row_accounting(spark, data_dir, source) for source in SOURCES)
+    return row_accounting(spark, data_dir)
 
 
 def source_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that a load loses because their source lacks what they refer to."""
-    with_partners = [source for source in SOURCES if source.partners]
-    return union_all(sources.unmatched_orders(spark, data_dir, source) for source in with_partners)
+    return unmatched_orders(spark, data_dir)
 
 
 def source_null_key_rows(
@@ -44,23 +43,23 @@ def source_null_key_rows(
 
 def source_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The craftsmen, products and customers on whose attributes the sources disagree."""
-    return sources.key_conflicts(read_source_rows(spark, data_dir))
+    return key_conflicts(read_source_rows(spark, data_dir))
 
 
 def source_order_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source orders that share craftsman, product, customer and day, and so one fact row."""
-    return sources.order_collisions(read_source_rows(spark, data_dir))
+    return order_collisions(read_source_rows(spark, data_dir))
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources share people and products, and how many the warehouse knows."""
-    return sources.overlap(read_source_rows(spark, data_dir), Layer(spark, data_dir))
+    return overlap(read_source_rows(spark, data_dir), Layer(spark, data_dir))
 
 
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, lengths and estimated distinct values of every source column."""
     tables = [table for source in SOURCES for table in source.tables]
-    return union_all(profile(read_table(spark, data_dir, table), table) for table in tables)
+    return profile({table.name: read_table(spark, data_dir, table) for table in tables})
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
@@ -80,7 +79,7 @@ def late_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Primary keys, natural keys and references of the four warehouse tables, rule by rule."""
+    """Primary keys, natural keys and foreign keys of the four warehouse tables, rule by rule."""
     return audit_constraints(Layer(spark, data_dir))
 
 
@@ -96,10 +95,10 @@ def customer_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     quarantine = Layer(spark, new_folder(spark))
     rows = CUSTOMER_MART.rows(Star.read(spark, data_dir))
-    quarantine.overwrite(CUSTOMER_MART.rejects, rows.where(f"NOT {IS_VALID}"))
+    quarantine.overwrite(CUSTOMER_MART.rejects, rows.where(~is_valid()))
     quarantine.commit()
     rejects = quarantine.read(CUSTOMER_MART.rejects)
-    return rejects.selectExpr(*CUSTOMER_MART.key, "count_order", "bad_columns")
+    return rejects.select(*CUSTOMER_MART.key, "count_order", "bad_columns")
 
 
 def source_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,4 +113,4 @@ def report_fact_reconciliation(
     star = Star.read(spark, data_dir)
     if mart_dir:
         return reconcile_report(star, Layer(spark, mart_dir).read(CUSTOMER_MART.table))
-    return reconcile_report(star, CUSTOMER_MART.rows(star).where(IS_VALID))
+    return reconcile_report(star, CUSTOMER_MART.rows(star).where(is_valid()))

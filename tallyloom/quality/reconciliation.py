@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.entities import CRAFTSMAN, CUSTOMER, ORDER, PRODUCT, SOURCE_ORDER_KEY
-from tallyloom.functions.columns import all_present, named
+from tallyloom.functions.columns import aliased, all_present
 from tallyloom.functions.dates import month_start, period
 from tallyloom.functions.money import total
 from tallyloom.marts.mart import Mart
@@ -18,73 +19,52 @@ from tallyloom.storage.layer import Layer
 def reconcile_sources(source_rows: DataFrame, star: Star) -> DataFrame:
     """Per month, the order keys on both sides that agree or differ, and those on one side only."""
     state = (*SOURCE_ORDER_KEY, *ORDER.attributes)
+    sent, stored, agreed = F.col("sent"), F.col("stored"), F.col("agreed")
     sides = union_all(
-        [
-            source_rows.selectExpr(*state, "true AS sent", "false AS stored"),
-            star.orders().selectExpr(*state, "false AS sent", "true AS stored"),
-        ]
+        rows.select(*state, F.lit(is_source).alias("sent"), F.lit(not is_source).alias("stored"))
+        for rows, is_source in ((source_rows, True), (star.orders(), False))
     )
-    seen = {"sent": "bool_or(sent)", "stored": "bool_or(stored)"}
+    seen = [F.bool_or(sent).alias("sent"), F.bool_or(stored).alias("stored")]
     classes = {
-        "matching": "count_if(agreed)",
-        "differing": "count_if(sent AND stored AND NOT agreed)",
-        "only_in_sources": "count_if(NOT stored)",
-        "only_in_warehouse": "count_if(NOT sent)",
+        "matching": F.count_if(agreed),
+        "differing": F.count_if(sent & stored & ~agreed),
+        "only_in_sources": F.count_if(~stored),
+        "only_in_warehouse": F.count_if(~sent),
     }
     return (
         sides.where(all_present(SOURCE_ORDER_KEY))
         .groupBy(*state)
-        .agg(*named(**seen))
+        .agg(*seen)
         .groupBy(*SOURCE_ORDER_KEY)
-        .agg(*named(agreed="bool_or(sent AND stored)", **seen))
-        .groupBy(*named(order_month=month_start("order_created_date")))
-        .agg(*named(**classes))
-        .selectExpr(f"{period('order_month')} AS report_period", *classes)
+        .agg(F.bool_or(sent & stored).alias("agreed"), *seen)
+        .groupBy(month_start("order_created_date").alias("order_month"))
+        .agg(*aliased(classes))
+        .select(period("order_month").alias("report_period"), *classes)
     )
 
 
 def reconcile_report(star: Star, report: DataFrame) -> DataFrame:
-    """Per month: fact rows as reported, rejected or orphaned, and prices against the report's money.
+    """Per month: fact rows as reported, rejected or orphaned, and prices against reported money.
 
     The three counts add up to `fact_orders` if the report is current, and `rounding_gap` is then
     only what rounding each row's amounts lost or gained.
     """
-    found = all_present([CRAFTSMAN.stamp, PRODUCT.stamp])
-    months = (
-        star.orders([CRAFTSMAN, PRODUCT], "left")
-        .groupBy("customer_id", "order_month")
-        .agg(
-            *named(
-                orders="count(*)",
-                found=f"count_if({found})",
-                price=f"sum(product_price) FILTER (WHERE {found})",
-            )
-        )
-        .join(star.dimension(CUSTOMER), "customer_id", "left")
-        .selectExpr(
-            "customer_id",
-            f"{period('order_month')} AS report_period",
-            "orders",
-            f"nvl2({CUSTOMER.stamp}, found, 0) AS found",
-            "price",
-        )
-    )
-    gap = total("reported_price - customer_expenses - platform_money")
+    orders, joined, is_reported = F.col("orders"), F.col("joined"), F.isnotnull("count_order")
+    gap = F.col("reported_price") - F.col("customer_expenses") - F.col("platform_money")
     return (
-        months.join(report, ["customer_id", "report_period"], "left")
+        _fact_months(star)
+        .join(report, ["customer_id", "report_period"], "left")
         .groupBy("report_period")
         .agg(
-            *named(
-                fact_orders="sum(orders)",
-                orphan_orders="sum(orders - found)",
-                rejected_orders="sum(nvl2(count_order, 0, found))",
-                reported_orders="coalesce(sum(count_order), 0)",
-                reported_price=total("sum(price) FILTER (WHERE count_order IS NOT NULL)"),
-                customer_expenses=total("sum(customer_expenses)"),
-                platform_money="coalesce(sum(platform_money), 0)",
-            )
+            F.sum(orders).alias("fact_orders"),
+            F.sum(orders - joined).alias("orphan_orders"),
+            F.sum(F.when(is_reported, 0).otherwise(joined)).alias("rejected_orders"),
+            F.zeroifnull(F.sum("count_order")).alias("reported_orders"),
+            total(F.sum(F.when(is_reported, F.col("price")))).alias("reported_price"),
+            total(F.sum("customer_expenses")).alias("customer_expenses"),
+            F.zeroifnull(F.sum("platform_money")).alias("platform_money"),
         )
-        .selectExpr("*", f"{gap} AS rounding_gap")
+        .withColumn("rounding_gap", total(gap))
     )
 
 
@@ -94,12 +74,32 @@ def mart_drift(marts: Layer, mart: Mart, star: Star) -> DataFrame:
     After a refresh all rows are `current`. Anything else means that the warehouse was changed
     without a stamp, and names the months to backfill.
     """
+    differs, missing, surplus = F.col("differs"), F.isnull("id"), F.col("action") == "removed"
     rows = compare(mart, mart.stored_rows(marts), mart.rows(star))
     return rows.groupBy("report_period").agg(
-        *named(
-            current_rows="count_if(NOT differs)",
-            stale_rows="count_if(differs AND id IS NOT NULL AND action <> 'removed')",
-            missing_rows="count_if(id IS NULL)",
-            surplus_rows="count_if(action = 'removed')",
+        F.count_if(~differs).alias("current_rows"),
+        F.count_if(differs & ~missing & ~surplus).alias("stale_rows"),
+        F.count_if(missing).alias("missing_rows"),
+        F.count_if(surplus).alias("surplus_rows"),
+    )
+
+
+def _fact_months(star: Star) -> DataFrame:
+    """Per customer month: its fact rows, those `joined` to all dimensions, and their `price`."""
+    found = all_present([CRAFTSMAN.stamp, PRODUCT.stamp])
+    months = (
+        star.orders(without=CUSTOMER, how="left")
+        .groupBy("customer_id", "order_month")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(found).alias("found"),
+            F.sum(F.when(found, F.col("product_price"))).alias("price"),
         )
     )
+    return months.join(star.dimension(CUSTOMER), "customer_id", "left").select(
+        "customer_id",
+        period("order_month").alias("report_period"),
+        "orders",
+        F.when(F.isnull(CUSTOMER.stamp), 0).otherwise(F.col("found")).alias("joined"),
+        "price",
+    )

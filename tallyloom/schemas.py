@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 
@@ -16,11 +17,12 @@ class Table:
     name: str
     columns: dict[str, str]
     primary_key: str | None = None
-    required: tuple[str, ...] = ()
+    required: Sequence[str] = ()
     monthly: bool = False
 
 
 def ddl(columns: dict[str, str]) -> str:
+    """The columns as a schema that Spark's readers accept."""
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 

@@ -1,16 +1,8 @@
-"""Spark sessions for the jobs, and running independent steps side by side."""
+"""A Spark session with the settings that suit the jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
-
 from pyspark.sql import SparkSession
-from pyspark.util import inheritable_thread_target
-
-T = TypeVar("T")
-R = TypeVar("R")
 
 # None of these changes a result; the jobs also run on a session with Spark's defaults.
 RECOMMENDED_SETTINGS = {
@@ -20,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lookups whose partitions turn out small are hashed, which saves sorting the fact.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task that writes a table and its quarantine keeps both files open instead of sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A few years of monthly folders are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -33,22 +27,4 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def side_by_side(spark: SparkSession, step: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Apply `step` to each item at once, so that independent Spark jobs share the cluster.
-
-    Results come in the order of `items`. All steps are waited for before a failure is raised.
-    """
-    items = list(items)
-    if len(items) < 2:
-        return [step(item) for item in items]
-    with ThreadPoolExecutor(max_workers=len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
-    return [future.result() for future in running]
-
-
-def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run different independent steps at once and return their results in order."""
-    return side_by_side(spark, lambda step: step(), steps)
+    return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom import schemas
+from tallyloom.concurrency import parallel_map
 from tallyloom.entities import DIMENSION_KEY_COLUMNS
-from tallyloom.functions.columns import all_present, named, null_names
+from tallyloom.functions.columns import all_present, null_names
 from tallyloom.operators.joins import lookup, union_all
 from tallyloom.schemas import SOURCE_ROW, Table
-from tallyloom.session import side_by_side, together
 from tallyloom.sources.tables import check_table, read_table
 
 
@@ -59,56 +60,38 @@ EXTERNAL = Source(
 )
 SOURCES = (SOURCE1, SOURCE2, SOURCE3, EXTERNAL)
 
-HAS_COMPLETE_KEYS = all_present(DIMENSION_KEY_COLUMNS)
-NULL_KEY_COLUMNS = null_names(DIMENSION_KEY_COLUMNS)
 
-# One bit per source, so that `bit_or` tells which sources a group's rows come from.
-SOURCE_BITS = {source.name: 1 << place for place, source in enumerate(SOURCES)}
-SOURCE_BIT = "CASE source {} END".format(
-    " ".join(f"WHEN '{name}' THEN {bit}" for name, bit in SOURCE_BITS.items())
-)
-
-
-def check_sources(spark: SparkSession, folder: str, sources: Sequence[Source] = SOURCES) -> None:
-    """Raise if a table of the sources lacks or mistypes a column."""
-    tables = [table for source in sources for table in source.tables]
-    side_by_side(spark, lambda table: check_table(spark, folder, table), tables)
-
-
-def completed_orders(
-    spark: SparkSession, folder: str, source: Source, how: str = "inner"
-) -> DataFrame:
+def completed_orders(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """A source's orders joined to their partners: `source`, the 19 columns, and `copies`.
 
-    An order without a partner gives no row, or with `how="left"` one with null `copies`; an order
-    with two different partners gives two. Identical partner rows are joined once and counted in
-    `copies`, or the orders of a large customer would multiply with the copies of their row.
+    An order without a partner gives no row, and one with two different partners gives two.
+    Identical partner rows are joined once and counted in `copies`, or the orders of a large
+    customer would multiply with the copies of their row.
     """
-    rows = read_table(spark, folder, source.orders)
-    copies = ["1L"]
+    rows, copies = read_table(spark, folder, source.orders), F.lit(1).cast("bigint")
     for partner in source.partners:
-        copies.append(f"{partner.supplies}_copies")
         distinct = read_table(spark, folder, partner.table).groupBy(*partner.table.columns)
-        rows = lookup(rows, distinct.agg(*named(**{copies[-1]: "count(*)"})), partner.on, how)
-    return rows.selectExpr(
-        f"'{source.name}' AS source", *SOURCE_ROW, f"{' * '.join(copies)} AS copies"
-    )
+        counted = distinct.agg(F.count("*").alias(f"{partner.supplies}_copies"))
+        rows = lookup(rows, counted, partner.on)
+        copies *= F.col(f"{partner.supplies}_copies")
+    return rows.select(F.lit(source.name).alias("source"), *SOURCE_ROW, copies.alias("copies"))
 
 
 def read_source_rows(
     spark: SparkSession, folder: str, sources: Sequence[Source] = SOURCES
 ) -> DataFrame:
-    """The checked rows of all sources: `source` and the 19 columns, with the sources' own ids.
+    """The rows of all sources: `source` and the 19 columns, with the sources' own ids.
 
-    Repeated orders stay. Loads aggregate by key anyway, so removing them first would shuffle the
-    widest rows of the whole run for nothing.
+    Raises if a table lacks or mistypes a column. Repeated orders stay: loads aggregate by key
+    anyway, so removing them first would shuffle the widest rows of the whole run for nothing.
     """
-    _, rows = together(
-        spark,
-        lambda: check_sources(spark, folder, sources),
-        lambda: union_all(completed_orders(spark, folder, source) for source in sources),
-    )
-    return rows.drop("copies")
+
+    def read_checked(source: Source) -> DataFrame:
+        for table in source.tables:
+            check_table(spark, folder, table)
+        return completed_orders(spark, folder, source)
+
+    return union_all(parallel_map(spark, read_checked, sources)).drop("copies")
 
 
 def distinct_rows(source_rows: DataFrame) -> DataFrame:
@@ -116,7 +99,16 @@ def distinct_rows(source_rows: DataFrame) -> DataFrame:
     return source_rows.drop("source").distinct()
 
 
+def has_complete_keys() -> Column:
+    """True if a source row has no null in the key of its craftsman, product or customer."""
+    return all_present(DIMENSION_KEY_COLUMNS)
+
+
+def with_null_columns(source_rows: DataFrame) -> DataFrame:
+    """Add `null_columns`, the names of the key columns that are null, for the quarantine."""
+    return source_rows.withColumn("null_columns", null_names(DIMENSION_KEY_COLUMNS))
+
+
 def null_key_rows(source_rows: DataFrame) -> DataFrame:
-    """The distinct rows that can never match in the warehouse, with the `null_columns` at fault."""
-    incomplete = source_rows.where(f"NOT {HAS_COMPLETE_KEYS}").distinct()
-    return incomplete.selectExpr("*", f"{NULL_KEY_COLUMNS} AS null_columns")
+    """The distinct rows that can never match in the warehouse, with the columns at fault."""
+    return with_null_columns(source_rows.where(~has_complete_keys()).distinct())

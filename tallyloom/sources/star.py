@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.entities import DIMENSIONS, ORDER, Entity
-from tallyloom.functions.dates import DAYS_TO_COMPLETE, moment_literal, month_start
+from tallyloom.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT, Entity
+from tallyloom.functions.dates import month_start, stamp_literal
 from tallyloom.operators.joins import lookup_id
 from tallyloom.schemas import REMOVED_DUPLICATES
 from tallyloom.storage.layer import Layer
 
+# Narrowest rows first, so that long product descriptions pass through no later join's shuffle.
+_JOIN_ORDER = (CRAFTSMAN, CUSTOMER, PRODUCT)
+
 
 @dataclass(frozen=True)
 class Star:
@@ -25,6 +28,7 @@ class Star:
 
     @classmethod
     def of(cls, warehouse: Layer) -> Star:
+        """The tables as the layer has them now."""
         return cls(
             warehouse.read(ORDER.table),
             {dimension: warehouse.read(dimension.table) for dimension in DIMENSIONS},
@@ -37,17 +41,24 @@ class Star:
         return cls.of(Layer(spark, warehouse_dir))
 
     def with_fact(self, fact: DataFrame) -> Star:
+        """The same dimensions around other orders."""
         return replace(self, fact=fact)
 
+    def created_between(self, first_month: str, last_month: str) -> Star:
+        """Only the orders created from one YYYY-MM month to another, inclusive."""
+        start, end = (F.to_date(F.lit(f"{month}-01")) for month in (first_month, last_month))
+        in_range = F.col("order_created_date").between(start, F.last_day(end))
+        return self.with_fact(self.fact.where(in_range))
+
     def stamped_until(self, day: date) -> Star:
         """Only the rows stamped on or before `day`; an order needs all four of its rows."""
-        in_time = f"load_dttm < {moment_literal(day + timedelta(days=1))}"
+        in_time = F.col("load_dttm") < stamp_literal(day + timedelta(days=1))
         dimensions = {entity: rows.where(in_time) for entity, rows in self.dimensions.items()}
         return replace(self, fact=self.fact.where(in_time), dimensions=dimensions)
 
     def of_owners(self, owner: Entity, ids: DataFrame) -> Star:
         """Only the orders and the dimension rows of the customers, or craftsmen, in `ids`."""
-        theirs = self.dimensions[owner].join(ids, owner.id, "left_semi")
+        theirs = lookup_id(self.dimensions[owner], ids, owner.id, "left_semi")
         fact = lookup_id(self.fact, ids, owner.id, "left_semi")
         return replace(self, fact=fact, dimensions=self.dimensions | {owner: theirs})
 
@@ -57,20 +68,22 @@ class Star:
 
     def known(self, rows: DataFrame, entity: Entity) -> DataFrame:
         """The rows whose id the dimension has; for aggregates with few rows per id."""
-        return rows.join(self.dimensions[entity].selectExpr(entity.id), entity.id)
+        return rows.join(self.dimensions[entity].select(entity.id), entity.id)
 
-    def orders(self, dimensions: Sequence[Entity] = DIMENSIONS, how: str = "inner") -> DataFrame:
-        """The fact rows that all `dimensions` know, with their attributes and stamps.
+    def orders(self, *, without: Entity | None = None, how: str = "inner") -> DataFrame:
+        """The fact rows that the dimensions know, with their attributes and stamps.
 
         Adds `order_month`, the first day of the month of creation, and `diff_order_date`, the
-        days until completion. A job that aggregates per customer or craftsman leaves that
-        dimension out and joins it to the aggregate instead, which saves a shuffle of the fact.
+        days until completion. A job that aggregates per customer or craftsman asks for orders
+        `without` that dimension and joins it to the aggregate, which saves a shuffle of the fact.
         """
         rows = self.fact.withColumnRenamed("load_dttm", ORDER.stamp)
-        for entity in dimensions:
-            rows = lookup_id(rows, self.dimension(entity), entity.id, how)
-        return rows.selectExpr(
-            "*",
-            f"{month_start('order_created_date')} AS order_month",
-            f"{DAYS_TO_COMPLETE} AS diff_order_date",
+        for entity in _JOIN_ORDER:
+            if entity is not without:
+                rows = lookup_id(rows, self.dimension(entity), entity.id, how)
+        return rows.withColumns(
+            {
+                "order_month": month_start("order_created_date"),
+                "diff_order_date": F.datediff("order_completion_date", "order_created_date"),
+            }
         )

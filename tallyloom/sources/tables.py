@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.functions.columns import listed
 from tallyloom.schemas import Table, ddl
 
 
@@ -17,6 +16,7 @@ def table_path(folder: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The table's declared columns. Jobs that write what they read call `check_table` too."""
     return spark.read.schema(ddl(table.columns)).parquet(table_path(folder, table))
 
 
@@ -42,5 +42,4 @@ def require_columns(found: dict[str, str], table: Table, where: str) -> None:
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, in a form that lets the optimiser drop the joins and unions it takes part in."""
-    nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.columns.items())
-    return spark.sql(f"SELECT {listed(nulls)} WHERE false")
+    return spark.createDataFrame([], ddl(table.columns)).limit(0)

@@ -13,36 +13,30 @@ the months that a job did not touch.
 
 from __future__ import annotations
 
-import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import all_present
-from tallyloom.operators.constraints import ConstraintViolation
 from tallyloom.schemas import Table, ddl
 from tallyloom.sources.tables import empty_table, read_table, require_columns, table_path
+from tallyloom.storage.commits import Commits
 from tallyloom.storage.files import Files
-from tallyloom.storage.months import WHOLE_TABLE, grouped_by_month, in_months, month_of
-from tallyloom.storage.scratch import observed
+from tallyloom.storage.months import WHOLE_TABLE, grouped_by_month, in_months
+from tallyloom.storage.writer import partition_folder, write_tables
 
 # The appends to one month are rewritten as a single folder once there are more than this many.
 MAX_APPENDS = 64
 
 
-class ConcurrentCommit(RuntimeError):
-    """Another job committed to the layer first. Nothing was published; run the job again."""
-
-
 @dataclass(frozen=True)
 class Written:
-    """What one write added. `read` gives its rows with any undeclared columns they had."""
+    """What one write added. `read` gives just those rows, with every column that was stored."""
 
     row_counts: dict[Table, int]
-    measures: dict
+    metrics: dict
     read: Callable[[], DataFrame]
 
 
@@ -52,46 +46,50 @@ class Layer:
     Writes are visible through this object at once and to everyone else after `commit`, all of
     them together. A table that was never written here is read from `<initial>/<name>.parquet`,
     which is never changed; `initial` defaults to the root, so a folder of plain Parquet tables is
-    a layer too. One job at a time may write to a layer.
+    a layer too. One job at a time may write to a layer, with one thread per table.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._files = Files(spark, self.root)
-        self._frames: dict[tuple, DataFrame] = {}
-        self.version = self._latest_version()
-        commit = self._read_commit(self.version) if self.version else {}
-        self._tables: dict[str, dict] = commit.get("tables", {})
-        self._last_ids: dict[str, int] = commit.get("last_ids", {})
-        self.properties: dict = commit.get("properties", {})
-        self.initial = initial or commit.get("initial")
-
-    # Reading
+        self._commits = Commits(spark, self.root)
+        self.version = self._commits.latest_version()
+        self._manifest = self._commits.read(self.version)
+        self._manifest.initial = initial or self._manifest.initial
+        self._frames: dict[tuple[str, ...], DataFrame] = {}
+
+    @property
+    def initial(self) -> str:
+        """The folder with the tables that the layer starts from."""
+        return self._manifest.initial or self.root
+
+    @property
+    def properties(self) -> dict:
+        """Notes of the jobs, such as how far they got, committed together with the tables."""
+        return self._manifest.properties
 
     def holds(self, table: Table) -> bool:
         """Whether the table was written to this layer, as opposed to given or missing."""
-        return table.name in self._tables
+        return table.name in self._manifest.definitions
 
     def exists(self, table: Table) -> bool:
-        folder = self.initial or self.root
-        return self.holds(table) or Files(self.spark, folder).exists(table_path(folder, table))
+        """Whether the table can be read, from the layer or from its initial folder."""
+        path = table_path(self.initial, table)
+        return self.holds(table) or Files(self.spark, path).exists(path)
 
     def is_empty(self, table: Table) -> bool:
         """Whether the layer holds the table without any rows. Reads no data."""
-        return self.holds(table) and not self._months(table)
+        return self.holds(table) and not self.folders(table)
 
     def definition(self, table: Table) -> Table:
         """The table's columns and constraints as they were stored."""
-        stored = self._tables[table.name]
-        columns, required = dict(stored["columns"]), tuple(stored["required"])
-        return Table(table.name, columns, stored["primary_key"], required, stored["monthly"])
+        return self._manifest.definitions[table.name]
 
     def folders(self, table: Table, months: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that make up the table, or some months of it, for any reader."""
         return [
-            f"{self.root}/data/{folder}"
-            for month, folders in sorted(self._months(table).items())
+            self._path(folder)
+            for month, folders in sorted(self._manifest.folders[table.name].items())
             if months is None or month in months
             for folder in folders
         ]
@@ -102,74 +100,84 @@ class Layer:
         Later writes do not change the DataFrame, so it can be used to compute them.
         """
         if not self.holds(table):
-            given = read_table(self.spark, self.initial or self.root, table)
+            given = read_table(self.spark, self.initial, table)
             return given if months is None else given.where(in_months(table, months))
         require_columns(self.definition(table).columns, table, self.root)
         return self._read_folders(table, self.folders(table, months))
 
     def last_id(self, table: Table) -> int:
         """The highest id ever written or reserved, so that no id is given out twice."""
-        return self._last_ids.get(table.name, 0)
-
-    # Writing
+        return self._manifest.last_ids.get(table.name, 0)
 
     def reserve_ids(self, table: Table, up_to: int | None) -> None:
-        self._last_ids[table.name] = max(self.last_id(table), up_to or 0)
+        """Mark ids as used."""
+        self._manifest.last_ids[table.name] = max(self.last_id(table), up_to or 0)
 
     def create(self, table: Table) -> None:
         """Make the table empty and restart its ids, whether or not it existed."""
         self.clear(table)
-        self._last_ids.pop(table.name, None)
+        self._manifest.last_ids.pop(table.name, None)
 
     def create_if_missing(self, *tables: Table) -> None:
+        """Add those of the tables that the layer does not hold, empty."""
         for table in tables:
             if not self.holds(table):
                 self.clear(table)
 
     def clear(self, table: Table, months: Collection[str] | None = None) -> None:
         """Take all rows, or those of some months, out of the table. Their files stay."""
-        kept = {} if months is None else self._months(table)
-        self._tables[table.name] = {
-            "columns": table.columns,
-            "primary_key": table.primary_key,
-            "required": list(table.required),
-            "monthly": table.monthly,
-            "months": {month: kept[month] for month in kept if month not in months},
-        }
+        kept = {}
+        if months is not None:
+            stored = self._manifest.folders[table.name]
+            kept = {month: stored[month] for month in stored if month not in months}
+        self._manifest.definitions[table.name] = table
+        self._manifest.folders[table.name] = kept
+
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        metrics: Mapping[str, Column] | None = None,
+        extra_columns: Sequence[str] = (),
+    ) -> Written:
+        """Add rows, taking the aggregates in `metrics` on the way.
 
-    def append(self, table: Table, rows: DataFrame, **measures: str) -> Written:
-        """Add rows. Keyword arguments are aggregates to take while writing them."""
-        return self._write(grouped_by_month(rows, table), {table: "true"}, measures)
+        `extra_columns` are stored with them, but only `Written.read` shows those.
+        """
+        types = dict(rows.dtypes)
+        require_columns(types, table, "the rows to write")
+        columns = table.columns | {name: types[name] for name in extra_columns}
+        routed = grouped_by_month(rows, table).withColumn("dataset", F.lit(table.name))
+        return self._write(routed, [table], columns, metrics or {})
 
     def overwrite(
-        self, table: Table, rows: DataFrame, months: Collection[str] | None = None, **measures: str
+        self, table: Table, rows: DataFrame, months: Collection[str] | None = None
     ) -> Written:
-        """Replace the table, or the months that `rows` lie in, by `rows`."""
+        """Replace the table, or the given months of it, by `rows`."""
         self.clear(table, months)
-        return self.append(table, rows, **measures)
-
-    def divide(
-        self, rows: DataFrame, condition: str, table: Table, otherwise: Table, **measures: str
+        return self.append(table, rows)
+
+    def append_split(
+        self,
+        rows: DataFrame,
+        condition: Column,
+        table: Table,
+        otherwise: Table,
+        metrics: Mapping[str, Column] | None = None,
     ) -> Written:
         """In one pass, append the rows that meet `condition` to `table` and the rest elsewhere.
 
         Rows for a monthly table should come `grouped_by_month`, or straight from its own files.
         """
-        routes = {table: f"({condition}) IS TRUE", otherwise: f"({condition}) IS NOT TRUE"}
-        return self._write(rows, routes, measures)
+        for target in (table, otherwise):
+            require_columns(dict(rows.dtypes), target, "the rows to write")
+        routed = rows.withColumn("dataset", F.when(condition, table.name).otherwise(otherwise.name))
+        columns = table.columns | otherwise.columns
+        return self._write(routed, [table, otherwise], columns, metrics or {})
 
     def commit(self) -> None:
         """Publish everything written since the last commit."""
-        state = {
-            "tables": self._tables,
-            "last_ids": self._last_ids,
-            "properties": self.properties,
-            "initial": self.initial,
-        }
-        try:
-            self._files.create_text(self._commit_path(self.version + 1), json.dumps(state))
-        except FileExistsError as error:
-            raise ConcurrentCommit(f"{self.root} changed while this job ran") from error
+        self._commits.write(self.version + 1, self._manifest)
         self.version += 1
 
     def superseded_folders(self, keep_commits: int = 1) -> list[str]:
@@ -181,104 +189,55 @@ class Layer:
         last_use = {
             folder: version
             for version in range(1, self.version + 1)
-            for stored in self._read_commit(version)["tables"].values()
-            for folders in stored["months"].values()
-            for folder in folders
+            for folder in self._commits.read(version).all_folders()
         }
         expired = self.version - max(keep_commits, 1)
-        return sorted(f"{self.root}/data/{f}" for f, use in last_use.items() if use <= expired)
-
-    def _write(self, rows: DataFrame, routes: dict[Table, str], measures: dict) -> Written:
-        """Write each row to the table whose condition it meets.
-
-        Columns named with a leading underscore serve the measures only and are not stored.
-        """
-        columns = {name: kind for name, kind in rows.dtypes if not name.startswith("_")}
-        for table, condition in routes.items():
-            require_columns(columns, table, "the rows to write")
-            measures = measures | _checks(table, condition)
-        columns = next(iter(routes)).columns | columns
-
+        return sorted(self._path(folder) for folder in last_use if last_use[folder] <= expired)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        tables: Sequence[Table],
+        columns: dict[str, str],
+        metrics: Mapping[str, Column],
+    ) -> Written:
         write = f"write=w{uuid.uuid4().hex}"
-        measured = _save(rows, list(columns), routes, measures, f"{self.root}/data/{write}")
-        for table in routes:
-            if incomplete := measured.get(f"{table.name}_incomplete"):
-                raise ConstraintViolation(f"{table.name}: {incomplete} rows lack a required value")
-
-        counts = {table: measured[f"{table.name}_rows"] for table in routes}
-        self.create_if_missing(*routes)
-        folders = []
-        for table in filter(counts.get, routes):
-            self.reserve_ids(table, measured.get(f"{table.name}_last_id"))
-            folders += self._add_folders(table, write, measured[f"{table.name}_months"])
-        as_written = Table(write, columns)
-        return Written(counts, measured, lambda: self._read_folders(as_written, folders))
-
-    def _add_folders(self, table: Table, write: str, months: list[str]) -> list[str]:
-        added = {month: f"{write}/dataset={table.name}/month={month}" for month in months}
+        statistics, values = write_tables(rows, tables, list(columns), self._path(write), metrics)
+
+        self.create_if_missing(*tables)
+        paths = []
+        for table, found in statistics.items():
+            if found["rows"]:
+                self.reserve_ids(table, found.get("last_id"))
+                paths += self._add_folders(table, write, found.get("months", [WHOLE_TABLE]))
+                self._compact(table)
+        counts = {table: found["rows"] for table, found in statistics.items()}
+        return Written(counts, values, lambda: self._read_folders(Table(write, columns), paths))
+
+    def _add_folders(self, table: Table, write: str, months: Sequence[str]) -> list[str]:
+        added = {month: partition_folder(write, table, month) for month in months}
         for month, folder in added.items():
-            self._months(table).setdefault(month, []).append(folder)
-        if crowded := [month for month in added if len(self._months(table)[month]) > MAX_APPENDS]:
-            self.overwrite(table, self.read(table, crowded), crowded)
-        return [f"{self.root}/data/{folder}" for folder in added.values()]
+            self._manifest.folders[table.name].setdefault(month, []).append(folder)
+        return [self._path(folder) for folder in added.values()]
 
-    def _months(self, table: Table) -> dict[str, list[str]]:
-        return self._tables[table.name]["months"]
+    def _compact(self, table: Table) -> None:
+        stored = self._manifest.folders[table.name]
+        if crowded := [month for month in stored if len(stored[month]) > MAX_APPENDS]:
+            self.overwrite(table, self.read(table, crowded), crowded)
 
-    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+    def _read_folders(self, table: Table, paths: list[str]) -> DataFrame:
         """Folders never change, so a frame over them, with its file listing, can be used again."""
-        if not folders:
+        if not paths:
             return empty_table(self.spark, table)
-        key = (table.name, *folders)
+        key = (table.name, *paths)
         if key not in self._frames:
             reader = self.spark.read.schema(ddl(table.columns | {"month": "string"}))
-            files = reader.option("basePath", f"{self.root}/data").parquet(*folders)
-            # Taken from the folder's name, a filter on the period skips whole folders.
-            from_folder = {"report_period": "month AS report_period"} if table.monthly else {}
-            self._frames[key] = files.selectExpr(*(from_folder.get(c, c) for c in table.columns))
+            rows = reader.option("basePath", self._path("")).parquet(*paths)
+            if table.monthly:
+                # Taken from the folder's name, a filter on the period skips whole folders.
+                rows = rows.withColumn("report_period", F.col("month"))
+            self._frames[key] = rows.select(*table.columns)
         return self._frames[key]
 
-    def _latest_version(self) -> int:
-        """Commits are numbered from 1 without gaps, so a search finds the last without a listing."""
-
-        def is_free(version: int) -> bool:
-            return not self._files.exists(self._commit_path(version))
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        return bisect_left(range(1, free), True, lo=free // 2, key=is_free)
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:010d}.json"
-
-    def _read_commit(self, version: int) -> dict:
-        return json.loads(self._files.read_text(self._commit_path(version)))
-
-
-def _checks(table: Table, condition: str) -> dict[str, str]:
-    checks = {"rows": f"count_if({condition})", "months": f"array('{WHOLE_TABLE}')"}
-    if table.monthly:
-        checks["months"] = f"collect_set(if({condition}, month, NULL))"
-    if table.primary_key:
-        checks["last_id"] = f"max({table.primary_key})"
-    if table.required:
-        checks["incomplete"] = f"count_if({condition} AND NOT {all_present(table.required)})"
-    return {f"{table.name}_{name}": aggregate for name, aggregate in checks.items()}
-
-
-def _save(
-    rows: DataFrame, columns: list[str], routes: dict[Table, str], measures: dict, path: str
-) -> dict:
-    datasets = " ".join(f"WHEN {when} THEN '{table.name}'" for table, when in routes.items())
-    months = " ".join(f"WHEN {when} THEN {month_of(table)}" for table, when in routes.items())
-    placed = rows.selectExpr("*", f"CASE {datasets} END AS dataset", f"CASE {months} END AS month")
-    placed, observation = observed(placed, measures)
-    first, *others = routes
-    if others or first.monthly:
-        partitions = ["dataset", "month"]
-        placed.selectExpr(*columns, *partitions).write.parquet(path, partitionBy=partitions)
-    else:
-        # Named outright, a single folder needs no sort by partition.
-        placed.selectExpr(*columns).write.parquet(f"{path}/dataset={first.name}/month={WHOLE_TABLE}")
-    return observation.get
+    def _path(self, folder: str) -> str:
+        return f"{self.root}/data/{folder}"

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import one_of
 from tallyloom.functions.dates import month_start, period
 from tallyloom.schemas import Table
 
@@ -14,24 +14,23 @@ from tallyloom.schemas import Table
 WHOLE_TABLE = "all"
 
 
-def month_of(table: Table) -> str:
-    """The expression for the month under which a row of the table is stored."""
+def month_of(table: Table) -> Column:
+    """The month under which a row of the table is stored."""
     if not table.monthly:
-        return f"'{WHOLE_TABLE}'"
+        return F.lit(WHOLE_TABLE)
     if "report_period" in table.columns:
-        return "report_period"
+        return F.col("report_period")
     return period("order_created_date")
 
 
-def in_months(table: Table, months: Collection[str]) -> str:
-    """The condition that a row of a monthly table lies in one of the YYYY-MM months."""
-    return one_of(month_of(table), sorted(months))
+def in_months(table: Table, months: Collection[str]) -> Column:
+    """True if a row of a monthly table lies in one of the YYYY-MM months."""
+    return month_of(table).isin(sorted(months))
 
 
-def order_months(condition: str = "true") -> str:
+def order_months(condition: Column) -> Column:
     """Aggregate: the YYYY-MM creation months of the orders that meet `condition`."""
-    starts = f"collect_set(if({condition}, {month_start('order_created_date')}, NULL))"
-    return f"transform({starts}, start -> {period('start')})"
+    return F.transform(F.collect_set(F.when(condition, month_start("order_created_date"))), period)
 
 
 def grouped_by_month(rows: DataFrame, table: Table) -> DataFrame:
@@ -40,5 +39,5 @@ def grouped_by_month(rows: DataFrame, table: Table) -> DataFrame:
         return rows
     if "report_period" in table.columns:
         return rows.hint("rebalance", "report_period")
-    months = rows.selectExpr("*", f"{month_start('order_created_date')} AS _month")
+    months = rows.withColumn("_month", month_start("order_created_date"))
     return months.hint("rebalance", "_month").drop("_month")

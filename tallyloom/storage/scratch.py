@@ -1,17 +1,18 @@
 """Intermediate results as Parquet in the cluster's shared checkpoint folder.
 
-A staged result survives the loss of any executor, is computed once however often it is read, and
-tells the planner its true size.
+A materialized result survives the loss of any executor, is computed once however often it is read,
+and tells the planner its true size.
 """
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tallyloom.functions.columns import named
+from tallyloom.functions.columns import aliased
 from tallyloom.storage.files import Files, unused_path
 
 
@@ -33,18 +34,18 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
-    """A new folder to stage in, removed again at the end of the `with` block."""
+    """A new folder to materialize in, removed again at the end of the `with` block."""
     parent = shared_folder(spark)
     return Files(spark, parent).own_folder(parent)
 
 
-def observed(rows: DataFrame, measures: dict[str, str]) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     """Attach aggregates that Spark takes while the rows are written, at no extra pass."""
     observation = Observation()
-    return rows.observe(observation, *named(**measures)), observation
+    return rows.observe(observation, *aliased(metrics)), observation
 
 
-def stage(
+def materialize(
     rows: DataFrame, folder: str | None = None, spark: SparkSession | None = None
 ) -> DataFrame:
     """Write rows down and read them back, in their own session or in `spark`.
@@ -58,9 +59,9 @@ def stage(
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_measured(
-    rows: DataFrame, folder: str | None = None, **measures: str
+def materialize_observed(
+    rows: DataFrame, metrics: Mapping[str, Column], folder: str | None = None
 ) -> tuple[DataFrame, dict]:
-    """Stage rows and return them with the given aggregates over them."""
-    rows, observation = observed(rows, measures)
-    return stage(rows, folder), observation.get
+    """Materialize rows and return them with the values of the aggregates in `metrics`."""
+    rows, observation = observed(rows, metrics)
+    return materialize(rows, folder), observation.get

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.entities import CUSTOMER
@@ -18,11 +20,11 @@ from tallyloom.streaming.upserts import upsert_dimension, upsert_orders
 
 # Each job is called with one stream per table, and then the sink.
 STREAMS = {
-    "source_staging": (SOURCE1.tables, lambda rows, sink: stage_source(rows, SOURCE1.name, sink)),
+    "source_staging": (SOURCE1.tables, partial(stage_source, source=SOURCE1.name)),
     "external_orders": (EXTERNAL.tables, stage_external_orders),
-    "customer_upsert": ([SOURCE2.orders], lambda rows, sink: upsert_dimension(rows, CUSTOMER, sink)),
+    "customer_upsert": ([SOURCE2.orders], partial(upsert_dimension, dimension=CUSTOMER)),
     "order_upsert": (SOURCE1.tables, upsert_orders),
-    "customer_report": ([F_ORDER], lambda rows, sink: maintain_mart(rows, CUSTOMER_MART, sink)),
+    "customer_report": ([F_ORDER], partial(maintain_mart, mart=CUSTOMER_MART)),
     "load_activity": ([F_ORDER], track_load_activity),
     "overdue_orders": (SOURCE1.tables, track_overdue_orders),
 }

@@ -5,47 +5,34 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.functions.columns import named
 from tallyloom.functions.dates import date_literal
-from tallyloom.functions.statuses import (
-    IS_DONE,
-    IS_NOT_DONE,
-    IS_OPEN,
-    LIFE_CYCLE,
-    progress,
-    status_at,
-)
+from tallyloom.functions.statuses import LIFE_CYCLE, is_done, is_open, progress, status_at
 from tallyloom.operators.joins import union_all
 from tallyloom.schemas import LOAD_ACTIVITY, OVERDUE_ORDERS, RECENT_OPEN_ORDERS
 from tallyloom.storage.layer import Layer
-from tallyloom.storage.scratch import observed, scratch_folder, stage
+from tallyloom.storage.scratch import materialize, observed, scratch_folder
 from tallyloom.streaming.sink import Sink
 
 _ORDER = ["order_id", "customer_id", "order_created_date"]
+_OPEN_TABLES = (OVERDUE_ORDERS, RECENT_OPEN_ORDERS)
 _CLOSED = len(LIFE_CYCLE)
 
 
 def track_load_activity(fact_rows: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep the orders loaded per day, by status and over seven days. The state is a row per day."""
-    daily = {
-        "count_order": "count(*)",
-        "count_order_done": f"count_if({IS_DONE})",
-        "count_order_not_done": f"count_if({IS_NOT_DONE})",
-        "oldest_created_date": "min(order_created_date)",
-    }
-
-    def apply(monitors: Layer, days: DataFrame) -> None:
-        own = {name: f"max(if(later = 0, {name}, NULL))" for name in daily}
-        weeks = (
-            days.selectExpr("*", "explode(sequence(0, 6)) AS later")
-            .groupBy(*named(load_date="date_add(day, later)"))
-            .agg(*named(**own, seven_day_orders="sum(count_order)"))
-        )
-        monitors.overwrite(LOAD_ACTIVITY, weeks.where("count_order IS NOT NULL"))
+    days = fact_rows.groupBy(F.to_date("load_dttm").alias("load_date")).agg(
+        F.count("*").alias("count_order"),
+        F.count_if(is_done()).alias("count_order_done"),
+        F.count_if(~is_done()).alias("count_order_not_done"),
+        F.min("order_created_date").alias("oldest_created_date"),
+    )
+
+    def apply(monitors: Layer, all_days: DataFrame) -> None:
+        monitors.overwrite(LOAD_ACTIVITY, _with_seven_day_orders(all_days))
 
-    days = fact_rows.groupBy(*named(day="date(load_dttm)")).agg(*named(**daily))
     return sink.start("load_activity", days, apply, mode="complete")
 
 
@@ -56,30 +43,45 @@ def track_overdue_orders(states: DataFrame, sink: Sink, max_age_days: int = 30)
     plainly open closes an order for good: the stream remembers how far each order has come, and an
     older state that arrives later does not reopen it.
     """
+    step = F.when(is_open() & F.isnull("order_completion_date"), progress()).otherwise(_CLOSED)
+    orders = states.groupBy(*_ORDER).agg(F.max(step).alias("reached"))
 
     def apply(monitors: Layer, batch: DataFrame) -> None:
-        tables = (OVERDUE_ORDERS, RECENT_OPEN_ORDERS)
-        monitors.create_if_missing(*tables)
+        monitors.create_if_missing(*_OPEN_TABLES)
         with scratch_folder(monitors.spark) as scratch:
-            batch, seen = observed(batch, {"newest": "max(order_created_date)"})
-            moved = stage(batch, scratch, monitors.spark)
+            batch, seen = observed(batch, {"newest": F.max("order_created_date")})
+            still_open = _open_orders(monitors, materialize(batch, scratch, monitors.spark))
             today = date_literal(_advance_clock(monitors, seen.get["newest"]))
-            waiting = union_all(map(monitors.read, tables)).join(moved, _ORDER, "left_anti")
-            still_open = moved.where(f"reached < {_CLOSED}").selectExpr(
-                *_ORDER, f"{status_at('reached')} AS order_status"
-            )
-            aged = union_all([waiting, still_open]).selectExpr(
-                *_ORDER, "order_status", f"datediff({today}, order_created_date) AS age_days"
-            )
-            for table in tables:
+            aged = still_open.withColumn("age_days", F.datediff(today, "order_created_date"))
+            for table in _OPEN_TABLES:
                 monitors.clear(table)
-            monitors.divide(aged, f"age_days > {max_age_days:d}", *tables)
+            monitors.append_split(aged, F.col("age_days") > max_age_days, *_OPEN_TABLES)
 
-    step = f"if({IS_OPEN} AND order_completion_date IS NULL, {progress('order_status')}, {_CLOSED})"
-    orders = states.groupBy(*_ORDER).agg(*named(reached=f"max({step})"))
     return sink.start("overdue_orders", orders, apply, mode="update")
 
 
+def _with_seven_day_orders(days: DataFrame) -> DataFrame:
+    """Each day's orders count towards that day and the six that follow it."""
+    own_day = F.col("days_later") == 0
+    daily = [name for name in days.columns if name != "load_date"]
+    return (
+        days.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .groupBy(F.date_add("load_date", "days_later").alias("load_date"))
+        .agg(
+            F.sum("count_order").alias("seven_day_orders"),
+            *(F.max(F.when(own_day, F.col(name))).alias(name) for name in daily),
+        )
+        .where(F.isnotnull("count_order"))
+    )
+
+
+def _open_orders(monitors: Layer, moved: DataFrame) -> DataFrame:
+    """The stored open orders, brought up to date with how far those in `moved` have come."""
+    waiting = union_all(map(monitors.read, _OPEN_TABLES)).join(moved, _ORDER, "left_anti")
+    status = status_at(F.col("reached")).alias("order_status")
+    return union_all([waiting, moved.where(F.col("reached") < _CLOSED).select(*_ORDER, status)])
+
+
 def _advance_clock(monitors: Layer, newest: date | None) -> date:
     before = date.fromisoformat(monitors.properties.get("newest_order_date", date.min.isoformat()))
     today = max(before, newest or before)

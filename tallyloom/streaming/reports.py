@@ -15,7 +15,7 @@ from tallyloom.storage.layer import Layer
 from tallyloom.streaming.sink import Sink
 
 
-def maintain_mart(fact_rows: DataFrame, mart: Mart, sink: Sink) -> StreamingQuery:
+def maintain_mart(fact_rows: DataFrame, sink: Sink, mart: Mart) -> StreamingQuery:
     """Recompute the owners of each batch's orders, with the warehouse in the sink's `initial`.
 
     Every streamed row is a new order. A median or a favourite cannot be updated from the batch
@@ -25,12 +25,12 @@ def maintain_mart(fact_rows: DataFrame, mart: Mart, sink: Sink) -> StreamingQuer
     def apply(marts: Layer, batch: DataFrame) -> None:
         marts.create_if_missing(*mart.tables)
         new = marts.append(STREAMED_FACT, batch)
-        warehouse = Layer(marts.spark, marts.initial or marts.root)
+        warehouse = Layer(marts.spark, marts.initial)
         star = Star(marts.read(STREAMED_FACT), {d: warehouse.read(d.table) for d in DIMENSIONS})
         if mart.is_empty(marts):
             write_all(marts, mart, star)
         else:
-            owners = new.read().selectExpr(mart.owner.id).distinct()
-            update_owners(marts, mart, star, broadcast_if_few(owners, new.row_counts[STREAMED_FACT]))
+            ids = new.read().select(mart.owner.id).distinct()
+            update_owners(marts, mart, star, broadcast_if_few(ids, new.row_counts[STREAMED_FACT]))
 
     return sink.start(mart.table.name, fact_rows, apply)

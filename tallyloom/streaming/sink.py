@@ -30,11 +30,13 @@ class Sink:
     interval: str | None = None
 
     def layer(self) -> Layer:
+        """The layer as of its last commit."""
         return Layer(self.spark, self.root, self.initial)
 
     def start(
         self, name: str, stream: DataFrame, apply: ApplyBatch, mode: str = "append"
     ) -> StreamingQuery:
+        """Start or resume the stream of this `name`; `apply` writes each batch to the layer."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode(mode)

@@ -3,37 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.operators.joins import lookup, union_all
+from tallyloom.operators.joins import lookup_id, union_all
 from tallyloom.schemas import (
     NULL_KEY_ROWS,
     RECEIVED_CUSTOMERS,
     RECEIVED_ORDERS,
-    SOURCE_ROW,
     STAGED_SOURCE_ROWS,
 )
-from tallyloom.sources.orders import EXTERNAL, HAS_COMPLETE_KEYS, NULL_KEY_COLUMNS
+from tallyloom.sources.orders import EXTERNAL, has_complete_keys, with_null_columns
 from tallyloom.storage.layer import Layer
 from tallyloom.streaming.sink import Sink
 
 
 def first_copies(stream: DataFrame) -> DataFrame:
     """Each distinct row once. The state holds a 32-byte digest per row, not its texts."""
-    digests = stream.selectExpr("*", "unhex(sha2(to_json(struct(*)), 256)) AS _digest")
-    return digests.dropDuplicates(["_digest"]).drop("_digest")
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    return stream.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
 
 
-def stage_source(rows: DataFrame, source: str, sink: Sink) -> StreamingQuery:
+def stage_source(rows: DataFrame, sink: Sink, source: str) -> StreamingQuery:
     """Append new 19-column rows to the staging table, or to quarantine if a key holds a null."""
+    labelled = with_null_columns(first_copies(rows)).withColumn("source", F.lit(source))
 
     def apply(staging: Layer, batch: DataFrame) -> None:
-        labelled = batch.selectExpr(
-            f"'{source}' AS source", *SOURCE_ROW, f"{NULL_KEY_COLUMNS} AS null_columns"
-        )
-        staging.divide(labelled, HAS_COMPLETE_KEYS, STAGED_SOURCE_ROWS, NULL_KEY_ROWS)
+        staging.append_split(batch, has_complete_keys(), STAGED_SOURCE_ROWS, NULL_KEY_ROWS)
 
-    return sink.start(f"{source}_staging", first_copies(rows), apply)
+    return sink.start(f"{source}_staging", labelled, apply)
 
 
 def stage_external_orders(orders: DataFrame, customers: DataFrame, sink: Sink) -> StreamingQuery:
@@ -43,18 +41,18 @@ def stage_external_orders(orders: DataFrame, customers: DataFrame, sink: Sink) -
     for good. Here both sides are kept as tables and joined in batch, where a hot key is split: new
     orders meet all customers, earlier orders meet the new customers, and so every pair meets once.
     """
-    is_order = "order_id IS NOT NULL"
+    is_order = F.isnotnull("order_id")
 
     def apply(staging: Layer, batch: DataFrame) -> None:
         staging.create_if_missing(RECEIVED_ORDERS)
         earlier_orders = staging.read(RECEIVED_ORDERS)
-        new = staging.divide(batch, is_order, RECEIVED_ORDERS, RECEIVED_CUSTOMERS)
-        new_orders = new.read().where(is_order).selectExpr(*RECEIVED_ORDERS.columns)
-        pairs = [lookup(new_orders, staging.read(RECEIVED_CUSTOMERS), ["customer_id"])]
+        new = staging.append_split(batch, is_order, RECEIVED_ORDERS, RECEIVED_CUSTOMERS)
+
+        new_orders = new.read().where(is_order).select(*RECEIVED_ORDERS.columns)
+        pairs = lookup_id(new_orders, staging.read(RECEIVED_CUSTOMERS), "customer_id")
         if new.row_counts[RECEIVED_CUSTOMERS]:
-            arrived = new.read().where(f"NOT {is_order}").selectExpr(*RECEIVED_CUSTOMERS.columns)
-            pairs.append(lookup(earlier_orders, arrived, ["customer_id"]))
-        rows = union_all(pairs).selectExpr(f"'{EXTERNAL.name}' AS source", *SOURCE_ROW)
-        staging.append(STAGED_SOURCE_ROWS, rows)
+            new_customers = new.read().where(~is_order).select(*RECEIVED_CUSTOMERS.columns)
+            pairs = union_all([pairs, lookup_id(earlier_orders, new_customers, "customer_id")])
+        staging.append(STAGED_SOURCE_ROWS, pairs.withColumn("source", F.lit(EXTERNAL.name)))
 
     return sink.start("external_staging", first_copies(union_all([orders, customers])), apply)

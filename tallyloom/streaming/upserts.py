@@ -8,24 +8,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.concurrency import in_parallel
 from tallyloom.entities import ORDER, Entity
 from tallyloom.functions.dates import utc_now
 from tallyloom.operators.joins import broadcast_if_few, lookup
 from tallyloom.schemas import STREAMED_ORDER_STATES, UNRESOLVED_ORDERS
-from tallyloom.session import together
 from tallyloom.storage.layer import Layer
 from tallyloom.storage.months import grouped_by_month, order_months
-from tallyloom.storage.scratch import scratch_folder, stage
+from tallyloom.storage.scratch import materialize, scratch_folder
 from tallyloom.streaming.sink import Sink
 from tallyloom.warehouse.dimensions import current_versions
-from tallyloom.warehouse.orders import IS_RESOLVED, latest_states, resolution
-from tallyloom.warehouse.upsert import take_over, upsert
+from tallyloom.warehouse.orders import is_resolved, latest_states, order_states
+from tallyloom.warehouse.upsert import adopt_initial_tables, upsert
 
 Clock = Callable[[], datetime]
 
 
 def upsert_dimension(
-    orders: DataFrame, dimension: Entity, sink: Sink, clock: Clock = utc_now
+    orders: DataFrame, sink: Sink, dimension: Entity, clock: Clock = utc_now
 ) -> StreamingQuery:
     """Upsert a dimension from a stream of orders that carry its key and attributes.
 
@@ -34,10 +34,10 @@ def upsert_dimension(
 
     def apply(warehouse: Layer, batch: DataFrame) -> None:
         with scratch_folder(warehouse.spark) as scratch:
-            versions, _ = together(
+            versions, _ = in_parallel(
                 warehouse.spark,
-                lambda: stage(batch, scratch, warehouse.spark),
-                lambda: take_over(warehouse, [dimension]),
+                lambda: materialize(batch, scratch, warehouse.spark),
+                lambda: adopt_initial_tables(warehouse, [dimension]),
             )
             upsert(warehouse, dimension, versions, clock())
 
@@ -51,17 +51,18 @@ def upsert_orders(source_rows: DataFrame, sink: Sink, clock: Clock = utc_now) ->
     The states received so far are kept by month next to the fact. A batch reads and rewrites only
     the months that its orders were created in.
     """
+    resolved, tables = is_resolved(), (STREAMED_ORDER_STATES, UNRESOLVED_ORDERS)
+    metrics = {"months": order_months(resolved)}
 
     def apply(warehouse: Layer, batch: DataFrame) -> None:
-        rows = grouped_by_month(resolution(batch, warehouse), STREAMED_ORDER_STATES)
-        tables = (STREAMED_ORDER_STATES, UNRESOLVED_ORDERS)
-        new, _ = together(
+        rows = grouped_by_month(order_states(batch, warehouse), STREAMED_ORDER_STATES)
+        new, _ = in_parallel(
             warehouse.spark,
-            lambda: warehouse.divide(rows, IS_RESOLVED, *tables, months=order_months(IS_RESOLVED)),
-            lambda: take_over(warehouse, [ORDER]),
+            lambda: warehouse.append_split(rows, resolved, *tables, metrics),
+            lambda: adopt_initial_tables(warehouse, [ORDER]),
         )
-        if months := new.measures["months"]:
-            keys = new.read().where(IS_RESOLVED).selectExpr(*ORDER.key).distinct()
+        if months := new.metrics["months"]:
+            keys = new.read().where(resolved).select(*ORDER.key).distinct()
             keys = broadcast_if_few(keys, new.row_counts[STREAMED_ORDER_STATES])
             received = warehouse.read(STREAMED_ORDER_STATES, months)
             states = latest_states(lookup(received, keys, ORDER.key, "left_semi"))

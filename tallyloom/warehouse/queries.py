@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.defaults import RUN_TIME
 from tallyloom.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT, Entity
@@ -19,8 +20,8 @@ from tallyloom.sources.star import Star
 from tallyloom.storage.layer import Layer
 from tallyloom.storage.scratch import new_folder
 from tallyloom.warehouse.dimensions import allocate_ids, load_dimension
-from tallyloom.warehouse.load import begin_load, load_warehouse
-from tallyloom.warehouse.orders import IS_RESOLVED, crosswalk, load_orders, stage_orders
+from tallyloom.warehouse.load import Load, begin_load, load_warehouse
+from tallyloom.warehouse.orders import crosswalk, is_resolved, load_orders, stage_orders
 from tallyloom.warehouse.repair import repair_duplicates
 from tallyloom.warehouse.review import compare_states, loaded_people
 from tallyloom.warehouse.upsert import Upsert
@@ -28,7 +29,7 @@ from tallyloom.warehouse.upsert import Upsert
 _ORDER_WITH_ATTRIBUTES = (
     "order_created_date",
     *ORDER.attributes,
-    f"{ORDER.stamp} AS load_dttm",
+    "load_dttm",
     *(name for dimension in DIMENSIONS for name in dimension.values),
 )
 
@@ -39,10 +40,8 @@ def warehouse_load(
     """The nightly load. Returns every order afterwards, with its dimensions' attributes."""
     output_dir = output_dir or new_folder(spark)
     load = load_warehouse(spark, data_dir, output_dir, run_time, initial_dir=data_dir)
-    orders = Star.of(load.warehouse).orders(how="left")
-    return orders.selectExpr(
-        "order_id", f"{load.upserts[ORDER].prior_id} AS prior_order_id", *_ORDER_WITH_ATTRIBUTES
-    )
+    prior_id = load.upserts[ORDER].prior_id.alias("prior_order_id")
+    return _all_orders(load).select("order_id", prior_id, *_ORDER_WITH_ATTRIBUTES)
 
 
 def warehouse_first_load(
@@ -50,8 +49,7 @@ def warehouse_first_load(
 ) -> DataFrame:
     """Build a warehouse from the sources alone. Returns its orders with ids and attributes."""
     load = load_warehouse(spark, data_dir, output_dir or new_folder(spark), run_time)
-    orders = Star.of(load.warehouse).orders(how="left")
-    return orders.selectExpr(
+    return _all_orders(load).select(
         "order_id", "product_id", "craftsman_id", "customer_id", *_ORDER_WITH_ATTRIBUTES
     )
 
@@ -92,7 +90,7 @@ def warehouse_load_restart(
     def load_again(stage: str) -> DataFrame:
         load = load_warehouse(spark, data_dir, output_dir, run_time)
         counts = compare_states(given, load.warehouse, run_time)
-        return counts.selectExpr(f"'{stage}' AS stage", "*")
+        return counts.select(F.lit(stage).alias("stage"), "*")
 
     return union_all([load_again("restarted"), load_again("repeated")])
 
@@ -135,7 +133,7 @@ def order_key_resolution(
     warehouse = Layer(spark, output_dir or new_folder(spark), data_dir)
     staged = stage_orders(warehouse, distinct_rows(read_source_rows(spark, data_dir)))
     warehouse.commit()
-    return staged.read().selectExpr(*STAGED_ORDERS.columns, f"{IS_RESOLVED} AS resolved")
+    return staged.read().select(*STAGED_ORDERS.columns, is_resolved().alias("resolved"))
 
 
 def order_fact_upsert(
@@ -173,7 +171,9 @@ def _dimension_upsert(
 
 
 def _with_actions(done: Upsert) -> DataFrame:
-    entity = done.entity
-    return done.read().selectExpr(
-        entity.id, f"{done.prior_id} AS prior_id", *entity.values, "load_dttm", "action"
-    )
+    entity, prior_id = done.entity, done.prior_id.alias("prior_id")
+    return done.read().select(entity.id, prior_id, *entity.values, "load_dttm", "action")
+
+
+def _all_orders(load: Load) -> DataFrame:
+    return Star.of(load.warehouse).orders(how="left").withColumnRenamed(ORDER.stamp, "load_dttm")

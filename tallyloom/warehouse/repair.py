@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyloom.concurrency import in_parallel, parallel_map
 from tallyloom.entities import DIMENSIONS, ENTITIES, ORDER, Entity
-from tallyloom.functions.columns import all_present, listed, named, stacked
-from tallyloom.functions.dates import moment_literal
+from tallyloom.functions.columns import all_present, any_of, stacked
+from tallyloom.functions.dates import stamp_literal
 from tallyloom.operators.joins import broadcast_if_few, lookup, lookup_id, union_all
 from tallyloom.schemas import REMOVED_DUPLICATES
-from tallyloom.session import side_by_side, together
 from tallyloom.storage.layer import Layer
 from tallyloom.storage.months import order_months
-from tallyloom.warehouse.upsert import take_over
+from tallyloom.warehouse.upsert import adopt_initial_tables
 
 
 def repair_duplicates(warehouse: Layer, run_time: datetime) -> DataFrame:
@@ -24,81 +25,80 @@ def repair_duplicates(warehouse: Layer, run_time: datetime) -> DataFrame:
     so the next mart refresh recomputes the kept people and drops the rows of the removed ones.
     Returns one row per removed id, with the orders it had and those its kept id has now.
     """
-    spark = warehouse.spark
-    found = union_all(_duplicates(warehouse.read(d.table), d, run_time) for d in DIMENSIONS)
-    counts = {d.name: f"count_if(table_name = '{d.table.name}')" for d in DIMENSIONS}
-    logged, _ = together(
+    spark, stamp = warehouse.spark, stamp_literal(run_time)
+    found = union_all(_duplicates(warehouse.read(entity.table), entity) for entity in DIMENSIONS)
+    counts = {entity.name: F.count_if(_is_from(entity)) for entity in DIMENSIONS}
+    logged, _ = in_parallel(
         spark,
-        lambda: warehouse.append(REMOVED_DUPLICATES, found, **counts),
-        lambda: take_over(warehouse, ENTITIES),
+        lambda: warehouse.append(REMOVED_DUPLICATES, found.withColumn("load_dttm", stamp), counts),
+        lambda: adopt_initial_tables(warehouse, ENTITIES),
     )
     removed, fact_before = logged.read(), warehouse.read(ORDER.table)
     moves = {
-        dimension: broadcast_if_few(_moves(removed, dimension), logged.measures[dimension.name])
+        dimension: broadcast_if_few(_moves(removed, dimension), count)
         for dimension in DIMENSIONS
-        if logged.measures[dimension.name]
+        if (count := logged.metrics[dimension.name])
     }
 
     def rewrite(entity: Entity) -> None:
         if entity is ORDER:
-            _repoint_orders(warehouse, moves, run_time)
+            _repoint_orders(warehouse, moves, stamp)
         else:
             rows = warehouse.read(entity.table)
             warehouse.overwrite(entity.table, rows.join(moves[entity], entity.id, "left_anti"))
 
     if moves:
-        side_by_side(spark, rewrite, [*moves, ORDER])
+        parallel_map(spark, rewrite, [*moves, ORDER])
         warehouse.commit()
     removed = _with_order_count(removed, "removed_id", fact_before, "orders_moved")
     removed = _with_order_count(removed, "kept_id", warehouse.read(ORDER.table), "orders_after")
-    return removed.selectExpr("table_name", "removed_id", "kept_id", "orders_moved", "orders_after")
+    return removed.select("table_name", "removed_id", "kept_id", "orders_moved", "orders_after")
 
 
-def _duplicates(rows: DataFrame, dimension: Entity, run_time: datetime) -> DataFrame:
-    keyed = rows.where(all_present(dimension.key))
-    keys = keyed.groupBy(*dimension.key).agg(*named(kept_id=f"min({dimension.id})", n="count(*)"))
+def _duplicates(rows: DataFrame, dimension: Entity) -> DataFrame:
+    keyed = rows.where(all_present(dimension.key)).withColumnRenamed(dimension.id, "removed_id")
+    keys = keyed.groupBy(*dimension.key).agg(
+        F.min("removed_id").alias("kept_id"), F.count("*").alias("rows")
+    )
     return (
-        lookup(keyed, keys.where("n > 1"), dimension.key)
-        .where(f"{dimension.id} <> kept_id")
-        .selectExpr(
-            f"'{dimension.table.name}' AS table_name",
-            f"{dimension.id} AS removed_id",
-            "kept_id",
-            f"{moment_literal(run_time)} AS load_dttm",
-        )
+        lookup(keyed, keys.where(F.col("rows") > 1), dimension.key)
+        .where(F.col("removed_id") != F.col("kept_id"))
+        .select(F.lit(dimension.table.name).alias("table_name"), "removed_id", "kept_id")
     )
 
 
+def _is_from(dimension: Entity) -> Column:
+    return F.col("table_name") == dimension.table.name
+
+
+def _kept_id(dimension: Entity) -> str:
+    return f"kept_{dimension.id}"
+
+
 def _moves(removed: DataFrame, dimension: Entity) -> DataFrame:
-    return removed.where(f"table_name = '{dimension.table.name}'").selectExpr(
-        f"removed_id AS {dimension.id}", f"kept_id AS kept_{dimension.id}"
-    )
+    pairs = removed.where(_is_from(dimension)).select("removed_id", "kept_id")
+    return pairs.toDF(dimension.id, _kept_id(dimension))
 
 
-def _repoint_orders(warehouse: Layer, moves: dict[Entity, DataFrame], run_time: datetime) -> None:
+def _repoint_orders(warehouse: Layer, moves: dict[Entity, DataFrame], stamp: Column) -> None:
     def with_kept_ids(fact: DataFrame) -> DataFrame:
         for dimension, ids in moves.items():
             fact = lookup_id(fact, ids, dimension.id, "left")
         return fact
 
-    moved = f"coalesce({listed(f'kept_{dimension.id}' for dimension in moves)}) IS NOT NULL"
+    moved = any_of(F.isnotnull(_kept_id(dimension)) for dimension in moves)
     months = None
     if warehouse.holds(ORDER.table):
-        fact = with_kept_ids(warehouse.read(ORDER.table))
-        months = fact.selectExpr(order_months(moved)).first()[0]
+        months = with_kept_ids(warehouse.read(ORDER.table)).agg(order_months(moved)).first()[0]
 
-    changes = {d.id: f"coalesce(kept_{d.id}, {d.id})" for d in moves}
-    changes["load_dttm"] = f"if({moved}, {moment_literal(run_time)}, load_dttm)"
-    repointed = with_kept_ids(warehouse.read(ORDER.table, months)).selectExpr(
-        *(f"{changes.get(name, name)} AS {name}" for name in ORDER.table.columns)
-    )
-    warehouse.overwrite(ORDER.table, repointed, months)
+    changes = {dimension.id: F.coalesce(_kept_id(dimension), dimension.id) for dimension in moves}
+    changes["load_dttm"] = F.when(moved, stamp).otherwise(F.col("load_dttm"))
+    repointed = with_kept_ids(warehouse.read(ORDER.table, months)).withColumns(changes)
+    warehouse.overwrite(ORDER.table, repointed.select(*ORDER.table.columns), months)
 
 
 def _with_order_count(removed: DataFrame, id_column: str, fact: DataFrame, name: str) -> DataFrame:
     key = ("table_name", id_column)
-    references = fact.selectExpr(stacked(key, [(f"'{d.table.name}'", d.id) for d in DIMENSIONS]))
-    counts = references.groupBy(*key).agg(*named(_orders="count(*)"))
-    return lookup(removed, counts, key, "left").selectExpr(
-        *removed.columns, f"coalesce(_orders, 0) AS {name}"
-    )
+    referred_to = stacked(key, [(F.lit(entity.table.name), entity.id) for entity in DIMENSIONS])
+    counts = fact.select(referred_to).groupBy(*key).agg(F.count("*").alias(name))
+    return lookup(removed, counts, key, "left").fillna(0, name)

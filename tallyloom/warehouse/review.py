@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.entities import CRAFTSMAN, CUSTOMER, ENTITIES, ORDER, Entity
-from tallyloom.functions.columns import listed, named
-from tallyloom.functions.dates import moment_literal
+from tallyloom.functions.columns import zero_filled
+from tallyloom.functions.dates import stamp_literal
 from tallyloom.operators.joins import union_all
 from tallyloom.storage.layer import Layer
 from tallyloom.warehouse.load import Load
@@ -18,22 +19,24 @@ from tallyloom.warehouse.orders import lowest_ids
 def loaded_people(load: Load) -> DataFrame:
     """Each craftsman and customer of a load: their id if known, and orders before and after."""
     fact = load.warehouse.read(ORDER.table)
-    counts = named(before=f"count({load.upserts[ORDER].prior_id})", after="count(*)")
 
     def people(role: Entity) -> DataFrame:
         done = load.upserts[role]
         name, email = role.key
-        loaded = lowest_ids(done.read().where("action <> 'kept'"), role)
-        return loaded.join(fact.groupBy(role.id).agg(*counts), role.id, "left").selectExpr(
-            f"'{role.name}' AS role",
-            f"{name} AS name",
-            f"{email} AS email",
-            f"{done.prior_id} AS prior_id",
-            "coalesce(before, 0) AS orders_before",
-            "coalesce(after, 0) AS orders_after",
+        loaded = lowest_ids(done.read().where(F.col("action") != "kept"), role)
+        orders = fact.groupBy(role.id).agg(
+            F.count(load.upserts[ORDER].prior_id).alias("orders_before"),
+            F.count("*").alias("orders_after"),
+        )
+        return loaded.join(orders, role.id, "left").select(
+            F.lit(role.name).alias("role"),
+            F.col(name).alias("name"),
+            F.col(email).alias("email"),
+            done.prior_id.alias("prior_id"),
+            *zero_filled("orders_before", "orders_after"),
         )
 
-    return union_all(people(role) for role in (CRAFTSMAN, CUSTOMER))
+    return union_all(map(people, (CRAFTSMAN, CUSTOMER)))
 
 
 def compare_states(before: Layer, after: Layer, run_time: datetime) -> DataFrame:
@@ -41,18 +44,19 @@ def compare_states(before: Layer, after: Layer, run_time: datetime) -> DataFrame
 
     A row is lost if its id is gone or now stands for another natural key.
     """
+    counts = [
+        F.count("new_key").alias("row_count"),
+        F.count_distinct(F.when(F.isnotnull("new_key"), F.col("id"))).alias("distinct_ids"),
+        F.count_if(F.isnull("old_key")).alias("new_rows"),
+        F.count_if(F.col("load_dttm") == stamp_literal(run_time)).alias("stamped_rows"),
+        F.count_if(F.isnotnull("old_key") & ~F.equal_null("old_key", "new_key")).alias("lost_rows"),
+    ]
 
     def compare(entity: Entity) -> DataFrame:
-        key = f"struct({listed(entity.key)})"
-        old = before.read(entity.table).selectExpr(entity.id, f"{key} AS old_key")
-        new = after.read(entity.table).selectExpr(entity.id, f"{key} AS new_key", "load_dttm")
-        return new.join(old, entity.id, "full").selectExpr(
-            f"'{entity.table.name}' AS table_name",
-            "count(new_key) AS row_count",
-            f"count(DISTINCT nvl2(new_key, {entity.id}, NULL)) AS distinct_ids",
-            "count_if(old_key IS NULL) AS new_rows",
-            f"count_if(load_dttm = {moment_literal(run_time)}) AS stamped_rows",
-            "count_if(old_key IS NOT NULL AND old_key IS DISTINCT FROM new_key) AS lost_rows",
-        )
+        row_id, key = F.col(entity.id).alias("id"), F.struct(*entity.key)
+        old = before.read(entity.table).select(row_id, key.alias("old_key"))
+        new = after.read(entity.table).select(row_id, key.alias("new_key"), "load_dttm")
+        name = F.lit(entity.table.name).alias("table_name")
+        return new.join(old, "id", "full").agg(name, *counts)
 
-    return union_all(compare(entity) for entity in ENTITIES)
+    return union_all(map(compare, ENTITIES))

@@ -6,13 +6,14 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyloom.concurrency import parallel_map
 from tallyloom.entities import ORDER, Entity
-from tallyloom.functions.columns import named, stacked
+from tallyloom.functions.columns import stacked
 from tallyloom.operators.joins import union_all
 from tallyloom.operators.merge import merge
-from tallyloom.session import side_by_side, together
 from tallyloom.sources.tables import check_table
 from tallyloom.storage.layer import Layer
 
@@ -29,29 +30,30 @@ class Upsert:
     read: Callable[[], DataFrame] = field(repr=False)
 
     @property
-    def prior_id(self) -> str:
-        """The expression for the id that a row had before; null if it was inserted."""
-        return f"if({self.entity.id} <= {self.last_id_before}L, {self.entity.id}, NULL)"
+    def prior_id(self) -> Column:
+        """The id that a row had before the upsert; null if it was inserted."""
+        row_id = F.col(self.entity.id)
+        return F.when(row_id <= self.last_id_before, row_id)
 
     def value_changes(self) -> DataFrame:
         """One row per overwritten value: table_name, row_id, column_name, old and new as text."""
         values = [
-            (f"'{name}'", f"string(previous.{name})", f"string({name})")
+            (F.lit(name), F.col("previous")[name].cast("string"), F.col(name).cast("string"))
             for name in self.entity.attributes
         ]
         return (
             self.read()
-            .where("action = 'updated'")
-            .selectExpr(
-                f"'{self.entity.table.name}' AS table_name",
-                f"{self.entity.id} AS row_id",
+            .where(F.col("action") == "updated")
+            .select(
+                F.lit(self.entity.table.name).alias("table_name"),
+                F.col(self.entity.id).alias("row_id"),
                 stacked(("column_name", "old_value", "new_value"), values),
             )
-            .where("old_value IS DISTINCT FROM new_value")
+            .where(~F.equal_null("old_value", "new_value"))
         )
 
 
-def take_over(warehouse: Layer, entities: Sequence[Entity]) -> None:
+def adopt_initial_tables(warehouse: Layer, entities: Sequence[Entity]) -> None:
     """Prepare given tables for their first write: check them and reserve the ids in use.
 
     That includes ids which only orders still refer to. Handing one to a new customer would
@@ -60,20 +62,15 @@ def take_over(warehouse: Layer, entities: Sequence[Entity]) -> None:
     given = [entity for entity in entities if not warehouse.holds(entity.table)]
     if not given:
         return
-    spark, folder = warehouse.spark, warehouse.initial or warehouse.root
-    tables = [entity.table for entity in given]
-    referring = [ORDER.table] if ORDER not in given and warehouse.exists(ORDER.table) else []
+    spark, tables = warehouse.spark, [entity.table for entity in given]
+    parallel_map(spark, lambda table: check_table(spark, warehouse.initial, table), tables)
 
-    def reserve() -> None:
-        rows = union_all(warehouse.read(table) for table in tables + referring)
-        highest = rows.agg(*named(**{entity.id: f"max({entity.id})" for entity in given})).first()
-        for entity in given:
-            warehouse.reserve_ids(entity.table, highest[entity.id])
-
-    def check() -> None:
-        side_by_side(spark, lambda table: check_table(spark, folder, table), tables)
-
-    together(spark, check, reserve)
+    if ORDER not in given and warehouse.exists(ORDER.table):
+        tables.append(ORDER.table)
+    rows = union_all(map(warehouse.read, tables))
+    highest = rows.agg(*(F.max(entity.id) for entity in given)).first()
+    for entity, last_id in zip(given, highest):
+        warehouse.reserve_ids(entity.table, last_id)
 
 
 def upsert(
@@ -87,12 +84,13 @@ def upsert(
     """Merge `incoming`, one row per complete key, into the table. The caller commits.
 
     If the `months` of the incoming orders are known, only those are read and rewritten. A given
-    table must have been through `take_over`, and is copied whole on its first write.
+    table must have been through `adopt_initial_tables`, and is copied whole on its first write.
     """
     table = entity.table
     months = months if warehouse.holds(table) else None
     last_id = warehouse.last_id(table)
     rows = merge(warehouse.read(table, months), incoming, entity, run_time, last_id, changed_only)
-    counts = {action: f"count_if(action = '{action}')" for action in COUNTED_ACTIONS}
-    written = warehouse.overwrite(table, rows, months, **counts)
-    return Upsert(entity, {name: written.measures[name] for name in counts}, last_id, written.read)
+    counts = {action: F.count_if(F.col("action") == action) for action in COUNTED_ACTIONS}
+    warehouse.clear(table, months)
+    written = warehouse.append(table, rows, counts, extra_columns=("action", "previous"))
+    return Upsert(entity, written.metrics, last_id, written.read)

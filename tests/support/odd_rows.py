@@ -20,7 +20,8 @@ def odd_rows() -> dict[str, list[dict]]:
     copy_of_twin = twin | {"craftsman_id": next(ids), "craftsman_address": None}
     half, cent, refund = (product(next(ids), price) for price in ("25.00", "0.05", "-25.00"))
     unpriced, dearest = product(next(ids), None, type=None), product(next(ids), "9999999999999.99")
-    long_text = product(next(ids), "1.00", JUST_AFTER, description="a 'b'\n\"c\" \\" * 2000, type="")
+    quotes_and_breaks = "a 'b'\n\"c\" \\" * 2000
+    long_text = product(next(ids), "1.00", JUST_AFTER, description=quotes_and_breaks, type="")
     repriced = [half | {"product_id": next(ids), "product_price": price} for price in (24, 25, 26)]
     tied, shy, rich, owed = (customer(next(ids)) for _ in range(4))
     blank = customer(-7, MIDNIGHT, name="", email="", address=" ", birthday=date(1, 1, 1))

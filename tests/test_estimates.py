@@ -32,7 +32,8 @@ def test_estimated_medians_split_each_month_in_half(spark, odd_dir, tmp_path):
     data_dir = write_tables(tmp_path, odd_dir, f_order=wholesale, **dimensions)
     statement = f"""
     WITH {STAR_ORDERS}
-    SELECT customer_id, report_period FROM star_orders FULL JOIN found USING (customer_id, report_period)
+    SELECT customer_id, report_period
+    FROM star_orders FULL JOIN found USING (customer_id, report_period)
     GROUP BY customer_id, report_period, count_order, count_completed, median_days
     HAVING count(order_id) IS DISTINCT FROM count_order OR count(diff_order_date) <> count_completed
         OR (median_days IS NULL) <> (count_completed = 0)

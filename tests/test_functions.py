@@ -1,25 +1,29 @@
+"""The business rules, on single values."""
+
+import unicodedata
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import quoted
-from tallyloom.functions.dates import moment_literal, period, periods_between
+from tallyloom.functions.columns import all_present, null_names
+from tallyloom.functions.dates import date_literal, period, periods_between, stamp_literal
 from tallyloom.functions.money import mean_price, net_amount, platform_fee
-from tallyloom.functions.statuses import IS_NOT_DONE, progress, status_at
-from tallyloom.identity.accounts import folded
+from tallyloom.functions.statuses import is_done, progress, status_at
+from tallyloom.functions.text import folded, tidied
 
 
-def evaluate(spark, *expressions):
-    return list(spark.sql("SELECT 1").selectExpr(*expressions).first())
+def evaluate(spark, *columns):
+    return list(spark.sql("SELECT 1").select(*columns).first())
 
 
 def amount(text):
-    return f"CAST({text} AS decimal(35,2))"
+    return F.lit(text).cast("decimal(35,2)")
 
 
 def test_money_rounds_half_away_from_zero(spark):
-    fees = evaluate(spark, *(platform_fee(amount(text)) for text in ("25", "-25", "24.99", "NULL")))
+    fees = evaluate(spark, *(platform_fee(amount(text)) for text in ("25", "-25", "24.99", None)))
     assert fees == [3, -3, 2, None]
     nets = evaluate(spark, net_amount(amount("0.05")), net_amount(amount("-0.05")))
     assert nets == [Decimal("0.05"), Decimal("-0.05")]
@@ -27,52 +31,66 @@ def test_money_rounds_half_away_from_zero(spark):
 
 def test_amounts_that_overflow_become_null_instead_of_failing(spark):
     fits, overflows = amount("11111111111111.10"), amount("11111111111111.11")
-    nets = evaluate(spark, *(net_amount(text, "decimal(15,2)") for text in (fits, overflows)))
+    nets = evaluate(spark, *(net_amount(value, "decimal(15,2)") for value in (fits, overflows)))
     assert nets == [Decimal("9999999999999.99"), None]
 
 
-def test_mean_price_is_rounded_only_once(spark):
-    cases = [("49999.99", 10_000_000), ("50000", 10_000_000), ("-0.03", 2), ("NULL", 0)]
-    means = evaluate(spark, *(mean_price(amount(t), f"{n}L", "decimal(10,2)") for t, n in cases))
-    assert means == [Decimal("0.00"), Decimal("0.01"), Decimal("-0.02"), None]
+@pytest.mark.parametrize(
+    "turnover, orders, mean",
+    [
+        ("49999.99", 10**7, "0.00"),
+        ("50000", 10**7, "0.01"),
+        ("499999999.99", 10**11, "0.00"),
+        ("-0.03", 2, "-0.02"),
+        ("199999999.98", 2, "99999999.99"),
+        ("199999999.99", 2, None),
+        (None, 0, None),
+    ],
+)
+def test_mean_price_is_rounded_only_once(spark, turnover, orders, mean):
+    found = mean_price(amount(turnover), F.lit(orders).cast("bigint"), "decimal(10,2)")
+    assert evaluate(spark, found) == [mean and Decimal(mean)]
 
 
 def test_statuses_compare_exactly_and_null_is_not_counted(spark):
     rows = spark.sql("SELECT explode(array('done', 'Done', 'delivery', NULL)) AS order_status")
-    place = progress("order_status")
-    found = rows.selectExpr(IS_NOT_DONE, place, status_at(place)).collect()
+    found = rows.select(~is_done(), progress(), status_at(progress())).collect()
     assert found == [(False, 4, "done"), (True, 0, None), (True, 3, "delivery"), (None, 0, None)]
 
 
 def test_periods_are_calendar_months(spark):
-    assert evaluate(spark, period("DATE'2024-12-31'"), period("DATE'2025-01-01'")) == [
-        "2024-12",
-        "2025-01",
-    ]
+    days = (date(2024, 12, 31), date(2025, 1, 1))
+    assert evaluate(spark, *(period(date_literal(day)) for day in days)) == ["2024-12", "2025-01"]
     assert periods_between("2024-11", "2025-01") == ["2024-11", "2024-12", "2025-01"]
 
 
-@pytest.mark.parametrize("months", [("2024-05", "2024-04"), ("2024-13", "2025-01"), ("May", "June")])
-def test_impossible_month_ranges_are_refused(months):
+@pytest.mark.parametrize(
+    "first, last", [("2024-05", "2024-04"), ("2024-13", "2025-01"), ("May", "June")]
+)
+def test_impossible_month_ranges_are_refused(first, last):
     with pytest.raises(ValueError):
-        periods_between(*months)
+        periods_between(first, last)
 
 
-def test_stamps_have_no_time_zone():
-    assert moment_literal(date(2024, 12, 10)) == "TIMESTAMP_NTZ'2024-12-10 00:00:00'"
+def test_stamps_have_no_time_zone(spark):
+    # The second moment does not exist in the zone of the test session: clocks skip that hour.
+    moments = [datetime(2024, 12, 10), datetime(2024, 9, 29, 2, 30, 0, 1)]
+    assert evaluate(spark, stamp_literal(moments[0].date()), stamp_literal(moments[1])) == moments
     with pytest.raises(ValueError):
-        moment_literal(datetime(2024, 12, 10, tzinfo=timezone.utc))
+        stamp_literal(datetime(2024, 12, 10, tzinfo=timezone.utc))
 
 
-def test_quoted_text_survives_as_a_literal(spark):
-    assert evaluate(spark, quoted("it's a \\ 'test'")) == ["it's a \\ 'test'"]
+def test_null_columns_are_named_in_order_and_empty_text_is_a_value(spark):
+    row = spark.sql("SELECT NULL AS a, '' AS b, NULL AS c")
+    found = row.select(null_names("cba"), null_names("b"), all_present("ab"), all_present("b"))
+    assert found.collect() == [("c,a", "", False, True)]
 
 
 def test_folding_removes_case_accents_and_punctuation(spark):
-    texts = ("  ZOË  D'Arc-Lé ", "Zoë D’Arc Le", "Ёлка", " - ")
-    assert evaluate(spark, *(folded(quoted(text)) for text in texts)) == [
-        "zoe darc le",
-        "zoe darc le",
-        "елка",
-        None,
-    ]
+    texts = ("  ZOË  D'Arc-Lé ", unicodedata.normalize("NFD", "Zoë D’Arc Le"), "Ёлка", " - ")
+    found = evaluate(spark, *(folded(F.lit(text)) for text in texts))
+    assert found == ["zoe darc le", "zoe darc le", "елка", None]
+
+
+def test_tidying_keeps_accents_and_inner_spaces(spark):
+    assert evaluate(spark, tidied(F.lit(" ZOË  Lé ")), tidied(F.lit("  "))) == ["zoë  lé", None]

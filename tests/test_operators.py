@@ -7,11 +7,11 @@ import pyarrow as pa
 import pytest
 
 from tallyloom.entities import CUSTOMER
-from tallyloom.functions.columns import named
+from tallyloom.operators.components import connected_components
 from tallyloom.operators.constraints import ConstraintViolation, require_unique
-from tallyloom.operators.graphs import connected_components, walk_scores
 from tallyloom.operators.keys import with_new_ids
 from tallyloom.operators.merge import merge
+from tallyloom.operators.pagerank import walk_scores
 from tallyloom.operators.percentiles import percentile, with_positions
 from tallyloom.operators.sequences import in_sequence
 from tests.support.fixtures import settings, values
@@ -29,7 +29,9 @@ def test_merge_inserts_overwrites_and_keeps(spark, changed_only):
     keyless, twice = customer(4, email=None), customer(2) | {"customer_id": 5}
     target = [customer(1), customer(2), customer(3), keyless, twice]
     incoming = [customer(1), customer(2, address=None), customer(9)]
-    target, incoming = (spark.createDataFrame(as_arrow(CUSTOMER.table, r)) for r in (target, incoming))
+    target, incoming = (
+        spark.createDataFrame(as_arrow(CUSTOMER.table, rows)) for rows in (target, incoming)
+    )
 
     merged = merge(target, incoming.drop("customer_id"), CUSTOMER, NOW, 100, changed_only)
 
@@ -75,7 +77,7 @@ def test_percentiles_from_a_histogram_equal_those_of_the_values(spark):
     rows = [(g, draw.randint(-5, 30), draw.randint(1, 9)) for g in range(30) for _ in range(g + 1)]
     histogram = frame(spark, [*rows, (0, None, 50), (99, None, 3)], "g", "days", "n")
     percents = (0, 1, 50, 90, 99, 100)
-    aggregates = named(**{f"p{p}": percentile("days", p, "double") for p in percents})
+    aggregates = [percentile("days", p, "double").alias(f"p{p}") for p in percents]
 
     found = values(with_positions(histogram, ["g"], "days", "n").groupBy("g").agg(*aggregates))
 
@@ -93,7 +95,8 @@ def test_repeated_keys_are_refused_but_nulls_are_not_repeats(spark):
 
 def test_components_follow_long_chains_and_large_stars(spark):
     chain, star = range(120), range(1000, 1400)
-    edges = [*zip(chain, chain[1:]), *((1200, leaf) for leaf in star), (7, 6), (-1, -2), (5000, 5000)]
+    edges = [*zip(chain, chain[1:]), *((1200, leaf) for leaf in star)]
+    edges += [(7, 6), (-1, -2), (5000, 5000)]
 
     found = values(connected_components(frame(spark, edges, "a", "b")), "component", "node")
 

@@ -85,4 +85,5 @@ def test_new_ids_need_no_single_task(spark, plan):
 
 def test_top_rows_are_cut_before_the_shuffle(spark, plan):
     rows = spark.range(10).selectExpr("id", "id % 2 AS parity")
-    assert re.search("WindowGroupLimit .* Partial", plan(top_per_group(rows, ["parity"], "id", 3)))
+    top = top_per_group(rows, ["parity"], ["id"], 3)
+    assert re.search("WindowGroupLimit .* Partial", plan(top))

@@ -3,12 +3,14 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.operators.constraints import ConstraintViolation
 from tallyloom.schemas import Table
 from tallyloom.sources.tables import SchemaMismatch
-from tallyloom.storage.layer import ConcurrentCommit, Layer
-from tallyloom.storage.scratch import scratch_folder, shared_folder, stage_measured
+from tallyloom.storage.commits import ConcurrentCommit
+from tallyloom.storage.layer import Layer
+from tallyloom.storage.scratch import materialize_observed, scratch_folder, shared_folder
 from tests.support.fixtures import values
 
 COLUMNS = {"id": "bigint", "report_period": "string"}
@@ -64,8 +66,9 @@ def test_replacing_months_leaves_the_files_of_the_others(spark, layer):
     assert all(Path(folder).exists() for folder in others)
 
 
-def test_dividing_sends_rows_with_an_unknown_condition_to_the_second_table(spark, layer):
-    written = layer.divide(rows(spark, 11, 21, 31), "nullif(id, 21) < 30", MONTHLY, PLAIN)
+def test_splitting_sends_rows_with_an_unknown_condition_to_the_second_table(spark, layer):
+    condition = F.expr("nullif(id, 21) < 30")
+    written = layer.append_split(rows(spark, 11, 21, 31), condition, MONTHLY, PLAIN)
     assert written.row_counts == {MONTHLY: 1, PLAIN: 2}
     assert values(layer.read(PLAIN)) == [(21, "2024-02"), (31, "2024-03")]
 
@@ -110,9 +113,9 @@ def test_scratch_lies_in_the_shared_folder_and_only_it_is_removed(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
     with scratch_folder(spark) as scratch:
-        staged, measured = stage_measured(rows(spark, 11, 12), scratch, total="sum(id)")
+        kept, measured = materialize_observed(rows(spark, 11, 12), {"total": F.sum("id")}, scratch)
         assert Path(scratch).parent == shared
-        assert (staged.count(), measured) == (2, {"total": 23})
+        assert (kept.count(), measured) == (2, {"total": 23})
     assert set(shared.iterdir()) == before
 
 
