@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import chain
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def zero_filled(*names: str) -> list[Column]:
 
 def all_present(names: Iterable[str]) -> Column:
     """True if none of the columns is null."""
-    return reduce(and_, map(F.isnotnull, names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -46,6 +46,16 @@ def null_names(names: Iterable[str]) -> Column:
     return labels_where({name: F.isnull(name) for name in names})
 
 
+def fingerprint(names: Sequence[str]) -> Column:
+    """128 bits that stand for the columns' values, for counting keys without shuffling their texts.
+
+    Among a trillion different keys, the chance that any two share one is about 1e-15.
+    """
+    # The hash skips nulls, so it has to be told where they are.
+    values = [*map(F.col, names), *map(F.isnull, names)]
+    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
+
+
 def stacked(names: Sequence[str], rows: Sequence[Sequence[Column | str]]) -> Column:
     """Turn each input row into the given `rows`, with columns called `names`, in a single scan."""
     return F.stack(F.lit(len(rows)), *chain.from_iterable(rows)).alias(*names)

@@ -11,15 +11,15 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.concurrency import parallel_map
 from tallyloom.functions.columns import all_present, labels_where
 from tallyloom.functions.text import folded, tidied
 from tallyloom.identity.accounts import read_accounts, real_birthday
-from tallyloom.operators.joins import lookup_id
-from tallyloom.operators.ranking import greatest_per_group
+from tallyloom.operators.joins import lookup_id, union_all
+from tallyloom.operators.ranking import top_per_group
 from tallyloom.storage.scratch import materialize
 
 # What agreement on each field adds to the score. A name counts in part if it is similar.
@@ -45,8 +45,8 @@ def link_customers(external: DataFrame, warehouse: DataFrame) -> DataFrame:
     """
     accounts = [_comparable(external).distinct(), _comparable(warehouse)]
     theirs, ours = parallel_map(external.sparkSession, materialize, accounts)
-    scored = _scored(_candidate_pairs(theirs, ours)).withColumn("age", F.bitwise_not("our_id"))
-    best = greatest_per_group(scored, ["customer_id"], ["score", "age", "our_id", "evidence"])
+    scored = _scored(_candidate_pairs(theirs, ours))
+    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "our_id", "evidence"], 1)
 
     score = F.col("score")
     decision = F.when(score.isNull(), "new").when(score >= MATCH_SCORE, "match").otherwise("review")
@@ -65,28 +65,23 @@ def link_customers(external: DataFrame, warehouse: DataFrame) -> DataFrame:
 
 
 def _comparable(accounts: DataFrame) -> DataFrame:
+    """The `fields` to compare. Rows are spread out first, as each takes much work for its size."""
     fields = F.struct(
         tidied("customer_email").alias("email"),
         folded("customer_name").alias("name"),
         real_birthday().alias("birthday"),
         folded("customer_address").alias("address"),
     )
-    rows = accounts.select("customer_id", fields.alias("fields"))
+    rows = accounts.hint("rebalance").select("customer_id", fields.alias("fields"))
     return rows.withColumn("row_id", F.xxhash64("customer_id", "fields"))
 
 
 def _candidate_pairs(theirs: DataFrame, ours: DataFrame) -> DataFrame:
     """Each external row with the warehouse accounts that stand for one of its match keys."""
-    match_key = F.explode(_match_keys()).alias("match_key")
-
-    def keyed(accounts: DataFrame, id_column: str) -> DataFrame:
-        keys = accounts.select(id_column, "fields.*").select(id_column, match_key)
-        return keys.where(F.isnotnull("match_key"))
-
     ours = ours.withColumnRenamed("customer_id", "our_id")
-    standing_for = keyed(ours, "our_id").groupBy("match_key").agg(F.min("our_id").alias("our_id"))
+    our_keys = _match_keys(ours, "our_id").groupBy("match_key").agg(F.min("our_id").alias("our_id"))
     pairs = (
-        lookup_id(keyed(theirs, "row_id"), standing_for, "match_key")
+        lookup_id(_match_keys(theirs, "row_id"), our_keys, "match_key")
         .select("row_id", "our_id")
         .distinct()
         .join(theirs.withColumnRenamed("fields", "theirs"), "row_id")
@@ -94,22 +89,26 @@ def _candidate_pairs(theirs: DataFrame, ours: DataFrame) -> DataFrame:
     return lookup_id(pairs, ours.select("our_id", F.col("fields").alias("ours")), "our_id")
 
 
-def _match_keys() -> Column:
-    """The hashes of an account's match keys, null where a field is missing.
+def _match_keys(accounts: DataFrame, id_column: str) -> DataFrame:
+    """One narrow row per account and `match_key`.
 
     Two names are one slip apart, a letter dropped, added, changed or swapped with its neighbour,
     if they are equal after leaving out at most one letter of each.
     """
-    exact = [
+    rows = accounts.select(id_column, "fields.*")
+    hashes = [
         F.when(all_present(fields), F.xxhash64(F.lit(number), *fields))
         for number, fields in enumerate(_KEY_FIELDS)
     ]
-    slips = F.transform(
-        F.sequence(F.lit(0), F.length("name")),
-        lambda at: F.xxhash64("birthday", F.concat(F.left("name", at), F.substr("name", at + 2))),
+    exact = rows.select(id_column, F.explode(F.array(hashes)).alias("match_key"))
+
+    shortened = F.overlay("name", F.lit(""), "left_out", 1)
+    slips = (
+        rows.where(all_present(["name", "birthday"]))
+        .withColumn("left_out", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
+        .select(id_column, F.xxhash64("birthday", shortened).alias("match_key"))
     )
-    has_both = all_present(["name", "birthday"])
-    return F.concat(F.array(exact), F.when(has_both, slips).otherwise(F.array()))
+    return union_all([exact.where(F.isnotnull("match_key")), slips])
 
 
 def _scored(pairs: DataFrame) -> DataFrame:

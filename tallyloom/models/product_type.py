@@ -65,9 +65,10 @@ def product_type_model(
 
 
 def _with_features(products: DataFrame) -> DataFrame:
+    """Descriptions compress so well that one file holds too many for a task; spread them first."""
     text = F.lower(F.concat_ws(" ", "product_name", "product_description"))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
     band = F.floor(F.log(PRICE_BAND_RATIO, "product_price"))
     terms = F.array_append(words, F.concat_ws(" ", F.lit("price band"), band))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
-    return hashing.transform(products.withColumn("terms", terms))
+    return hashing.transform(products.hint("rebalance").withColumn("terms", terms))

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +84,8 @@ def train(examples: DataFrame) -> Column:
     """
     features, label = _features(), F.col("ordered_again").cast("double")
     labelled = examples.select(array_to_vector(F.array(features)), label).toDF("features", "label")
-    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(labelled)
+    # With so few features, reweighted least squares takes far fewer passes than a gradient method.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2).fit(labelled)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 

@@ -21,6 +21,7 @@ def merge(
     run_time: datetime,
     last_id: int,
     changed_only: bool = False,
+    broadcast: bool = False,
 ) -> DataFrame:
     """The rows of `target` after upserting `incoming`, which has one row per complete key.
 
@@ -30,15 +31,20 @@ def merge(
     but equal) or 'kept' (not matched), and `previous` holds the attributes an updated row had.
 
     A full outer join would do this in one step, but Spark can neither broadcast one nor split its
-    hot partitions, and a target may repeat a key, or a null, any number of times.
+    hot partitions, and a target may repeat a key, or a null, any number of times. If the caller
+    knows `incoming` to be small enough to `broadcast`, only matched keys are ever shuffled.
     """
     stamp = stamp_literal(run_time)
     incoming = incoming.select(*entity.values)
-    new_rows = unknown_keys(incoming, target, entity.key)
+    versions = F.broadcast(incoming) if broadcast else incoming
+    existing = _overwritten(target, versions, entity, stamp, changed_only)
+
+    candidates = existing.where(F.col("action") != "kept") if broadcast else target
+    new_rows = unknown_keys(incoming, candidates, entity.key)
     inserted = with_new_ids(new_rows, entity.id, entity.key, last_id).withColumns(
         {"load_dttm": stamp, "action": F.lit("inserted")}
     )
-    return union_all([_overwritten(target, incoming, entity, stamp, changed_only), inserted])
+    return union_all([existing, inserted])
 
 
 def unknown_keys(incoming: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:

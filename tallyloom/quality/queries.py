@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.entities import DIMENSIONS
+from tallyloom.entities import DIMENSION_KEY_COLUMNS, DIMENSIONS
 from tallyloom.marts.customer_report import CUSTOMER_MART
 from tallyloom.marts.mart import is_valid
 from tallyloom.quality.audit import audit_constraints, orphan_orders
@@ -14,7 +14,7 @@ from tallyloom.quality.reconciliation import reconcile_report, reconcile_sources
 from tallyloom.quality.source_keys import key_conflicts, order_collisions, overlap
 from tallyloom.quality.source_rows import row_accounting, unmatched_orders
 from tallyloom.schemas import F_ORDER, NULL_KEY_ROWS
-from tallyloom.sources.orders import SOURCES, null_key_rows, read_source_rows
+from tallyloom.sources.orders import ORDER_COLUMNS, SOURCES, null_key_rows, read_source_rows
 from tallyloom.sources.star import Star
 from tallyloom.sources.tables import read_table
 from tallyloom.storage.layer import Layer
@@ -48,12 +48,13 @@ def source_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_order_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source orders that share craftsman, product, customer and day, and so one fact row."""
-    return order_collisions(read_source_rows(spark, data_dir))
+    return order_collisions(read_source_rows(spark, data_dir, columns=ORDER_COLUMNS))
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources share people and products, and how many the warehouse knows."""
-    return overlap(read_source_rows(spark, data_dir), Layer(spark, data_dir))
+    source_rows = read_source_rows(spark, data_dir, columns=DIMENSION_KEY_COLUMNS)
+    return overlap(source_rows, Layer(spark, data_dir))
 
 
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,8 @@ def customer_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the orders missing from the sources or the warehouse, and those that differ."""
-    return reconcile_sources(read_source_rows(spark, data_dir), Star.read(spark, data_dir))
+    source_rows = read_source_rows(spark, data_dir, columns=ORDER_COLUMNS)
+    return reconcile_sources(source_rows, Star.read(spark, data_dir))
 
 
 def report_fact_reconciliation(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.entities import CRAFTSMAN, CUSTOMER, ORDER, PRODUCT, SOURCE_ORDER_KEY
-from tallyloom.functions.columns import aliased, all_present
+from tallyloom.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT, Entity
+from tallyloom.functions.columns import aliased, all_present, fingerprint
 from tallyloom.functions.dates import month_start, period
 from tallyloom.functions.money import total
 from tallyloom.marts.mart import Mart
@@ -18,12 +20,8 @@ from tallyloom.storage.layer import Layer
 
 def reconcile_sources(source_rows: DataFrame, star: Star) -> DataFrame:
     """Per month, the order keys on both sides that agree or differ, and those on one side only."""
-    state = (*SOURCE_ORDER_KEY, *ORDER.attributes)
+    key = ["parties", "order_created_date"]
     sent, stored, agreed = F.col("sent"), F.col("stored"), F.col("agreed")
-    sides = union_all(
-        rows.select(*state, F.lit(is_source).alias("sent"), F.lit(not is_source).alias("stored"))
-        for rows, is_source in ((source_rows, True), (star.orders(), False))
-    )
     seen = [F.bool_or(sent).alias("sent"), F.bool_or(stored).alias("stored")]
     classes = {
         "matching": F.count_if(agreed),
@@ -32,10 +30,10 @@ def reconcile_sources(source_rows: DataFrame, star: Star) -> DataFrame:
         "only_in_warehouse": F.count_if(~sent),
     }
     return (
-        sides.where(all_present(SOURCE_ORDER_KEY))
-        .groupBy(*state)
+        _orders_of_both_sides(source_rows, star)
+        .groupBy(*key, *ORDER.attributes)
         .agg(*seen)
-        .groupBy(*SOURCE_ORDER_KEY)
+        .groupBy(*key)
         .agg(F.bool_or(sent & stored).alias("agreed"), *seen)
         .groupBy(month_start("order_created_date").alias("order_month"))
         .agg(*aliased(classes))
@@ -84,6 +82,24 @@ def mart_drift(marts: Layer, mart: Mart, star: Star) -> DataFrame:
     )
 
 
+def _orders_of_both_sides(source_rows: DataFrame, star: Star) -> DataFrame:
+    """The orders `sent` or `stored` with complete keys, and a fingerprint of their `parties`.
+
+    The dimensions are fingerprinted before they are joined, so no text travels with the fact.
+    """
+
+    def keyed(rows: DataFrame, dimension: Entity) -> DataFrame:
+        complete = rows.where(all_present(dimension.key))
+        return complete.withColumn(dimension.name, fingerprint(dimension.key))
+
+    parties = [dimension.name for dimension in DIMENSIONS]
+    columns = [fingerprint(parties).alias("parties"), "order_created_date", *ORDER.attributes]
+    dimensions = {entity: keyed(rows, entity) for entity, rows in star.dimensions.items()}
+    sent = reduce(keyed, DIMENSIONS, source_rows).select(*columns, F.lit(True).alias("sent"))
+    stored = Star(star.fact, dimensions).orders().select(*columns, F.lit(False).alias("sent"))
+    return union_all([sent, stored]).withColumn("stored", ~F.col("sent"))
+
+
 def _fact_months(star: Star) -> DataFrame:
     """Per customer month: its fact rows, those `joined` to all dimensions, and their `price`."""
     found = all_present([CRAFTSMAN.stamp, PRODUCT.stamp])

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.entities import SOURCE_ORDER_KEY
-from tallyloom.functions.columns import aliased, summed
+from tallyloom.functions.columns import aliased, fingerprint, summed
 from tallyloom.operators.joins import lookup, union_all
-from tallyloom.schemas import SOURCE_ROW
-from tallyloom.sources.orders import SOURCES, Source, completed_orders, has_complete_keys
+from tallyloom.sources.orders import (
+    ALL_COLUMNS,
+    SOURCES,
+    Source,
+    completed_orders,
+    has_complete_keys,
+)
 from tallyloom.sources.tables import read_table
 
 _IDS = ("order_id", "craftsman_id", "product_id", "customer_id")
@@ -25,11 +30,11 @@ def row_accounting(spark: SparkSession, folder: str) -> DataFrame:
     ]
     keys = (
         union_all(completed_orders(spark, folder, source) for source in SOURCES)
-        .groupBy("source", *SOURCE_ROW)
+        .withColumns({"complete": has_complete_keys(), "key": fingerprint(SOURCE_ORDER_KEY)})
+        .groupBy("source", "complete", "key", fingerprint(ALL_COLUMNS).alias("row"))
         .agg(*summed("copies"))
-        .groupBy("source", *SOURCE_ORDER_KEY)
+        .groupBy("source", "complete", "key")
         .agg(*summed("copies"), F.count("*").alias("variants"))
-        .select("source", "copies", "variants", has_complete_keys().alias("complete"))
     )
     totals = {
         "order_rows": F.sum("order_rows"),

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import schemas
-from tallyloom.concurrency import parallel_map
-from tallyloom.entities import DIMENSION_KEY_COLUMNS
+from tallyloom.concurrency import in_parallel
+from tallyloom.entities import DIMENSION_KEY_COLUMNS, ENTITIES, ORDER, SOURCE_ORDER_KEY
 from tallyloom.functions.columns import all_present, null_names
 from tallyloom.operators.joins import lookup, union_all
 from tallyloom.schemas import SOURCE_ROW, Table
-from tallyloom.sources.tables import check_table, read_table
+from tallyloom.sources.tables import check_tables, read_table
 
 
 @dataclass(frozen=True)
@@ -60,38 +60,48 @@ EXTERNAL = Source(
 )
 SOURCES = (SOURCE1, SOURCE2, SOURCE3, EXTERNAL)
 
+ALL_COLUMNS = tuple(SOURCE_ROW)
+# What it takes to identify an order and its state: no addresses, birthdays or product types.
+ORDER_COLUMNS = (*(entity.id for entity in ENTITIES), *SOURCE_ORDER_KEY, *ORDER.attributes)
 
-def completed_orders(spark: SparkSession, folder: str, source: Source) -> DataFrame:
-    """A source's orders joined to their partners: `source`, the 19 columns, and `copies`.
+
+def completed_orders(
+    spark: SparkSession, folder: str, source: Source, columns: Sequence[str] = ALL_COLUMNS
+) -> DataFrame:
+    """A source's orders joined to their partners: `source`, the `columns`, and `copies`.
 
     An order without a partner gives no row, and one with two different partners gives two.
-    Identical partner rows are joined once and counted in `copies`, or the orders of a large
-    customer would multiply with the copies of their row.
+    Partner rows that agree in the `columns` are joined once and counted in `copies`, or the orders
+    of a large customer would multiply with the copies of their row.
     """
     rows, copies = read_table(spark, folder, source.orders), F.lit(1).cast("bigint")
     for partner in source.partners:
-        distinct = read_table(spark, folder, partner.table).groupBy(*partner.table.columns)
+        needed = [name for name in partner.table.columns if name in (*partner.on, *columns)]
+        distinct = read_table(spark, folder, partner.table).groupBy(*needed)
         counted = distinct.agg(F.count("*").alias(f"{partner.supplies}_copies"))
         rows = lookup(rows, counted, partner.on)
         copies *= F.col(f"{partner.supplies}_copies")
-    return rows.select(F.lit(source.name).alias("source"), *SOURCE_ROW, copies.alias("copies"))
+    return rows.select(F.lit(source.name).alias("source"), *columns, copies.alias("copies"))
 
 
 def read_source_rows(
-    spark: SparkSession, folder: str, sources: Sequence[Source] = SOURCES
+    spark: SparkSession,
+    folder: str,
+    sources: Sequence[Source] = SOURCES,
+    columns: Sequence[str] = ALL_COLUMNS,
 ) -> DataFrame:
-    """The rows of all sources: `source` and the 19 columns, with the sources' own ids.
+    """The rows of all sources: `source` and the `columns`, with the sources' own ids.
 
     Raises if a table lacks or mistypes a column. Repeated orders stay: loads aggregate by key
     anyway, so removing them first would shuffle the widest rows of the whole run for nothing.
     """
-
-    def read_checked(source: Source) -> DataFrame:
-        for table in source.tables:
-            check_table(spark, folder, table)
-        return completed_orders(spark, folder, source)
-
-    return union_all(parallel_map(spark, read_checked, sources)).drop("copies")
+    tables = [table for source in sources for table in source.tables]
+    _, rows = in_parallel(
+        spark,
+        lambda: check_tables(spark, folder, tables),
+        lambda: union_all(completed_orders(spark, folder, source, columns) for source in sources),
+    )
+    return rows.drop("copies")
 
 
 def distinct_rows(source_rows: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.concurrency import parallel_map
 from tallyloom.schemas import Table, ddl
 
 
@@ -16,17 +19,21 @@ def table_path(folder: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The table's declared columns. Jobs that write what they read call `check_table` too."""
+    """The table's declared columns. Jobs that write what they read call `check_tables` too."""
     return spark.read.schema(ddl(table.columns)).parquet(table_path(folder, table))
 
 
-def check_table(spark: SparkSession, folder: str, table: Table) -> None:
-    """Raise unless the stored table has every declared column with its declared type.
+def check_tables(spark: SparkSession, folder: str, tables: Iterable[Table]) -> None:
+    """Raise unless each stored table has every declared column with its declared type.
 
     A declared schema alone would read a missing column as nulls, and a load would then overwrite
     good values with them.
     """
-    require_columns(dict(spark.read.parquet(table_path(folder, table)).dtypes), table, folder)
+
+    def check(table: Table) -> None:
+        require_columns(dict(spark.read.parquet(table_path(folder, table)).dtypes), table, folder)
+
+    parallel_map(spark, check, tables)
 
 
 def require_columns(found: dict[str, str], table: Table, where: str) -> None:

@@ -142,12 +142,13 @@ class Layer:
     ) -> Written:
         """Add rows, taking the aggregates in `metrics` on the way.
 
+        Rows for a monthly table should come `grouped_by_month`, or straight from its own files.
         `extra_columns` are stored with them, but only `Written.read` shows those.
         """
         types = dict(rows.dtypes)
         require_columns(types, table, "the rows to write")
         columns = table.columns | {name: types[name] for name in extra_columns}
-        routed = grouped_by_month(rows, table).withColumn("dataset", F.lit(table.name))
+        routed = rows.withColumn("dataset", F.lit(table.name))
         return self._write(routed, [table], columns, metrics or {})
 
     def overwrite(
@@ -155,7 +156,7 @@ class Layer:
     ) -> Written:
         """Replace the table, or the given months of it, by `rows`."""
         self.clear(table, months)
-        return self.append(table, rows)
+        return self.append(table, grouped_by_month(rows, table))
 
     def append_split(
         self,
@@ -165,10 +166,7 @@ class Layer:
         otherwise: Table,
         metrics: Mapping[str, Column] | None = None,
     ) -> Written:
-        """In one pass, append the rows that meet `condition` to `table` and the rest elsewhere.
-
-        Rows for a monthly table should come `grouped_by_month`, or straight from its own files.
-        """
+        """Like `append`, but rows that do not meet `condition` go to the table `otherwise`."""
         for target in (table, otherwise):
             require_columns(dict(rows.dtypes), target, "the rows to write")
         routed = rows.withColumn("dataset", F.when(condition, table.name).otherwise(otherwise.name))
@@ -236,7 +234,7 @@ class Layer:
             if table.monthly:
                 # Taken from the folder's name, a filter on the period skips whole folders.
                 rows = rows.withColumn("report_period", F.col("month"))
-            self._frames[key] = rows.select(*table.columns)
+            self._frames[key] = rows.selectExpr(*table.columns)
         return self._frames[key]
 
     def _path(self, folder: str) -> str:

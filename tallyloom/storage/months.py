@@ -12,6 +12,8 @@ from tallyloom.schemas import Table
 
 # Stands in for the month in tables that are not stored by month.
 WHOLE_TABLE = "all"
+# Enough for most months to be shuffled apart, so that adaptive execution can even out the writes.
+_MONTH_PARTITIONS = 200
 
 
 def month_of(table: Table) -> Column:
@@ -38,6 +40,6 @@ def grouped_by_month(rows: DataFrame, table: Table) -> DataFrame:
     if not table.monthly:
         return rows
     if "report_period" in table.columns:
-        return rows.hint("rebalance", "report_period")
+        return rows.hint("rebalance", _MONTH_PARTITIONS, "report_period")
     months = rows.withColumn("_month", month_start("order_created_date"))
-    return months.hint("rebalance", "_month").drop("_month")
+    return months.hint("rebalance", _MONTH_PARTITIONS, "_month").drop("_month")

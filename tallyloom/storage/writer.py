@@ -38,10 +38,10 @@ def write_tables(
 
     if len(tables) > 1 or tables[0].monthly:
         partitions = ["dataset", "month"]
-        rows.select(*columns, *partitions).write.parquet(path, partitionBy=partitions)
+        rows.selectExpr(*columns, *partitions).write.parquet(path, partitionBy=partitions)
     else:
         # Named outright, a single folder needs no sort by partition.
-        rows.select(*columns).write.parquet(partition_folder(path, tables[0], WHOLE_TABLE))
+        rows.selectExpr(*columns).write.parquet(partition_folder(path, tables[0], WHOLE_TABLE))
 
     values = observation.get
     statistics = {table: values.pop(table.name).asDict() for table in tables}

@@ -19,7 +19,7 @@ from tallyloom.storage.scratch import materialize, scratch_folder
 from tallyloom.streaming.sink import Sink
 from tallyloom.warehouse.dimensions import current_versions
 from tallyloom.warehouse.orders import is_resolved, latest_states, order_states
-from tallyloom.warehouse.upsert import adopt_initial_tables, upsert
+from tallyloom.warehouse.upsert import Extent, adopt_initial_tables, upsert
 
 Clock = Callable[[], datetime]
 
@@ -61,11 +61,11 @@ def upsert_orders(source_rows: DataFrame, sink: Sink, clock: Clock = utc_now) ->
             lambda: warehouse.append_split(rows, resolved, *tables, metrics),
             lambda: adopt_initial_tables(warehouse, [ORDER]),
         )
-        if months := new.metrics["months"]:
+        extent = Extent(new.metrics["months"], new.row_counts[STREAMED_ORDER_STATES])
+        if extent.rows:
             keys = new.read().where(resolved).select(*ORDER.key).distinct()
-            keys = broadcast_if_few(keys, new.row_counts[STREAMED_ORDER_STATES])
-            received = warehouse.read(STREAMED_ORDER_STATES, months)
-            states = latest_states(lookup(received, keys, ORDER.key, "left_semi"))
-            upsert(warehouse, ORDER, states, clock(), months=months)
+            received = warehouse.read(STREAMED_ORDER_STATES, extent.months)
+            states = lookup(received, broadcast_if_few(keys, extent.rows), ORDER.key, "left_semi")
+            upsert(warehouse, ORDER, latest_states(states), clock(), extent=extent)
 
     return sink.start("order_upsert", source_rows, apply)

@@ -15,11 +15,11 @@ from tallyloom.defaults import RUN_TIME
 from tallyloom.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT, Entity
 from tallyloom.operators.joins import union_all
 from tallyloom.schemas import STAGED_ORDERS, UNIFIED_SOURCE_ROWS
-from tallyloom.sources.orders import EXTERNAL, distinct_rows, read_source_rows
+from tallyloom.sources.orders import EXTERNAL, ORDER_COLUMNS, distinct_rows, read_source_rows
 from tallyloom.sources.star import Star
 from tallyloom.storage.layer import Layer
 from tallyloom.storage.scratch import new_folder
-from tallyloom.warehouse.dimensions import allocate_ids, load_dimension
+from tallyloom.warehouse.dimensions import allocate_ids, load_dimension, version_columns
 from tallyloom.warehouse.load import Load, begin_load, load_warehouse
 from tallyloom.warehouse.orders import crosswalk, is_resolved, load_orders, stage_orders
 from tallyloom.warehouse.repair import repair_duplicates
@@ -141,18 +141,20 @@ def order_fact_upsert(
 ) -> DataFrame:
     """Upsert the orders whose keys the dimensions know. Returns the fact, with actions."""
     warehouse = Layer(spark, output_dir or new_folder(spark), data_dir)
-    return _with_actions(load_orders(warehouse, read_source_rows(spark, data_dir), run_time))
+    source_rows = read_source_rows(spark, data_dir, columns=ORDER_COLUMNS)
+    return _with_actions(load_orders(warehouse, source_rows, run_time))
 
 
 def surrogate_key_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free, reproducible ids for the customers that the warehouse does not have yet."""
-    customers = Layer(spark, data_dir).read(CUSTOMER.table)
-    return allocate_ids(read_source_rows(spark, data_dir), customers, CUSTOMER)
+    source_rows = read_source_rows(spark, data_dir, columns=CUSTOMER.key)
+    return allocate_ids(source_rows, Layer(spark, data_dir).read(CUSTOMER.table), CUSTOMER)
 
 
 def source_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's craftsman, product and customer ids next to the warehouse's."""
-    return crosswalk(read_source_rows(spark, data_dir), Layer(spark, data_dir))
+    source_rows = read_source_rows(spark, data_dir, columns=ORDER_COLUMNS)
+    return crosswalk(source_rows, Layer(spark, data_dir))
 
 
 def dimension_duplicate_repair(
@@ -166,7 +168,7 @@ def _dimension_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime, entity: Entity
 ) -> DataFrame:
     warehouse = Layer(spark, output_dir or new_folder(spark), data_dir)
-    source_rows = read_source_rows(spark, data_dir)
+    source_rows = read_source_rows(spark, data_dir, columns=version_columns(entity))
     return _with_actions(load_dimension(warehouse, entity, source_rows, run_time))
 
 

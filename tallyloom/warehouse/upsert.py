@@ -9,17 +9,25 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.concurrency import parallel_map
 from tallyloom.entities import ORDER, Entity
 from tallyloom.functions.columns import stacked
-from tallyloom.operators.joins import union_all
+from tallyloom.operators.joins import fits_broadcast, union_all
 from tallyloom.operators.merge import merge
-from tallyloom.sources.tables import check_table
+from tallyloom.sources.tables import check_tables
 from tallyloom.storage.layer import Layer
+from tallyloom.storage.months import grouped_by_month
 
 COUNTED_ACTIONS = ("inserted", "updated", "unchanged")
 
 
+@dataclass(frozen=True)
+class Extent:
+    """What staging a batch of orders has shown: their months, and how many there are at most."""
+
+    months: Collection[str]
+    rows: int
+
+
 @dataclass(frozen=True)
 class Upsert:
     """What an upsert did. `read` gives the rewritten rows, each with its `action`."""
@@ -62,8 +70,8 @@ def adopt_initial_tables(warehouse: Layer, entities: Sequence[Entity]) -> None:
     given = [entity for entity in entities if not warehouse.holds(entity.table)]
     if not given:
         return
-    spark, tables = warehouse.spark, [entity.table for entity in given]
-    parallel_map(spark, lambda table: check_table(spark, warehouse.initial, table), tables)
+    tables = [entity.table for entity in given]
+    check_tables(warehouse.spark, warehouse.initial, tables)
 
     if ORDER not in given and warehouse.exists(ORDER.table):
         tables.append(ORDER.table)
@@ -79,17 +87,24 @@ def upsert(
     incoming: DataFrame,
     run_time: datetime,
     changed_only: bool = False,
-    months: Collection[str] | None = None,
+    extent: Extent | None = None,
 ) -> Upsert:
     """Merge `incoming`, one row per complete key, into the table. The caller commits.
 
-    If the `months` of the incoming orders are known, only those are read and rewritten. A given
-    table must have been through `adopt_initial_tables`, and is copied whole on its first write.
+    If the `extent` of incoming orders is known, only their months are read and rewritten, and a
+    small batch is applied to those from file to file. A given table must have been through
+    `adopt_initial_tables`, and is copied whole on its first write.
     """
-    table = entity.table
-    months = months if warehouse.holds(table) else None
-    last_id = warehouse.last_id(table)
-    rows = merge(warehouse.read(table, months), incoming, entity, run_time, last_id, changed_only)
+    table, months, file_to_file = entity.table, None, False
+    if extent and warehouse.holds(table):
+        months = extent.months
+        file_to_file = fits_broadcast(extent.rows) and not warehouse.is_empty(table)
+
+    target, last_id = warehouse.read(table, months), warehouse.last_id(table)
+    rows = merge(target, incoming, entity, run_time, last_id, changed_only, broadcast=file_to_file)
+    if not file_to_file:
+        rows = grouped_by_month(rows, table)
+
     counts = {action: F.count_if(F.col("action") == action) for action in COUNTED_ACTIONS}
     warehouse.clear(table, months)
     written = warehouse.append(table, rows, counts, extra_columns=("action", "previous"))
