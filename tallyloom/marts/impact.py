@@ -14,11 +14,11 @@ from tallyloom.operators.joins import union_all
 from tallyloom.sources.star import Star
 
 
-def refresh_workload(star: Star, since: date) -> DataFrame:
+def refresh_workload(star: Star, since: date, report: DataFrame | None = None) -> DataFrame:
     """Per affected customer: changed orders and months, and all of them, which a refresh reads.
 
-    `is_known` tells whether any of their orders was loaded by the load date, so that a mart of
-    that date has the customer already.
+    `is_known` tells whether the stored `report` has the customer. Without one it tells whether any
+    of their orders was loaded by the load date, so that a report of that date would.
     """
     customers = (
         star.orders(without=CUSTOMER)
@@ -37,6 +37,9 @@ def refresh_workload(star: Star, since: date) -> DataFrame:
             F.count("*").alias("all_months"),
         )
     )
+    if report is not None:
+        known = report.select("customer_id", F.lit(True).alias("is_known")).distinct()
+        customers = customers.drop("is_known").join(known, "customer_id", "left").fillna(False)
     customer_changed = stamped_after(since, CUSTOMER)
 
     def in_delta(changed: str, everything: str) -> Column:

@@ -68,10 +68,11 @@ def order_delta(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE)
 
 
 def affected_customers(
-    spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE
+    spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE, mart_dir: str | None = None
 ) -> DataFrame:
     """The customers that the next refresh recomputes, known or new, and how much it must read."""
-    return refresh_workload(Star.read(spark, data_dir), load_date)
+    report = Layer(spark, mart_dir).read(CUSTOMER_REPORT) if mart_dir else None
+    return refresh_workload(Star.read(spark, data_dir), load_date, report)
 
 
 def dimension_change_impact(

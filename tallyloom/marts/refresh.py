@@ -8,7 +8,7 @@ records the date. Nothing is ever added to a stored measure, so nothing can be c
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from tallyloom.concurrency import in_parallel
@@ -47,6 +47,7 @@ def refresh(
 ) -> Refresh:
     """Bring the mart up to date and record the load date. A missing mart is built in full."""
     summary = refresh_rows(marts, mart, star, run_date, rule)
+    marts.properties[f"last_refresh_of_{mart.table.name}"] = asdict(summary)
     append_load_dates(marts, mart.load_dates, summary.load_date_written)
     log.info("refreshed %s", summary)
     return summary

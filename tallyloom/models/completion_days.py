@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.defaults import ORDER_CUTOFF
 from tallyloom.functions.dates import date_literal
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import broadcast_if_few, lookup
 from tallyloom.sources.star import Star
-from tallyloom.storage.scratch import materialize, materialize_observed
+from tallyloom.storage.scratch import materialize_observed
 
 # Each factor is fitted to what the ones before it leave unexplained, the most general first.
 FACTORS = ("product_type", "season", "craftsman_id")
@@ -62,7 +62,9 @@ def train(completed_orders: DataFrame) -> CompletionModel:
     effect = F.sum(log_days - orders * F.col("fitted")) / (F.sum(orders) + PRIOR_ORDERS)
     for factor in FACTORS:
         effects = model.with_fitted(sums).groupBy(factor).agg(effect.alias("effect"))
-        model = CompletionModel(model.baseline, model.effects | {factor: materialize(effects)})
+        effects, size = materialize_observed(effects, {"rows": F.count("*")})
+        effects = broadcast_if_few(effects, size["rows"])
+        model = CompletionModel(model.baseline, model.effects | {factor: effects})
     return model
 
 

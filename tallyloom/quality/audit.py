@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.entities import DIMENSIONS, ENTITIES, ORDER, Entity
+from tallyloom.entities import DIMENSIONS, ENTITIES, ORDER, PRODUCT, Entity
 from tallyloom.functions.columns import all_present, labels_where, summed
-from tallyloom.operators.joins import union_all
+from tallyloom.functions.money import total
+from tallyloom.operators.joins import lookup_id, union_all
 from tallyloom.sources.star import Star
 from tallyloom.storage.layer import Layer
 
@@ -38,6 +39,20 @@ def orphan_orders(star: Star) -> DataFrame:
     return orphans.select("order_id", *ORDER.key, missing.alias("missing"))
 
 
+def repeated_orders(star: Star) -> DataFrame:
+    """The order keys with several fact rows, and the turnover that all but the first of them add.
+
+    Reports count every row, whether it is a second purchase that day or was loaded twice.
+    """
+    keys = star.fact.groupBy(*ORDER.key).agg(
+        F.min("order_id").alias("first_order_id"), F.count("*").alias("row_count")
+    )
+    repeats = F.col("row_count") - 1
+    priced = lookup_id(keys.where(repeats > 0), star.dimension(PRODUCT), PRODUCT.id, "left")
+    turnover = total(F.col("product_price") * repeats)
+    return priced.select(*keys.columns, turnover.alias("repeated_turnover"))
+
+
 def _check_ids(warehouse: Layer, entity: Entity) -> DataFrame:
     """Ids are counted together with the orders that refer to them, which takes no join."""
     table, no_id, own = entity.table.name, F.isnull(entity.id), F.col("own")

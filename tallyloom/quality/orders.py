@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyloom.entities import ORDER
 from tallyloom.functions.columns import aliased
 from tallyloom.functions.dates import month_start, period
-from tallyloom.functions.statuses import LIFE_CYCLE, has_status, is_done, is_open
+from tallyloom.functions.statuses import LIFE_CYCLE, has_status, is_done, is_open, progress
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.percentiles import median, with_positions
 
 # The nightly load stamps an event on the day after it happened.
@@ -34,6 +35,33 @@ def state_anomalies(fact: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(fact: DataFrame, incoming: DataFrame) -> DataFrame:
+    """How many stored orders would go from each status to each other if `incoming` were loaded.
+
+    A load overwrites without asking, so a source that sends stale states reopens finished orders.
+    `moves_back` marks steps to an earlier status of the life cycle, and `dates_erased` counts the
+    orders that would lose their completion date.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(
+            *ORDER.key,
+            F.col("order_status").alias(f"{name}_status"),
+            progress().alias(f"{name}_progress"),
+            F.isnotnull("order_completion_date").alias(f"{name}_has_date"),
+        )
+
+    moves_back = F.col("source_progress").between(1, F.col("stored_progress") - 1)
+    return (
+        lookup(side(fact, "stored"), side(incoming, "source"), ORDER.key)
+        .groupBy("stored_status", "source_status", moves_back.alias("moves_back"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_if(F.col("stored_has_date") & ~F.col("source_has_date")).alias("dates_erased"),
+        )
+    )
+
+
 def arrival_lags(fact: DataFrame) -> DataFrame:
     """Per month of creation and of loading: days from an order's last event to its stamp."""
     loaded = F.to_date("load_dttm")

@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.entities import DIMENSION_KEY_COLUMNS, DIMENSIONS
 from tallyloom.marts.customer_report import CUSTOMER_MART
 from tallyloom.marts.mart import is_valid
-from tallyloom.quality.audit import audit_constraints, orphan_orders
-from tallyloom.quality.orders import arrival_lags, state_anomalies
+from tallyloom.quality.audit import audit_constraints, orphan_orders, repeated_orders
+from tallyloom.quality.orders import arrival_lags, state_anomalies, status_transitions
 from tallyloom.quality.profile import frequent_keys, profile
 from tallyloom.quality.reconciliation import reconcile_report, reconcile_sources
 from tallyloom.quality.source_keys import key_conflicts, order_collisions, overlap
-from tallyloom.quality.source_rows import row_accounting, unmatched_orders
+from tallyloom.quality.source_rows import daily_volume, row_accounting, unmatched_orders
 from tallyloom.schemas import F_ORDER, NULL_KEY_ROWS
 from tallyloom.sources.orders import ORDER_COLUMNS, SOURCES, null_key_rows, read_source_rows
 from tallyloom.sources.star import Star
 from tallyloom.sources.tables import read_table
 from tallyloom.storage.layer import Layer
 from tallyloom.storage.scratch import new_folder
+from tallyloom.warehouse.orders import latest_states, resolve_keys
 
 
 def source_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,11 @@ def source_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_accounting(spark, data_dir)
 
 
+def source_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's order rows per day, with the days on which it sent far fewer than usual."""
+    return daily_volume(spark, data_dir)
+
+
 def source_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that a load loses because their source lacks what they refer to."""
     return unmatched_orders(spark, data_dir)
@@ -74,6 +80,14 @@ def order_state_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_anomalies(Layer(spark, data_dir).read(F_ORDER))
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next load would do to the statuses of stored orders, steps backwards included."""
+    warehouse = Layer(spark, data_dir)
+    source_rows = read_source_rows(spark, data_dir, columns=ORDER_COLUMNS)
+    incoming = latest_states(resolve_keys(source_rows, warehouse, "inner"))
+    return status_transitions(warehouse.read(F_ORDER), incoming)
+
+
 def late_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late orders reach the warehouse, and which report months they reopen."""
     return arrival_lags(Layer(spark, data_dir).read(F_ORDER))
@@ -89,6 +103,11 @@ def warehouse_orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_orders(Star.read(spark, data_dir))
 
 
+def warehouse_repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the fact holds more than once, and how much turnover that adds to reports."""
+    return repeated_orders(Star.read(spark, data_dir))
+
+
 def customer_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the customer months that the report cannot take; return them with their faults.
 

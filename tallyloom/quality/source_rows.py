@@ -1,12 +1,13 @@
-"""What becomes of each source's order rows on their way to the warehouse."""
+"""How many order rows each source sends, and what becomes of them on the way to the warehouse."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.entities import SOURCE_ORDER_KEY
 from tallyloom.functions.columns import aliased, fingerprint, summed
+from tallyloom.functions.dates import date_literal
 from tallyloom.operators.joins import lookup, union_all
 from tallyloom.sources.orders import (
     ALL_COLUMNS,
@@ -16,6 +17,11 @@ from tallyloom.sources.orders import (
     has_complete_keys,
 )
 from tallyloom.sources.tables import read_table
+from tallyloom.storage.scratch import materialize_observed
+
+# A day is quiet if it has less than this share of the mean of the days before it.
+QUIET_SHARE = 0.5
+BASELINE_DAYS = 28
 
 _IDS = ("order_id", "craftsman_id", "product_id", "customer_id")
 
@@ -54,6 +60,31 @@ def unmatched_orders(spark: SparkSession, folder: str) -> DataFrame:
     return orders.agg(F.count("*").alias("row_count"))
 
 
+def daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's order rows per day of creation, against its mean over the days before.
+
+    Every day from a source's first to the last of any source has a row, so that a source which
+    has stopped delivering shows up as `is_quiet`.
+    """
+    day, rows = F.col("order_created_date").alias("day"), F.col("order_rows")
+    orders = union_all(
+        read_table(spark, folder, source.orders).select(F.lit(source.name).alias("source"), day)
+        for source in SOURCES
+    )
+    counts = orders.groupBy("source", "day").count()
+    counts, span = materialize_observed(counts, {"last": F.max("day")})
+
+    days = F.explode(F.sequence("first", date_literal(span["last"]))).alias("day")
+    calendar = counts.groupBy("source").agg(F.min("day").alias("first")).select("source", days)
+    days_before = Window.partitionBy("source").orderBy("day").rowsBetween(-BASELINE_DAYS, -1)
+    return (
+        calendar.join(counts, ["source", "day"], "left")
+        .select("source", "day", F.zeroifnull("count").alias("order_rows"))
+        .withColumn("usual_rows", F.avg(rows).over(days_before))
+        .withColumn("is_quiet", rows < F.zeroifnull("usual_rows") * QUIET_SHARE)
+    )
+
+
 def _unmatched_rows(spark: SparkSession, folder: str) -> DataFrame:
     def of_source(source: Source) -> DataFrame:
         orders, gaps = read_table(spark, folder, source.orders), []

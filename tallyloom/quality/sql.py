@@ -2,6 +2,7 @@
 
 from tallyloom.marts.sql import customer_months, customer_report
 from tallyloom.sources.sql import ALL_KEYS, FACT_KEY, KEYS, SOURCE_ROWS, STAR_ORDERS, complete
+from tallyloom.warehouse.sql import resolved, upserted
 
 _IDS = "order_id, craftsman_id, product_id, customer_id"
 _ORDER_TABLES = {
@@ -178,3 +179,36 @@ FROM (SELECT strftime(order_created_date, '%Y-%m') AS report_period,
              load_dttm::DATE - greatest(order_created_date, order_completion_date) AS days
       FROM f_order)
 GROUP BY report_period, load_period"""
+
+REPEATED_ORDERS = f"""
+SELECT {FACT_KEY}, min(order_id) AS first_order_id, count(*) AS row_count,
+       coalesce(sum(product_price) - min(product_price), 0)::DECIMAL(38, 2) AS repeated_turnover
+FROM f_order LEFT JOIN d_product USING (product_id) GROUP BY ALL HAVING row_count > 1"""
+
+_LIFE_CYCLE = "['created', 'in progress', 'delivery', 'done']"
+STATUS_TRANSITIONS = f"""
+WITH {SOURCE_ROWS}, {upserted("order", resolved("source_rows"))}
+SELECT old_order_status AS stored_status, order_status AS source_status,
+       (list_position({_LIFE_CYCLE}, order_status)
+        < list_position({_LIFE_CYCLE}, old_order_status)) IS TRUE AS moves_back,
+       count(*) AS order_count,
+       count(old_order_completion_date) FILTER (order_completion_date IS NULL) AS dates_erased
+FROM loaded_order WHERE action IN ('updated', 'unchanged') GROUP BY ALL"""
+
+_ORDER_DAYS = " UNION ALL ".join(
+    f"SELECT '{source}' AS source, order_created_date AS day, order_id FROM {table}"
+    for source, table in _ORDER_TABLES.items()
+)
+DAILY_VOLUME = f"""
+WITH sent AS ({_ORDER_DAYS}),
+calendar AS (
+    SELECT source,
+           unnest(generate_series(min(day), (SELECT max(day) FROM sent), INTERVAL 1 DAY))::DATE
+               AS day
+    FROM sent GROUP BY source)
+SELECT source, day, count(order_id) AS order_rows,
+       avg(count(order_id)) OVER (
+           PARTITION BY source ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING
+       ) AS usual_rows,
+       (order_rows * 2 < usual_rows) IS TRUE AS is_quiet
+FROM calendar LEFT JOIN sent USING (source, day) GROUP BY source, day"""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# These cannot be changed once Spark runs.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 # None of these changes a result; the jobs also run on a session with Spark's defaults.
 RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # The rows of a hot key compress well, so their partition looks less oversized than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
@@ -19,15 +20,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A few years of monthly folders are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     app_name: str = "tallyloom", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings; without `master`, spark-submit decides."""
+    """A session with the recommended settings, where `settings` and spark-submit name no other."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+    spark = builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for name in RECOMMENDED_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, RECOMMENDED_SETTINGS[name])
+    return spark

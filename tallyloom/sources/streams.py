@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.schemas import Table, ddl
@@ -23,12 +26,13 @@ def streaming_session(spark: SparkSession, state_partitions: int | None = None)
     A stream keeps the number of state partitions that it first ran with, by default the session's
     shuffle partitions, so choose `state_partitions` for the size that the state will reach.
     """
-    settings = STATE_SETTINGS | spark.conf.getAll
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    session = spark.newSession()
+    session, settings = spark.newSession(), STATE_SETTINGS | spark.conf.getAll
     for name, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # A session can list settings of the whole application, which Spark refuses to copy.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    if state_partitions:
+        session.conf.set("spark.sql.shuffle.partitions", state_partitions)
     return session
 
 

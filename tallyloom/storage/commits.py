@@ -50,6 +50,7 @@ class Commits:
         return bisect_left(range(1, free), True, lo=free // 2, key=is_free)
 
     def read(self, version: int) -> Manifest:
+        """The layer as that commit left it."""
         if version == 0:
             return Manifest()
         stored = json.loads(self._files.read_text(self._path(version)))
@@ -57,8 +58,9 @@ class Commits:
         return Manifest(definitions, **stored)
 
     def write(self, version: int, manifest: Manifest) -> None:
+        """Commit under a number that must still be free."""
         try:
-            self._files.create_text(self._path(version), json.dumps(asdict(manifest)))
+            self._files.create_text(self._path(version), json.dumps(asdict(manifest), default=str))
         except FileExistsError as error:
             raise ConcurrentCommit(f"{self._root} changed while this job ran") from error
 

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tallyloom.session import build_session
 from tests.support.marketplace import write_tables
 from tests.support.odd_rows import odd_rows
+from tests.support.random_rows import random_rows
 
 # On tables this small the time goes into compiling code that runs once; these keep that short.
 QUICK_START = {
@@ -54,26 +53,7 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), smallest, **odd_rows())
 
 
-def run_all(spark: SparkSession, data_dir: str, queries) -> dict[Callable, Future]:
-    """Run queries a few at a time. A failure is raised by the one test that asks for the result."""
-    with ThreadPoolExecutor(4) as pool:
-        results = {q: pool.submit(lambda q: q(spark, data_dir).toArrow(), q) for q in queries}
-    return results
-
-
-def values(rows: DataFrame, *expressions: str) -> list[tuple]:
-    """The expressions of all rows as sorted tuples, nulls first."""
-    found = map(tuple, rows.selectExpr(*(expressions or ["*"])).collect())
-    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
-
-
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in changes}
-    try:
-        for name, value in changes.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+@pytest.fixture(scope="session")
+def random_dir(tmp_path_factory) -> str:
+    """Tables of random rows with extreme values."""
+    return write_tables(tmp_path_factory.mktemp("random"), **random_rows(seed=5))

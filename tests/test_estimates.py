@@ -10,8 +10,8 @@ from tallyloom.quality.queries import approx_source_profile
 from tallyloom.sources.orders import SOURCES
 from tallyloom.sources.sql import STAR_ORDERS
 from tests.support.compare import bag, run_sql
-from tests.support.fixtures import values
 from tests.support.marketplace import craftsman, customer, order, product, write_tables
+from tests.support.running import values
 
 
 def close_to(exact):

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import all_present, null_names
+from tallyloom.functions.columns import all_present, fingerprint, null_names
 from tallyloom.functions.dates import date_literal, period, periods_between, stamp_literal
 from tallyloom.functions.money import mean_price, net_amount, platform_fee
 from tallyloom.functions.statuses import is_done, progress, status_at
@@ -86,6 +86,12 @@ def test_null_columns_are_named_in_order_and_empty_text_is_a_value(spark):
     assert found.collect() == [("c,a", "", False, True)]
 
 
+def test_fingerprints_tell_apart_where_nulls_and_boundaries_lie(spark):
+    pairs = "('a', NULL), (NULL, 'a'), ('a', ''), ('', 'a'), ('ab', 'c'), ('a', 'bc'), ('a', NULL)"
+    rows = spark.sql(f"SELECT * FROM VALUES {pairs} AS pairs(x, y)")
+    assert rows.select(fingerprint("xy")).distinct().count() == 6
+
+
 def test_folding_removes_case_accents_and_punctuation(spark):
     texts = ("  ZOË  D'Arc-Lé ", unicodedata.normalize("NFD", "Zoë D’Arc Le"), "Ёлка", " - ")
     found = evaluate(spark, *(folded(F.lit(text)) for text in texts))

@@ -6,8 +6,8 @@ from datetime import date
 import pyarrow.parquet as pq
 
 from tallyloom.identity.linkage import customer_fuzzy_linkage
-from tests.support.fixtures import values
 from tests.support.marketplace import customer, write_tables
+from tests.support.running import values
 
 
 def test_links_say_what_they_rest_on(spark, tmp_path):

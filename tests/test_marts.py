@@ -18,14 +18,15 @@ from tallyloom.marts.load_dates import (
     newest_stamp_day,
 )
 from tallyloom.marts.mart import bootstrap
+from tallyloom.marts.queries import affected_customers
 from tallyloom.marts.refresh import backfill, refresh, refresh_rows
 from tallyloom.quality.reconciliation import mart_drift
 from tallyloom.schemas import CUSTOMER_REPORT, LOAD_DATES
 from tallyloom.sources.star import Star
 from tallyloom.storage.layer import Layer
 from tests.support.compare import assert_same, run_sql
-from tests.support.fixtures import values
 from tests.support.marketplace import craftsman, customer, order, product, write_tables
+from tests.support.running import values
 
 MIDNIGHT, LATER = datetime(2024, 4, 1), datetime(2024, 5, 2, 3)
 RUN_DATE = date(2024, 6, 1)
@@ -111,6 +112,12 @@ def test_a_first_refresh_builds_every_month_of_every_customer(built):
     assert values(marts.read(LOAD_DATES)) == [(1, MIDNIGHT.date())]
 
 
+def test_a_rejected_customer_is_not_known_to_the_stored_report(spark, built, new_dir):
+    affected = affected_customers(spark, new_dir, MIDNIGHT.date(), mart_dir=built[0].root)
+    known = dict(values(affected, "customer_id", "is_known"))
+    assert known == {2: True, 3: True, 4: True, 5: False, 6: True, 7: False}
+
+
 def test_a_refresh_recomputes_only_affected_customers(stopped):
     marts, summary = stopped
     assert values(marts.read(CUSTOMER_MART.changes)) == [

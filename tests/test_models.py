@@ -13,8 +13,8 @@ from tallyloom.models.repeat_purchase import repeat_purchase_model
 from tallyloom.models.segments import customer_segments
 from tallyloom.sources.sql import STAR_ORDERS
 from tests.support.compare import bag, run_sql
-from tests.support.fixtures import run_all
 from tests.support.marketplace import craftsman, customer, order, product, write_tables
+from tests.support.running import run_all
 
 MODELS = (
     completion_days_model,

@@ -1,3 +1,5 @@
+"""The building blocks, against brute force."""
+
 import random
 from datetime import datetime
 from itertools import groupby
@@ -14,8 +16,8 @@ from tallyloom.operators.merge import merge
 from tallyloom.operators.pagerank import walk_scores
 from tallyloom.operators.percentiles import percentile, with_positions
 from tallyloom.operators.sequences import in_sequence
-from tests.support.fixtures import settings, values
 from tests.support.marketplace import as_arrow, customer
+from tests.support.running import settings, values
 
 NOW = datetime(2025, 1, 1, 3)
 
@@ -24,8 +26,9 @@ def frame(spark, rows, *columns):
     return spark.createDataFrame(pa.table(dict(zip(columns, zip(*rows)))))
 
 
+@pytest.mark.parametrize("broadcast", [False, True])
 @pytest.mark.parametrize("changed_only", [False, True])
-def test_merge_inserts_overwrites_and_keeps(spark, changed_only):
+def test_merge_inserts_overwrites_and_keeps(spark, changed_only, broadcast):
     keyless, twice = customer(4, email=None), customer(2) | {"customer_id": 5}
     target = [customer(1), customer(2), customer(3), keyless, twice]
     incoming = [customer(1), customer(2, address=None), customer(9)]
@@ -33,7 +36,7 @@ def test_merge_inserts_overwrites_and_keeps(spark, changed_only):
         spark.createDataFrame(as_arrow(CUSTOMER.table, rows)) for rows in (target, incoming)
     )
 
-    merged = merge(target, incoming.drop("customer_id"), CUSTOMER, NOW, 100, changed_only)
+    merged = merge(target, incoming, CUSTOMER, NOW, 100, changed_only, broadcast)
 
     stamped = "year(load_dttm) = 2025"
     assert values(merged, "least(customer_id, 101)", "action", "customer_address", stamped) == [

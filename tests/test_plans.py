@@ -4,15 +4,17 @@ import re
 
 import pytest
 
-from tallyloom.defaults import LOAD_DATE
-from tallyloom.entities import CUSTOMER
+from tallyloom.defaults import LOAD_DATE, RUN_TIME
+from tallyloom.entities import CUSTOMER, ORDER
 from tallyloom.marts.customer_report import CUSTOMER_MART
 from tallyloom.marts.delta import changed_orders
 from tallyloom.operators.joins import broadcast_if_few, lookup, lookup_id
 from tallyloom.operators.keys import with_new_ids
+from tallyloom.operators.merge import merge, unknown_keys
 from tallyloom.operators.ranking import top_per_group
+from tallyloom.sources.orders import read_source_rows
 from tallyloom.sources.star import Star
-from tests.support.fixtures import settings
+from tests.support.running import settings
 
 # As on a cluster: no table is small enough to broadcast, and a hot partition counts as oversized.
 LARGE_DATA = {
@@ -79,6 +81,26 @@ def test_the_report_stays_in_the_jvm_and_combines_orders_before_it_groups_them(s
         assert "Aggregate" in lines[n + 1] or "d_customer.parquet" in "".join(lines[n : n + 4])
 
 
+def test_sources_are_read_only_as_far_as_the_columns_asked_for(spark, odd_dir, plan):
+    explained = plan(read_source_rows(spark, odd_dir, columns=CUSTOMER.key))
+    for unwanted in ("product_description", "craftsman_name", "customer_address"):
+        assert unwanted not in explained
+
+
+def test_a_small_batch_is_merged_without_shuffling_the_fact(star, plan):
+    batch = star.fact.limit(5)
+    lines = plan(merge(star.fact, batch, ORDER, RUN_TIME, 0, broadcast=True)).splitlines()
+    joins = [n for n, line in enumerate(lines) if "Join" in line and "_route" in line]
+    assert joins and all("BroadcastHashJoin" in lines[n] for n in joins)
+
+
+def test_unknown_keys_are_looked_for_after_the_incoming_rows_are_combined(spark, plan):
+    incoming = spark.range(1000).selectExpr("id % 10 AS key").groupBy("key").count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        explained = plan(unknown_keys(incoming, spark.range(5).toDF("key"), ["key"]))
+    assert explained.index("Join") < explained.index("Aggregate")
+
+
 def test_new_ids_need_no_single_task(spark, plan):
     assert "SinglePartition" not in plan(with_new_ids(spark.range(10), "new_id", ["id"], 0))
 

@@ -1,3 +1,5 @@
+"""Publishing tables, and scratch space."""
+
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +13,7 @@ from tallyloom.sources.tables import SchemaMismatch
 from tallyloom.storage.commits import ConcurrentCommit
 from tallyloom.storage.layer import Layer
 from tallyloom.storage.scratch import materialize_observed, scratch_folder, shared_folder
-from tests.support.fixtures import values
+from tests.support.running import values
 
 COLUMNS = {"id": "bigint", "report_period": "string"}
 MONTHLY = Table("monthly", COLUMNS, "id", required=tuple(COLUMNS), monthly=True)

@@ -4,16 +4,18 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from tallyloom import schemas
 from tallyloom.marts import sql
 from tallyloom.marts.customer_report import CUSTOMER_MART
+from tallyloom.sources.streams import streaming_session
 from tallyloom.storage.layer import Layer
 from tallyloom.streaming.jobs import STREAMS, start_stream
 from tallyloom.streaming.sink import Sink
 from tests.support.compare import assert_same, run_sql
-from tests.support.fixtures import values
 from tests.support.marketplace import craftsman, customer, deliver, order, product, write_tables
+from tests.support.running import values
 
 SELLER, NAMELESS, TOY, ANNA, BORIS = (
     craftsman(1),
@@ -162,3 +164,13 @@ def test_a_stream_that_lost_its_checkpoint_is_refused(spark, tmp_path):
         sink.commit_batch("job", number, spark.range(1), lambda layer, batch: None)
     with pytest.raises(RuntimeError, match="batch 1"):
         sink.commit_batch("job", 0, spark.range(1), lambda layer, batch: None)
+
+
+def test_streams_inherit_the_settings_of_a_session_that_was_asked_for_twice(spark):
+    SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()
+    zone, partitions = "spark.sql.session.timeZone", "spark.sql.shuffle.partitions"
+
+    session = streaming_session(spark, state_partitions=3)
+
+    assert session.conf.get(zone) == spark.conf.get(zone)
+    assert (session.conf.get(partitions), spark.conf.get(partitions)) == ("3", "8")
