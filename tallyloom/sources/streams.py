@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.schemas import Table, ddl
 
-# No row is ever too late for these jobs, so their state is never evicted and must live on disk.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # No row is ever too late for these jobs, so their state is never evicted and must live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in the state would take a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A resumed stream can then reuse the compiled code and the Python workers of its last run.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -26,7 +28,7 @@ def streaming_session(spark: SparkSession, state_partitions: int | None = None)
     A stream keeps the number of state partitions that it first ran with, by default the session's
     shuffle partitions, so choose `state_partitions` for the size that the state will reach.
     """
-    session, settings = spark.newSession(), STATE_SETTINGS | spark.conf.getAll
+    session, settings = spark.newSession(), STREAM_SETTINGS | spark.conf.getAll
     for name, value in settings.items() - session.conf.getAll.items():
         # A session can list settings of the whole application, which Spark refuses to copy.
         with suppress(AnalysisException):

@@ -15,15 +15,10 @@ from tallyloom.schemas import (
 )
 from tallyloom.sources.orders import EXTERNAL, has_complete_keys, with_null_columns
 from tallyloom.storage.layer import Layer
+from tallyloom.streaming.deduplication import first_copies
 from tallyloom.streaming.sink import Sink
 
 
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row once. The state holds a 32-byte digest per row, not its texts."""
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    return stream.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
-
-
 def stage_source(rows: DataFrame, sink: Sink, source: str) -> StreamingQuery:
     """Append new 19-column rows to the staging table, or to quarantine if a key holds a null."""
     labelled = with_null_columns(first_copies(rows)).withColumn("source", F.lit(source))

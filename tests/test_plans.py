@@ -14,6 +14,7 @@ from tallyloom.operators.merge import merge, unknown_keys
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.sources.orders import read_source_rows
 from tallyloom.sources.star import Star
+from tallyloom.storage.months import grouped_by_month
 from tests.support.running import settings
 
 # As on a cluster: no table is small enough to broadcast, and a hot partition counts as oversized.
@@ -101,6 +102,14 @@ def test_unknown_keys_are_looked_for_after_the_incoming_rows_are_combined(spark,
     assert explained.index("Join") < explained.index("Aggregate")
 
 
+def test_a_month_with_most_of_the_rows_is_written_by_many_tasks(spark, tmp_path):
+    month = "if(id % 4 = 0, '2024-0' || (id % 7 + 1), '2024-12') AS report_period"
+    rows = spark.range(0, 80_000, 1, 8).selectExpr("id", month)
+    grouped_by_month(rows, CUSTOMER_MART.table).write.parquet(f"{tmp_path}/rows")
+    files = spark.read.parquet(f"{tmp_path}/rows").groupBy("_metadata.file_name").count()
+    assert max(size for _, size in files.collect()) < 20_000
+
+
 def test_new_ids_need_no_single_task(spark, plan):
     assert "SinglePartition" not in plan(with_new_ids(spark.range(10), "new_id", ["id"], 0))
 

@@ -11,6 +11,7 @@ from tallyloom.marts import sql
 from tallyloom.marts.customer_report import CUSTOMER_MART
 from tallyloom.sources.streams import streaming_session
 from tallyloom.storage.layer import Layer
+from tallyloom.streaming.deduplication import thinned
 from tallyloom.streaming.jobs import STREAMS, start_stream
 from tallyloom.streaming.sink import Sink
 from tests.support.compare import assert_same, run_sql
@@ -69,6 +70,11 @@ def test_staging_passes_each_row_once_wherever_the_job_dies(feed, monkeypatch, p
     assert quarantined == [(3, "customer_email")]
 
 
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark):
+    rows = spark.range(0, 6000, 1, 2).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    assert values(thinned(rows, "key")) == [(-1,)] * 2 + [(n,) for n in range(6000) if n % 3]
+
+
 def test_external_orders_meet_their_customers_whichever_comes_first(feed):
     moved = customer(1, address="New Place")
     feed("external_orders", [bought(1), bought(2, BORIS), bought(3, customer(9))], [ANNA])
