@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             if merges and not left["edges"]:
                 return materialize(_composed(merges))
             merges.append(_merge_targets(edges, seed=len(merges)))
-            edges = _contracted(edges, merges[-1])
+            edges = _merged_edges(edges, merges[-1])
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """Each edge once, between the nodes that its two ends merge into."""
     edges = edges.where(F.col("a") < F.col("b"))
     for end in ("a", "b"):

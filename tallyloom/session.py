@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default is so small that every refresh, and every batch of a stream, compiles anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 # None of these changes a result; the jobs also run on a session with Spark's defaults.
 RECOMMENDED_SETTINGS = {
@@ -16,8 +18,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Lookups whose partitions turn out small are hashed, which saves sorting the fact.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A task that writes a table and its quarantine keeps both files open instead of sorting.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A few years of monthly folders are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }

@@ -15,6 +15,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(folder: str, table: Table) -> str:
+    """The file, or the folder of files, that holds the table."""
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 

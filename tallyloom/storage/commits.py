@@ -27,6 +27,7 @@ class Manifest:
     initial: str | None = None
 
     def all_folders(self) -> set[str]:
+        """Every folder that a reader of this commit may open."""
         months = (month for table in self.folders.values() for month in table.values())
         return {folder for month in months for folder in month}
 
