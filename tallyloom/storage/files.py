@@ -32,12 +32,15 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all; raise if it is already there."""
         folder, name = path.rsplit("/", 1)
         draft = self._path(f"{folder}/.{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
