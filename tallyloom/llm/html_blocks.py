@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
-# Elements that begin and end a block of text. All others are inline and do not enter a path.
+# Elements that begin and end a block of text. All others are inline.
 _BLOCKS = frozenset(
     """address article aside blockquote button caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
@@ -17,7 +17,9 @@ _BLOCKS = frozenset(
 )
 # Elements whose content is not text that the page shows.
 _UNSHOWN = "iframe noscript script style svg template textarea title".split()
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A block with more of its text in links ends its path with the tag "a".
+_MAX_LINK_SHARE = 0.6
 # The open elements that a start tag closes, beside a paragraph.
 _CLOSES = {
     "li": {"li"},
@@ -120,7 +122,8 @@ class _PageBuilder:
             while (top := self.page.paths[self._path].tag) == "p" or top in _CLOSES.get(tag, ()):
                 self._leave()
             if tag != "hr":
-                self._enter(TagPath(self._path, tag, _names(attributes)))
+                self._path = self._below(tag, _names(attributes))
+                self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag == "a":
@@ -128,7 +131,7 @@ class _PageBuilder:
         elif tag in _BLOCKS:
             self.end_block()
             self._in_link = False
-            if tag in _HEADINGS and self.page.paths[self._path].tag in _HEADINGS:
+            if tag in HEADINGS and self.page.paths[self._path].tag in HEADINGS:
                 self._leave()
             elif self._open_tags[tag]:
                 while self._leave() != tag:
@@ -136,14 +139,18 @@ class _PageBuilder:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.page.blocks.append(Block(self._path, text, min(self._link_chars, len(text))))
+            is_link = self._link_chars > _MAX_LINK_SHARE * len(text)
+            path = self._below("a") if is_link else self._path
+            self.page.blocks.append(Block(path, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
-    def _enter(self, path: TagPath) -> None:
-        self._path = self._numbers.setdefault(path, len(self.page.paths))
-        if self._path == len(self.page.paths):
+    def _below(self, tag: str, names: frozenset[str] = frozenset()) -> int:
+        """The number of the path that continues the open one with this tag."""
+        path = TagPath(self._path, tag, names)
+        if path not in self._numbers:
+            self._numbers[path] = len(self.page.paths)
             self.page.paths.append(path)
-        self._open_tags[path.tag] += 1
+        return self._numbers[path]
 
     def _leave(self) -> str:
         self._path, tag, _ = self.page.paths[self._path]

@@ -1,9 +1,9 @@
 """The main text of web pages, by tag-path ratios (Wu, Li, Hu and Wu, 2013).
 
 The blocks of an article share a few tag paths, and these carry long, punctuated text. So length
-and punctuation are added up per path, in total and per block. Each of the four is smoothed over the
-tree of paths, which lets a heading or a list profit from the paragraphs beside it. The four are then
-fused into one score, and the paths that come near the page's best are its content.
+and punctuation are added up per path, in total and per block. Each of the four is smoothed over
+the tree of paths, which lets a heading or a list profit from the paragraphs beside it. The four
+are then fused into one score, and the paths that come near the page's best are its content.
 
 Text that the markup itself declares to be a menu, an advert or the like counts for nothing. Ratios
 alone could not tell it from the article where it is the longer of the two.
@@ -16,7 +16,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from tallyloom.llm.html_blocks import Page, parse_page
+from tallyloom.llm.html_blocks import HEADINGS, Page, parse_page
 from tallyloom.llm.workers import text_udf, utf8
 
 THRESHOLD = 0.3
@@ -38,7 +38,6 @@ _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؛؟।]")
 _LEAVING, _ENTERING, _WITHIN = 0.25, 0.7, 0.95
 # The weight of text outside the article, on a page that marks one.
 _OUTSIDE_ARTICLE = 0.02
-_MAX_LINK_SHARE = 0.6
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -62,14 +61,13 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
 
 def path_scores(page: Page) -> list[float]:
     """The geometric mean of each path's four smoothed ratios; 0 if it cannot be content."""
-    blocks, length, links, marks = ([0] * len(page.paths) for _ in range(4))
+    blocks, length, marks = ([0] * len(page.paths) for _ in range(3))
     for path, text, link_chars in page.blocks:
         blocks[path] += 1
         length[path] += len(text) - link_chars
-        links[path] += link_chars
         marks[path] += len(_PUNCTUATION.findall(text))
 
-    weights = _weights(page, length, links)
+    weights = _weights(page, blocks, length)
     ratios = [
         [weight * value for value in (chars, chars / count, 1 + stops, 1 + stops / count)]
         if weight
@@ -100,28 +98,26 @@ def _smoothed(values: list[float], steps: list[tuple[int, int, float, float]]) -
     return values
 
 
-def _weights(page: Page, length: list[int], links: list[int]) -> list[float]:
+def _weights(page: Page, blocks: list[int], length: list[int]) -> list[float]:
     """How much each path's text counts, by what the markup says about it and its ancestors."""
     wrappers = _wrappers(page, length)
     furniture, in_article = [False], [False]
     for path, (parent, tag, names) in enumerate(page.paths[1:], 1):
         page_header = (tag == "header" or "header" in names) and not in_article[parent]
         announced = page_header or tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
-        declared = tag in _FURNITURE_TAGS or announced and path not in wrappers
+        bare_link = tag == "a" and page.paths[parent].tag not in {"p", *HEADINGS}
+        declared = tag in _FURNITURE_TAGS or bare_link or announced and path not in wrappers
         furniture.append(furniture[parent] or declared)
         in_article.append(in_article[parent] or tag in _ARTICLE_TAGS)
 
-    prose = [
-        not declared and linked < _MAX_LINK_SHARE * (chars + linked)
-        for declared, chars, linked in zip(furniture, length, links)
-    ]
+    prose = [count > 0 and not declared for count, declared in zip(blocks, furniture)]
     has_article = any(counts and inside for counts, inside in zip(prose, in_article))
     outside = _OUTSIDE_ARTICLE if has_article else 1.0
     return [counts * (1.0 if inside else outside) for counts, inside in zip(prose, in_article)]
 
 
 def _wrappers(page: Page, length: list[int]) -> set[int]:
-    """Paths above a main heading and most of the text. A name such as "with-sidebar" misleads there."""
+    """Paths above a main heading and most of the text, where names like "with-sidebar" mislead."""
     below = list(length)
     headed = [path.tag in ("h1", "main") for path in page.paths]
     for path in range(len(page.paths) - 1, 0, -1):
