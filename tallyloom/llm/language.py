@@ -65,7 +65,7 @@ def fit_references(
 
 
 def identify_languages(docs: DataFrame, references: Mapping[str, bytes]) -> DataFrame:
-    """Each row's `doc_id`, `lang_pred`, `score` and `entropy`, from its whole text and nothing else.
+    """Each row's `doc_id`, `lang_pred`, `score` and `entropy`, from its whole text alone.
 
     `entropy` is the winner's bits per byte. `score`, from 0 to 1, is the share of the runner-up's
     bits that the winner saves: near 0 for a mixture or an unknown language. On a tie the first
@@ -84,7 +84,7 @@ def keep_identified_documents(
     languages: list[str] | None = None,
     min_score: float = 0.02,
 ) -> DataFrame:
-    """The rows identified as one of `languages`, by default any learned one, with all their columns.
+    """The rows in one of `languages`, by default any learned one, with all their columns.
 
     Rows that are undetermined or score below `min_score` go. Without references and `languages`
     there is nothing to hold against a text, so all that have a letter stay.
@@ -117,8 +117,8 @@ def _prediction(references: Mapping[str, bytes]) -> Column:
 
     def predict(texts: pa.Array) -> pa.Array:
         entropies = _phrases_per_byte(texts, shared.value) * phrase_bits
-        # A lone language is measured against one that would match nothing.
-        rivals = np.c_[entropies, np.full(len(texts), phrase_bits.max())]
+        # The winner must also beat matching nothing at all, as happens in an unknown script.
+        rivals = np.c_[entropies, np.full(len(texts), phrase_bits.min())]
         best, second = np.sort(rivals, axis=1).T[:2]
         winners = pa.array(languages).take(entropies.argmin(axis=1))
         return pa.StructArray.from_arrays(
