@@ -9,7 +9,10 @@ from collections.abc import Iterator, Set
 from itertools import pairwise
 from typing import NamedTuple
 
-_KEYWORD = r"(?i:password|passwd|pwd|secret|token|credentials?|(?:api|access|auth|private|secret)[_-]?key)"
+_NAME = "password|passwd|pwd|secret|token|credentials?|(?:api|access|auth|private|secret)[_-]?key"
+_PROVIDER_PREFIX = "gh[pousr]_|github_pat_|[sr]k_live_|xox[abprs]-|AIza"
+# Printable ASCII but for the quotation marks, the comma and the semicolon, which end a value.
+_IN_VALUE = r"[!#-&(-+\--:<-~]"
 # The kinds of candidates, each with its value as its only group. Earlier kinds win. The patterns
 # keep to what both Python and RE2 understand, so that Arrow can rule out most texts first.
 _KINDS = {
@@ -17,12 +20,12 @@ _KINDS = {
         r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{20,})+"
         r"(?:\s+[A-Za-z0-9+/=]{0,19}\s{0,4}-----END [A-Z ]{0,20}PRIVATE KEY-----)?)"
     ),
-    "provider_key": (
-        r"\b((?:AKIA|ASIA)[A-Z0-9]{16}|(?:gh[pousr]_|github_pat_|[sr]k_live_|xox[abprs]-|AIza)[\w-]{16,})"
-    ),
+    "provider_key": rf"\b((?:AKIA|ASIA)[A-Z0-9]{{16}}|(?:{_PROVIDER_PREFIX})[\w-]{{16,}})",
     "web_token": r"\b(eyJ[\w-]{17,}\.[\w-]{8,}\.[\w-]{8,})",
     "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{4,128})@",
-    "assignment": _KEYWORD + r"""["']?[ \t]{0,8}(?:=>|:=|[:=])[ \t]{0,8}["']?([!#-&(-+\--:<-~]{6,})""",
+    "assignment": (
+        rf"""(?i:{_NAME})["']?[ \t]{{0,8}}(?:=>|:=|[:=])[ \t]{{0,8}}["']?({_IN_VALUE}{{6,}})"""
+    ),
     "opaque": r"([A-Za-z0-9+/_-]{20,}={0,2})",
 }
 CANDIDATE_PATTERN = "|".join(_KINDS.values())
@@ -46,6 +49,7 @@ EXAMPLE_WORDS = frozenset(
 SETTINGS_PATH_WORDS = frozenset("config credentials deploy env prod secrets settings".split())
 EXAMPLE_PATH_WORDS = frozenset("docs examples fixtures lock readme test tests vendor".split())
 
+_TELLING_WORDS = (CREDENTIAL_WORDS, IDENTIFIER_WORDS, EXAMPLE_WORDS)
 _CANDIDATE = re.compile(CANDIDATE_PATTERN, re.ASCII)
 _KIND_OF_GROUP = dict(enumerate(_KINDS, 1))
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -66,8 +70,8 @@ def find_candidates(text: str) -> Iterator[Candidate]:
     """The candidates of a text in order; they never overlap. Long words and numbers are none."""
     for found in _CANDIDATE.finditer(text):
         kind, value = _KIND_OF_GROUP[found.lastindex], found[found.lastindex]
-        one_case = value[1:].islower() or value.isupper()
-        if value == REDACTED or kind == "opaque" and (value.isdigit() or value.isalpha() and one_case):
+        is_word = value.isalpha() and (value[1:].islower() or value.isupper())
+        if value == REDACTED or kind == "opaque" and (is_word or value.isdigit()):
             continue
         start, end = found.span(found.lastindex)
         before = text[max(start - CONTEXT_CHARACTERS, 0) : start].rpartition("\n")[2]
@@ -82,7 +86,8 @@ def features(
     size = max(len(value), 1)
     classes = list(map(_character_class, value))
     steps = [ord(b) - ord(a) for a, b in pairwise(value)]
-    path_words, near = _words(path), _words(before)[-3:] + _words(after)[:1]
+    path_words, earlier = set(_words(path)), _words(before)
+    neighbours = set(earlier[-1:]), {*earlier[-4:-1], *_words(after)[:2]}
     return [
         len(value),
         -sum(n / size * math.log2(n / size) for n in Counter(value).values()),
@@ -92,8 +97,8 @@ def features(
         steps.count(1) / size,
         _covered(value.lower(), dictionary) / size,
         any(word in value.lower() for word in EXAMPLE_WORDS),
-        *(not words.isdisjoint(path_words) for words in (SETTINGS_PATH_WORDS, EXAMPLE_PATH_WORDS)),
-        *(not words.isdisjoint(near) for words in (CREDENTIAL_WORDS, IDENTIFIER_WORDS, EXAMPLE_WORDS)),
+        *(bool(words & path_words) for words in (SETTINGS_PATH_WORDS, EXAMPLE_PATH_WORDS)),
+        *(bool(words & near) for words in _TELLING_WORDS for near in neighbours),
         before.endswith(('"', "'")),
         *(kind == known for known in _KINDS),
     ]

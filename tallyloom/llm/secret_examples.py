@@ -22,13 +22,15 @@ from tallyloom.llm.secret_candidates import (
     find_candidates,
 )
 
-FINDING_SCHEMA = "kind string, value string, before string, after string, path string, is_secret boolean"
+FINDING_SCHEMA = (
+    "kind string, value string, before string, after string, path string, is_secret boolean"
+)
 
 # Words that names in programs are made of.
-_CODE_WORDS = """account admin buffer client connection context create current data database default
-    element environ factory file from handler index item list local manager message name number object
-    options provider read request response result server service session static store string system
-    type update user value view with write""".split()
+_CODE_WORDS = """account admin buffer client connection context create current data database
+    default element environ factory file from handler index item list local manager message name
+    number object options provider read request response result server service session static store
+    string system type update user value view with write""".split()
 STARTER_WORDS = frozenset(_CODE_WORDS) | CREDENTIAL_WORDS | IDENTIFIER_WORDS | EXAMPLE_WORDS
 
 _NAMES = "password passwd db_password secret client_secret token auth_token api_key apiKey".split()
@@ -48,7 +50,7 @@ class _Examples(Random):
         while True:
             is_secret = self.random() < 0.5
             core = self._secret() if is_secret else self._look_alike()
-            line = f"{self._words(' ')} {core} {self._words(' ')}"
+            line = f"{self._any_word()} {self._words(' ')} {core} {self._any_word()}"
             for found in find_candidates(line):
                 path = self._path(is_secret)
                 yield found.kind, found.value, found.before, found.after, path, is_secret
@@ -63,8 +65,8 @@ class _Examples(Random):
                 self._assigned(self._draw(_ALPHANUMERIC + "!#$%&*", 8, 20)),
                 self._assigned(chosen_password),
                 f"{self.choice(sorted(CREDENTIAL_WORDS))} {self._random_value()}",
-                f"AKIA{self._draw(_CAPITALS, 16)}",
-                prefix + self._draw(_ALPHANUMERIC, 24, 40),
+                f"{self._any_word()} AKIA{self._draw(_CAPITALS, 16)}",
+                f"{self._any_word()} {prefix}{self._draw(_ALPHANUMERIC, 24, 40)}",
                 f"sk-{self._draw(_ALPHANUMERIC, 32, 48)}",
                 "eyJ" + ".".join(self._draw(_ALPHANUMERIC, 20, 60) for _ in range(3)),
                 self._in_url(self._draw(_ALPHANUMERIC, 8, 24)),
@@ -76,16 +78,19 @@ class _Examples(Random):
         example = self.choice(sorted(EXAMPLE_WORDS))
         placeholder = self.choice("_-").join([example, self.choice(_NAMES), self._words("_")])
         filler = self.choice("xX*0.") * self.randint(8, 40)
+        variable = "${" + self._words("_").upper() + "}"
+        identifier = self.choice(sorted(IDENTIFIER_WORDS)) + self.choice(" :=")
+        class_name = self._words(" ", fewest=4).title().replace(" ", "")
         return self.choice(
             [
                 self._assigned(self.choice([placeholder, placeholder.upper(), f"<{placeholder}>"])),
                 self._assigned(self.choice([filler, "12345678", "abcdefgh", example + "123"])),
-                self._assigned(self.choice([*_CODE_WORDS, example, f"${{{self._words('_').upper()}}}"])),
+                self._assigned(self.choice([self.choice(_CODE_WORDS), example, variable])),
                 self._assigned(self._words(".") + self.choice(["", "()"]), quotes=[""]),
-                f"{self.choice(sorted(IDENTIFIER_WORDS))}{self.choice(' :=')} {self._random_value()}",
+                identifier + self._random_value(),
                 self._draw(_HEX, self.choice([32, 40, 64])),
                 str(uuid.UUID(int=self.getrandbits(128))),
-                self._words(" ", fewest=4).title().replace(" ", "") + self._draw(string.digits, 0, 2),
+                class_name + self._draw(string.digits, 0, 2),
                 self._words(self.choice("/_-"), fewest=4) + self._draw(string.digits, 0, 4),
                 self.choice([f"AKIA{self._draw(_CAPITALS, 9)}EXAMPLE", f"ghp_{'x' * 36}"]),
                 self._in_url(self.choice([example, "password", filler])),
@@ -110,6 +115,10 @@ class _Examples(Random):
         (words,) = self.choices([*telling, _CODE_WORDS], weights=[3, 1, 6])
         return f"{self.choice(sorted(words))}/{self._words('_')}"
 
+    def _any_word(self) -> str:
+        """A word that may look telling by mere chance."""
+        return self.choice(sorted(STARTER_WORDS))
+
     def _words(self, separator: str, fewest: int = 1) -> str:
         return separator.join(self.choices(_CODE_WORDS, k=self.randint(fewest, fewest + 2)))
 

@@ -50,7 +50,10 @@ class SecretModel:
         candidate_count, secrets, kept, place = 0, [], [], 0
         for some in batched(find_candidates(text), _CANDIDATES_AT_ONCE):
             candidate_count += len(some)
-            rows = [features(c.kind, c.value, c.before, c.after, path, self.dictionary) for c in some]
+            rows = [
+                features(found.kind, found.value, found.before, found.after, path, self.dictionary)
+                for found in some
+            ]
             for found, probability in zip(some, self.forest.probabilities(np.array(rows)).tolist()):
                 if probability >= threshold:
                     secrets.append((found.kind, found.start, found.end, probability))
@@ -62,7 +65,8 @@ class SecretModel:
 def candidates_to_review(docs: DataFrame, path_column: str = "source") -> DataFrame:
     """Every candidate with its context. With an `is_secret` added, these train a model."""
     find = text_udf(lambda text: list(find_candidates(text)), _CANDIDATES)
-    return docs.select("doc_id", F.col(path_column).alias("path"), F.inline(find(valid_text("text"))))
+    path = F.col(path_column).alias("path")
+    return docs.select("doc_id", path, F.inline(find(valid_text("text"))))
 
 
 def common_words(docs: DataFrame, size: int = 20_000) -> frozenset[str]:
@@ -123,10 +127,9 @@ def scan_secrets(
     null and has no candidates, and a null path counts as empty. Repeated rows and null ids pass
     through, an empty table gives no rows, and other columns are ignored.
     """
-    scan = _scan(docs, model, path_column, threshold).alias("scan")
-    return docs.select("doc_id", "text", scan).select(
-        "doc_id", "scan.n_candidates", "scan.secrets", F.coalesce("scan.redacted", "text").alias("text")
-    )
+    rows = docs.select("doc_id", "text", _scan(docs, model, path_column, threshold).alias("scan"))
+    text = F.coalesce("scan.redacted", "text").alias("text")
+    return rows.select("doc_id", "scan.n_candidates", "scan.secrets", text)
 
 
 def redact_secrets(
