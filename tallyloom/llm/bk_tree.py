@@ -13,7 +13,7 @@ def hamming(a: int, b: int) -> int:
 
 
 def grow(values: Sequence[int]) -> list[int]:
-    """Insert distinct values in order, and return each one's parent; the first, the root, has -1."""
+    """Insert distinct values in order, and return each one's parent; that of the root is -1."""
     parents: list[int] = []
     children: list[dict[int, int]] = [{} for _ in values]
     for node, value in enumerate(values):

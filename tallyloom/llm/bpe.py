@@ -1,10 +1,11 @@
 """Byte-level BPE by dynamic programming over prefixes, with the ids of the tokenizers library.
 
-A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours are compatible,
-that is, if BPE would leave the pair as it is (Berglund and van der Merwe, 2023). So each prefix has
-just one last token: of those that end there, the one compatible with the last token before it. An
-Aho-Corasick automaton lists the tokens that are suffixes of each prefix, and following the last
-tokens back from the end gives the encoding. Time is linear even in one endless word.
+A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours are
+compatible, that is, if BPE would leave the pair as it is (Berglund and van der Merwe, 2023). So
+each prefix has just one last token: of those that end there, the one compatible with the last
+token before it. An Aho-Corasick automaton lists the tokens that are suffixes of each prefix, and
+following the last tokens back from the end gives the encoding. Time is linear even in one endless
+word.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 class ByteLevelBPE:
-    """The encoder and decoder of one tokenizer. Bytes are held as Latin-1 strings, for the automaton."""
+    """The encoder and decoder of one tokenizer. The automaton reads bytes as Latin-1 strings."""
 
     def __init__(self, definition: str):
         settings = _plain_byte_level(definition)
@@ -123,7 +124,8 @@ class ByteLevelBPE:
         """Undo the merges next to the seam, latest first; none across it may have come earlier."""
         undone = math.inf
         while self._ranks.get((left, right), math.inf) >= undone:
-            (left_rank, _, left_end), (right_rank, right_start, _) = self._made[left], self._made[right]
+            left_rank, _, left_end = self._made[left]
+            right_rank, right_start, _ = self._made[right]
             if left_rank > right_rank:
                 undone, left = left_rank, left_end
             elif right_rank >= 0:
@@ -135,7 +137,10 @@ class ByteLevelBPE:
 
 
 def _coder_udf(
-    rows: DataFrame, tokenizer_path: str, step: Callable[[ByteLevelBPE, bytes], object], returns: str
+    rows: DataFrame,
+    tokenizer_path: str,
+    step: Callable[[ByteLevelBPE, bytes], object],
+    returns: str,
 ) -> Callable[[Column], Column]:
     definition = broadcast_tokenizer(rows.sparkSession, tokenizer_path)
     _plain_byte_level(definition.value)

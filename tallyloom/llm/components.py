@@ -44,7 +44,7 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
 
 
 def smallest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For the nodes 0 to `size` - 1, the smallest that each reaches over the links `a[i]`-`b[i]`."""
+    """For the nodes 0 to `size` - 1, the smallest that each reaches over links `a[i]`-`b[i]`."""
     roots = np.arange(size)
     while len(a):
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))

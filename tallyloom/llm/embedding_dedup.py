@@ -149,7 +149,7 @@ def _keys(vectors: pa.ListArray, hashing: SignHashing) -> pa.Array:
     keys = np.empty((len(vectors), hashing.tables), np.int64)
     for width in np.unique(widths):
         keys[widths == width] = hashing.keys(_matrix(vectors.filter(widths == width)))
-    return pa.FixedSizeListArray.from_arrays(keys.ravel(), hashing.tables).cast(pa.list_(pa.int64()))
+    return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, hashing.tables), keys.ravel())
 
 
 def _verify_tiles(

@@ -100,7 +100,8 @@ class NoticeSearch:
                 regex.compile(f"(?<= )(?=[^ ])(?:{regex.escape(notice)}){{e<={edits}}}(?<! )(?= )")
                 for edits in range(pieces)
             ]
-            for start, end in pairwise(len(notice) * piece // pieces for piece in range(pieces + 1)):
+            cuts = [len(notice) * piece // pieces for piece in range(pieces + 1)]
+            for start, end in pairwise(cuts):
                 owners[notice[start:end]].append((notice, end))
         self._seeds = ahocorasick.Automaton()
         for seed, notices in owners.items():
@@ -122,7 +123,8 @@ class NoticeSearch:
     def _verify(self, words: str, notice: str, start: int) -> _Hit | None:
         """The closest match of whole words near `start`, where a seed says the notice begins."""
         for edits, pattern in enumerate(self._patterns[notice]):
-            if found := pattern.search(words, max(start - edits - 1, 0), start + len(notice) + edits + 1):
+            slack = edits + 1
+            if found := pattern.search(words, max(start - slack, 0), start + len(notice) + slack):
                 versions = {word for word in notice.split(" ") if word.isdigit()}
                 if versions <= set(found[0].split(" ")):
                     return _Hit(*found.span(), sum(found.fuzzy_counts), notice)
@@ -139,7 +141,7 @@ class NoticeSearch:
 
 
 def _closest(hits: list[_Hit]) -> list[_Hit]:
-    """Of hits in order, all exact ones, and of others that overlap the one with the fewest edits."""
+    """Of hits in order, all exact ones, and of others that overlap the closest."""
     kept: list[_Hit] = []
     for hit in hits:
         if not kept or kept[-1].end <= hit.start or hit.edits == kept[-1].edits == 0:

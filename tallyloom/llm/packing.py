@@ -101,9 +101,9 @@ def _pieces(sequence_length: int) -> Column:
         )
 
     ends = (F.call_function("div", place, F.lit(sequence_length)) for place in (first, end - 1))
-    sequence_ids = F.sequence(*ends)
+    touched = F.sequence(*ends)
     # Bound to a variable, a long document's ids are copied out of the row once, not once per piece.
-    return F.transform(F.array("ids"), lambda ids: F.transform(sequence_ids, partial(piece, ids)))[0]
+    return F.transform(F.array("ids"), lambda ids: F.transform(touched, partial(piece, ids)))[0]
 
 
 def _encode_partition(

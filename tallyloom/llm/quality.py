@@ -52,7 +52,9 @@ def fit_quality_model(docs: DataFrame, rules: Rules = prose_rules) -> LabelModel
     return fit_label_model(docs.select(measures().alias("measured")), rules(F.col("measured")))
 
 
-def quality_scores(docs: DataFrame, rules: Rules = prose_rules, threshold: float = 0.5) -> DataFrame:
+def quality_scores(
+    docs: DataFrame, rules: Rules = prose_rules, threshold: float = 0.5
+) -> DataFrame:
     """Judge every row by a model fitted to all of them. The texts are read once.
 
     Returns `doc_id`, the `Measures`, `base_failed` (fewer than `MIN_WORDS` words, or more than

@@ -71,7 +71,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's candidates and secrets, with their spans and a digest of the redacted text."""
+    """Each document's secrets with their spans, and a digest of its text without them."""
     return scan_secrets(read_corpus_table(spark, folder), starter_model(spark)).select(
         "doc_id",
         "n_candidates",
@@ -90,7 +90,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's license labels and best score, and its exact `BASE_NOTICES` on their own."""
-    base = F.filter("matches", lambda match: match["notice"].isin(BASE_NOTICES) & (match["edits"] == 0))
+    base = F.filter("matches", lambda hit: hit["notice"].isin(BASE_NOTICES) & (hit["edits"] == 0))
     return scan_licenses(read_corpus_table(spark, folder)).select(
         "doc_id",
         "n_words",

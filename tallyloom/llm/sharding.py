@@ -76,7 +76,8 @@ def write_shards(docs: DataFrame, path: str, shard_count: int) -> None:
 
     A shard's files, in the order of their names, hold its rows in the order of their slots.
     """
-    rows = docs.select(F.struct("*").alias("document"), shard_of("doc_id", shard_count).alias("shard"))
+    shard = shard_of("doc_id", shard_count).alias("shard")
+    rows = docs.select(F.struct("*").alias("document"), shard)
     order = [F.col("shard"), F.col("document.doc_id"), F.crc32(utf8("document.text"))]
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     in_order.write.parquet(path, partitionBy="shard")

@@ -83,7 +83,8 @@ def drop_near_duplicates(
     leaders = grouped.where(leads).distinct()
     same_row = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.expr("own = fingerprint")
     first = F.min_by("row", utf8("row.text")).alias("row")
-    return kept.union(rivals.join(leaders, same_row).groupBy("component").agg(first).select("row.*"))
+    winners = rivals.join(leaders, same_row).groupBy("component").agg(first)
+    return kept.union(winners.select("row.*"))
 
 
 def fingerprint_components(

@@ -58,7 +58,7 @@ def measure(text: bytes) -> Measures:
         return Measures(*[0] * len(Measures._fields))
     lines = [line for line in text.split(b"\n") if line.strip()]
     shapes = Counter(text.translate(_SHAPE_OF_BYTE).split())
-    by_shape = ([times * value for value in _SHAPE_COUNTS[shape]] for shape, times in shapes.items())
+    by_shape = ([n * value for value in _SHAPE_COUNTS[shape]] for shape, n in shapes.items())
     return Measures(
         len(words),
         len(lines),

@@ -26,7 +26,7 @@ SLICE_BYTES = 2 << 20
 
 
 def utf8(column: str) -> Column:
-    """A text column as bytes, with null as empty. Python then need not decode what it only scans."""
+    """A text column as bytes, with null as empty, for Python to scan without decoding it."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
