@@ -1,21 +1,27 @@
 """Matching the acquired store's customers to the warehouse's, despite typos and changes.
 
-No two accounts are compared unless they share a match key, and a key is only made of evidence that
-is enough for a match by itself: the email, any two fields, or the birthday with a name that is one
-slip away. Among the warehouse accounts that share a key the lowest id stands for all. That loses no
-better match, because an account that agrees on a further field has a longer key to itself, and it
-keeps the work linear even if a third of all accounts are copies of one.
+An account is a candidate only on evidence that is enough for a match by itself: the email, any two
+fields, or the birthday with a name that is one slip away. The best candidate is found in two steps,
+without comparing all accounts that share an email or a birthday:
+
+1. Under each email and birthday, every distinct warehouse name near the external one is looked up.
+2. With each of these spellings, and with its own, the external account forms all its match keys.
+   Accounts that share a key are equal in every field that it gives credit for, so the lowest id can
+   stand for them: one that deserves more is found again under a longer key.
+
+The work thus stays linear even if a third of all accounts are copies of one, or share an email.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.concurrency import parallel_map
-from tallyloom.functions.columns import all_present, labels_where
+from tallyloom.functions.columns import all_present, labels_where, stacked
 from tallyloom.functions.text import folded, tidied
 from tallyloom.identity.accounts import read_accounts, real_birthday
 from tallyloom.operators.joins import lookup_id, union_all
@@ -30,6 +36,10 @@ MATCH_SCORE = 0.6
 MAX_NAME_EDITS = 2
 
 _KEY_FIELDS = [("email",), *(key for size in (2, 3, 4) for key in combinations(WEIGHTS, size))]
+# The shared fields under which similar names are looked for, and how many slips they may be away.
+_ANCHORS = {("birthday",): 1, ("email",): 2, ("birthday", "address"): 2}
+# Similar names have similar beginnings, so keys made of these lose no name; scores use it whole.
+_KEY_LETTERS = 48
 
 
 def customer_fuzzy_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +88,12 @@ def _comparable(accounts: DataFrame) -> DataFrame:
 
 def _candidate_pairs(theirs: DataFrame, ours: DataFrame) -> DataFrame:
     """Each external row with the warehouse accounts that stand for one of its match keys."""
+    respelled = _similar_names(theirs, ours).join(theirs, "row_id")
+    respelled = respelled.withColumn("fields", F.col("fields").withField("name", F.col("name")))
     ours = ours.withColumnRenamed("customer_id", "our_id")
     our_keys = _match_keys(ours, "our_id").groupBy("match_key").agg(F.min("our_id").alias("our_id"))
     pairs = (
-        lookup_id(_match_keys(theirs, "row_id"), our_keys, "match_key")
+        lookup_id(_match_keys(union_all([theirs, respelled]), "row_id"), our_keys, "match_key")
         .select("row_id", "our_id")
         .distinct()
         .join(theirs.withColumnRenamed("fields", "theirs"), "row_id")
@@ -89,26 +101,56 @@ def _candidate_pairs(theirs: DataFrame, ours: DataFrame) -> DataFrame:
     return lookup_id(pairs, ours.select("our_id", F.col("fields").alias("ours")), "our_id")
 
 
+def _key(fields: Sequence[str]) -> Column:
+    return F.when(all_present(fields), F.xxhash64(F.lit(",".join(fields)), *fields))
+
+
 def _match_keys(accounts: DataFrame, id_column: str) -> DataFrame:
-    """One narrow row per account and `match_key`.
+    """One narrow row per account and `match_key`."""
+    key = F.explode(F.array(*map(_key, _KEY_FIELDS))).alias("match_key")
+    keys = accounts.select(id_column, "fields.*").select(id_column, key)
+    return keys.where(F.isnotnull("match_key"))
+
+
+def _similar_names(theirs: DataFrame, ours: DataFrame) -> DataFrame:
+    """Each external `row_id` with the warehouse's other spellings of its `name`.
+
+    Looking for a second slip takes many keys. They are spent only where an anchor has several
+    names to choose from; if it has one, its accounts are told apart by their other fields.
+    """
+    names = _anchored(ours).drop("row_id").distinct()
+    anchors = names.groupBy("anchor").agg(F.count("*").alias("names"))
+
+    def keys(rows: DataFrame) -> DataFrame:
+        known = lookup_id(rows, anchors, "anchor")
+        return _slip_keys(known.where((F.col("slips") == 1) | (F.col("names") > 1)))
+
+    their_keys = keys(_anchored(theirs)).select("row_id", "slip_key", F.col("name").alias("own"))
+    found = lookup_id(their_keys, keys(names).select("slip_key", "name").distinct(), "slip_key")
+    is_similar = F.levenshtein("own", "name", MAX_NAME_EDITS) > 0
+    return found.where(is_similar).select("row_id", "name").distinct()
+
+
+def _anchored(accounts: DataFrame) -> DataFrame:
+    anchors = [(_key(fields), F.lit(slips)) for fields, slips in _ANCHORS.items()]
+    rows = accounts.select("row_id", "fields.*")
+    rows = rows.select("row_id", "name", stacked(("anchor", "slips"), anchors))
+    return rows.where(all_present(["name", "anchor"]))
+
+
+def _slip_keys(anchored: DataFrame) -> DataFrame:
+    """One row per `slip_key`, which names that are at most `slips` apart have in common.
 
     Two names are one slip apart, a letter dropped, added, changed or swapped with its neighbour,
     if they are equal after leaving out at most one letter of each.
     """
-    rows = accounts.select(id_column, "fields.*")
-    hashes = [
-        F.when(all_present(fields), F.xxhash64(F.lit(number), *fields))
-        for number, fields in enumerate(_KEY_FIELDS)
-    ]
-    exact = rows.select(id_column, F.explode(F.array(hashes)).alias("match_key"))
-
-    shortened = F.overlay("name", F.lit(""), "left_out", 1)
-    slips = (
-        rows.where(all_present(["name", "birthday"]))
-        .withColumn("left_out", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
-        .select(id_column, F.xxhash64("birthday", shortened).alias("match_key"))
-    )
-    return union_all([exact.where(F.isnotnull("match_key")), slips])
+    rows = anchored.withColumns({"left": F.substring("name", 1, _KEY_LETTERS), "at": F.lit(1)})
+    for slip in range(max(_ANCHORS.values())):
+        beyond = F.length("left") + 1
+        first = F.when(F.col("slips") > slip, F.least("at", beyond)).otherwise(beyond)
+        rows = rows.withColumn("at", F.explode(F.sequence(first, beyond)))
+        rows = rows.withColumn("left", F.overlay("left", F.lit(""), "at", 1))
+    return rows.withColumn("slip_key", F.xxhash64("anchor", "left"))
 
 
 def _scored(pairs: DataFrame) -> DataFrame:

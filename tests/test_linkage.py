@@ -42,6 +42,31 @@ def test_links_say_what_they_rest_on(spark, tmp_path):
     ]
 
 
+def test_the_nearest_name_wins_among_accounts_that_share_an_email_or_a_birthday(spark, tmp_path):
+    home, born = {"email": "home@mail.example"}, {"birthday": date(1970, 5, 5)}
+    known = [
+        customer(1, name="Boris Holt", **home),
+        customer(2, name="Annabel Smith", **home),
+        customer(3, name="Mira Vloke", **born),
+        customer(4, name="Mira Volker", **born),
+        *(customer(-n, name=f"Lodger {n**5}", **home) for n in range(1, 300)),
+    ]
+    external = [
+        customer(11, name="Annabel Smitj", birthday=None, **home),
+        customer(12, name="Anabel Smyth", **home),
+        customer(13, name="Mira Volke", **born),
+    ]
+    data_dir = write_tables(tmp_path, d_customer=known, ext_customers=external)
+
+    links = customer_fuzzy_linkage(spark, data_dir).drop("evidence")
+
+    assert values(links) == [
+        (11, 2, 0.627, "match"),
+        (12, 2, 0.604, "match"),
+        (13, 4, 0.473, "review"),
+    ]
+
+
 def test_disguised_customers_are_found_and_strangers_are_not(spark, sample_dir, tmp_path):
     people = pq.read_table(f"{sample_dir}/d_customer.parquet").drop_null().to_pandas()
     people = people.drop_duplicates("customer_birthday", keep=False).to_dict("records")
