@@ -3,7 +3,8 @@
 Craftsmen are ranked by their distinct customers, in one chart per product type and one overall. A
 customer consults two charts, the overall one and that of their favourite type, and reads each as
 far as the number wanted plus the number of its craftsmen they know already. That always leaves
-enough new ones, and the candidates grow with the orders, not with customers times craftsmen.
+enough new ones, and the candidates grow with the orders, not with customers times craftsmen. Each
+candidate is then scored on both charts, however far down it stands in the other.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.defaults import ORDER_CUTOFF
 from tallyloom.functions.dates import date_literal
-from tallyloom.operators.joins import lookup, union_all
+from tallyloom.operators.joins import lookup, lookup_id
+from tallyloom.operators.merge import unknown_keys
 from tallyloom.operators.ranking import greatest_per_group, top_per_group
 from tallyloom.operators.sequences import in_sequence
 from tallyloom.sources.star import Star
@@ -44,15 +46,13 @@ def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
     links = orders.select(*pair, F.explode(charts).alias("chart"))
     links = materialize(links.where(F.isnotnull("chart")).distinct())
 
-    candidates = lookup(_places_to_read(links, count), _charts(links), ["chart", "place"])
-    votes = candidates.select(*pair, (F.col("weight") * F.col("share")).alias("vote"))
-    known = links.where(F.col("chart") == _OVERALL).select(*pair, F.lit(True).alias("known"))
-    scores = (
-        union_all([votes, known])
-        .groupBy(*pair)
-        .agg(F.sum("vote").alias("score"), F.bool_or("known").alias("known"))
-        .where(F.isnull("known"))
-    )
+    ranked, consulted = materialize(_charts(links)), materialize(_consulted(links))
+    read = lookup(_places_to_read(consulted, count), ranked, ["chart", "place"])
+    known = links.where(F.col("chart") == _OVERALL)
+    candidates = unknown_keys(read.select(*pair).distinct(), known, pair)
+    ballots = lookup_id(candidates, consulted, "customer_id")
+    votes = lookup(ballots, ranked, ["chart", "craftsman_id"])
+    scores = votes.groupBy(*pair).agg(F.sum(F.col("weight") * F.col("share")).alias("score"))
     best = top_per_group(scores, ["customer_id"], [F.desc("score"), "craftsman_id"], count)
     return best.select("customer_id", "place", "craftsman_id", "score")
 
@@ -68,17 +68,21 @@ def _charts(links: DataFrame) -> DataFrame:
     )
 
 
-def _places_to_read(links: DataFrame, count: int) -> DataFrame:
-    """One row per customer, chart consulted and `place` in it, with the chart's `weight`."""
+def _consulted(links: DataFrame) -> DataFrame:
+    """Each customer's two charts, with the craftsmen `known` in each and the chart's `weight`."""
     known = links.groupBy("customer_id", "chart").agg(F.count("*").alias("known"))
     known = known.withColumn("is_overall", F.col("chart") == _OVERALL)
     consulted = greatest_per_group(known, ["customer_id", "is_overall"], ["known", "chart"])
+    weight = F.when(F.col("is_overall"), OVERALL_WEIGHT).otherwise(F.col("known"))
+    return consulted.withColumn("weight", weight)
+
 
+def _places_to_read(consulted: DataFrame, count: int) -> DataFrame:
+    """One row per customer, chart consulted and `place` in it."""
     depth, top = F.col("known") + count, F.col("top_of_page")
     pages = consulted.withColumn("top_of_page", F.explode(F.sequence(F.lit(1), depth, F.lit(PAGE))))
     return pages.hint("rebalance", "customer_id", "top_of_page").select(
         "customer_id",
         "chart",
-        F.when(F.col("is_overall"), OVERALL_WEIGHT).otherwise(F.col("known")).alias("weight"),
         F.explode(F.sequence(top, F.least(top + (PAGE - 1), depth))).alias("place"),
     )

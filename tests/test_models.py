@@ -3,18 +3,19 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.analytics.craftsmen import craftsman_network_rank
 from tallyloom.models.completion_days import completion_days_model
 from tallyloom.models.product_type import product_type_model
-from tallyloom.models.recommendations import craftsman_recommendations
+from tallyloom.models.recommendations import craftsman_recommendations, recommend
 from tallyloom.models.repeat_purchase import repeat_purchase_model
 from tallyloom.models.segments import customer_segments
 from tallyloom.sources.sql import STAR_ORDERS
 from tests.support.compare import bag, run_sql
 from tests.support.marketplace import craftsman, customer, order, product, write_tables
-from tests.support.running import run_all
+from tests.support.running import run_all, values
 
 MODELS = (
     completion_days_model,
@@ -130,3 +131,74 @@ def test_models_give_sound_answers_with_almost_nothing_to_learn_from(spark, tmp_
     first, second, third = (row[-1] for row in rows[customer_segments])
     assert first == second != third
     assert rows[craftsman_network_rank] == [(1, 1, 1.0), (2, 2, 1.0)]
+
+
+def test_a_candidate_is_scored_on_both_charts_however_far_down_it_stands(spark):
+    orders = [(1, 10, "rare"), (2, 11, "rare")]
+    orders += [(buyer, seller, "common") for buyer in range(3, 7) for seller in (20, 21)]
+    rows = spark.createDataFrame(orders, "customer_id long, craftsman_id long, product_type string")
+    best = values(recommend(rows, count=1).where("customer_id = 1"), "craftsman_id", "score")
+    assert best == [(11, pytest.approx(1 * 1 / 2 + 2 * 1 / 10))]
+
+
+def test_network_scores_are_those_of_a_walk_that_ignores_repeated_orders(spark, tmp_path):
+    linked = np.array([[1, 1, 1, 0], [0, 1, 0, 0], [0, 1, 1, 1]])
+    pairs = np.argwhere(linked).tolist() + [[1, 1]] * 20
+    data_dir = write_tables(
+        tmp_path,
+        d_craftsman=[craftsman(n) for n in range(3)],
+        d_product=[product(1)],
+        d_customer=[customer(n) for n in range(4)],
+        f_order=[order(n, craftsman(a), product(1), customer(b)) for n, (a, b) in enumerate(pairs)],
+    )
+    step = (linked / linked.sum(axis=1, keepdims=True)) @ (linked / linked.sum(axis=0)).T
+    expected = np.linalg.solve(np.eye(3) - 0.85 * step.T, np.full(3, 0.15))
+
+    _, customers, scores = zip(*values(craftsman_network_rank(spark, data_dir)))
+
+    assert customers == (3, 1, 3) and scores == pytest.approx(expected, abs=1e-4)
+
+
+@pytest.mark.parametrize(
+    "model, predicted, table, later, outcome",
+    [
+        (
+            completion_days_model,
+            ("order_id", "round(predicted_days, 6)"),
+            "f_order",
+            "order_completion_date >= '2024-07-01'",
+            "order_completion_date + 40 AS order_completion_date, 'returned' AS order_status",
+        ),
+        (
+            product_type_model,
+            ("product_id", "predicted_type"),
+            "d_product",
+            "load_dttm >= '2024-01-01'",
+            "'unheard of' AS product_type",
+        ),
+        (
+            craftsman_recommendations,
+            ("customer_id", "place", "craftsman_id"),
+            "f_order",
+            "order_created_date >= '2024-07-01'",
+            "min(craftsman_id) OVER () AS craftsman_id",
+        ),
+        (
+            repeat_purchase_model,
+            ("customer_id", "round(probability, 6)"),
+            "f_order",
+            "order_created_date >= '2024-09-01'",
+            "min(customer_id) OVER () AS customer_id",
+        ),
+    ],
+    ids=["completion days", "product type", "recommendations", "repeat purchase"],
+)
+def test_outcomes_after_the_cutoff_change_no_prediction(
+    spark, odd_dir, tmp_path, model, predicted, table, later, outcome
+):
+    statement = f"""FROM {table} WHERE ({later}) IS NOT TRUE
+        UNION ALL SELECT * REPLACE ({outcome}) FROM {table} WHERE {later}"""
+    altered = write_tables(tmp_path, odd_dir)
+    pq.write_table(run_sql(odd_dir, statement), f"{altered}/{table}.parquet")
+    before, after = (values(model(spark, folder), *predicted) for folder in (odd_dir, altered))
+    assert before and before == after
