@@ -1,10 +1,14 @@
 """The moments that the ready-made queries use unless they are given others.
 
 They are fixed so that a query gives the same rows whenever it runs. The jobs behind the queries
-have no such defaults: a scheduler passes them the time of the run.
+have no such defaults, and neither has a query that is told where to write: a scheduler passes the
+time of the run.
 """
 
 from datetime import date, datetime
+from typing import TypeVar
+
+Moment = TypeVar("Moment", date, datetime)
 
 RUN_TIME = datetime(2025, 1, 1, 3, 0)
 RUN_DATE = RUN_TIME.date()
@@ -15,3 +19,10 @@ MISSED_RUN_DATES = tuple(date(2024, 12, day) for day in (10, 12, 14, 16))
 ORDER_CUTOFF = date(2024, 7, 1)
 PRODUCT_CUTOFF = date(2024, 1, 1)
 REPEAT_PURCHASE_CUTOFF = date(2024, 9, 1)
+
+
+def moment_of_run(given: Moment | None, default: Moment, output_dir: str | None) -> Moment:
+    """The default is for trial runs only: a mart with a later load date would miss the rows."""
+    if given is None and output_dir is not None:
+        raise ValueError("a query that writes to output_dir needs the time of its run")
+    return given or default

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from tallyloom import schemas
 from tallyloom.schemas import Table
@@ -35,6 +36,14 @@ class Entity:
         """What `load_dttm` is called once the table is joined to the others."""
         return f"{self.name}_load_dttm"
 
+    @cached_property
+    def changes(self) -> Table:
+        """The existing rows that the last upsert stamped; if updated, with old and new values."""
+        fields = ",".join(f"{name}:{self.table.columns[name]}" for name in self.attributes)
+        versions = dict.fromkeys(("previous", "current"), f"struct<{fields}>")
+        columns = {self.id: "bigint", "action": "string"} | versions
+        return Table(f"{self.table.name}_changes", columns)
+
 
 CRAFTSMAN = Entity(
     "craftsman",

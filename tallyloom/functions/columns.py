@@ -56,6 +56,11 @@ def fingerprint(names: Sequence[str]) -> Column:
     return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
 
 
+def digest(names: Iterable[str]) -> Column:
+    """The SHA-256 of the columns' names and values, 32 bytes from which they cannot be read."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*names), {"ignoreNullFields": "true"}), 256))
+
+
 def stacked(names: Sequence[str], rows: Sequence[Sequence[Column | str]]) -> Column:
     """Turn each input row into the given `rows`, with columns called `names`, in a single scan."""
     return F.stack(F.lit(len(rows)), *chain.from_iterable(rows)).alias(*names)

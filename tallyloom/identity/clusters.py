@@ -18,7 +18,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse, external = read_accounts(spark, data_dir)
     rows = union_all([_as_nodes(warehouse, external=False), _as_nodes(external, external=True)])
-    components = connected_components(_links(rows))
+    components = linked_accounts(rows)
     clusters = components.groupBy("component").agg(
         F.min("node").alias("first"), F.count("*").alias("size")
     )
@@ -37,6 +37,11 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def linked_accounts(rows: DataFrame) -> DataFrame:
+    """For customer rows that each name their account as `node`, the `component` of linked ones."""
+    return connected_components(_links(rows))
+
+
 def _as_nodes(accounts: DataFrame, external: bool) -> DataFrame:
     return accounts.withColumn("node", F.struct(F.lit(external).alias("external"), "customer_id"))
 

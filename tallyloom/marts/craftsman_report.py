@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.entities import CRAFTSMAN
 from tallyloom.functions.money import mean_price, net_amount, platform_fee
 from tallyloom.functions.statuses import is_done
 from tallyloom.marts.mart import Mart
-from tallyloom.marts.measures import NEWEST_STAMPS, monthly_measures
+from tallyloom.marts.measures import NEWEST_STAMPS, combined_totals, monthly_measures, order_totals
 from tallyloom.schemas import CRAFTSMAN_LOAD_DATES, CRAFTSMAN_REPORT
 from tallyloom.sources.star import Star
 
 _MONTH = ["craftsman_id", "order_month"]
 
 
-def craftsman_months(star: Star, _history: Star) -> DataFrame:
+def craftsman_months(star: Star) -> DataFrame:
     """The report's rows, each from its own month alone. Amounts are null without a priced order."""
     columns = CRAFTSMAN_REPORT.columns
     turnover, priced_orders = F.col("turnover"), F.col("priced_orders")
@@ -25,23 +27,32 @@ def craftsman_months(star: Star, _history: Star) -> DataFrame:
         "platform_money": platform_fee(turnover),
         "avg_price_order": mean_price(turnover, priced_orders, columns["avg_price_order"]),
     }
-    return (
-        monthly_measures(star, CRAFTSMAN, {"count_order_done": is_done()})
-        .join(_customers_and_types(star.orders(without=CRAFTSMAN)), _MONTH)
-        .withColumns(amounts)
-        .select(*columns, *NEWEST_STAMPS)
-    )
+    counted = {"count_order_done": is_done()}
+    groups = ["order_month", "customer_id"], ["order_month", "product_type"]
+    durations = _with_customers_and_type(order_totals(star, CRAFTSMAN, counted, *groups), counted)
+    carried = ["count_customer", "top_product_type"]
+    months = monthly_measures(durations, star, CRAFTSMAN, counted, carried)
+    return months.withColumns(amounts).select(*columns, *NEWEST_STAMPS)
 
 
-def _customers_and_types(orders: DataFrame) -> DataFrame:
-    """Distinct customers and the most-ordered type, the first by bytes on ties, in one pass."""
-    sets = [[*_MONTH, "customer_id"], [*_MONTH, "product_type"]]
-    counts = orders.groupingSets(sets, *_MONTH, "customer_id", "product_type").count()
-    ranked_type = F.when(F.isnotnull("product_type"), F.struct(-F.col("count"), "product_type"))
-    return counts.groupBy(*_MONTH).agg(
-        F.count("customer_id").alias("count_customer"),
-        F.min(ranked_type)["product_type"].alias("top_product_type"),
+def _with_customers_and_type(totals: DataFrame, counted: Iterable[str]) -> DataFrame:
+    """The totals by duration, with their month's distinct customers and most-ordered type.
+
+    On a tie the first type by bytes wins. A month's totals by customer and by type are reduced to
+    one row before a craftsman's rows meet in one task.
+    """
+    most_first = F.struct(-F.col("count_order"), "product_type")
+    reduced = totals.groupBy(*_MONTH, "by_duration", "diff_order_date").agg(
+        *combined_totals(counted),
+        F.count("customer_id").alias("customers"),
+        F.min(F.when(F.isnotnull("product_type"), most_first))["product_type"].alias("top_type"),
     )
+    month = Window.partitionBy(*_MONTH)
+    of_month = {
+        "count_customer": F.max("customers").over(month),
+        "top_product_type": F.max("top_type").over(month),
+    }
+    return reduced.repartition("craftsman_id").withColumns(of_month).where("by_duration")
 
 
 CRAFTSMAN_MART = Mart(

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tallyloom.entities import CUSTOMER
 from tallyloom.functions.money import mean_price, net_amount, platform_fee
 from tallyloom.functions.statuses import has_status, is_done
-from tallyloom.marts.favourites import top_masters
+from tallyloom.marts.favourites import with_top_master
 from tallyloom.marts.mart import Mart
-from tallyloom.marts.measures import NEWEST_STAMPS, monthly_measures
+from tallyloom.marts.measures import NEWEST_STAMPS, monthly_measures, order_totals
 from tallyloom.schemas import CUSTOMER_REPORT, LOAD_DATES
 from tallyloom.sources.star import Star
 
 
-def customer_months(star: Star, history: Star) -> DataFrame:
-    """The report's rows. `top_master` is the same in all months, taken from the whole `history`."""
+def customer_months(star: Star) -> DataFrame:
+    """The report's rows. `top_master` is the same in all months, taken from all of them."""
     columns = CUSTOMER_REPORT.columns
     status_counts = {
         "count_order_created": has_status("created"),
@@ -31,9 +31,9 @@ def customer_months(star: Star, history: Star) -> DataFrame:
         "platform_money": platform_fee(turnover),
         "avg_price_order": mean_price(turnover, priced_orders, columns["avg_price_order"]),
     }
+    totals = order_totals(star, CUSTOMER, status_counts, ["craftsman_id", "craftsman_name"])
     return (
-        monthly_measures(star, CUSTOMER, status_counts)
-        .join(top_masters(history), "customer_id")
+        monthly_measures(with_top_master(totals), star, CUSTOMER, status_counts, ["top_master"])
         .withColumns(amounts)
         .select(*columns, *NEWEST_STAMPS)
     )
@@ -45,4 +45,5 @@ CUSTOMER_MART = Mart(
     owner=CUSTOMER,
     compute=customer_months,
     checked=(*CUSTOMER.values, "customer_expenses", "avg_price_order", "top_master"),
+    needs_history=True,
 )

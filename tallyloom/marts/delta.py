@@ -12,10 +12,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ENTITIES, ORDER, PRODUCT, Entity
+from tallyloom.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT, Entity
 from tallyloom.functions.columns import aliased, any_of
 from tallyloom.functions.dates import period, stamp_literal
-from tallyloom.operators.joins import broadcast_if_few, fits_broadcast, union_all
+from tallyloom.operators.joins import broadcast_if_few, lookup_id, union_all
 from tallyloom.sources.star import Star
 from tallyloom.storage.scratch import materialize_observed
 
@@ -52,22 +52,21 @@ def changed_ids(star: Star, dimension: Entity, since: date) -> DataFrame:
 def changed_orders(star: Star, since: date) -> DataFrame:
     """The changed orders, joined to all three dimensions.
 
-    A condition across four tables cannot reach any scan, so the plain way joins the whole fact
-    first. Instead, each dimension's changed ids are counted and broadcast, and one scan of the
-    fact picks the orders to join. If too many rows changed for that, the delta is a large part of
-    the fact anyway and the plain way is taken.
+    A condition across four tables cannot reach any scan, so the orders are picked in two parts
+    before they are joined. Those stamped themselves are found by a filter on the files. The others
+    are matched with each dimension's changed ids, whose count decides only if they are broadcast.
     """
     changed = {dimension: changed_ids(star, dimension, since) for dimension in DIMENSIONS}
     counts = union_all(changed.values()).agg(*(F.count(entity.id) for entity in changed)).first()
-    if all(map(fits_broadcast, counts)):
-        fact, reasons = star.fact, [F.col("load_dttm") > stamp_literal(since)]
-        for (dimension, ids), count in zip(changed.items(), counts):
-            if count:
-                marked = ids.withColumn(f"{dimension.name}_changed", F.lit(True))
-                fact = fact.join(F.broadcast(marked), dimension.id, "left")
-                reasons.append(F.col(f"{dimension.name}_changed"))
-        star = star.with_fact(fact.where(any_of(reasons)).select(*ORDER.table.columns))
-    return star.orders().where(stamped_after(since, *ENTITIES))
+    stamped = F.col("load_dttm") > stamp_literal(since)
+    older, reasons = star.fact.where(~stamped), [F.lit(False)]
+    for (dimension, ids), count in zip(changed.items(), counts):
+        if count:
+            marked = ids.withColumn(f"{dimension.name}_changed", F.lit(True))
+            older = lookup_id(older, broadcast_if_few(marked, count), dimension.id, "left")
+            reasons.append(F.col(f"{dimension.name}_changed"))
+    dragged_in = older.where(any_of(reasons)).select(*star.fact.columns)
+    return star.with_fact(star.fact.where(stamped).union(dragged_in)).orders()
 
 
 def delta_rows(star: Star, since: date) -> DataFrame:

@@ -12,11 +12,21 @@ from tallyloom.sources.star import Star
 from tallyloom.storage.scratch import materialize
 
 
-def top_masters(star: Star) -> DataFrame:
-    """Each customer id in the fact with the name of its most-ordered craftsman, as `top_master`."""
-    favourite = F.min(F.struct(-F.col("count_craftsman"), *_tie_break()))
-    customers = _craftsman_counts(star).groupBy("customer_id")
-    return customers.agg(favourite["craftsman_name"].alias("top_master"))
+def with_top_master(totals: DataFrame) -> DataFrame:
+    """From `order_totals` by duration and by craftsman, the former with the `top_master`'s name.
+
+    A customer's rows by duration all share the first rank, and the favourite comes second. Spark
+    cuts at that rank in each task before it shuffles, so a wholesale customer's many craftsmen
+    never meet.
+    """
+    by_duration, customer = F.col("by_duration"), Window.partitionBy("customer_id")
+    most_first = F.when(~by_duration, -F.col("count_order")).asc_nulls_first()
+    return (
+        totals.withColumn("rank", F.dense_rank().over(customer.orderBy(most_first, *_tie_break())))
+        .where(F.col("rank") <= 2)
+        .withColumn("top_master", F.max("craftsman_name").over(customer))
+        .where(by_duration)
+    )
 
 
 def top_craftsmen(star: Star) -> DataFrame:

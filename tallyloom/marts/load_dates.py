@@ -6,7 +6,6 @@ costs a little time and no correctness, since recomputing a customer twice gives
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -21,9 +20,6 @@ from tallyloom.storage.layer import Layer
 # The load date of a mart that was never refreshed: everything is newer.
 NEVER_LOADED = date(1900, 1, 1)
 
-# Chooses the next load date from the delta, the last load date and the day of the run.
-LoadDateRule = Callable[[Delta, date, date], date]
-
 
 def newest_dimension_day(delta: Delta, last: date, run_date: date) -> date:
     """The day of the delta's newest dimension stamp, or of the run if nothing changed."""
@@ -39,9 +35,15 @@ def newest_stamp_day(delta: Delta, last: date, run_date: date) -> date:
     return max(delta.newest_order, delta.newest_dimension) if delta.orders else last
 
 
-def rule_for(changed_only: bool) -> LoadDateRule:
-    """The rule that suits the way in which the warehouse is loaded."""
-    return newest_stamp_day if changed_only else newest_dimension_day
+def next_load_date(star: Star, delta: Delta, last: date, run_date: date) -> date:
+    """The date by the rule that suits the way in which the warehouse was loaded.
+
+    It stays while a load is half done, whose orders are still to come under its earlier stamp.
+    """
+    if star.half_loaded:
+        return last
+    rule = newest_stamp_day if star.changed_only else newest_dimension_day
+    return rule(delta, last, run_date)
 
 
 def last_load_date(marts: Layer, table: Table) -> date:
@@ -61,11 +63,7 @@ def append_load_dates(marts: Layer, table: Table, *days: date) -> None:
 
 
 def advance_load_date(
-    marts: Layer,
-    table: Table,
-    star: Star,
-    run_date: date,
-    rule: LoadDateRule = newest_dimension_day,
+    marts: Layer, table: Table, star: Star, run_date: date
 ) -> tuple[date, Delta, date]:
     """Move a load date past the current delta, for a consumer that has processed it by itself.
 
@@ -73,6 +71,6 @@ def advance_load_date(
     """
     last = last_load_date(marts, table)
     delta = measure_delta(star, last)
-    following = rule(delta, last, run_date)
+    following = next_load_date(star, delta, last, run_date)
     append_load_dates(marts, table, following)
     return last, delta, following

@@ -17,22 +17,25 @@ from tallyloom.sources.star import Star
 from tallyloom.storage.layer import Layer
 from tallyloom.storage.months import in_months
 
+MART_NAMESPACE = "marts"
+
 
 @dataclass(frozen=True, eq=False)
 class Mart:
     """A report with one row per `owner` and month, which depends on that owner's orders only.
 
-    The owner is whom the report is about: the customer or the craftsman. `compute(star, history)`
-    gives the rows for the orders of `star`, and takes measures that look beyond their month from
-    `history`. A row with a null in one of the `checked` columns goes to the rejects, so that one
-    bad customer does not stop the run; values that overflow their type are computed as null.
+    The owner is whom the report is about: the customer or the craftsman. `compute` gives the rows
+    for a star's orders; if a measure looks beyond its own month, the mart `needs_history`. A row
+    with a null in one of the `checked` columns goes to the rejects, so that one bad customer does
+    not stop the run; values that overflow their type are computed as null.
     """
 
     table: Table
     load_dates: Table
     owner: Entity
-    compute: Callable[[Star, Star], DataFrame]
+    compute: Callable[[Star], DataFrame]
     checked: tuple[str, ...]
+    needs_history: bool = False
 
     @property
     def key(self) -> list[str]:
@@ -51,18 +54,22 @@ class Mart:
         columns = {name: self.table.columns[name] for name in self.key}
         return Table(f"{self.table.name}_changes", columns | {"action": "string"})
 
+    @property
+    def destinations(self) -> tuple[Table, Table]:
+        """Where a computed row goes if it is valid, and if it is not."""
+        return self.table, self.rejects
+
     @property
     def tables(self) -> tuple[Table, ...]:
         return (self.table, self.load_dates, self.rejects, self.changes)
 
     def is_empty(self, marts: Layer) -> bool:
         """Whether the stored mart has no rows, not even rejected ones."""
-        return marts.is_empty(self.table) and marts.is_empty(self.rejects)
+        return all(map(marts.is_empty, self.destinations))
 
-    def rows(self, star: Star, history: Star | None = None) -> DataFrame:
+    def rows(self, star: Star) -> DataFrame:
         """The computed rows, valid or not, with their `bad_columns`."""
-        rows = self.compute(star, history or star)
-        return rows.withColumn("bad_columns", null_names(self.checked))
+        return self.compute(star).withColumn("bad_columns", null_names(self.checked))
 
     def stored_rows(self, marts: Layer, months: Collection[str] | None = None) -> DataFrame:
         """The published and the rejected rows, with their `bad_columns`."""
@@ -88,6 +95,12 @@ def bootstrap(marts: Layer, mart: Mart, reset: bool = False) -> None:
     marts.commit()
 
 
+def mart_views(mart: Mart, namespace: str = MART_NAMESPACE) -> dict[str, Table]:
+    """The names to `publish` a report and its load dates under."""
+    view = f"{mart.table.name}_datamart"
+    return {f"{namespace}.{view}": mart.table, f"{namespace}.load_dates_{view}": mart.load_dates}
+
+
 def describe(marts: Layer, table: Table) -> DataFrame:
     """One row with the stored table's name, its column names joined by commas, and its size."""
     return marts.read(table).select(

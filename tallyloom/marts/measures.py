@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.entities import DIMENSIONS, ORDER, Entity
-from tallyloom.functions.columns import aliased, summed
+from tallyloom.functions.columns import summed
 from tallyloom.functions.dates import period
 from tallyloom.operators.percentiles import median, with_positions
 from tallyloom.sources.star import Star
@@ -18,45 +18,58 @@ from tallyloom.sources.star import Star
 NEWEST_STAMPS = ("newest_order", "newest_dimension")
 
 
-def monthly_measures(star: Star, owner: Entity, counted: Mapping[str, Column]) -> DataFrame:
-    """One row per owner and `report_period`, with the owner's attributes.
+def order_totals(
+    star: Star, owner: Entity, counted: Mapping[str, Column], *other_groups: Sequence[str]
+) -> DataFrame:
+    """Each owner's orders added up `by_duration` and month, and by the `other_groups`, in one scan.
 
-    Measures are `count_order`, `priced_orders`, `turnover`, `median_time_order_completed` and a
-    count of the orders that meet each condition in `counted`. The month's lowest order id serves
-    as `id`: it is unique without a shuffle to number rows by.
-
-    Orders are first added up per duration. However many orders an owner has, that leaves no more
-    rows than the calendar has months and days, so it is safe to partition these by owner, and the
-    exact median and all joins by owner need no further shuffle.
+    Totals are `count_order`, `priced_orders`, `turnover` and a count of the orders that meet each
+    condition in `counted`. However many orders an owner has, they have no more rows by duration
+    than the calendar has months and days.
     """
-    month = [owner.id, "order_month"]
+    groups = [("order_month", "diff_order_date"), *other_groups]
+    columns = dict.fromkeys(name for group in groups for name in group)
     other_stamps = [dimension.stamp for dimension in DIMENSIONS if dimension is not owner]
-    sums = {
-        "count_order": F.count("*"),
-        "priced_orders": F.count("product_price"),
-        "turnover": F.sum("product_price"),
-        **{name: F.count_if(condition) for name, condition in counted.items()},
-    }
-    durations = (
+    return (
         star.orders(without=owner)
-        .groupBy(*month, "diff_order_date")
+        .groupingSets([[owner.id, *group] for group in groups], owner.id, *columns)
         .agg(
-            *aliased(sums),
+            (F.grouping("diff_order_date") == 0).alias("by_duration"),
+            F.count("*").alias("count_order"),
+            F.count("product_price").alias("priced_orders"),
+            F.sum("product_price").alias("turnover"),
+            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
             F.min("order_id").alias("id"),
             F.max(ORDER.stamp).alias("newest_order"),
             F.max(F.greatest(*other_stamps)).alias("newest_dimension"),
         )
-        .repartition(owner.id)
     )
+
+
+def combined_totals(counted: Iterable[str]) -> list[Column]:
+    """Aggregates that add up rows of `order_totals` under the same names."""
+    return [
+        *summed("count_order", "priced_orders", "turnover", *counted),
+        F.min("id").alias("id"),
+        *(F.max(stamp).alias(stamp) for stamp in NEWEST_STAMPS),
+    ]
+
+
+def monthly_measures(
+    durations: DataFrame, star: Star, owner: Entity, counted: Iterable[str], carried: Sequence[str]
+) -> DataFrame:
+    """From totals by duration, one row per owner and `report_period` with the owner's attributes.
+
+    It has the totals, `median_time_order_completed` and the `carried` columns, which are the same
+    throughout a month. The month's lowest order id serves as `id`: it is unique without a shuffle
+    to number rows by. If `durations` come partitioned by owner, nothing here shuffles them again.
+    """
+    month = [owner.id, "order_month"]
+    middle = median("diff_order_date").alias("median_time_order_completed")
     months = (
         with_positions(durations, month, "diff_order_date", "count_order")
-        .groupBy(*month)
-        .agg(
-            *summed(*sums),
-            F.min("id").alias("id"),
-            median("diff_order_date").alias("median_time_order_completed"),
-            *(F.max(stamp).alias(stamp) for stamp in NEWEST_STAMPS),
-        )
+        .groupBy(*month, *carried)
+        .agg(*combined_totals(counted), middle)
     )
     return months.join(star.dimension(owner), owner.id).withColumns(
         {

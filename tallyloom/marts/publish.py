@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.concurrency import parallel_map
 from tallyloom.marts.delta import delta_metrics
 from tallyloom.marts.mart import Mart, is_valid
-from tallyloom.operators.joins import broadcast_if_few, lookup_id, union_all
+from tallyloom.operators.joins import lookup_id, union_all
 from tallyloom.operators.keys import with_new_ids
+from tallyloom.schemas import Table
 from tallyloom.sources.star import Star
 from tallyloom.storage.layer import Layer, Written
-from tallyloom.storage.months import grouped_by_month, in_months
+from tallyloom.storage.months import grouped_by_month
 
 ACTIONS = ("inserted", "updated", "unchanged", "rejected", "removed")
 
@@ -22,6 +24,12 @@ def write_all(marts: Layer, mart: Mart, star: Star) -> Written:
     return marts.append_split(rows, is_valid(), mart.table, mart.rejects, delta_metrics())
 
 
+def record_first_rows(marts: Layer, mart: Mart, rows: DataFrame) -> None:
+    """Enter the rows that `write_all` wrote in the change table, as inserted or rejected."""
+    action = F.when(is_valid(), "inserted").otherwise("rejected")
+    marts.overwrite(mart.changes, rows.select(*mart.key, action.alias("action")))
+
+
 def update_owners(marts: Layer, mart: Mart, star: Star, ids: DataFrame) -> dict[str, int]:
     """Recompute the owners in `ids` over all their orders. Returns the rows per action."""
     stored = lookup_id(mart.stored_rows(marts), ids, mart.owner.id, "left_semi")
@@ -34,17 +42,16 @@ def replace_rows(
     """Put `recomputed` in the place of `stored`, a part of the mart. Returns the rows per action.
 
     Known months keep their ids, also while they are rejected. The comparison is stored as the
-    mart's change table, and only months in which something differs are rewritten.
+    mart's change table, and only the rows that differ are written, as a patch.
     """
     metrics = {action: F.count_if(F.col("action") == action) for action in ACTIONS}
-    metrics["differing"] = F.count_if("differs")
-    metrics["stale_months"] = F.collect_set(F.when(F.col("differs"), F.col("report_period")))
+    metrics |= {table.name: F.count_if(_alters(mart, table)) for table in mart.destinations}
 
     marts.clear(mart.changes)
     compared = compare(mart, stored, recomputed)
-    changes = marts.append(mart.changes, compared, metrics, ("id", "differs", "new_values"))
-    if changes.metrics["differing"]:
-        _apply(marts, mart, changes)
+    details = ("id", "differs", "was_valid", "new_values")
+    changes = marts.append(mart.changes, compared, metrics, details)
+    _apply(marts, mart, changes)
     return {action: changes.metrics[action] for action in ACTIONS}
 
 
@@ -68,6 +75,7 @@ def compare(mart: Mart, stored: DataFrame, recomputed: DataFrame) -> DataFrame:
         action.alias("action"),
         "id",
         differs.alias("differs"),
+        (old["bad_columns"] == "").alias("was_valid"),
         F.when(differs, new).alias("new_values"),
     )
 
@@ -82,26 +90,27 @@ def with_last_action(marts: Layer, mart: Mart) -> DataFrame:
     return rows.select(*mart.table.columns, F.coalesce("action", F.lit("kept")).alias("action"))
 
 
+def _alters(mart: Mart, table: Table) -> Column:
+    """True for a compared row that enters, leaves or changes in the mart's table or its rejects."""
+    valid, now_valid = table is mart.table, F.col("new_values.bad_columns") == ""
+    return F.col("differs") & ((F.col("was_valid") == valid) | (now_valid == valid))
+
+
 def _apply(marts: Layer, mart: Mart, changes: Written) -> None:
-    """Rewrite the stale months from their changed rows and the stored rows that stay."""
-    months = changes.metrics["stale_months"]
-    changed = changes.read().where(F.col("differs"))
-    fresh = changed.where(F.col("action") != "removed").select("id", *mart.key, "new_values.*")
-    fresh = grouped_by_month(_with_ids(fresh, marts, mart), mart.table)
+    altered = [table for table in mart.destinations if changes.metrics[table.name]]
+    if not altered:
+        return
+    changed = _with_ids(changes.read(), marts, mart)
 
-    # The bulk of the mart is in month order already, and goes from file to file without a shuffle.
-    keys = broadcast_if_few(changed.select(*mart.key), changes.metrics["differing"])
-    untouched = mart.stored_rows(marts, months).join(keys, mart.key, "left_anti")
-    other_rejects = marts.read(mart.rejects).where(~in_months(mart.table, months))
+    def patch(table: Table) -> None:
+        rows = changed.where(_alters(mart, table)).select("id", *mart.key, "new_values.*")
+        marts.patch(table, rows, deleted=~is_valid().eqNullSafe(table is mart.table))
 
-    marts.clear(mart.table, months)
-    marts.clear(mart.rejects)
-    rows = union_all([fresh, untouched, other_rejects])
-    marts.append_split(rows, is_valid(), mart.table, mart.rejects)
+    parallel_map(marts.spark, patch, altered)
 
 
 def _with_ids(rows: DataFrame, marts: Layer, mart: Mart) -> DataFrame:
     """Give the rows without an id one that neither the mart nor its rejects ever used."""
-    last_id = max(marts.last_id(mart.table), marts.last_id(mart.rejects))
+    last_id = max(map(marts.last_id, mart.destinations))
     new = with_new_ids(rows.where(F.isnull("id")), "id", mart.key, last_id)
     return union_all([rows.where(F.isnotnull("id")), new])

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.defaults import LOAD_DATE, RUN_DATE
+from tallyloom.defaults import LOAD_DATE, RUN_DATE, moment_of_run
 from tallyloom.marts.craftsman_report import CRAFTSMAN_MART
 from tallyloom.marts.customer_report import CUSTOMER_MART
 from tallyloom.marts.delta import delta_rows
@@ -28,19 +28,21 @@ from tallyloom.storage.scratch import new_folder
 
 
 def customer_report_full_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Build the monthly customer report from all orders, and return it."""
     marts = Layer(spark, output_dir or new_folder(spark))
+    run_date = moment_of_run(run_date, RUN_DATE, output_dir)
     rebuild(marts, CUSTOMER_MART, Star.read(spark, data_dir), run_date)
     return marts.read(CUSTOMER_REPORT)
 
 
 def craftsman_report_full_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Build the monthly craftsman report from all orders, and return it."""
     marts = Layer(spark, output_dir or new_folder(spark))
+    run_date = moment_of_run(run_date, RUN_DATE, output_dir)
     rebuild(marts, CRAFTSMAN_MART, Star.read(spark, data_dir), run_date)
     return marts.read(CRAFTSMAN_MART.table).drop("id")
 

@@ -14,17 +14,19 @@ from datetime import date
 from tallyloom.concurrency import in_parallel
 from tallyloom.functions.dates import periods_between
 from tallyloom.marts.delta import Delta, affected_owners
-from tallyloom.marts.load_dates import (
-    LoadDateRule,
-    append_load_dates,
-    last_load_date,
-    newest_dimension_day,
-)
+from tallyloom.marts.load_dates import append_load_dates, last_load_date, next_load_date
 from tallyloom.marts.mart import Mart
-from tallyloom.marts.publish import ACTIONS, replace_rows, update_owners, write_all
+from tallyloom.marts.publish import (
+    ACTIONS,
+    record_first_rows,
+    replace_rows,
+    update_owners,
+    write_all,
+)
 from tallyloom.operators.constraints import require_unique
 from tallyloom.sources.star import Star
 from tallyloom.storage.layer import Layer
+from tallyloom.storage.months import in_months
 from tallyloom.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -42,29 +44,23 @@ class Refresh:
     rows: dict[str, int]
 
 
-def refresh(
-    marts: Layer, mart: Mart, star: Star, run_date: date, rule: LoadDateRule = newest_dimension_day
-) -> Refresh:
+def refresh(marts: Layer, mart: Mart, star: Star, run_date: date) -> Refresh:
     """Bring the mart up to date and record the load date. A missing mart is built in full."""
-    summary = refresh_rows(marts, mart, star, run_date, rule)
+    summary = refresh_rows(marts, mart, star, run_date)
     marts.properties[f"last_refresh_of_{mart.table.name}"] = asdict(summary)
     append_load_dates(marts, mart.load_dates, summary.load_date_written)
     log.info("refreshed %s", summary)
     return summary
 
 
-def rebuild(
-    marts: Layer, mart: Mart, star: Star, run_date: date, rule: LoadDateRule = newest_dimension_day
-) -> Refresh:
+def rebuild(marts: Layer, mart: Mart, star: Star, run_date: date) -> Refresh:
     """Start over from an empty mart and no load date. Readers see the old mart until it is done."""
     for table in mart.tables:
         marts.create(table)
-    return refresh(marts, mart, star, run_date, rule)
+    return refresh(marts, mart, star, run_date)
 
 
-def refresh_rows(
-    marts: Layer, mart: Mart, star: Star, run_date: date, rule: LoadDateRule = newest_dimension_day
-) -> Refresh:
+def refresh_rows(marts: Layer, mart: Mart, star: Star, run_date: date) -> Refresh:
     """The first half of a refresh: publish the mart and choose, but not store, the load date."""
     marts.create_if_missing(*mart.tables)
     since = last_load_date(marts, mart.load_dates)
@@ -74,13 +70,15 @@ def refresh_rows(
         delta, owners, rows = _update(marts, mart, star, since)
     marts.commit()
     rows = dict.fromkeys(ACTIONS, 0) | rows
-    return Refresh(mart.table.name, since, delta.orders, owners, rule(delta, since, run_date), rows)
+    following = next_load_date(star, delta, since, run_date)
+    return Refresh(mart.table.name, since, delta.orders, owners, following, rows)
 
 
 def backfill(marts: Layer, mart: Mart, star: Star, first: str, last: str) -> dict[str, int]:
     """Recompute the YYYY-MM months from `first` to `last`. Other months and the load date stay."""
     months = periods_between(first, last)
-    recomputed = mart.rows(star.created_between(months[0], months[-1]), history=star)
+    needed = star if mart.needs_history else star.created_between(months[0], months[-1])
+    recomputed = mart.rows(needed).where(in_months(mart.table, months))
     marts.create_if_missing(*mart.tables)
     rows = replace_rows(marts, mart, mart.stored_rows(marts, months), recomputed)
     marts.commit()
@@ -91,8 +89,9 @@ def backfill(marts: Layer, mart: Mart, star: Star, first: str, last: str) -> dic
 def _build(marts: Layer, mart: Mart, star: Star) -> tuple[Delta, int, dict[str, int]]:
     written = write_all(marts, mart, star)
     rows = written.read()
-    _, owners = in_parallel(
+    *_, owners = in_parallel(
         marts.spark,
+        lambda: record_first_rows(marts, mart, rows),
         lambda: require_unique(rows, ["id"], mart.table.name),
         lambda: rows.select(mart.owner.id).distinct().count(),
     )

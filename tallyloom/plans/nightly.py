@@ -9,12 +9,12 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tallyloom.marts.customer_report import CUSTOMER_MART
-from tallyloom.marts.load_dates import rule_for
-from tallyloom.marts.mart import Mart
+from tallyloom.marts.mart import Mart, mart_views
 from tallyloom.marts.refresh import Refresh, refresh
 from tallyloom.sources.star import Star
+from tallyloom.sources.tables import Locations
 from tallyloom.storage.layer import Layer
-from tallyloom.warehouse.load import Load, load_warehouse
+from tallyloom.warehouse.load import WAREHOUSE_NAMESPACE, Load, load_warehouse
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class NightlyRun:
 
 def run_nightly(
     spark: SparkSession,
-    source_dir: str,
+    source_tables: Locations,
     warehouse_dir: str,
     mart_dir: str,
     run_time: datetime,
@@ -40,20 +40,26 @@ def run_nightly(
     initial_dir: str | None = None,
     changed_only: bool = False,
     reports: Sequence[Mart] = (CUSTOMER_MART,),
+    publish: bool = False,
 ) -> NightlyRun:
     """Load the warehouse, then refresh the `reports` from what the load published.
 
-    Wherever a run stops, calling it again with the same arguments completes it.
+    Wherever a run stops, calling it again with the same arguments completes it. With `publish`,
+    SQL users find the results in the namespaces `dwh` and `marts` from now on.
     """
     load = load_warehouse(
         spark,
-        source_dir,
+        source_tables,
         warehouse_dir,
         run_time,
         initial_dir=initial_dir,
         changed_only=changed_only,
+        namespace=WAREHOUSE_NAMESPACE if publish else None,
     )
     star, marts = Star.of(load.warehouse), Layer(spark, mart_dir)
-    rule = rule_for(changed_only)
-    refreshes = [refresh(marts, mart, star, run_time.date(), rule) for mart in reports]
+    if publish:
+        for mart in reports:
+            marts.create_if_missing(*mart.tables)
+            marts.publish(mart_views(mart))
+    refreshes = [refresh(marts, mart, star, run_time.date()) for mart in reports]
     return NightlyRun(load, marts, refreshes)

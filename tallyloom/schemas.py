@@ -11,7 +11,8 @@ class Table:
     """A table's name, its columns with their Spark types, and what its rows must satisfy.
 
     A `monthly` table is stored by report period, the month in which an order was created, and
-    must require the column that tells it.
+    must require the column that tells it. The files of a table are sorted by the id that it is
+    `clustered_by`, so that a search for a few ids skips most of them.
     """
 
     name: str
@@ -19,6 +20,7 @@ class Table:
     primary_key: str | None = None
     required: Sequence[str] = ()
     monthly: bool = False
+    clustered_by: str | None = None
 
 
 def ddl(columns: dict[str, str]) -> str:
@@ -112,6 +114,11 @@ F_ORDER = Table(
 REMOVED_DUPLICATES = Table(
     "removed_duplicates", {"table_name": "string"} | _ids("removed", "kept") | _STAMP
 )
+_CUSTOMER_KEY = {"customer_name": "string", "customer_email": "string"}
+MERGED_ACCOUNTS = Table("merged_accounts", _ids("removed", "kept") | _CUSTOMER_KEY)
+ERASURE_REQUESTS = Table("erasure_requests", _CUSTOMER_KEY)
+ERASED_CUSTOMERS = Table("erased_customers", _ids("customer"))
+SUPPRESSED_KEYS = Table("suppressed_keys", {"key_digest": "binary"})
 
 # Marts
 
@@ -184,12 +191,19 @@ CUSTOMER_SKETCHES = Table(
 
 # What the streaming jobs keep
 
-RECEIVED_ORDERS = Table("received_orders", EXT_PRODUCTS_ORDERS.columns)
-RECEIVED_CUSTOMERS = Table("received_customers", EXT_CUSTOMERS.columns)
+_DIGEST = {"row_digest": "binary"}
+STREAMED_SOURCE_ROWS, STREAMED_NULL_KEY_ROWS = (
+    Table(f"streamed_{name}", table.columns | _DIGEST, None, ("order_created_date",), monthly=True)
+    for name, table in (("source_rows", STAGED_SOURCE_ROWS), ("null_key_rows", NULL_KEY_ROWS))
+)
+RECEIVED_ORDERS, RECEIVED_CUSTOMERS = (
+    Table(f"received_{name}", table.columns | _DIGEST, clustered_by="customer_id")
+    for name, table in (("orders", EXT_PRODUCTS_ORDERS), ("customers", EXT_CUSTOMERS))
+)
 STREAMED_ORDER_STATES = Table(
     "streamed_order_states", _RESOLUTION, required=("order_created_date",), monthly=True
 )
-STREAMED_FACT = Table("streamed_fact", _FACT)
+STREAMED_FACT = Table("streamed_fact", _FACT, clustered_by="customer_id")
 LOAD_ACTIVITY = Table(
     "load_activity",
     {

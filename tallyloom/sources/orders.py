@@ -14,7 +14,7 @@ from tallyloom.entities import DIMENSION_KEY_COLUMNS, ENTITIES, ORDER, SOURCE_OR
 from tallyloom.functions.columns import all_present, null_names
 from tallyloom.operators.joins import lookup, union_all
 from tallyloom.schemas import SOURCE_ROW, Table
-from tallyloom.sources.tables import check_tables, read_table
+from tallyloom.sources.tables import Locations, check_tables, read_table
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ ORDER_COLUMNS = (*(entity.id for entity in ENTITIES), *SOURCE_ORDER_KEY, *ORDER.
 
 
 def completed_orders(
-    spark: SparkSession, folder: str, source: Source, columns: Sequence[str] = ALL_COLUMNS
+    spark: SparkSession, locations: Locations, source: Source, columns: Sequence[str] = ALL_COLUMNS
 ) -> DataFrame:
     """A source's orders joined to their partners: `source`, the `columns`, and `copies`.
 
@@ -74,10 +74,10 @@ def completed_orders(
     Partner rows that agree in the `columns` are joined once and counted in `copies`, or the orders
     of a large customer would multiply with the copies of their row.
     """
-    rows, copies = read_table(spark, folder, source.orders), F.lit(1).cast("bigint")
+    rows, copies = read_table(spark, locations, source.orders), F.lit(1).cast("bigint")
     for partner in source.partners:
         needed = [name for name in partner.table.columns if name in (*partner.on, *columns)]
-        distinct = read_table(spark, folder, partner.table).groupBy(*needed)
+        distinct = read_table(spark, locations, partner.table).groupBy(*needed)
         counted = distinct.agg(F.count("*").alias(f"{partner.supplies}_copies"))
         rows = lookup(rows, counted, partner.on)
         copies *= F.col(f"{partner.supplies}_copies")
@@ -86,7 +86,7 @@ def completed_orders(
 
 def read_source_rows(
     spark: SparkSession,
-    folder: str,
+    locations: Locations,
     sources: Sequence[Source] = SOURCES,
     columns: Sequence[str] = ALL_COLUMNS,
 ) -> DataFrame:
@@ -98,8 +98,8 @@ def read_source_rows(
     tables = [table for source in sources for table in source.tables]
     _, rows = in_parallel(
         spark,
-        lambda: check_tables(spark, folder, tables),
-        lambda: union_all(completed_orders(spark, folder, source, columns) for source in sources),
+        lambda: check_tables(spark, locations, tables),
+        lambda: union_all(completed_orders(spark, locations, one, columns) for one in sources),
     )
     return rows.drop("copies")
 

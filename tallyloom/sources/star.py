@@ -14,17 +14,27 @@ from tallyloom.operators.joins import lookup_id
 from tallyloom.schemas import REMOVED_DUPLICATES
 from tallyloom.storage.layer import Layer
 
+# The properties of the warehouse that hold a load's summary, halfway and at its end.
+UNFINISHED = "unfinished_load"
+FINISHED = "last_load"
+
 # Narrowest rows first, so that long product descriptions pass through no later join's shuffle.
 _JOIN_ORDER = (CRAFTSMAN, CUSTOMER, PRODUCT)
 
 
 @dataclass(frozen=True)
 class Star:
-    """One consistent state of the four tables. `removed` logs rows that repairs took out."""
+    """One consistent state of the four tables.
+
+    `removed` logs the rows that repairs and merges took out. A star is `half_loaded` if a load has
+    yet to publish its orders, and `changed_only` if the last load stamped only what differed.
+    """
 
     fact: DataFrame
     dimensions: dict[Entity, DataFrame]
     removed: DataFrame | None = None
+    half_loaded: bool = False
+    changed_only: bool = False
 
     @classmethod
     def of(cls, warehouse: Layer) -> Star:
@@ -33,6 +43,8 @@ class Star:
             warehouse.read(ORDER.table),
             {dimension: warehouse.read(dimension.table) for dimension in DIMENSIONS},
             warehouse.read(REMOVED_DUPLICATES) if warehouse.holds(REMOVED_DUPLICATES) else None,
+            half_loaded=UNFINISHED in warehouse.properties,
+            changed_only=warehouse.properties.get(FINISHED, {}).get("changed_only", False),
         )
 
     @classmethod

@@ -17,7 +17,7 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in the state would take a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A resumed stream can then reuse the compiled code and the Python workers of its last run.
+    # A resumed stream can then reuse the compiled code of its last run.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

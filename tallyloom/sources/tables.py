@@ -1,14 +1,18 @@
-"""Plain Parquet tables, `<folder>/<name>.parquet`, read with their declared schemas."""
+"""Given tables, as Parquet files or in the catalog, read with their declared schemas."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.concurrency import parallel_map
 from tallyloom.schemas import Table, ddl
 
+# A folder that holds each table as `<name>.parquet`, or for each table's name its own location:
+# a path, which has a slash in it, or else the name of a table in the session's catalog.
+Locations = str | Mapping[str, str]
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -19,12 +23,15 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, locations: Locations, table: Table) -> DataFrame:
     """The table's declared columns. Jobs that write what they read call `check_tables` too."""
-    return spark.read.schema(ddl(table.columns)).parquet(table_path(folder, table))
+    location = _location(locations, table)
+    if "/" in location:
+        return spark.read.schema(ddl(table.columns)).parquet(location)
+    return spark.table(location).select(*table.columns)
 
 
-def check_tables(spark: SparkSession, folder: str, tables: Iterable[Table]) -> None:
+def check_tables(spark: SparkSession, locations: Locations, tables: Iterable[Table]) -> None:
     """Raise unless each stored table has every declared column with its declared type.
 
     A declared schema alone would read a missing column as nulls, and a load would then overwrite
@@ -32,7 +39,9 @@ def check_tables(spark: SparkSession, folder: str, tables: Iterable[Table]) -> N
     """
 
     def check(table: Table) -> None:
-        require_columns(dict(spark.read.parquet(table_path(folder, table)).dtypes), table, folder)
+        location = _location(locations, table)
+        stored = spark.read.parquet(location) if "/" in location else spark.table(location)
+        require_columns(dict(stored.dtypes), table, location)
 
     parallel_map(spark, check, tables)
 
@@ -51,3 +60,11 @@ def require_columns(found: dict[str, str], table: Table, where: str) -> None:
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, in a form that lets the optimiser drop the joins and unions it takes part in."""
     return spark.createDataFrame([], ddl(table.columns)).limit(0)
+
+
+def _location(locations: Locations, table: Table) -> str:
+    if isinstance(locations, str):
+        return table_path(locations, table)
+    if table.name not in locations:
+        raise ValueError(f"no path or table name is given for {table.name}")
+    return locations[table.name]

@@ -6,8 +6,6 @@ import json
 from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import SparkSession
-
 from tallyloom.schemas import Table
 from tallyloom.storage.files import Files
 
@@ -18,11 +16,13 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass
 class Manifest:
-    """The content of one commit. Its mappings are by table name, and `folders` then by month."""
+    """The content of one commit. Mappings are by table or view name, `folders` then by month."""
 
     definitions: dict[str, Table] = field(default_factory=dict)
     folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
     last_ids: dict[str, int] = field(default_factory=dict)
+    patch_rows: dict[str, int] = field(default_factory=dict)
+    views: dict[str, Table] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
     initial: str | None = None
 
@@ -35,9 +35,9 @@ class Manifest:
 class Commits:
     """The commits under a layer's root, numbered from 1 without gaps. Version 0 is empty."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, files: Files, root: str):
+        self._files = files
         self._root = root
-        self._files = Files(spark, root)
 
     def latest_version(self) -> int:
         """Found by bisection, since a stream leaves too many commits to list them every time."""
@@ -55,8 +55,9 @@ class Commits:
         if version == 0:
             return Manifest()
         stored = json.loads(self._files.read_text(self._path(version)))
-        definitions = {name: Table(**table) for name, table in stored.pop("definitions").items()}
-        return Manifest(definitions, **stored)
+        for part in ("definitions", "views"):
+            stored[part] = {name: Table(**table) for name, table in stored.get(part, {}).items()}
+        return Manifest(**stored)
 
     def write(self, version: int, manifest: Manifest) -> None:
         """Commit under a number that must still be free."""

@@ -9,6 +9,10 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def unused_name(stem: str) -> str:
+    return f"{stem}_{uuid.uuid4().hex}"
+
+
 def unused_path(parent: str) -> str:
     return f"{parent.rstrip('/')}/tallyloom-{uuid.uuid4().hex}"
 
@@ -20,10 +24,23 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(root).getFileSystem(settings)
+        self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The absolute paths that match a pattern with wildcards."""
+        return [found.getPath().toString() for found in self._fs.globStatus(self._path(pattern))]
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, so that it means the same to every session."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -47,12 +64,24 @@ class Files:
             self._fs.delete(draft, False)
             raise FileExistsError(path)
 
+    def make_folder(self, path: str) -> None:
+        """Make a new folder, and remember that this object may remove it."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self._fs.mkdirs(self._path(path))
+        self._made.add(path)
+
+    def remove_if_own(self, path: str) -> None:
+        """Remove a folder that this object made, or one inside it. Any other is left alone."""
+        if any(f"{path}/".startswith(f"{made}/") for made in self._made):
+            self._fs.delete(self._path(path), True)
+
     @contextmanager
     def own_folder(self, parent: str) -> Iterator[str]:
         """Make a new folder under `parent`, and remove that folder alone when the block ends."""
         path = unused_path(parent)
-        self._fs.mkdirs(self._path(path))
+        self.make_folder(path)
         try:
             yield path
         finally:
-            self._fs.delete(self._path(path), True)
+            self.remove_if_own(path)

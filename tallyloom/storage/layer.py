@@ -7,8 +7,8 @@ up each table, and creating that file is the commit::
     <root>/data/write=w3f9.../dataset=d_customer/month=all/part-*.parquet
     <root>/data/write=wa01.../dataset=f_order/month=2024-11/part-*.parquet
 
-A job that dies before it commits has changed nothing, and a monthly table keeps the folders of
-the months that a job did not touch.
+A job that dies before it commits has changed nothing. A monthly table keeps the folders of the
+months that a job did not touch, and a job that changes only a few rows can `patch` them.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,12 @@ from tallyloom.schemas import Table, ddl
 from tallyloom.sources.tables import empty_table, read_table, require_columns, table_path
 from tallyloom.storage.commits import Commits
 from tallyloom.storage.files import Files
-from tallyloom.storage.months import WHOLE_TABLE, grouped_by_month, in_months
+from tallyloom.storage.months import WHOLE_TABLE, grouped_by_month, in_months, month_of
+from tallyloom.storage.patches import patch_table, patched, patched_sql
+from tallyloom.storage.views import files_sql, replace_view
 from tallyloom.storage.writer import partition_folder, write_tables
 
-# The appends to one month are rewritten as a single folder once there are more than this many.
+# Once a month has more folders than this, its small ones are merged.
 MAX_APPENDS = 64
 
 
@@ -52,7 +55,8 @@ class Layer:
     def __init__(self, spark: SparkSession, root: str, initial: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commits = Commits(spark, self.root)
+        self._files = Files(spark, self.root)
+        self._commits = Commits(self._files, self.root)
         self.version = self._commits.latest_version()
         self._manifest = self._commits.read(self.version)
         self._manifest.initial = initial or self._manifest.initial
@@ -68,6 +72,11 @@ class Layer:
         """Notes of the jobs, such as how far they got, committed together with the tables."""
         return self._manifest.properties
 
+    @property
+    def tables(self) -> list[Table]:
+        """Every table that was written to this layer."""
+        return list(self._manifest.definitions.values())
+
     def holds(self, table: Table) -> bool:
         """Whether the table was written to this layer, as opposed to given or missing."""
         return table.name in self._manifest.definitions
@@ -79,14 +88,18 @@ class Layer:
 
     def is_empty(self, table: Table) -> bool:
         """Whether the layer holds the table without any rows. Reads no data."""
-        return self.holds(table) and not self.folders(table)
+        return self.holds(table) and not self.folders(table) and not self.patch_rows(table)
+
+    def patch_rows(self, table: Table) -> int:
+        """How many rows were patched since the table was last written whole or folded."""
+        return self._manifest.patch_rows.get(table.name, 0)
 
     def definition(self, table: Table) -> Table:
         """The table's columns and constraints as they were stored."""
         return self._manifest.definitions[table.name]
 
     def folders(self, table: Table, months: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders that make up the table, or some months of it, for any reader."""
+        """The Parquet folders of the table, or of some months of it, without its patches."""
         return [
             self._path(folder)
             for month, folders in sorted(self._manifest.folders[table.name].items())
@@ -103,7 +116,13 @@ class Layer:
             given = read_table(self.spark, self.initial, table)
             return given if months is None else given.where(in_months(table, months))
         require_columns(self.definition(table).columns, table, self.root)
-        return self._read_folders(table, self.folders(table, months))
+        rows = self._read_folders(table, self.folders(table, months))
+        if not self.patch_rows(table):
+            return rows
+        patches = self.read(patch_table(table))
+        if months is not None:
+            patches = patches.where(in_months(table, months))
+        return patched(table, rows, patches, self.patch_rows(table))
 
     def last_id(self, table: Table) -> int:
         """The highest id ever written or reserved, so that no id is given out twice."""
@@ -127,7 +146,10 @@ class Layer:
     def clear(self, table: Table, months: Collection[str] | None = None) -> None:
         """Take all rows, or those of some months, out of the table. Their files stay."""
         kept = {}
-        if months is not None:
+        if months is None:
+            self._forget_patches(table)
+        else:
+            self.fold_patches(table)
             stored = self._manifest.folders[table.name]
             kept = {month: stored[month] for month in stored if month not in months}
         self._manifest.definitions[table.name] = table
@@ -173,10 +195,53 @@ class Layer:
         columns = table.columns | otherwise.columns
         return self._write(routed, [table, otherwise], columns, metrics or {})
 
+    def patch(self, table: Table, rows: DataFrame, deleted: Column | None = None) -> None:
+        """Insert or replace rows by their primary key, or remove those that are `deleted`.
+
+        Only these rows are written. The layer must hold the table, and a row stays in its month.
+        """
+        earlier, patches = self.patch_rows(table), patch_table(self.definition(table))
+        marks = {
+            "patch": F.lit(earlier).cast("bigint"),
+            "deleted": F.lit(False) if deleted is None else deleted,
+        }
+        written = self.append(patches, rows.withColumns(marks))
+        self._manifest.patch_rows[table.name] = earlier + written.row_counts[patches]
+        self.reserve_ids(table, self.last_id(patches))
+
+    def fold_patches(self, table: Table) -> int:
+        """Rewrite the patched months, so that reading is a plain scan again. Returns the rows."""
+        folded = self.patch_rows(table)
+        if folded:
+            found = self.read(patch_table(table)).select(F.collect_set(month_of(table)))
+            months = found.first()[0]
+            rows = self.read(table, months)
+            self._forget_patches(table)
+            self.overwrite(table, rows, months)
+        return folded
+
+    def publish(self, views: Mapping[str, Table]) -> None:
+        """Show tables to SQL users as `<namespace>.<view>`, from the next commit on."""
+        self._manifest.views |= views
+
     def commit(self) -> None:
-        """Publish everything written since the last commit."""
+        """Publish everything written since the last commit, and point the views at it."""
         self._commits.write(self.version + 1, self._manifest)
         self.version += 1
+        for name, table in self._manifest.views.items():
+            replace_view(self.spark, name, self._sql(table))
+
+    def discard_unused(self) -> list[str]:
+        """Of the folders that no table uses now, remove those that this very object wrote.
+
+        Returns the others, which earlier commits or jobs that never committed have left.
+        """
+        data, used = self._files.absolute(self._path("")), self._manifest.all_folders()
+        found = {path.removeprefix(f"{data}/") for path in self._files.matching(f"{data}/*/*/*")}
+        unused = [self._path(folder) for folder in sorted(found - used)]
+        for folder in unused:
+            self._files.remove_if_own(folder)
+        return list(filter(self._files.exists, unused))
 
     def superseded_folders(self, keep_commits: int = 1) -> list[str]:
         """Folders that earlier commits used and none of the last `keep_commits` does.
@@ -200,6 +265,7 @@ class Layer:
         metrics: Mapping[str, Column],
     ) -> Written:
         write = f"write=w{uuid.uuid4().hex}"
+        self._files.make_folder(self._path(write))
         statistics, values = write_tables(rows, tables, list(columns), self._path(write), metrics)
 
         self.create_if_missing(*tables)
@@ -219,9 +285,31 @@ class Layer:
         return [self._path(folder) for folder in added.values()]
 
     def _compact(self, table: Table) -> None:
-        stored = self._manifest.folders[table.name]
-        if crowded := [month for month in stored if len(stored[month]) > MAX_APPENDS]:
-            self.overwrite(table, self.read(table, crowded), crowded)
+        for folders in list(self._manifest.folders[table.name].values()):
+            if len(folders) <= MAX_APPENDS:
+                continue
+            small = _worth_merging({name: self._files.size(self._path(name)) for name in folders})
+            if small:
+                folders[:] = [folder for folder in folders if folder not in small]
+                self.append(table, self._read_folders(table, list(map(self._path, small))))
+
+    def _forget_patches(self, table: Table) -> None:
+        manifest = self._manifest
+        manifest.patch_rows.pop(table.name, None)
+        for by_name in (manifest.definitions, manifest.folders, manifest.last_ids):
+            by_name.pop(patch_table(table).name, None)
+
+    def _sql(self, table: Table) -> str:
+        """What `read` gives now, as the text of a view."""
+        if not self.holds(table):
+            path = table_path(self.initial, table)
+            return files_sql(table, Files(self.spark, path).absolute(path))
+        data = self._path("")
+        choices = ",".join(folder.removeprefix(data) for folder in self.folders(table))
+        base = files_sql(table, f"{self._files.absolute(data)}/{{{choices}}}" if choices else None)
+        if not self.patch_rows(table):
+            return base
+        return patched_sql(table, base, self._sql(patch_table(table)))
 
     def _read_folders(self, table: Table, paths: list[str]) -> DataFrame:
         """Folders never change, so a frame over them, with its file listing, can be used again."""
@@ -239,3 +327,14 @@ class Layer:
 
     def _path(self, folder: str) -> str:
         return f"{self.root}/data/{folder}"
+
+
+def _worth_merging(sizes: Mapping[str, int]) -> list[str]:
+    """The most folders, from the smallest up, of which none is larger than the others together.
+
+    A row is thus only rewritten into a folder at least twice as large, so only log n times.
+    """
+    folders = sorted(sizes, key=sizes.get)
+    totals = accumulate(sizes[folder] for folder in folders)
+    counts = [n + 1 for n, total in enumerate(totals) if 2 * sizes[folders[n]] <= total]
+    return folders[: max(counts, default=0)]

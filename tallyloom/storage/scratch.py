@@ -60,8 +60,11 @@ def materialize(
 
 
 def materialize_observed(
-    rows: DataFrame, metrics: Mapping[str, Column], folder: str | None = None
+    rows: DataFrame,
+    metrics: Mapping[str, Column],
+    folder: str | None = None,
+    spark: SparkSession | None = None,
 ) -> tuple[DataFrame, dict]:
     """Materialize rows and return them with the values of the aggregates in `metrics`."""
     rows, observation = observed(rows, metrics)
-    return materialize(rows, folder), observation.get
+    return materialize(rows, folder, spark), observation.get

@@ -28,17 +28,20 @@ def write_tables(
 ) -> tuple[dict[Table, dict], dict]:
     """Write the `columns` of each row to the one of `tables` that its `dataset` column names.
 
-    Returns each table's `rows`, `months` and `last_id`, as far as they apply, and the values of
-    `metrics`. All are taken during the write. Raises if a row lacks a required value.
+    `path` is an empty folder. Returns each table's `rows`, `months` and `last_id`, as far as they
+    apply, and the values of `metrics`. All are taken during the write. Raises if a row lacks a
+    required value.
     """
     belongs = {table: F.col("dataset") == table.name for table in tables}
     month = F.coalesce(*(F.when(belongs[table], month_of(table)) for table in tables))
     checks = {table.name: _statistics(table, belongs[table]) for table in tables}
     rows, observation = observed(rows.withColumn("month", month), {**checks, **metrics})
+    partitions = ["dataset", "month"]
+    if tables[0].clustered_by:
+        rows = rows.sortWithinPartitions(*partitions, tables[0].clustered_by)
 
     if len(tables) > 1 or tables[0].monthly:
-        partitions = ["dataset", "month"]
-        rows.selectExpr(*columns, *partitions).write.parquet(path, partitionBy=partitions)
+        rows.selectExpr(*columns, *partitions).write.parquet(path, "append", partitionBy=partitions)
     else:
         # Named outright, a single folder needs no sort by partition.
         rows.selectExpr(*columns).write.parquet(partition_folder(path, tables[0], WHOLE_TABLE))

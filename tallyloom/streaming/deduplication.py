@@ -1,31 +1,24 @@
-"""Passing on each distinct row of a stream once, however far apart its copies arrive."""
+"""Passing on each distinct row of a stream once, however far apart its copies arrive.
 
-from __future__ import annotations
+The stream keeps no state for this. Rows are stored with a digest, and a batch looks for its own
+digests in just that part of the stored table where a copy could be.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row once. The state holds a 32-byte digest per row, not its texts."""
-    digested = stream.withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
-    return thinned(digested, "_digest").dropDuplicates(["_digest"]).drop("_digest")
 
+from tallyloom.functions.columns import digest
+from tallyloom.operators.joins import broadcast_if_few
 
-def thinned(rows: DataFrame, key: str) -> DataFrame:
-    """One row per `key` out of every few thousand neighbouring rows, without a shuffle.
 
-    On a stream, `dropDuplicates` shuffles every copy to the task that holds its state. A source
-    that sends one row millions of times would leave all other tasks waiting for that one.
-    """
+def digested(batch: DataFrame) -> DataFrame:
+    """The distinct rows with their `row_digest`. Each task drops its copies before the shuffle."""
+    return batch.distinct().withColumn("row_digest", digest(batch.columns))
 
-    # Defined in here, the function is sent by value and executors need not have this package.
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
-    return rows.mapInArrow(first_of_each, rows.schema)
+def unseen(rows: DataFrame, row_count: int, stored: DataFrame) -> DataFrame:
+    """The digested rows that `stored` lacks. A small batch does not shuffle the stored ones."""
+    wanted = broadcast_if_few(rows.select("row_digest"), row_count)
+    seen = stored.select("row_digest").join(wanted, "row_digest", "left_semi")
+    return rows.join(broadcast_if_few(seen, row_count), "row_digest", "left_anti")

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.entities import DIMENSIONS
 from tallyloom.marts.mart import Mart
-from tallyloom.marts.publish import update_owners, write_all
+from tallyloom.marts.publish import record_first_rows, update_owners, write_all
 from tallyloom.operators.joins import broadcast_if_few
 from tallyloom.schemas import STREAMED_FACT
 from tallyloom.sources.star import Star
+from tallyloom.storage.clustering import skipping_filter
 from tallyloom.storage.layer import Layer
 from tallyloom.streaming.sink import Sink
 
@@ -19,7 +20,7 @@ def maintain_mart(fact_rows: DataFrame, sink: Sink, mart: Mart) -> StreamingQuer
     """Recompute the owners of each batch's orders, with the warehouse in the sink's `initial`.
 
     Every streamed row is a new order. A median or a favourite cannot be updated from the batch
-    alone, so the orders are kept next to the mart and committed together with it.
+    alone, so the orders are kept next to the mart, sorted by customer, and committed with it.
     """
 
     def apply(marts: Layer, batch: DataFrame) -> None:
@@ -28,9 +29,10 @@ def maintain_mart(fact_rows: DataFrame, sink: Sink, mart: Mart) -> StreamingQuer
         warehouse = Layer(marts.spark, marts.initial)
         star = Star(marts.read(STREAMED_FACT), {d: warehouse.read(d.table) for d in DIMENSIONS})
         if mart.is_empty(marts):
-            write_all(marts, mart, star)
+            record_first_rows(marts, mart, write_all(marts, mart, star).read())
         else:
             ids = new.read().select(mart.owner.id).distinct()
+            star = star.with_fact(star.fact.where(skipping_filter(ids, mart.owner.id)))
             update_owners(marts, mart, star, broadcast_if_few(ids, new.row_counts[STREAMED_FACT]))
 
     return sink.start(mart.table.name, fact_rows, apply)

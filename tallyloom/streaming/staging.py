@@ -8,25 +8,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.operators.joins import lookup_id, union_all
 from tallyloom.schemas import (
-    NULL_KEY_ROWS,
     RECEIVED_CUSTOMERS,
     RECEIVED_ORDERS,
     STAGED_SOURCE_ROWS,
+    STREAMED_NULL_KEY_ROWS,
+    STREAMED_SOURCE_ROWS,
 )
 from tallyloom.sources.orders import EXTERNAL, has_complete_keys, with_null_columns
+from tallyloom.storage.clustering import skipping_filter
 from tallyloom.storage.layer import Layer
-from tallyloom.streaming.deduplication import first_copies
+from tallyloom.storage.months import grouped_by_month, order_months
+from tallyloom.storage.scratch import materialize_observed, scratch_folder
+from tallyloom.streaming.deduplication import digested, unseen
 from tallyloom.streaming.sink import Sink
 
 
 def stage_source(rows: DataFrame, sink: Sink, source: str) -> StreamingQuery:
-    """Append new 19-column rows to the staging table, or to quarantine if a key holds a null."""
-    labelled = with_null_columns(first_copies(rows)).withColumn("source", F.lit(source))
+    """Append new 19-column rows to the staging table, or to quarantine if a key holds a null.
+
+    A copy has its original's creation date, so a batch reads only its own months of both.
+    """
+    tables = (STREAMED_SOURCE_ROWS, STREAMED_NULL_KEY_ROWS)
+    metrics = {"rows": F.count("*"), "months": order_months(F.lit(True))}
 
     def apply(staging: Layer, batch: DataFrame) -> None:
-        staging.append_split(batch, has_complete_keys(), STAGED_SOURCE_ROWS, NULL_KEY_ROWS)
+        staging.create_if_missing(*tables)
+        with scratch_folder(staging.spark) as scratch:
+            batch, found = materialize_observed(digested(batch), metrics, scratch, staging.spark)
+            stored = union_all(staging.read(table, found["months"]) for table in tables)
+            new = grouped_by_month(unseen(batch, found["rows"], stored), STREAMED_SOURCE_ROWS)
+            staging.append_split(with_null_columns(new), has_complete_keys(), *tables)
 
-    return sink.start(f"{source}_staging", labelled, apply)
+    return sink.start(f"{source}_staging", rows.withColumn("source", F.lit(source)), apply)
 
 
 def stage_external_orders(orders: DataFrame, customers: DataFrame, sink: Sink) -> StreamingQuery:
@@ -35,19 +48,29 @@ def stage_external_orders(orders: DataFrame, customers: DataFrame, sink: Sink) -
     A stream-to-stream join would keep all orders of a wholesale customer in one state partition
     for good. Here both sides are kept as tables and joined in batch, where a hot key is split: new
     orders meet all customers, earlier orders meet the new customers, and so every pair meets once.
+    Both tables are sorted by customer, and a batch reads the parts that hold its own.
     """
-    is_order = F.isnotnull("order_id")
+    is_order, tables = F.isnotnull("order_id"), (RECEIVED_ORDERS, RECEIVED_CUSTOMERS)
+    metrics = {"rows": F.count("*")}
 
     def apply(staging: Layer, batch: DataFrame) -> None:
-        staging.create_if_missing(RECEIVED_ORDERS)
-        earlier_orders = staging.read(RECEIVED_ORDERS)
-        new = staging.append_split(batch, is_order, RECEIVED_ORDERS, RECEIVED_CUSTOMERS)
+        staging.create_if_missing(*tables)
+        with scratch_folder(staging.spark) as scratch:
+            batch, found = materialize_observed(digested(batch), metrics, scratch, staging.spark)
+            in_batch = skipping_filter(batch, "customer_id")
+            earlier = {table: staging.read(table).where(in_batch) for table in tables}
+            rows = unseen(batch, found["rows"], union_all(earlier.values()))
+            new = staging.append_split(rows, is_order, *tables)
 
         new_orders = new.read().where(is_order).select(*RECEIVED_ORDERS.columns)
-        pairs = lookup_id(new_orders, staging.read(RECEIVED_CUSTOMERS), "customer_id")
+        pairs = _paired(new_orders, staging.read(RECEIVED_CUSTOMERS).where(in_batch))
         if new.row_counts[RECEIVED_CUSTOMERS]:
             new_customers = new.read().where(~is_order).select(*RECEIVED_CUSTOMERS.columns)
-            pairs = union_all([pairs, lookup_id(earlier_orders, new_customers, "customer_id")])
+            pairs = union_all([pairs, _paired(earlier[RECEIVED_ORDERS], new_customers)])
         staging.append(STAGED_SOURCE_ROWS, pairs.withColumn("source", F.lit(EXTERNAL.name)))
 
-    return sink.start("external_staging", first_copies(union_all([orders, customers])), apply)
+    return sink.start("external_staging", union_all([orders, customers]), apply)
+
+
+def _paired(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return lookup_id(orders.drop("row_digest"), customers.drop("row_digest"), "customer_id")

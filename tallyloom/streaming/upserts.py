@@ -30,6 +30,7 @@ def upsert_dimension(
     """Upsert a dimension from a stream of orders that carry its key and attributes.
 
     The stream's state holds the best version of each key so far, and that is what is upserted.
+    A batch writes only its own rows, as a patch.
     """
 
     def apply(warehouse: Layer, batch: DataFrame) -> None:
@@ -39,7 +40,7 @@ def upsert_dimension(
                 lambda: materialize(batch, scratch, warehouse.spark),
                 lambda: adopt_initial_tables(warehouse, [dimension]),
             )
-            upsert(warehouse, dimension, versions, clock())
+            upsert(warehouse, dimension, versions, clock(), sparse=True)
 
     best_so_far = current_versions(orders, dimension)
     return sink.start(f"{dimension.name}_upsert", best_so_far, apply, mode="update")

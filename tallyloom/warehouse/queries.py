@@ -1,7 +1,8 @@
 """Warehouse jobs as ready-made queries over one folder of source and warehouse tables.
 
 The tables in `data_dir` are never changed. Jobs publish to `output_dir`, by default a new folder
-under `spark.checkpoint.dir`, and the returned rows are read from what they published.
+under `spark.checkpoint.dir`, and the returned rows are read from what they published. A job that
+stamps rows in an `output_dir` must be given its `run_time`.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.defaults import RUN_TIME
+from tallyloom.defaults import RUN_TIME, moment_of_run
 from tallyloom.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT, Entity
 from tallyloom.operators.joins import union_all
 from tallyloom.schemas import STAGED_ORDERS, UNIFIED_SOURCE_ROWS
@@ -26,6 +27,8 @@ from tallyloom.warehouse.repair import repair_duplicates
 from tallyloom.warehouse.review import compare_states, loaded_people
 from tallyloom.warehouse.upsert import Upsert
 
+RunTime = datetime | None
+
 _ORDER_WITH_ATTRIBUTES = (
     "order_created_date",
     *ORDER.attributes,
@@ -35,30 +38,31 @@ _ORDER_WITH_ATTRIBUTES = (
 
 
 def warehouse_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: RunTime = None
 ) -> DataFrame:
     """The nightly load. Returns every order afterwards, with its dimensions' attributes."""
-    output_dir = output_dir or new_folder(spark)
+    output_dir, run_time = _destination(spark, output_dir, run_time)
     load = load_warehouse(spark, data_dir, output_dir, run_time, initial_dir=data_dir)
     prior_id = load.upserts[ORDER].prior_id.alias("prior_order_id")
     return _all_orders(load).select("order_id", prior_id, *_ORDER_WITH_ATTRIBUTES)
 
 
 def warehouse_first_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: RunTime = None
 ) -> DataFrame:
     """Build a warehouse from the sources alone. Returns its orders with ids and attributes."""
-    load = load_warehouse(spark, data_dir, output_dir or new_folder(spark), run_time)
+    output_dir, run_time = _destination(spark, output_dir, run_time)
+    load = load_warehouse(spark, data_dir, output_dir, run_time)
     return _all_orders(load).select(
         "order_id", "product_id", "craftsman_id", "customer_id", *_ORDER_WITH_ATTRIBUTES
     )
 
 
 def warehouse_changed_only_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: RunTime = None
 ) -> DataFrame:
     """A load that stamps only what differs. Returns each value that it overwrote."""
-    output_dir = output_dir or new_folder(spark)
+    output_dir, run_time = _destination(spark, output_dir, run_time)
     load = load_warehouse(
         spark, data_dir, output_dir, run_time, initial_dir=data_dir, changed_only=True
     )
@@ -66,10 +70,10 @@ def warehouse_changed_only_load(
 
 
 def external_source_onboarding(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: RunTime = None
 ) -> DataFrame:
     """Load only the acquired store. Returns its people, known or new, and the orders they gain."""
-    output_dir = output_dir or new_folder(spark)
+    output_dir, run_time = _destination(spark, output_dir, run_time)
     load = load_warehouse(
         spark, data_dir, output_dir, run_time, initial_dir=data_dir, sources=[EXTERNAL]
     )
@@ -77,13 +81,13 @@ def external_source_onboarding(
 
 
 def warehouse_load_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: RunTime = None
 ) -> DataFrame:
     """Rehearse a recovery: stop a load before the fact, restart it, then run it once more.
 
     Returns the counts of each table after the restart and after the repeat; they must agree.
     """
-    output_dir = output_dir or new_folder(spark)
+    output_dir, run_time = _destination(spark, output_dir, run_time)
     given = Layer(spark, data_dir)
     begin_load(Layer(spark, output_dir, data_dir), read_source_rows(spark, data_dir), run_time)
 
@@ -106,21 +110,21 @@ def unified_source_rows(
 
 
 def craftsman_dimension_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: RunTime = None
 ) -> DataFrame:
     """Upsert craftsmen by name and email. Returns the dimension, with each row's action."""
     return _dimension_upsert(spark, data_dir, output_dir, run_time, CRAFTSMAN)
 
 
 def product_dimension_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: RunTime = None
 ) -> DataFrame:
     """Upsert products by name, description and price. Returns the dimension, with actions."""
     return _dimension_upsert(spark, data_dir, output_dir, run_time, PRODUCT)
 
 
 def customer_dimension_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: RunTime = None
 ) -> DataFrame:
     """Upsert customers by name and email. Returns the dimension, with each row's action."""
     return _dimension_upsert(spark, data_dir, output_dir, run_time, CUSTOMER)
@@ -137,10 +141,11 @@ def order_key_resolution(
 
 
 def order_fact_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: RunTime = None
 ) -> DataFrame:
     """Upsert the orders whose keys the dimensions know. Returns the fact, with actions."""
-    warehouse = Layer(spark, output_dir or new_folder(spark), data_dir)
+    output_dir, run_time = _destination(spark, output_dir, run_time)
+    warehouse = Layer(spark, output_dir, data_dir)
     source_rows = read_source_rows(spark, data_dir, columns=ORDER_COLUMNS)
     return _with_actions(load_orders(warehouse, source_rows, run_time))
 
@@ -158,16 +163,24 @@ def source_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_duplicate_repair(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: RunTime = None
 ) -> DataFrame:
     """Collapse repeated natural keys. Returns the removed rows and where their orders went."""
-    return repair_duplicates(Layer(spark, output_dir or new_folder(spark), data_dir), run_time)
+    output_dir, run_time = _destination(spark, output_dir, run_time)
+    return repair_duplicates(Layer(spark, output_dir, data_dir), run_time)
+
+
+def _destination(
+    spark: SparkSession, output_dir: str | None, run_time: RunTime
+) -> tuple[str, datetime]:
+    return output_dir or new_folder(spark), moment_of_run(run_time, RUN_TIME, output_dir)
 
 
 def _dimension_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime, entity: Entity
+    spark: SparkSession, data_dir: str, output_dir: str | None, run_time: RunTime, entity: Entity
 ) -> DataFrame:
-    warehouse = Layer(spark, output_dir or new_folder(spark), data_dir)
+    output_dir, run_time = _destination(spark, output_dir, run_time)
+    warehouse = Layer(spark, output_dir, data_dir)
     source_rows = read_source_rows(spark, data_dir, columns=version_columns(entity))
     return _with_actions(load_dimension(warehouse, entity, source_rows, run_time))
 

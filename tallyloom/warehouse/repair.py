@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.concurrency import in_parallel, parallel_map
-from tallyloom.entities import DIMENSIONS, ENTITIES, ORDER, Entity
+from tallyloom.entities import CUSTOMER, DIMENSIONS, ENTITIES, ORDER, Entity
 from tallyloom.functions.columns import all_present, any_of, stacked
 from tallyloom.functions.dates import stamp_literal
 from tallyloom.operators.joins import broadcast_if_few, lookup, lookup_id, union_all
-from tallyloom.schemas import REMOVED_DUPLICATES
-from tallyloom.storage.layer import Layer
+from tallyloom.schemas import MERGED_ACCOUNTS, REMOVED_DUPLICATES
+from tallyloom.storage.layer import Layer, Written
 from tallyloom.storage.months import order_months
 from tallyloom.warehouse.upsert import adopt_initial_tables
 
@@ -25,17 +25,30 @@ def repair_duplicates(warehouse: Layer, run_time: datetime) -> DataFrame:
     so the next mart refresh recomputes the kept people and drops the rows of the removed ones.
     Returns one row per removed id, with the orders it had and those its kept id has now.
     """
-    spark, stamp = warehouse.spark, stamp_literal(run_time)
     found = union_all(_duplicates(warehouse.read(entity.table), entity) for entity in DIMENSIONS)
+    fact_before = warehouse.read(ORDER.table)
+    logged = collapse_rows(warehouse, found, run_time)
+    if logged.row_counts[REMOVED_DUPLICATES]:
+        warehouse.commit()
+    removed = _with_order_count(logged.read(), "removed_id", fact_before, "orders_moved")
+    removed = _with_order_count(removed, "kept_id", warehouse.read(ORDER.table), "orders_after")
+    return removed.select("table_name", "removed_id", "kept_id", "orders_moved", "orders_after")
+
+
+def collapse_rows(warehouse: Layer, found: DataFrame, run_time: datetime) -> Written:
+    """Take each `removed_id` out of its `table_name`, and give its orders to the `kept_id`.
+
+    Returns the new entries of the log of removed rows. The caller commits.
+    """
+    spark, stamp = warehouse.spark, stamp_literal(run_time)
     counts = {entity.name: F.count_if(_is_from(entity)) for entity in DIMENSIONS}
     logged, _ = in_parallel(
         spark,
         lambda: warehouse.append(REMOVED_DUPLICATES, found.withColumn("load_dttm", stamp), counts),
         lambda: adopt_initial_tables(warehouse, ENTITIES),
     )
-    removed, fact_before = logged.read(), warehouse.read(ORDER.table)
     moves = {
-        dimension: broadcast_if_few(_moves(removed, dimension), count)
+        dimension: broadcast_if_few(_moves(logged.read(), dimension), count)
         for dimension in DIMENSIONS
         if (count := logged.metrics[dimension.name])
     }
@@ -49,10 +62,9 @@ def repair_duplicates(warehouse: Layer, run_time: datetime) -> DataFrame:
 
     if moves:
         parallel_map(spark, rewrite, [*moves, ORDER])
-        warehouse.commit()
-    removed = _with_order_count(removed, "removed_id", fact_before, "orders_moved")
-    removed = _with_order_count(removed, "kept_id", warehouse.read(ORDER.table), "orders_after")
-    return removed.select("table_name", "removed_id", "kept_id", "orders_moved", "orders_after")
+    if CUSTOMER in moves and warehouse.holds(MERGED_ACCOUNTS):
+        _repoint_merges(warehouse, moves[CUSTOMER])
+    return logged
 
 
 def _duplicates(rows: DataFrame, dimension: Entity) -> DataFrame:
@@ -97,6 +109,14 @@ def _repoint_orders(warehouse: Layer, moves: dict[Entity, DataFrame], stamp: Col
     warehouse.overwrite(ORDER.table, repointed.select(*ORDER.table.columns), months)
 
 
+def _repoint_merges(warehouse: Layer, moves: DataFrame) -> None:
+    """Accounts that were merged into one that is now removed follow it."""
+    merged = warehouse.read(MERGED_ACCOUNTS)
+    onward = lookup_id(merged, moves.toDF("kept_id", "new_id"), "kept_id", "left")
+    followed = onward.withColumn("kept_id", F.coalesce("new_id", "kept_id"))
+    warehouse.overwrite(MERGED_ACCOUNTS, followed)
+
+
 def _with_order_count(removed: DataFrame, id_column: str, fact: DataFrame, name: str) -> DataFrame:
     key = ("table_name", id_column)
     referred_to = stacked(key, [(F.lit(entity.table.name), entity.id) for entity in DIMENSIONS])

@@ -12,8 +12,8 @@ from tallyloom.functions.columns import zero_filled
 from tallyloom.functions.dates import stamp_literal
 from tallyloom.operators.joins import union_all
 from tallyloom.storage.layer import Layer
+from tallyloom.warehouse.exclusions import lowest_ids
 from tallyloom.warehouse.load import Load
-from tallyloom.warehouse.orders import lowest_ids
 
 
 def loaded_people(load: Load) -> DataFrame:

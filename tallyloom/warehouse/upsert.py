@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.entities import ORDER, Entity
-from tallyloom.functions.columns import stacked
-from tallyloom.operators.joins import fits_broadcast, union_all
+from tallyloom.functions.columns import aliased, stacked
+from tallyloom.operators.joins import broadcast_if_few, fits_broadcast, lookup_id, union_all
 from tallyloom.operators.merge import merge
 from tallyloom.sources.tables import check_tables
 from tallyloom.storage.layer import Layer
-from tallyloom.storage.months import grouped_by_month
+from tallyloom.storage.months import grouped_by_month, month_of
+from tallyloom.storage.scratch import materialize, observed, scratch_folder
+from tallyloom.warehouse.exclusions import admitted
 
 COUNTED_ACTIONS = ("inserted", "updated", "unchanged")
 
@@ -30,12 +32,12 @@ class Extent:
 
 @dataclass(frozen=True)
 class Upsert:
-    """What an upsert did. `read` gives the rewritten rows, each with its `action`."""
+    """What the last upsert of a table in `warehouse` did."""
 
     entity: Entity
     counts: dict[str, int]
     last_id_before: int
-    read: Callable[[], DataFrame] = field(repr=False)
+    warehouse: Layer = field(repr=False)
 
     @property
     def prior_id(self) -> Column:
@@ -43,14 +45,24 @@ class Upsert:
         row_id = F.col(self.entity.id)
         return F.when(row_id <= self.last_id_before, row_id)
 
+    def read(self) -> DataFrame:
+        """The whole table, with each row's `action`; 'kept' if it was not even stamped."""
+        entity, stamped = self.entity, self.counts["updated"] + self.counts["unchanged"]
+        actions = self.warehouse.read(entity.changes).select(entity.id, "action")
+        rows = self.warehouse.read(entity.table)
+        rows = lookup_id(rows, broadcast_if_few(actions, stamped), entity.id, "left")
+        unlisted = F.when(self.prior_id.isNull(), "inserted").otherwise("kept")
+        return rows.withColumn("action", F.coalesce("action", unlisted))
+
     def value_changes(self) -> DataFrame:
         """One row per overwritten value: table_name, row_id, column_name, old and new as text."""
+        old, new = F.col("previous"), F.col("current")
         values = [
-            (F.lit(name), F.col("previous")[name].cast("string"), F.col(name).cast("string"))
+            (F.lit(name), old[name].cast("string"), new[name].cast("string"))
             for name in self.entity.attributes
         ]
         return (
-            self.read()
+            self.warehouse.read(self.entity.changes)
             .where(F.col("action") == "updated")
             .select(
                 F.lit(self.entity.table.name).alias("table_name"),
@@ -88,24 +100,71 @@ def upsert(
     run_time: datetime,
     changed_only: bool = False,
     extent: Extent | None = None,
+    sparse: bool = False,
 ) -> Upsert:
     """Merge `incoming`, one row per complete key, into the table. The caller commits.
 
     If the `extent` of incoming orders is known, only their months are read and rewritten, and a
-    small batch is applied to those from file to file. A given table must have been through
-    `adopt_initial_tables`, and is copied whole on its first write.
+    small batch is applied to those from file to file. With `changed_only`, or a `sparse` batch of a
+    stream, the rows to write are found first and nothing is written where there are none. A given
+    table must have been through `adopt_initial_tables`, and is copied whole on its first write.
     """
-    table, months, file_to_file = entity.table, None, False
-    if extent and warehouse.holds(table):
-        months = extent.months
-        file_to_file = fits_broadcast(extent.rows) and not warehouse.is_empty(table)
+    table = entity.table
+    stored = warehouse.holds(table) and not warehouse.is_empty(table)
+    months = extent.months if extent and stored else None
+    file_to_file = months is not None and fits_broadcast(extent.rows)
 
     target, last_id = warehouse.read(table, months), warehouse.last_id(table)
+    incoming = admitted(incoming, warehouse, entity)
     rows = merge(target, incoming, entity, run_time, last_id, changed_only, broadcast=file_to_file)
-    if not file_to_file:
-        rows = grouped_by_month(rows, table)
-
-    counts = {action: F.count_if(F.col("action") == action) for action in COUNTED_ACTIONS}
-    warehouse.clear(table, months)
-    written = warehouse.append(table, rows, counts, extra_columns=("action", "previous"))
-    return Upsert(entity, written.metrics, last_id, written.read)
+    stamped = F.col("action").isin(["updated"] if changed_only else ["updated", "unchanged"])
+
+    warehouse.clear(entity.changes)
+    if stored and (changed_only or sparse):
+        counts = _write_stamped_rows(warehouse, entity, rows, stamped)
+    else:
+        warehouse.clear(table, months)
+        rows = rows if file_to_file else grouped_by_month(rows, table)
+        counts = _write_all_rows(warehouse, entity, rows, stamped)
+    return Upsert(entity, counts, last_id, warehouse)
+
+
+def _write_all_rows(warehouse: Layer, entity: Entity, rows: DataFrame, stamped: Column) -> dict:
+    """One pass writes each row to the table, and a second copy of a stamped one to its changes."""
+    is_live = F.col("is_live")
+    copies = F.when(stamped, F.lit([True, False])).otherwise(F.lit([True]))
+    live = {name: F.when(is_live, F.col(name)) for name in (*entity.values, "load_dttm")}
+    logged = {name: F.when(~is_live, value) for name, value in _change(entity).items()}
+    both = rows.withColumn("is_live", F.explode(copies)).select(
+        entity.id, is_live, F.when(is_live, F.col("action")).alias("did"), *aliased(live | logged)
+    )
+    counts = _action_counts("did")
+    return warehouse.append_split(both, is_live, entity.table, entity.changes, counts).metrics
+
+
+def _write_stamped_rows(warehouse: Layer, entity: Entity, rows: DataFrame, stamped: Column) -> dict:
+    """Patch a dimension, or rewrite those months of the fact in which a row is stamped or new."""
+    table, is_due = entity.table, stamped | (F.col("action") == "inserted")
+    metrics = {"due": F.count_if(is_due), "months": F.collect_set(F.when(is_due, month_of(table)))}
+    with scratch_folder(warehouse.spark) as scratch:
+        rows, observation = observed(rows, metrics | _action_counts("action"))
+        due, found = materialize(rows.where(is_due), scratch), observation.get
+        if found["due"]:
+            warehouse.append(entity.changes, due.where(stamped).withColumns(_change(entity)))
+            if table.monthly:
+                ids = broadcast_if_few(due.select(entity.id), found["due"])
+                others = lookup_id(warehouse.read(table, found["months"]), ids, entity.id, "anti")
+                warehouse.clear(table, found["months"])
+                warehouse.append(table, union_all([others, grouped_by_month(due, table)]))
+            else:
+                warehouse.patch(table, due)
+    return {action: found[action] for action in COUNTED_ACTIONS}
+
+
+def _change(entity: Entity) -> dict[str, Column]:
+    current = F.when(F.col("action") == "updated", F.struct(*entity.attributes))
+    return {"action": F.col("action"), "previous": F.col("previous"), "current": current}
+
+
+def _action_counts(column: str) -> dict[str, Column]:
+    return {action: F.count_if(F.col(column) == action) for action in COUNTED_ACTIONS}

@@ -30,6 +30,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with summer time, so that any result that depends on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -40,17 +41,22 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def sample_folder(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables at a size that is large enough for models to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """The smallest sample tables with the awkward rows added."""
-    smallest = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    return write_tables(tmp_path_factory.mktemp("odd"), smallest, **odd_rows())
+    return write_tables(tmp_path_factory.mktemp("odd"), sample_folder("sf0.001"), **odd_rows())
 
 
 @pytest.fixture(scope="session")

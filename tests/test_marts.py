@@ -1,11 +1,13 @@
 """Refreshes of a report small enough to check by hand, through every kind of change."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from shutil import copytree
 
 import pytest
 
+from tallyloom.entities import CUSTOMER
 from tallyloom.marts import sql
 from tallyloom.marts.craftsman_report import CRAFTSMAN_MART
 from tallyloom.marts.customer_report import CUSTOMER_MART
@@ -13,11 +15,13 @@ from tallyloom.marts.delta import Delta, changed_orders
 from tallyloom.marts.load_dates import (
     NEVER_LOADED,
     advance_load_date,
+    append_load_dates,
     last_load_date,
     newest_dimension_day,
     newest_stamp_day,
 )
 from tallyloom.marts.mart import bootstrap
+from tallyloom.marts.publish import with_last_action
 from tallyloom.marts.queries import affected_customers
 from tallyloom.marts.refresh import backfill, refresh, refresh_rows
 from tallyloom.quality.reconciliation import mart_drift
@@ -147,15 +151,48 @@ def test_a_refresh_keeps_ids_and_the_files_of_unchanged_months(built, stopped):
     assert len({folder.split("/data/")[1] for (folder,) in january}) == 1
 
 
+def test_changing_one_customer_writes_only_that_customers_rows(spark, built, old_dir, tmp_path):
+    marts, old = copy_of(built[0], tmp_path), Star.read(spark, old_dir)
+    others = old.dimensions[CUSTOMER].where("customer_id <> 1")
+    moved = spark.createDataFrame([customer(1, LATER, address="New Place")], others.schema)
+    star = replace(old, dimensions=old.dimensions | {CUSTOMER: others.union(moved)})
+    folders = [marts.folders(table) for table in CUSTOMER_MART.destinations]
+
+    refresh(marts, CUSTOMER_MART, star, RUN_DATE)
+
+    assert [marts.folders(table) for table in CUSTOMER_MART.destinations] == folders
+    assert [marts.patch_rows(table) for table in CUSTOMER_MART.destinations] == [2, 0]
+    rewritten = marts.read(CUSTOMER_REPORT).where("customer_address = 'New Place'")
+    assert values(rewritten, *KEY) == [(1, "2024-01"), (1, "2024-02")]
+
+
+@pytest.mark.parametrize("mart", [CUSTOMER_MART, CRAFTSMAN_MART], ids=lambda mart: mart.table.name)
+def test_an_empty_mart_with_a_load_date_has_every_row_inserted(spark, star, tmp_path, mart):
+    marts = Layer(spark, str(tmp_path))
+    append_load_dates(marts, mart.load_dates, MIDNIGHT.date())
+    refresh(marts, mart, star, RUN_DATE)
+    assert set(values(with_last_action(marts, mart), "action")) == {("inserted",)}
+
+
+def test_rows_are_kept_unless_they_were_recomputed(stopped):
+    rows = with_last_action(stopped[0], CUSTOMER_MART).where("customer_id IN (1, 6)")
+    assert values(rows, *KEY, "action") == [
+        (1, "2024-01", "kept"),
+        (1, "2024-02", "kept"),
+        (6, "2024-02", "updated"),
+        (6, "2024-05", "inserted"),
+    ]
+
+
 def test_a_restart_changes_no_row_and_records_the_load_date(stopped, star, tmp_path):
     marts = copy_of(stopped[0], tmp_path)
-    folders = marts.folders(CUSTOMER_REPORT)
+    stored = marts.folders(CUSTOMER_REPORT), marts.patch_rows(CUSTOMER_REPORT)
     assert last_load_date(marts, LOAD_DATES) == MIDNIGHT.date()
 
     summary = refresh(marts, CUSTOMER_MART, star, RUN_DATE)
 
     assert summary.rows == dict(inserted=0, updated=0, unchanged=7, rejected=1, removed=0)
-    assert marts.folders(CUSTOMER_REPORT) == folders
+    assert (marts.folders(CUSTOMER_REPORT), marts.patch_rows(CUSTOMER_REPORT)) == stored
     assert values(marts.read(LOAD_DATES)) == [(1, MIDNIGHT.date()), (2, LATER.date())]
 
 
@@ -215,7 +252,7 @@ def test_the_delta_is_the_same_whether_few_or_many_rows_changed(star, monkeypatc
 
 def test_advancing_a_load_date_appends_and_keeps_earlier_ones(built, star, tmp_path):
     marts = copy_of(built[0], tmp_path)
-    _, delta, _ = advance_load_date(marts, LOAD_DATES, star, RUN_DATE, newest_stamp_day)
+    _, delta, _ = advance_load_date(marts, LOAD_DATES, replace(star, changed_only=True), RUN_DATE)
     assert delta == Delta(7, newest_order=date(2024, 5, 9), newest_dimension=LATER.date())
     assert values(marts.read(LOAD_DATES)) == [(1, MIDNIGHT.date()), (2, date(2024, 5, 9))]
 

@@ -6,15 +6,24 @@ import pytest
 
 from tallyloom.defaults import LOAD_DATE, RUN_TIME
 from tallyloom.entities import CUSTOMER, ORDER
+from tallyloom.marts.craftsman_report import CRAFTSMAN_MART
 from tallyloom.marts.customer_report import CUSTOMER_MART
 from tallyloom.marts.delta import changed_orders
+from tallyloom.marts.queries import customer_report_full_build
+from tallyloom.marts.sql import CUSTOMER_REPORT
 from tallyloom.operators.joins import broadcast_if_few, lookup, lookup_id
 from tallyloom.operators.keys import with_new_ids
 from tallyloom.operators.merge import merge, unknown_keys
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.sources.orders import read_source_rows
 from tallyloom.sources.star import Star
+from tallyloom.storage.clustering import skipping_filter
 from tallyloom.storage.months import grouped_by_month
+from tallyloom.streaming.deduplication import digested
+from tallyloom.warehouse.queries import warehouse_load
+from tallyloom.warehouse.sql import ORDERS_AFTER_LOAD
+from tests.support.compare import assert_same, run_sql
+from tests.support.marketplace import craftsman, customer, order, product, write_tables
 from tests.support.running import settings
 
 # As on a cluster: no table is small enough to broadcast, and a hot partition counts as oversized.
@@ -57,11 +66,32 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, plan, join,
     assert "skew=true" in plan(totals)
 
 
-def test_the_delta_filters_dimensions_at_the_scan_and_picks_orders_without_a_shuffle(star, plan):
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_the_delta_filters_at_the_scans_at_every_size(star, plan, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("tallyloom.operators.joins.MAX_BROADCAST_KEYS", broadcast_limit)
     explained = plan(changed_orders(star, LOAD_DATE))
-    pushed = re.findall(r"PushedFilters: \[[^\]]*GreaterThan\(load_dttm", explained)
-    assert len(pushed) == explained.count("BroadcastHashJoin") >= 2
-    assert explained.count("f_order.parquet") == 1
+    filtered = re.findall(r"(\w+)\.parquet.*PushedFilters: .*GreaterThan\(load_dttm", explained)
+    assert filtered.count("f_order") == 1 and explained.count("f_order.parquet") == 2
+    assert explained.count("LeftOuter") == len(filtered) - 1 >= 2
+    assert explained.count("BroadcastHashJoin") == (len(filtered) - 1 if broadcast_limit else 0)
+
+
+@pytest.mark.parametrize("mart", [CUSTOMER_MART, CRAFTSMAN_MART], ids=lambda mart: mart.table.name)
+def test_a_report_reads_each_table_once(star, plan, mart):
+    scanned = re.findall(r"(\w+)\.parquet", plan(mart.rows(star)))
+    assert sorted(scanned) == ["d_craftsman", "d_customer", "d_product", "f_order"]
+
+
+def test_a_flood_of_copies_is_combined_in_the_jvm_before_it_is_shuffled(spark, plan):
+    rows = digested(spark.range(0, 6000, 1, 2).selectExpr("if(id % 3 = 0, -1, id) AS key"))
+    assert "Aggregate" in plan(rows).partition("Exchange")[2] and "Arrow" not in plan(rows)
+    assert rows.select("row_digest").distinct().count() == rows.count() == 4001
+
+
+def test_the_ids_of_a_small_batch_reach_the_scan(spark, star, plan):
+    few, many = (spark.range(count).toDF("customer_id") for count in (20, 10_000))
+    assert "In(customer_id" in plan(star.fact.where(skipping_filter(few, "customer_id")))
+    assert star.fact.where(skipping_filter(many, "customer_id")).count() == star.fact.count()
 
 
 def test_ids_are_broadcast_only_if_they_were_counted_and_are_few(spark, star, plan):
@@ -79,7 +109,23 @@ def test_the_report_stays_in_the_jvm_and_combines_orders_before_it_groups_them(s
     by_customer = [n for n, line in enumerate(lines) if "hashpartitioning(customer_id" in line]
     assert by_customer
     for n in by_customer:
-        assert "Aggregate" in lines[n + 1] or "d_customer.parquet" in "".join(lines[n : n + 4])
+        combined = re.search("Aggregate|WindowGroupLimit .* Partial", lines[n + 1])
+        assert combined or "d_customer.parquet" in "".join(lines[n : n + 4])
+
+
+def test_the_report_and_the_load_are_right_with_a_hot_customer_and_no_broadcast(spark, tmp_path):
+    sellers, goods, buyers = ([*map(make, range(90))] for make in (craftsman, product, customer))
+    orders = [
+        order(n, sellers[n % 89], goods[n % 83], buyers[n % 90 if n % 3 else 0], days=n % 17)
+        for n in range(15_000)
+    ]
+    dimensions = {"d_craftsman": sellers, "d_product": goods, "d_customer": buyers[:80]}
+    folder = write_tables(tmp_path, f_order=orders[:9000], src1_orders_wide=orders, **dimensions)
+
+    report, loaded = customer_report_full_build(spark, folder), warehouse_load(spark, folder)
+
+    assert_same(report.toArrow(), run_sql(folder, CUSTOMER_REPORT))
+    assert_same(loaded.toArrow(), run_sql(folder, ORDERS_AFTER_LOAD), ignoring=("order_id",))
 
 
 def test_sources_are_read_only_as_far_as_the_columns_asked_for(spark, odd_dir, plan):

@@ -111,6 +111,54 @@ def test_many_appends_are_gathered_into_one_folder(spark, layer, monkeypatch):
     assert values(written.read(), "id") == [(13,)]
 
 
+def test_gathering_small_appends_leaves_a_large_folder_alone(spark, layer, monkeypatch):
+    monkeypatch.setattr("tallyloom.storage.layer.MAX_APPENDS", 3)
+    layer.append(PLAIN, spark.range(100, 50_000).selectExpr("id", "'2024-01' AS report_period"))
+    (large,) = layer.folders(PLAIN)
+    for number in range(11, 19):
+        layer.append(PLAIN, rows(spark, number))
+    assert large in layer.folders(PLAIN) and len(layer.folders(PLAIN)) <= 3
+    assert layer.read(PLAIN).count() == 49_908
+
+
+def test_the_latest_patch_of_a_row_wins_until_all_are_folded_in(spark, layer):
+    table = Table("noted", COLUMNS | {"note": "string"}, "id", tuple(COLUMNS), monthly=True)
+
+    def noted(note, *ids):
+        return rows(spark, *ids).withColumn("note", F.lit(note))
+
+    layer.overwrite(table, noted("base", 11, 21, 22, 31))
+    folders = layer.folders(table)
+    layer.patch(table, noted("first", 21, 31, 41), deleted=F.expr("id = 21"))
+    layer.patch(table, noted("second", 21, 31), deleted=F.expr("id = 31"))
+    layer.publish({"patched.rows": table})
+    layer.commit()
+    expected = [(11, "base"), (21, "second"), (22, "base"), (41, "first")]
+
+    assert (layer.folders(table), layer.last_id(table)) == (folders, 41)
+    assert values(reopened(layer).read(table), "id", "note") == expected
+    assert values(spark.table("patched.rows"), "id", "note") == expected
+    assert values(layer.read(table, ["2024-02"]), "id", "note") == expected[1:3]
+
+    assert layer.fold_patches(table) == 5
+
+    assert values(layer.read(table), "id", "note") == expected
+    assert (layer.folders(table, ["2024-01"]), layer.patch_rows(table)) == (folders[:1], 0)
+
+
+def test_only_folders_that_the_same_object_wrote_are_discarded(spark, layer):
+    layer.overwrite(PLAIN, rows(spark, 11))
+    layer.commit()
+    later, written = reopened(layer), []
+    for number in (12, 13):
+        later.overwrite(PLAIN, rows(spark, number))
+        later.commit()
+        written += later.folders(PLAIN)
+
+    assert later.discard_unused() == layer.folders(PLAIN)
+    assert [Path(folder).exists() for folder in written] == [False, True]
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_it_is_removed(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

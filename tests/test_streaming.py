@@ -11,7 +11,6 @@ from tallyloom.marts import sql
 from tallyloom.marts.customer_report import CUSTOMER_MART
 from tallyloom.sources.streams import streaming_session
 from tallyloom.storage.layer import Layer
-from tallyloom.streaming.deduplication import thinned
 from tallyloom.streaming.jobs import STREAMS, start_stream
 from tallyloom.streaming.sink import Sink
 from tests.support.compare import assert_same, run_sql
@@ -64,15 +63,29 @@ def test_staging_passes_each_row_once_wherever_the_job_dies(feed, monkeypatch, p
 
     staging = feed("source_staging", [bought(1), missing, keyless])
 
-    staged = values(staging.read(schemas.STAGED_SOURCE_ROWS), "order_id", "customer_address")
+    staged = values(staging.read(schemas.STREAMED_SOURCE_ROWS), "order_id", "customer_address")
     assert staged == [(1, "1 Test Lane"), (2, None), (2, "")]
-    quarantined = values(staging.read(schemas.NULL_KEY_ROWS), "order_id", "null_columns")
+    quarantined = values(staging.read(schemas.STREAMED_NULL_KEY_ROWS), "order_id", "null_columns")
     assert quarantined == [(3, "customer_email")]
 
 
-def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark):
-    rows = spark.range(0, 6000, 1, 2).selectExpr("if(id % 3 = 0, -1, id) AS key")
-    assert values(thinned(rows, "key")) == [(-1,)] * 2 + [(n,) for n in range(6000) if n % 3]
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        ("source_staging", schemas.STREAMED_SOURCE_ROWS),
+        ("external_orders", schemas.STAGED_SOURCE_ROWS),
+        ("customer_upsert", schemas.D_CUSTOMER),
+        ("customer_report", schemas.CUSTOMER_REPORT),
+    ],
+)
+def test_a_small_late_batch_writes_only_its_own_row(spark, feed, job, table):
+    first = feed(job, [bought(n, on=f"2024-0{n}-01") for n in range(1, 6)], [ANNA, BORIS])
+
+    second = feed(job, [bought(9, customer(2, address="New Place"), on="2024-02-02")], [])
+
+    added = set(second.folders(table)) - set(first.folders(table))
+    assert set(first.folders(table)) <= set(second.folders(table))
+    assert second.patch_rows(table) + sum(spark.read.parquet(path).count() for path in added) == 1
 
 
 def test_external_orders_meet_their_customers_whichever_comes_first(feed):
