@@ -72,8 +72,9 @@ def _local_roots(links: DataFrame, link_count: int, links_per_block: int, seed:
 
     draws = [F.xxhash64(F.lit(seed), end) for end in ("a", "b")]
     dealt = links.withColumn("draw", F.least(*draws))
-    dealt = dealt.hint("rebalance", link_count // links_per_block + 1, "draw").drop("draw")
-    return map_batches(dealt, contract_blocks, "node bigint, root bigint")
+    dealt = dealt.hint("rebalance", link_count // links_per_block + 1, "draw")
+    by_end = dealt.sortWithinPartitions("draw").drop("draw")
+    return map_batches(by_end, contract_blocks, "node bigint, root bigint")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
