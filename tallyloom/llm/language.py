@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.suffix_automaton import CrossParser
 from tallyloom.llm.workers import sliced_udf, valid_text
+from tallyloom.storage.scratch import materialize, scratch_folder
 
 UNDETERMINED = "und"
 # With the default reference size an automaton takes about 4 MB, and 25 MB at most.
@@ -26,6 +27,8 @@ MAX_LANGUAGES = 128
 
 _PASSAGE = r"(?s).{1,80}"
 _PASSAGES_PER_LANGUAGE = 1000
+# Phrases this short are found in nearly any reference.
+_CHANCE_PHRASE_BYTES = 2
 # ASCII digits, punctuation and white space only separate words.
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else ord(" ") for b in range(256))
 # No UTF-8 text holds this byte, so no phrase runs across it.
@@ -42,24 +45,15 @@ def fit_references(
     ids and row order do not matter. Passages drawn from all over these fill `reference_bytes`. Rows
     without a language or without a letter are left out. Raises beyond `MAX_LANGUAGES` languages.
     """
-    labelled = docs.where((F.col("lang") != UNDETERMINED) & _has_letter()).select(
-        "lang", F.xxhash64("text").alias("draw"), valid_text("text").alias("text")
-    )
-    drawn = _lowest_draws(labelled.select("lang", "draw"), documents_per_language)
-    drawn = drawn.groupBy("lang").agg(F.max("draw")).limit(MAX_LANGUAGES + 1).collect()
-    if len(drawn) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    if not drawn:
-        return {}
-
-    last_draw = F.create_map(*(F.lit(value) for row in drawn for value in row))
-    sample = labelled.where(F.col("draw") <= last_draw[F.col("lang")]).distinct()
-    passage = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage")
-    passages = sample.select("lang", passage).withColumn("draw", F.xxhash64("passage"))
-    chosen = _lowest_draws(passages, _PASSAGES_PER_LANGUAGE).select("lang", "draw", "passage")
+    labelled = docs.where((F.col("lang") != UNDETERMINED) & _has_letter())
+    labelled = labelled.select("lang", valid_text("text").alias("text"))
+    passage = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("text")
+    with scratch_folder(docs.sparkSession) as scratch:
+        sample = materialize(_drawn(labelled, documents_per_language), scratch)
+        passages = _drawn(sample.select("lang", passage), _PASSAGES_PER_LANGUAGE).collect()
     texts = defaultdict(list)
-    for row in sorted(chosen.collect()):
-        texts[row.lang].append(row.passage)
+    for lang, _, text in sorted(passages):
+        texts[lang].append(text)
     normalised = _normalised(pa.array(map(" ".join, texts.values()), pa.string()))
     return {lang: text[:reference_bytes] for lang, text in zip(texts, normalised)}
 
@@ -100,10 +94,26 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _lowest_draws(rows: DataFrame, count: int) -> DataFrame:
-    """Spark applies the limit within each partition first, so a large language is not gathered."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return rows.distinct().withColumn("place", place).where(F.col("place") <= count)
+def _drawn(texts: DataFrame, count: int) -> DataFrame:
+    """Per `lang`, the distinct texts with the lowest `draw`: nearly `count` of them, never more.
+
+    The cutoff is read from a histogram of a few hundred bins, so no language meets in one task.
+    """
+    rows = texts.select("lang", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"), "text")
+    draws = rows.select("lang", "draw").distinct()
+    bins = draws.groupBy("lang", F.floor(10 * F.log1p("draw"))).agg(
+        F.count("*").alias("draws"), F.min("draw").alias("first"), F.max("draw").alias("last")
+    )
+    fits = F.sum("draws").over(Window.partitionBy("lang").orderBy("first")) <= count
+    cutoff = F.greatest(F.min("first"), F.max("last_to_fit"))
+    bins = bins.withColumn("last_to_fit", F.when(fits, F.col("last")))
+    found = bins.groupBy("lang").agg(cutoff).limit(MAX_LANGUAGES + 1).collect()
+    if len(found) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    if not found:
+        return rows.limit(0)
+    last_draw = F.create_map(*(F.lit(value) for row in found for value in row))
+    return rows.where(F.col("draw") <= last_draw[F.col("lang")]).distinct()
 
 
 def _prediction(references: Mapping[str, bytes]) -> Column:
@@ -117,9 +127,10 @@ def _prediction(references: Mapping[str, bytes]) -> Column:
 
     def predict(texts: pa.Array) -> pa.Array:
         entropies = _phrases_per_byte(texts, shared.value) * phrase_bits
-        # The winner must also beat matching nothing at all, as happens in an unknown script.
-        rivals = np.c_[entropies, np.full(len(texts), phrase_bits.min())]
-        best, second = np.sort(rivals, axis=1).T[:2]
+        best = entropies.min(axis=1)
+        # The winner must also beat chance, which is all that it has in an unknown script.
+        chance = np.maximum(best, phrase_bits.min() / _CHANCE_PHRASE_BYTES)
+        second = np.sort(np.c_[entropies, chance], axis=1)[:, 1]
         winners = pa.array(languages).take(entropies.argmin(axis=1))
         return pa.StructArray.from_arrays(
             [winners, 1 - best / second, best], ["lang_pred", "score", "entropy"]
