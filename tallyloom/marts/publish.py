@@ -45,6 +45,7 @@ def replace_rows(
     mart's change table, and only the rows that differ are written, as a patch.
     """
     metrics = {action: F.count_if(F.col("action") == action) for action in ACTIONS}
+    metrics["without_id"] = F.count_if(F.isnull("id"))
     metrics |= {table.name: F.count_if(_alters(mart, table)) for table in mart.destinations}
 
     marts.clear(mart.changes)
@@ -97,10 +98,13 @@ def _alters(mart: Mart, table: Table) -> Column:
 
 
 def _apply(marts: Layer, mart: Mart, changes: Written) -> None:
+    """Patch the mart's table and its rejects; a row that moves is deleted from one of them."""
     altered = [table for table in mart.destinations if changes.metrics[table.name]]
     if not altered:
         return
-    changed = _with_ids(changes.read(), marts, mart)
+    changed = changes.read()
+    if changes.metrics["without_id"]:
+        changed = _with_ids(changed, marts, mart)
 
     def patch(table: Table) -> None:
         rows = changed.where(_alters(mart, table)).select("id", *mart.key, "new_values.*")
