@@ -135,7 +135,7 @@ def test_models_give_sound_answers_with_almost_nothing_to_learn_from(spark, tmp_
 
 def test_a_candidate_is_scored_on_both_charts_however_far_down_it_stands(spark):
     orders = [(1, 10, "rare"), (2, 11, "rare")]
-    orders += [(buyer, seller, "common") for buyer in range(3, 7) for seller in (20, 21)]
+    orders += [(buyer, seller, "common") for buyer in (3, 4) for seller in (20, 21)]
     rows = spark.createDataFrame(orders, "customer_id long, craftsman_id long, product_type string")
     best = values(recommend(rows, count=1).where("customer_id = 1"), "craftsman_id", "score")
     assert best == [(11, pytest.approx(1 * 1 / 2 + 2 * 1 / 10))]

@@ -75,6 +75,13 @@ def test_splitting_sends_rows_with_an_unknown_condition_to_the_second_table(spar
     assert values(layer.read(PLAIN)) == [(21, "2024-02"), (31, "2024-03")]
 
 
+def test_the_files_of_a_clustered_table_are_sorted(spark, layer):
+    clustered = Table("clustered", COLUMNS, clustered_by="id")
+    descending = rows(spark, 11, 12, 13, 31).selectExpr("100 - id AS id", "report_period")
+    layer.append_split(descending, F.expr("id > 70"), clustered, PLAIN)
+    assert pq.read_table(*layer.folders(clustered))["id"].to_pylist() == [87, 88, 89]
+
+
 def test_an_empty_write_gives_an_empty_table(spark, layer):
     layer.overwrite(MONTHLY, rows(spark))
     assert layer.is_empty(MONTHLY)
