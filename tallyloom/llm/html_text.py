@@ -56,7 +56,8 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     page = parse_page(html)
     scores = path_scores(page)
     least = threshold * max(scores)
-    return "\n".join(text for path, text, _ in page.blocks if 0 < scores[path] >= least)
+    content = {path for path, score in enumerate(scores) if score and score >= least}
+    return "\n".join(block.text for block in page.blocks if block.path in content)
 
 
 def path_scores(page: Page) -> list[float]:
@@ -106,7 +107,7 @@ def _weights(page: Page, blocks: list[int], length: list[int]) -> list[float]:
         page_header = (tag == "header" or "header" in names) and not in_article[parent]
         announced = page_header or tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
         bare_link = tag == "a" and page.paths[parent].tag not in {"p", *HEADINGS}
-        declared = tag in _FURNITURE_TAGS or bare_link or announced and path not in wrappers
+        declared = tag in _FURNITURE_TAGS or bare_link or (announced and path not in wrappers)
         furniture.append(furniture[parent] or declared)
         in_article.append(in_article[parent] or tag in _ARTICLE_TAGS)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import aliased
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
-# Rows are counted by their pattern of votes, and at most 3 ** 12 patterns reach the driver.
+# Rows are counted by their pattern of votes, so at most 3 ** 12 counts are collected.
 MAX_RULES = 12
 
 # What is believed before any row is seen, and how many rows that belief is worth.

@@ -71,7 +71,7 @@ def find_candidates(text: str) -> Iterator[Candidate]:
     for found in _CANDIDATE.finditer(text):
         kind, value = _KIND_OF_GROUP[found.lastindex], found[found.lastindex]
         is_word = value.isalpha() and (value[1:].islower() or value.isupper())
-        if value == REDACTED or kind == "opaque" and (is_word or value.isdigit()):
+        if value.startswith(REDACTED) or (kind == "opaque" and (is_word or value.isdigit())):
             continue
         start, end = found.span(found.lastindex)
         before = text[max(start - CONTEXT_CHARACTERS, 0) : start].rpartition("\n")[2]
