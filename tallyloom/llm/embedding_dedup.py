@@ -1,17 +1,17 @@
 """Near-duplicate vectors: random-hyperplane hashing, exact cosines and connected components.
 
 Equal vectors are collapsed first. The others are hashed into several tables by the signs of their
-products with random hyperplanes (Charikar, 2002), and only vectors of one bucket are compared. A
-crowded bucket is cut into blocks, and each pair of blocks, a tile, can go to a task of its own.
-A tile returns a count and a root per vector, never its pairs.
+products with random hyperplanes (Charikar, 2002), and only vectors of one bucket are compared. They
+meet as 32-byte sketches of further signs first, so that only those with a likely partner are
+shuffled whole. A crowded bucket is cut into blocks, and each pair of blocks, a tile, can go to a
+task of its own. A tile returns a count and a root per vector, never its pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,34 +21,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import fingerprint
 from tallyloom.llm.components import connected_components, smallest_reachable
+from tallyloom.llm.sign_hashing import SKETCH_BITS, SignHashing
 from tallyloom.llm.workers import array_udf, map_batches
 from tallyloom.operators.joins import broadcast_if_few, lookup, lookup_id
 from tallyloom.storage.scratch import materialize, materialize_observed, scratch_folder
 
-# Comparing a vector with this many unrelated ones costs less than shuffling it once more.
-_BUCKET_SIZE = 128
-_FEWEST_BITS = 8
-
-
-@dataclass(frozen=True)
-class SignHashing:
-    """`tables` hash tables whose keys are the signs against `bits` random hyperplanes each."""
-
-    tables: int
-    bits: int
-    seed: int = 0
-
-    @classmethod
-    def for_recall(cls, vector_count: int, threshold: float, recall: float) -> SignHashing:
-        """Enough bits for small buckets, and enough tables to find a pair at the threshold."""
-        bits = max(_FEWEST_BITS, (vector_count // _BUCKET_SIZE).bit_length())
-        missed = 1 - (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(math.ceil(math.log(1 - recall, missed)), bits)
-
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """One row per vector, with its key in each table."""
-        signs = vectors @ _hyperplanes(self, vectors.shape[1]) > 0
-        return signs.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
+_BUCKET = ["scope", "width", "table", "key"]
 
 
 def embedding_components(
@@ -78,15 +56,16 @@ def embedding_components(
     )
     comparable = F.isnotnull("vec_id") & F.isnotnull("scope") & _has_direction("vector")
     content = fingerprint(["scope", "vector"])
+    hashing = SignHashing.for_recall(rows.count(), threshold, recall)
+    signs = array_udf(partial(_signs, hashing), "struct<keys: array<bigint>, sketch: binary>")
     distinct = (
         rows.where(comparable)
         .groupBy(content.alias("content"), "scope", "vector")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({"node": F.monotonically_increasing_id(), "signs": signs("vector")})
     )
     with scratch_folder(vectors.sparkSession) as scratch:
-        distinct, found = materialize_observed(distinct, {"vectors": F.count("*")}, scratch)
-        hashing = SignHashing.for_recall(found["vectors"], threshold, recall)
+        distinct = materialize(distinct, scratch)
         tiles = _tiles(distinct, hashing, block_size, scratch)
         verify = partial(_verify_tiles, hashing=hashing, threshold=threshold)
         verified = map_batches(tiles, verify, "node bigint, root bigint, links bigint")
@@ -111,27 +90,52 @@ def _has_direction(vector: str) -> Column:
 
 def _tiles(distinct: DataFrame, hashing: SignHashing, block_size: int, scratch: str) -> DataFrame:
     """One row per tile: its `table`, its `members` and whether they lie `across` two blocks."""
-    bucket = ["scope", "width", "table", "key"]
-    keys = array_udf(lambda vectors: _keys(vectors, hashing), "array<bigint>")("vector")
-    entries = distinct.select(
-        "*", F.size("vector").alias("width"), F.posexplode(keys).alias("table", "key")
-    )
-    sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded, found = materialize_observed(sizes.where("blocks > 1"), {"n": F.count("*")}, scratch)
-    entries = lookup(entries, broadcast_if_few(crowded, found["n"]), bucket, "left")
+    sizes = _entries(distinct).groupBy(*_BUCKET).count()
+    crowded = sizes.select(*_BUCKET, F.ceil(F.col("count") / block_size).alias("blocks"))
+    crowded, found = materialize_observed(crowded.where("blocks > 1"), {"n": F.count("*")}, scratch)
 
+    def entries_of(vectors: DataFrame) -> DataFrame:
+        return lookup(_entries(vectors), broadcast_if_few(crowded, found["n"]), _BUCKET, "left")
+
+    entries = entries_of(distinct.join(_suspects(entries_of(distinct), hashing), "node"))
     blocks = F.coalesce("blocks", F.lit(1))
     own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other")
     member = F.struct("node", "copies", "vector", (own <= other).alias("is_left"))
     return (
         entries.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy(*bucket, F.least(own, other).alias("left"), F.greatest(own, other).alias("right"))
+        .groupBy(*_BUCKET, F.least(own, other).alias("left"), F.greatest(own, other).alias("right"))
         .agg(F.collect_list(member).alias("members"))
         .where(F.size("members") > 1)
         .select("table", (F.col("left") != F.col("right")).alias("across"), "members")
     )
 
 
+def _entries(vectors: DataFrame) -> DataFrame:
+    width = F.size("vector").alias("width")
+    return vectors.select("*", width, F.posexplode("signs.keys").alias("table", "key"))
+
+
+def _suspects(entries: DataFrame, hashing: SignHashing) -> DataFrame:
+    """Each `node` that shares a bucket with a similar sketch, or with too many to look."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = batch["members"].flatten()
+            packed = b"".join(members.field("sketch").to_pylist())
+            sketches = np.frombuffer(packed, np.int64).reshape(len(members), -1)
+            likely = [hashing.has_partner(sketches[bucket]) for bucket in _ranges(batch["members"])]
+            yield pa.record_batch({"node": members.field("node")}).filter(np.concatenate(likely))
+
+    buckets = (
+        entries.where(F.isnull("blocks"))
+        .groupBy(F.xxhash64(*_BUCKET))
+        .agg(F.collect_list(F.struct("node", "signs.sketch")).alias("members"))
+        .where(F.size("members") > 1)
+    )
+    screened = map_batches(buckets.select("members"), screen, "node bigint")
+    return screened.union(entries.where(F.isnotnull("blocks")).select("node")).distinct()
+
+
 def _verdicts(distinct: DataFrame, verified: DataFrame) -> DataFrame:
     """For each `content`, the `n_links` and the `component_id` of every row that has it."""
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
@@ -144,12 +148,16 @@ def _verdicts(distinct: DataFrame, verified: DataFrame) -> DataFrame:
     )
 
 
-def _keys(vectors: pa.ListArray, hashing: SignHashing) -> pa.Array:
+def _signs(hashing: SignHashing, vectors: pa.ListArray) -> pa.Array:
     widths = vectors.value_lengths().to_numpy()
     keys = np.empty((len(vectors), hashing.tables), np.int64)
+    sketches = np.empty((len(vectors), SKETCH_BITS // 64), np.int64)
     for width in np.unique(widths):
-        keys[widths == width] = hashing.keys(_matrix(vectors.filter(widths == width)))
-    return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, hashing.tables), keys.ravel())
+        rows = widths == width
+        matrix = _matrix(vectors.filter(rows))
+        keys[rows], sketches[rows] = hashing.keys(matrix), hashing.sketches(matrix)
+    fields = pa.array(list(keys)), pa.array(map(np.ndarray.tobytes, sketches), pa.binary())
+    return pa.StructArray.from_arrays(fields, ["keys", "sketch"])
 
 
 def _verify_tiles(
@@ -162,18 +170,16 @@ def _verify_tiles(
             members.field(name).to_numpy(zero_copy_only=False)
             for name in ("node", "copies", "is_left")
         )
-        bounds = pairwise([0, *np.cumsum(batch["members"].value_lengths().to_numpy()).tolist()])
         tables, across = batch["table"].to_pylist(), batch["across"].to_pylist()
         roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
-        for (start, end), table, two_sided in zip(bounds, tables, across):
-            tile = slice(start, end)
+        for tile, table, two_sided in zip(_ranges(batch["members"]), tables, across):
             vectors = _matrix(members.field("vector")[tile])
             a, b = _close_pairs(vectors, is_left[tile] if two_sided else None, threshold)
             if len(a):
                 a, b = _first_met_in(table, hashing.keys(vectors), a, b)
                 np.add.at(links[tile], a, copies[tile][b])
                 np.add.at(links[tile], b, copies[tile][a])
-                roots[tile] = nodes[tile][smallest_reachable(end - start, a, b)]
+                roots[tile] = nodes[tile][smallest_reachable(len(vectors), a, b)]
         yield pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
@@ -207,7 +213,7 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-@lru_cache(maxsize=8)
-def _hyperplanes(hashing: SignHashing, width: int) -> np.ndarray:
-    shape = (width, hashing.tables * hashing.bits)
-    return np.random.RandomState([hashing.seed, width]).standard_normal(shape)
+def _ranges(lists: pa.ListArray) -> Iterator[slice]:
+    """Where each list lies among the flattened elements."""
+    ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()
+    return (slice(start, end) for start, end in pairwise([0, *ends]))

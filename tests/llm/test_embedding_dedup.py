@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from tallyloom.llm.embedding_dedup import SignHashing, embedding_components
+from tallyloom.llm.embedding_dedup import embedding_components
 from tallyloom.llm.queries import embedding_near_duplicates
+from tallyloom.llm.sign_hashing import SignHashing
 from tests.llm.corpus import with_clashing_columns
 from tests.llm.graphs import smallest_by_search
 from tests.support.running import values
@@ -83,5 +84,14 @@ def test_pairs_at_the_threshold_share_a_bucket_at_every_size(vector_count):
     assert shared.any(axis=1).mean() >= 0.995
 
 
+def test_sketches_pass_every_pair_at_the_threshold_and_few_strangers():
+    draw = np.random.default_rng(5)
+    hashing = SignHashing.for_recall(1500, threshold=0.93, recall=0.999)
+    vectors = unit_vectors(1000, draw)
+    vectors += [turned(vector, 0.93, draw) for vector in vectors[500:]]
+    likely = hashing.has_partner(hashing.sketches(np.array(vectors)))
+    assert likely[500:].all() and likely[:500].mean() < 0.02
+
+
 def test_an_empty_table_gives_no_rows(spark, empty_dir):
     assert embedding_near_duplicates(spark, empty_dir).collect() == []
