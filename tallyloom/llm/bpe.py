@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from tallyloom.llm.tokens import broadcast_tokenizer, pack_ids, unpack_ids
+from tallyloom.llm.tokens import SYMBOL_OF_BYTE, broadcast_tokenizer, pack_ids, unpack_ids
 from tallyloom.llm.workers import Memo, text_udf, utf8
 
 # How byte-level BPE cuts a text into pieces; L, N and S are letters, numbers and white space.
@@ -66,7 +66,8 @@ class ByteLevelBPE:
 
     def __init__(self, definition: str):
         settings = _plain_byte_level(definition)
-        ids, to_bytes = settings["model"]["vocab"], _byte_of_symbol()
+        ids = settings["model"]["vocab"]
+        to_bytes = {symbol: byte for byte, symbol in SYMBOL_OF_BYTE.items()}
         spelled = {id_: token.translate(to_bytes) for token, id_ in ids.items()}
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self._bytes = {id_: token.encode("latin-1") for id_, token in spelled.items()}
@@ -165,19 +166,12 @@ def _plain_byte_level(definition: str) -> dict:
         or not splitter.get("use_regex", True)
         or any(model.get(option) for option in options)
         or any(token[option] for token in settings["added_tokens"] for option in stripping)
-        or any(chr(symbol) not in model["vocab"] for symbol in _byte_of_symbol())
+        or any(chr(symbol) not in model["vocab"] for symbol in SYMBOL_OF_BYTE.values())
     ):
         raise ValueError("the tokenizer is not a plain byte-level BPE")
     return settings
 
 
-def _byte_of_symbol() -> dict[int, int]:
-    """Vocabularies spell a visible Latin-1 byte as itself, and the others from U+0100 upwards."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {byte: byte for byte in visible} | dict(enumerate(hidden, 256))
-
-
 @cache
 def _piece_pattern(wide: bool) -> re.Pattern[str]:
     """Unicode versions differ in what is a letter, so the tokenizers library is asked for its own.

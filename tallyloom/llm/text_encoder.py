@@ -2,59 +2,62 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
-from itertools import accumulate, batched, pairwise
+import re
+from collections.abc import Callable
+from functools import lru_cache, partial
 
 from tokenizers import Tokenizer
 
-from tallyloom.llm.tokens import ID_BYTES, pack_ids
-from tallyloom.llm.workers import BoundedDict
+from tallyloom.llm.tokens import SYMBOL_OF_BYTE, pack_ids
+from tallyloom.llm.workers import Memo
 
-# About 150 MB in each Python worker.
-_KNOWN_WORDS = 1_000_000
-_WHITE_SPACE_PROBE = b" One two,\tthree\n\n4  five\x0b\x0c\r's "
+Encoder = Callable[[bytes], bytes]
+
+# About 60 MB in each Python worker.
+_KNOWN_WORDS = 400_000
+# Latin or Cyrillic letters, which need no Unicode normalisation, and the punctuation after them.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿА-я]+)([!-&(-/:;?]*)")
+_PROBE = " One two,\tThree.\n\n4  five\x0b\x0c\r's ÉTÉ!?) straße### Мой "
 
 
 @lru_cache(maxsize=1)
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
+def text_encoder(definition: str) -> Encoder:
     """From a UTF-8 text to its packed ids, for a tokenizer's JSON. Nothing is added or cut off.
 
-    A tokenizer that drops white space encodes each word on its own, which a probe finds out.
+    A tokenizer that drops white space encodes each word on its own. If it also does no more to a
+    plain word than to lower its case and split off its punctuation, its model can be asked
+    directly, which takes a fifth of the time. A probe finds out which of these hold.
     """
-    encoder = _Encoder(Tokenizer.from_str(definition))
-    probe = _WHITE_SPACE_PROBE + b" ".join(encoder.added_tokens)
-    return encoder.by_words if encoder.by_words(probe) == encoder.whole(probe) else encoder.whole
-
-
-class _Encoder:
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._known = BoundedDict(_KNOWN_WORDS)
-        added = tokenizer.get_added_tokens_decoder().values()
-        self.added_tokens = [token.content.encode() for token in added]
-
-    def whole(self, text: bytes) -> bytes:
-        decoded = text.decode(errors="replace")
-        return pack_ids(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
-
-    def by_words(self, text: bytes) -> bytes:
-        words = text.split()
-        encoded = list(map(self._known.get, words))
-        gaps = [place for place, ids in enumerate(encoded) if ids is None]
-        for some in batched(gaps, 1000):
-            for place, ids in zip(some, self._each([words[place] for place in some])):
-                encoded[place] = ids
-                self._known.remember(words[place], ids)
-        return b"".join(encoded)
-
-    def _each(self, words: Sequence[bytes]) -> Iterator[bytes]:
-        """One call for many words costs half as much as one for each; offsets tell them apart."""
-        decoded = [word.decode(errors="replace") + " " for word in words]
-        encoding = self._tokenizer.encode("".join(decoded), add_special_tokens=False)
-        ids, offsets = pack_ids(encoding.ids), encoding.offsets
-        ends = (bisect_left(offsets, (end,)) * ID_BYTES for end in accumulate(map(len, decoded)))
-        return (ids[start:end] for start, end in pairwise([0, *ends]))
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    whole = partial(_encode, tokenizer)
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = (_PROBE + " ".join(added)).encode()
+    shortcuts = map(_by_words, (_plain_word_encoder(tokenizer), whole))
+    return next((encode for encode in shortcuts if encode(probe) == whole(probe)), whole)
+
+
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return pack_ids(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+def _by_words(encode_word: Encoder) -> Encoder:
+    known = Memo(encode_word, _KNOWN_WORDS)
+    return lambda text: b"".join(map(known.__getitem__, text.split()))
+
+
+def _plain_word_encoder(tokenizer: Tokenizer) -> Encoder:
+    tokenize = tokenizer.model.tokenize
+    endings = Memo(lambda marks: _encode(tokenizer, marks.encode()), capacity=10_000)
+
+    def encode(word: bytes) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            return _encode(tokenizer, word)
+        letters = plain[1].lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(SYMBOL_OF_BYTE)
+        return pack_ids([token.id for token in tokenize(letters)]) + endings[plain[2]]
+
+    return encode

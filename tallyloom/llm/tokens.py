@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Sequence
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 
 ID_BYTES = 4
 
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others from U+0100 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+SYMBOL_OF_BYTE = {byte: byte for byte in range(256)} | dict(zip(_HIDDEN_BYTES, count(256)))
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in `folder`, by default the one that TOKENIZER_DIR names."""

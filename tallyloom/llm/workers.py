@@ -82,30 +82,22 @@ def slices(texts: pa.Array) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
-class BoundedDict(dict):
-    """Holds values for short keys, and starts afresh when it is full."""
+class Memo(dict):
+    """Remembers the results of `compute` for short keys, and starts afresh when it is full.
 
-    def __init__(self, capacity: int, longest_key: int = 48):
+    Unlike with a cached function, a hit is one dictionary lookup, which counts once per word.
+    """
+
+    def __init__(self, compute: Callable, capacity: int, longest_key: int = 48):
         super().__init__()
-        self._capacity, self._longest_key = capacity, longest_key
+        self._compute, self._capacity, self._longest_key = compute, capacity, longest_key
 
-    def remember(self, key: Sequence, value: object) -> None:
+    def __missing__(self, key: Sequence) -> object:
+        value = self._compute(key)
         if len(key) <= self._longest_key:
             if len(self) >= self._capacity:
                 self.clear()
             self[key] = value
-
-
-class Memo(BoundedDict):
-    """Computes what it lacks. Unlike with a cached function, a hit is one dictionary lookup."""
-
-    def __init__(self, compute: Callable, capacity: int):
-        super().__init__(capacity)
-        self._compute = compute
-
-    def __missing__(self, key: Sequence) -> object:
-        value = self._compute(key)
-        self.remember(key, value)
         return value
 
 
