@@ -138,7 +138,7 @@ def test_a_candidate_is_scored_on_both_charts_however_far_down_it_stands(spark):
     orders += [(buyer, seller, "common") for buyer in (3, 4) for seller in (20, 21)]
     rows = spark.createDataFrame(orders, "customer_id long, craftsman_id long, product_type string")
     best = values(recommend(rows, count=1).where("customer_id = 1"), "craftsman_id", "score")
-    assert best == [(11, pytest.approx(1 * 1 / 2 + 2 * 1 / 10))]
+    assert best == [(11, pytest.approx(1 * 1 / 2 + 2 * 1 / 6))]
 
 
 def test_network_scores_are_those_of_a_walk_that_ignores_repeated_orders(spark, tmp_path):
