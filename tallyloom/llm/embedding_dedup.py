@@ -5,6 +5,9 @@ products with random hyperplanes (Charikar, 2002), and only vectors of one bucke
 meet as 32-byte sketches of further signs first, so that only those with a likely partner are
 shuffled whole. A crowded bucket is cut into blocks, and each pair of blocks, a tile, can go to a
 task of its own. A tile returns a count and a root per vector, never its pairs.
+
+The fullest buckets also give the centres of `cliques`. Links inside a clique are counted, not
+computed, so a group of near copies costs time in proportion to its size.
 """
 
 from __future__ import annotations
@@ -20,8 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import fingerprint
+from tallyloom.llm.cliques import FRINGE, clique_of, crowd_centres
 from tallyloom.llm.components import connected_components, smallest_reachable
 from tallyloom.llm.sign_hashing import SKETCH_BITS, SignHashing
+from tallyloom.llm.vectors import as_matrix, by_width
 from tallyloom.llm.workers import array_udf, map_batches
 from tallyloom.operators.joins import broadcast_if_few, lookup, lookup_id
 from tallyloom.storage.scratch import materialize, materialize_observed, scratch_folder
@@ -63,13 +68,18 @@ def embedding_components(
         .groupBy(content.alias("content"), "scope", "vector")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumns({"node": F.monotonically_increasing_id(), "signs": signs("vector")})
+        .withColumn("width", F.size("vector"))
     )
     with scratch_folder(vectors.sparkSession) as scratch:
         distinct = materialize(distinct, scratch)
-        tiles = _tiles(distinct, hashing, block_size, scratch)
+        central, count = _near_centres(distinct, block_size, threshold, scratch)
+        cliques = broadcast_if_few(central.select("node", "clique"), count)
+        layouts = _layouts(distinct, central, block_size, scratch)
+        tiles = _tiles(distinct.join(cliques, "node", "left"), layouts, hashing)
         verify = partial(_verify_tiles, hashing=hashing, threshold=threshold)
         verified = map_batches(tiles, verify, "node bigint, root bigint, links bigint")
-        verdicts = materialize(_verdicts(distinct, materialize(verified, scratch)))
+        linked = materialize(verified.union(_clique_links(central)), scratch)
+        verdicts = materialize(_verdicts(distinct, linked))
 
     # Rows that link with nothing look up their id, so that they do not all meet in one task.
     wanted = F.when(comparable, content).otherwise(fingerprint(["vec_id"]))
@@ -88,21 +98,65 @@ def _has_direction(vector: str) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _tiles(distinct: DataFrame, hashing: SignHashing, block_size: int, scratch: str) -> DataFrame:
-    """One row per tile: its `table`, its `members` and whether they lie `across` two blocks."""
+def _near_centres(
+    distinct: DataFrame, crowd: int, threshold: float, scratch: str
+) -> tuple[DataFrame, int]:
+    """The nodes in a `clique` or on its fringe, without their vectors, and how many they are."""
+    first_table = distinct.select(F.col("signs.keys")[0].alias("key"), "vector")
+    clique = clique_of("vector", crowd_centres(first_table, crowd, threshold), threshold)
+    placed = distinct.select("node", "scope", "width", "copies", "signs", clique.alias("clique"))
+    central = placed.where(F.isnotnull("clique"))
+    central, found = materialize_observed(central, {"n": F.count("*")}, scratch)
+    return central, found["n"]
+
+
+def _clique_links(central: DataFrame) -> DataFrame:
+    """Per member of a clique: the clique's `root`, and the other members' rows as its `links`."""
+    members = central.where(F.col("clique") != FRINGE)
+    totals = members.groupBy("scope", "clique").agg(
+        F.min("node").alias("root"), F.sum("copies").alias("rows")
+    )
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    return lookup(members, totals, ["scope", "clique"]).select("node", "root", links)
+
+
+def _layouts(distinct: DataFrame, central: DataFrame, block_size: int, scratch: str) -> DataFrame:
+    """The buckets that are not simply one block, with the clique that is their `core`, if any.
+
+    The core fills `core_blocks`, which never meet each other, and the rest fills `outer_blocks`.
+    A core gets no blocks if nothing else in the bucket is near enough to link with it.
+    """
     sizes = _entries(distinct).groupBy(*_BUCKET).count()
-    crowded = sizes.select(*_BUCKET, F.ceil(F.col("count") / block_size).alias("blocks"))
-    crowded, found = materialize_observed(crowded.where("blocks > 1"), {"n": F.count("*")}, scratch)
+    by_clique = _entries(central).groupBy(*_BUCKET, "clique").agg(F.count("*").alias("size"))
+    cores = by_clique.groupBy(*_BUCKET).agg(
+        F.max(F.when(F.col("clique") != FRINGE, F.struct("size", "clique"))).alias("core"),
+        F.sum("size").alias("central"),
+    )
+    core_size = F.zeroifnull("core.size")
+    alone = core_size.eqNullSafe(F.col("central"))
+    layouts = (
+        sizes.join(cores, _BUCKET, "left")
+        .where(alone | (F.col("count") > block_size))
+        .select(
+            *_BUCKET,
+            F.col("core.clique").alias("core"),
+            F.when(alone, 0).otherwise(F.ceil(core_size / block_size)).alias("core_blocks"),
+            F.ceil((F.col("count") - core_size) / block_size).alias("outer_blocks"),
+        )
+    )
+    layouts, found = materialize_observed(layouts, {"n": F.count("*")}, scratch)
+    return broadcast_if_few(layouts, found["n"])
 
-    def entries_of(vectors: DataFrame) -> DataFrame:
-        return lookup(_entries(vectors), broadcast_if_few(crowded, found["n"]), _BUCKET, "left")
 
-    entries = entries_of(distinct.join(_suspects(entries_of(distinct), hashing), "node"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other")
-    member = F.struct("node", "copies", "vector", (own <= other).alias("is_left"))
+def _tiles(vectors: DataFrame, layouts: DataFrame, hashing: SignHashing) -> DataFrame:
+    """One row per tile: its `table`, its `members` and whether they lie `across` two blocks."""
+    suspects = vectors.join(_suspects(_in_blocks(vectors, layouts), hashing), "node")
+    own, other = F.col("block"), F.col("other")
+    clique = F.coalesce("clique", F.lit(FRINGE)).alias("clique")
+    member = F.struct("node", "copies", clique, "vector", (own <= other).alias("is_left"))
     return (
-        entries.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        _in_blocks(suspects, layouts)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .groupBy(*_BUCKET, F.least(own, other).alias("left"), F.greatest(own, other).alias("right"))
         .agg(F.collect_list(member).alias("members"))
         .where(F.size("members") > 1)
@@ -110,9 +164,22 @@ def _tiles(distinct: DataFrame, hashing: SignHashing, block_size: int, scratch:
     )
 
 
+def _in_blocks(vectors: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each entry in a `block`, one of its bucket's `blocks`; it must meet the first `partners`."""
+    outer, core = F.coalesce("outer_blocks", F.lit(1)), F.zeroifnull("core_blocks")
+    in_core = F.coalesce(F.col("clique") == F.col("core"), F.lit(False))
+    draw = F.xxhash64("node")
+    block = F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer))
+    partners = F.when(in_core, outer).otherwise(outer + core)
+    return (
+        lookup(_entries(vectors), layouts, _BUCKET, "left")
+        .where(~in_core | (core > 0))
+        .withColumns({"block": block, "blocks": outer + core, "partners": partners})
+    )
+
+
 def _entries(vectors: DataFrame) -> DataFrame:
-    width = F.size("vector").alias("width")
-    return vectors.select("*", width, F.posexplode("signs.keys").alias("table", "key"))
+    return vectors.select("*", F.posexplode("signs.keys").alias("table", "key"))
 
 
 def _suspects(entries: DataFrame, hashing: SignHashing) -> DataFrame:
@@ -127,13 +194,13 @@ def _suspects(entries: DataFrame, hashing: SignHashing) -> DataFrame:
             yield pa.record_batch({"node": members.field("node")}).filter(np.concatenate(likely))
 
     buckets = (
-        entries.where(F.isnull("blocks"))
+        entries.where("blocks = 1")
         .groupBy(F.xxhash64(*_BUCKET))
         .agg(F.collect_list(F.struct("node", "signs.sketch")).alias("members"))
         .where(F.size("members") > 1)
     )
     screened = map_batches(buckets.select("members"), screen, "node bigint")
-    return screened.union(entries.where(F.isnotnull("blocks")).select("node")).distinct()
+    return screened.union(entries.where("blocks > 1").select("node")).distinct()
 
 
 def _verdicts(distinct: DataFrame, verified: DataFrame) -> DataFrame:
@@ -149,12 +216,9 @@ def _verdicts(distinct: DataFrame, verified: DataFrame) -> DataFrame:
 
 
 def _signs(hashing: SignHashing, vectors: pa.ListArray) -> pa.Array:
-    widths = vectors.value_lengths().to_numpy()
     keys = np.empty((len(vectors), hashing.tables), np.int64)
     sketches = np.empty((len(vectors), SKETCH_BITS // 64), np.int64)
-    for width in np.unique(widths):
-        rows = widths == width
-        matrix = _matrix(vectors.filter(rows))
+    for rows, matrix in by_width(vectors):
         keys[rows], sketches[rows] = hashing.keys(matrix), hashing.sketches(matrix)
     fields = pa.array(list(keys)), pa.array(map(np.ndarray.tobytes, sketches), pa.binary())
     return pa.StructArray.from_arrays(fields, ["keys", "sketch"])
@@ -166,15 +230,16 @@ def _verify_tiles(
     """Per tile and linked vector: the rows that it gains as `links`, and its `root` in the tile."""
     for batch in batches:
         members = batch["members"].flatten()
-        nodes, copies, is_left = (
+        nodes, copies, cliques, is_left = (
             members.field(name).to_numpy(zero_copy_only=False)
-            for name in ("node", "copies", "is_left")
+            for name in ("node", "copies", "clique", "is_left")
         )
         tables, across = batch["table"].to_pylist(), batch["across"].to_pylist()
         roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
         for tile, table, two_sided in zip(_ranges(batch["members"]), tables, across):
-            vectors = _matrix(members.field("vector")[tile])
+            vectors = as_matrix(members.field("vector")[tile])
             a, b = _close_pairs(vectors, is_left[tile] if two_sided else None, threshold)
+            a, b = _outside_cliques(cliques[tile], a, b)
             if len(a):
                 a, b = _first_met_in(table, hashing.keys(vectors), a, b)
                 np.add.at(links[tile], a, copies[tile][b])
@@ -197,6 +262,14 @@ def _close_pairs(
     return left[a], right[b]
 
 
+def _outside_cliques(
+    cliques: np.ndarray, a: np.ndarray, b: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that are not counted already as members of one clique."""
+    uncounted = (cliques[a] != cliques[b]) | (cliques[a] == FRINGE)
+    return a[uncounted], b[uncounted]
+
+
 def _first_met_in(
     table: int, keys: np.ndarray, a: np.ndarray, b: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -207,12 +280,6 @@ def _first_met_in(
     return a, b
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Equally long vectors as doubles, each scaled by a power of two so that nothing overflows."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
 def _ranges(lists: pa.ListArray) -> Iterator[slice]:
     """Where each list lies among the flattened elements."""
     ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()

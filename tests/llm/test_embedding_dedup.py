@@ -4,7 +4,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallyloom.llm.cliques import FRINGE, clique_of, crowd_centres
 from tallyloom.llm.embedding_dedup import embedding_components
 from tallyloom.llm.queries import embedding_near_duplicates
 from tallyloom.llm.sign_hashing import SignHashing
@@ -25,15 +27,7 @@ def unit_vectors(count, draw):
     return list(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
 
 
-@pytest.mark.parametrize("block_size", [16, 1024])
-def test_links_and_components_equal_those_of_all_pairs(spark, block_size):
-    draw = np.random.default_rng(3)
-    vectors = unit_vectors(100, draw)
-    vectors += [turned(vectors[0], 0.97, draw) for _ in range(100)]
-    vectors += [vectors[1]] * 30 + [vectors[1] * 5]
-    vectors += [turned(vectors[n], 0.9301 if n % 2 else 0.9299, draw) for n in range(1, 40)]
-    for _ in range(20):
-        vectors.append(turned(vectors[-1], 0.95, draw))
+def assert_equal_to_all_pairs(spark, vectors, block_size):
     matrix = np.array(vectors, np.float32).astype(float)
     labels = np.array([n % 11 == 10 for n in range(len(matrix))], int)
     rows = zip(range(len(matrix)), matrix.tolist(), labels.tolist())
@@ -47,6 +41,52 @@ def test_links_and_components_equal_those_of_all_pairs(spark, block_size):
     assert values(found) == [(n, linked[n].sum() - 1, first[n], first[n] == n) for n in first]
 
 
+@pytest.mark.parametrize("block_size", [16, 1024])
+def test_links_and_components_equal_those_of_all_pairs(spark, block_size):
+    draw = np.random.default_rng(3)
+    vectors = unit_vectors(100, draw)
+    vectors += [turned(vectors[0], 0.97, draw) for _ in range(100)]
+    vectors += [vectors[1]] * 30 + [vectors[1] * 5]
+    vectors += [turned(vectors[n], 0.9301 if n % 2 else 0.9299, draw) for n in range(1, 40)]
+    for _ in range(20):
+        vectors.append(turned(vectors[-1], 0.95, draw))
+    assert_equal_to_all_pairs(spark, vectors, block_size)
+
+
+def test_crowds_link_with_their_fringes_and_with_each_other_as_all_pairs_do(spark):
+    draw = np.random.default_rng(6)
+    vectors = unit_vectors(200, draw)
+    lonely, first = vectors[:2]
+    for centre in (lonely, first, turned(first, 0.92, draw)):
+        vectors += [turned(centre, draw.uniform(0.985, 1), draw) for _ in range(300)]
+    vectors += vectors[-20:] * 2
+    vectors += [turned(first, draw.uniform(0.82, 0.99), draw) for _ in range(150)]
+    assert_equal_to_all_pairs(spark, vectors, block_size=32)
+
+
+def test_a_crowd_has_one_centre_that_sorts_vectors_by_their_angle(spark):
+    draw = np.random.default_rng(7)
+    (middle,) = unit_vectors(1, draw)
+    crowd = [(n % 2, (turned(middle, 0.99, draw) * 10.0**n).tolist()) for n in range(-200, 200)]
+    table = spark.createDataFrame([*crowd, (0, [1.0, 2.0])], "key long, vector array<double>")
+    assert crowd_centres(table, crowd=200, threshold=0.93) == []
+    (centre,) = crowd_centres(table, crowd=100, threshold=0.93)
+    assert centre @ middle > 0.999
+
+    shares = [0.0, 0.499, 0.501, 1.499, 1.501]
+    probes = [turned(centre, math.cos(share * math.acos(0.93)), draw).tolist() for share in shares]
+    probes = spark.createDataFrame(enumerate([*probes, [1.0, 2.0]]), "n int, vector array<double>")
+    placed = probes.select("n", clique_of("vector", [centre], 0.93).alias("clique"))
+    assert values(placed) == list(enumerate([0, 0, FRINGE, FRINGE, None, None]))
+
+
+def test_a_crowd_with_billions_of_pairs_is_counted(spark):
+    size = 100_000
+    noisy = F.array(*(axis + F.rand(seed=axis) for axis in range(16))).alias("embedding")
+    found = embedding_components(spark.range(size).select(F.col("id").alias("vec_id"), noisy))
+    assert values(found.groupBy("n_links", "component_id").count()) == [(size - 1, 0, size)]
+
+
 def test_awkward_vectors_have_defined_results(spark):
     rows = [
         (1, [1.0, 2.0], 0),
