@@ -1,8 +1,7 @@
 """Near-duplicate texts: SimHash fingerprints, searched in sharded BK-trees.
 
-Asking every tree about every fingerprint would take quadratic time. But if the 64 bits are cut
-into `radius` + 2 blocks, two fingerprints within the radius agree in two whole blocks (Manku, Jain
-and Das Sarma, 2007). Each pair of blocks therefore names a bucket. A bucket is cut into shards of
+Asking every tree about every fingerprint would take quadratic time, so fingerprints are first put
+into the `bit_buckets` where they meet all their neighbours. A bucket is cut into a few shards of
 bounded size with one tree each, and a fingerprint asks only the trees of its own buckets. The
 search is exact: it finds every link.
 """
@@ -11,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, islice, pairwise, repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.bit_buckets import shared_buckets
 from tallyloom.llm.bk_tree import BKTree, grow
 from tallyloom.llm.components import connected_components, contract
 from tallyloom.llm.workers import array_udf, map_batches, text_udf, utf8
@@ -95,7 +95,7 @@ def fingerprint_components(
         raise ValueError("max_distance must lie between 0 and 14 bits")
     with scratch_folder(fingerprints.sparkSession) as scratch:
         forest, found = materialize_observed(
-            _forest(fingerprints.select("fingerprint").distinct(), max_distance, shard_size),
+            _forest(shared_buckets(fingerprints, max_distance, shard_size, scratch), shard_size),
             {"nodes": F.zeroifnull(F.sum(F.size("members")))},
             scratch,
         )
@@ -119,29 +119,16 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, shard_size:
     return lookup_id(members, smallest, "component")
 
 
-def _forest(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """One tree, as `members` and their `parents`, per `shard` of each `bucket` of two or more."""
-    buckets = [
-        F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in _masks(radius)
-    ]
-    entries = fingerprints.withColumn("bucket", F.explode(F.array(*buckets)))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    shared = shared.select("bucket", F.ceil(F.col("count") / shard_size).alias("shards"))
+def _forest(entries: DataFrame, shard_size: int) -> DataFrame:
+    """One tree, as `members` and their `parents`, per `shard` of each `bucket`."""
     return (
-        lookup_id(entries, shared, "bucket")
+        entries.withColumn("shards", F.ceil(F.col("size") / shard_size))
         .groupBy("bucket", "shards", F.pmod(F.xxhash64("fingerprint"), "shards").alias("shard"))
         .agg(F.collect_list("fingerprint").alias("members"))
         .withColumn("parents", array_udf(_grow_trees, "array<int>")("members"))
     )
 
 
-def _masks(radius: int) -> list[int]:
-    """The bits of every pair of blocks, as signed 64-bit integers."""
-    bounds = [64 * block // (radius + 2) for block in range(radius + 3)]
-    blocks = [(1 << high) - (1 << low) for low, high in pairwise(bounds)]
-    return np.array([a | b for a, b in combinations(blocks, 2)], np.uint64).view(np.int64).tolist()
-
-
 def _grow_trees(shards: pa.Array) -> pa.Array:
     return pa.array([grow(members.as_py()) for members in shards], pa.list_(pa.int32()))
 

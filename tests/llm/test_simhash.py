@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -9,6 +10,7 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyloom.llm.bit_buckets import finer_masks, shared_buckets
 from tallyloom.llm.bk_tree import BKTree, grow, hamming
 from tallyloom.llm.queries import simhash_near_duplicates
 from tallyloom.llm.simhash import drop_near_duplicates, fingerprint_components
@@ -63,6 +65,29 @@ def test_small_shards_lose_no_link(spark, monkeypatch, radius, broadcast_limit):
     assert values(found) == sorted(smallest_by_search(linked, links).items())
 
 
+@given(st.sets(st.integers(0, 63), max_size=3))
+def test_some_mask_of_every_split_misses_all_differing_bits(differing):
+    mask = 0
+    for _ in range(4):
+        finer = finer_masks(mask, radius=3)
+        assert all(other != mask and other & mask == mask for other in finer)
+        mask, *_ = (other for other in finer if not any(other >> bit & 1 for bit in differing))
+
+
+def test_a_crowd_is_split_into_bounded_buckets_that_keep_every_link(spark, tmp_path):
+    prints = [-value for value in random.Random(3).sample(range(1 << 16), 600)]
+    table = spark.createDataFrame([(value,) for value in prints * 2], "fingerprint long")
+
+    entries = shared_buckets(table, radius=2, shard_size=8, scratch=str(tmp_path))
+
+    buckets = defaultdict(list)
+    for bucket, size, value in values(entries, "bucket", "size", "fingerprint"):
+        buckets[bucket, size].append(value)
+    assert all(len(set(members)) == size <= 48 for (_, size), members in buckets.items())
+    met = {frozenset(pair) for members in buckets.values() for pair in close_pairs(members, 2)}
+    assert met == set(map(frozenset, close_pairs(prints, 2)))
+
+
 def test_awkward_rows_are_grouped_by_the_definition(spark, awkward_dir):
     assert values(simhash_near_duplicates(spark, awkward_dir)) == expected_groups(awkward_rows())
 
