@@ -33,6 +33,7 @@ NOTICES = {
     "mozilla public license": "mpl",
     "under the bsd license": "bsd",
     "redistribution and use in source and binary forms": "bsd",
+    "under the isc license": "isc",
     "cc by 4": "cc-by",
     "creative commons attribution 4": "cc-by",
     "cc by nc": "cc-by-nc",

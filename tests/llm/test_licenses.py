@@ -66,6 +66,7 @@ def test_a_notice_is_found_after_any_edits_within_its_bound(notice):
         ("CC BY-ND", ["cc-by-nd"]),
         ("GNU Lesser General Public License", ["lgpl"]),
         ("under the BSD license", ["bsd"]),
+        ("under the ISC license", ["isc"]),
         pytest.param(prose(1, 5000), [], id="prose"),
     ],
 )
