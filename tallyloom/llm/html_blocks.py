@@ -17,6 +17,8 @@ _BLOCKS = frozenset(
 )
 # Elements whose content is not text that the page shows.
 _UNSHOWN = "iframe noscript script style svg template textarea title".split()
+# Inline elements that have no content and no end tag.
+_EMPTY = frozenset("area base br col embed img input link meta source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A block with more of its text in links ends its path with the tag "a".
 _MAX_LINK_SHARE = 0.6
@@ -42,15 +44,20 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\
 _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _UNSHOWN}
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_PERHAPS_HIDDEN = re.compile("hidden|none", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*+(?<=\d{9})")
 
 
 class TagPath(NamedTuple):
-    """A tag, with the words of its class, id and role, under the path numbered `parent`."""
+    """A tag, with the words of its class, id and role, under the path numbered `parent`.
+
+    Elements that are or hold an <h1> are `headed`, which tells them from siblings that look alike.
+    """
 
     parent: int
     tag: str
     names: frozenset[str]
+    headed: bool = False
 
 
 class Block(NamedTuple):
@@ -67,6 +74,7 @@ class Page:
 
     paths: list[TagPath] = field(default_factory=lambda: [TagPath(0, "body", frozenset())])
     blocks: list[Block] = field(default_factory=list)
+    elements: Counter[int] = field(default_factory=Counter)  # how many share each path
 
 
 def parse_page(html: str) -> Page:
@@ -81,7 +89,20 @@ def parse_page(html: str) -> Page:
             else:
                 builder.open(markup["tag"].lower(), markup["attributes"])
     builder.end_block()
-    return builder.page
+    return _by_path(builder.page)
+
+
+def _by_path(elements: Page) -> Page:
+    """Merge a page that has a path per element into one where elements alike share a path."""
+    headed = [element.tag == "h1" for element in elements.paths]
+    for element in range(len(headed) - 1, 0, -1):
+        headed[elements.paths[element].parent] |= headed[element]
+    numbers, path_of = {elements.paths[0]: 0}, [0]
+    for (parent, tag, names, _), is_headed in zip(elements.paths[1:], headed[1:]):
+        path = TagPath(path_of[parent], tag, names, is_headed)
+        path_of.append(numbers.setdefault(path, len(numbers)))
+    blocks = [Block(path_of[element], *content) for element, *content in elements.blocks]
+    return Page(list(numbers), blocks, Counter(path_of))
 
 
 def _tokens(html: str) -> Iterator[tuple[str, re.Match | None]]:
@@ -99,13 +120,16 @@ def _tokens(html: str) -> Iterator[tuple[str, re.Match | None]]:
 class _PageBuilder:
     def __init__(self) -> None:
         self.page = Page()
-        self._numbers: dict[TagPath, int] = {}
         self._path = 0
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
+        # The tag of an open inline element that is not displayed, once per level that it nests.
+        self._hiding: list[str] = []
 
     def add_text(self, text: str) -> None:
+        if self._hiding:
+            return
         if "&" in text:
             text = unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", text))
         self._pieces.append(text)
@@ -113,7 +137,9 @@ class _PageBuilder:
             self._link_chars += len(" ".join(text.split()))
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag == "a":
+        if tag in self._hiding[:1] or (not self._hiding and _hides_inline(tag, attributes)):
+            self._hiding.append(tag)
+        elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag == "br":
             self._pieces.append(" ")
@@ -126,7 +152,9 @@ class _PageBuilder:
                 self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
-        if tag == "a":
+        if tag in self._hiding[:1]:
+            self._hiding.pop()
+        elif tag == "a":
             self._in_link = False
         elif tag in _BLOCKS:
             self.end_block()
@@ -142,22 +170,25 @@ class _PageBuilder:
             is_link = self._link_chars > _MAX_LINK_SHARE * len(text)
             path = self._below("a") if is_link else self._path
             self.page.blocks.append(Block(path, text, min(self._link_chars, len(text))))
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._hiding = [], 0, []
 
     def _below(self, tag: str, names: frozenset[str] = frozenset()) -> int:
-        """The number of the path that continues the open one with this tag."""
-        path = TagPath(self._path, tag, names)
-        if path not in self._numbers:
-            self._numbers[path] = len(self.page.paths)
-            self.page.paths.append(path)
-        return self._numbers[path]
+        """The number of a new element inside the open one."""
+        self.page.paths.append(TagPath(self._path, tag, names))
+        return len(self.page.paths) - 1
 
     def _leave(self) -> str:
-        self._path, tag, _ = self.page.paths[self._path]
+        self._path, tag, *_ = self.page.paths[self._path]
         self._open_tags[tag] -= 1
         return tag
 
 
+def _hides_inline(tag: str, attributes: str) -> bool:
+    if tag in _BLOCKS or tag in _EMPTY or not _PERHAPS_HIDDEN.search(attributes):
+        return False
+    return tag not in ("html", "body") and "hidden" in _names(attributes)
+
+
 def _names(attributes: str) -> frozenset[str]:
     """The words of class, id and role, and "hidden" for an element that is not displayed."""
     if not attributes:

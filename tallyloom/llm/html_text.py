@@ -6,17 +6,19 @@ the tree of paths, which lets a heading or a list profit from the paragraphs bes
 are then fused into one score, and the paths that come near the page's best are its content.
 
 Text that the markup itself declares to be a menu, an advert or the like counts for nothing. Ratios
-alone could not tell it from the article where it is the longer of the two.
+alone could not tell it from the article where it is the longer of the two. For the same reason,
+text outside the box that holds the headline, such as unmarked reader comments, counts for less.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame
 
-from tallyloom.llm.html_blocks import HEADINGS, Page, parse_page
+from tallyloom.llm.html_blocks import HEADINGS, Block, Page, parse_page
 from tallyloom.llm.workers import text_udf, utf8
 
 THRESHOLD = 0.3
@@ -24,11 +26,13 @@ THRESHOLD = 0.3
 # Tags that hold page furniture, and words of classes, ids and roles that announce it.
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select".split())
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer hidden masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social
-    sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies footer gdpr hidden masthead menu modal
+    nav navbar navigation newsletter notice pagination popup promo related replies reply share
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# A header with one of these names, or in a box with one, is the article's and not the page's.
+_ARTICLE_NAMES = frozenset(["article", "entry", "post", "story"])
 _ARTICLE_TAGS = frozenset(["article", "main"])
 # Tags that divide a page into regions, unless they only divide an article into its parts.
 _REGION_TAGS = frozenset(["article", "div", "main", "section", "td"])
@@ -38,6 +42,9 @@ _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؛؟।]")
 _LEAVING, _ENTERING, _WITHIN = 0.25, 0.7, 0.95
 # The weight of text outside the article, on a page that marks one.
 _OUTSIDE_ARTICLE = 0.02
+# The weight of text outside the headline's box, and the characters from which a block is prose.
+_OUTSIDE_STORY = 0.1
+_PARAGRAPH_CHARS = 120
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -61,7 +68,10 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
 
 
 def path_scores(page: Page) -> list[float]:
-    """The geometric mean of each path's four smoothed ratios; 0 if it cannot be content."""
+    """The geometric mean of each path's four smoothed ratios; 0 if it cannot be content.
+
+    A page's only headline scores like its best path, since it often has a box to itself.
+    """
     blocks, length, marks = ([0] * len(page.paths) for _ in range(3))
     for path, text, link_chars in page.blocks:
         blocks[path] += 1
@@ -77,13 +87,18 @@ def path_scores(page: Page) -> list[float]:
     ]
     steps = _steps(page)
     smoothed = zip(*(_smoothed(list(ratio), steps) for ratio in zip(*ratios)))
-    return [math.prod(four) ** 0.25 if weight else 0.0 for weight, four in zip(weights, smoothed)]
+    scores = [math.prod(four) ** 0.25 if weight else 0.0 for weight, four in zip(weights, smoothed)]
+    headlines = [path for path, _, _ in page.blocks if page.paths[path].tag == "h1"]
+    headlines = [path for path in headlines if weights[path] == 1]
+    if len(headlines) == 1:
+        scores[headlines[0]] = max(scores)
+    return scores
 
 
 def _steps(page: Page) -> list[tuple[int, int, float, float]]:
     """Each path below the root, its parent, and the shares that pass up and down between them."""
     steps, in_article = [], [False]
-    for path, (parent, tag, _) in enumerate(page.paths[1:], 1):
+    for path, (parent, tag, *_) in enumerate(page.paths[1:], 1):
         in_article.append(in_article[parent] or tag == "article")
         is_region = tag in _REGION_TAGS and not in_article[parent]
         steps.append((path, parent, *((_LEAVING, _ENTERING) if is_region else (_WITHIN, _WITHIN))))
@@ -103,8 +118,9 @@ def _weights(page: Page, blocks: list[int], length: list[int]) -> list[float]:
     """How much each path's text counts, by what the markup says about it and its ancestors."""
     wrappers = _wrappers(page, length)
     furniture, in_article = [False], [False]
-    for path, (parent, tag, names) in enumerate(page.paths[1:], 1):
-        page_header = (tag == "header" or "header" in names) and not in_article[parent]
+    for path, (parent, tag, names, _) in enumerate(page.paths[1:], 1):
+        of_article = in_article[parent] or _ARTICLE_NAMES & (names | page.paths[parent].names)
+        page_header = (tag == "header" or "header" in names) and not of_article
         announced = page_header or tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
         bare_link = tag == "a" and page.paths[parent].tag not in {"p", *HEADINGS}
         declared = tag in _FURNITURE_TAGS or bare_link or (announced and path not in wrappers)
@@ -114,15 +130,44 @@ def _weights(page: Page, blocks: list[int], length: list[int]) -> list[float]:
     prose = [count > 0 and not declared for count, declared in zip(blocks, furniture)]
     has_article = any(counts and inside for counts, inside in zip(prose, in_article))
     outside = _OUTSIDE_ARTICLE if has_article else 1.0
-    return [counts * (1.0 if inside else outside) for counts, inside in zip(prose, in_article)]
+    weights = [counts * (1.0 if inside else outside) for counts, inside in zip(prose, in_article)]
+    in_story = _story(page, [block for block in page.blocks if weights[block.path] == 1])
+    return [own if inside else min(own, _OUTSIDE_STORY) for own, inside in zip(weights, in_story)]
+
+
+def _story(page: Page, blocks: list[Block]) -> list[bool]:
+    """Whether each path lies in the smallest box that holds the headlines and their story.
+
+    A mere lead is no story: the box needs two paragraphs, and as many as any element has in a row.
+    No <article> is divided, and on a page without a headline the box is the whole page.
+    """
+    paragraphs = Counter(path for path, text, _ in blocks if len(text) >= _PARAGRAPH_CHARS)
+    headlines = Counter(path for path, _, _ in blocks if page.paths[path].tag == "h1")
+    runs = (count / page.elements[page.paths[path].parent] for path, count in paragraphs.items())
+    needed = max([2, *runs])
+    paragraphs, headlines = _with_descendants(page, paragraphs), _with_descendants(page, headlines)
+    box = 0
+    for path, (_, tag, *_) in enumerate(page.paths):
+        if 0 < headlines[path] == headlines[0] and (tag == "article" or paragraphs[path] >= needed):
+            box = path
+            if tag == "article":
+                break
+    inside = [box == 0]
+    for path, (parent, *_) in enumerate(page.paths[1:], 1):
+        inside.append(path == box or inside[parent])
+    return inside
 
 
 def _wrappers(page: Page, length: list[int]) -> set[int]:
     """Paths above a main heading and most of the text, where names like "with-sidebar" mislead."""
-    below = list(length)
-    headed = [path.tag in ("h1", "main") for path in page.paths]
+    below = _with_descendants(page, Counter(dict(enumerate(length))))
+    mains = Counter(path for path, (_, tag, *_) in enumerate(page.paths) if tag in ("h1", "main"))
+    return {path for path in +_with_descendants(page, mains) if 2 * below[path] > below[0]}
+
+
+def _with_descendants(page: Page, counts: Counter[int]) -> Counter[int]:
+    """Each path's own count plus those of all paths below it."""
+    totals = counts.copy()
     for path in range(len(page.paths) - 1, 0, -1):
-        parent = page.paths[path].parent
-        below[parent] += below[path]
-        headed[parent] |= headed[path]
-    return {path for path, chars in enumerate(below) if headed[path] and 2 * chars > below[0]}
+        totals[page.paths[path].parent] += totals[path]
+    return totals

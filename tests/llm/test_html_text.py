@@ -45,6 +45,36 @@ def test_furniture_goes_however_long_it_is(furniture):
     assert main_text(furniture) == ""
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{body}</div><div>{posts}</div>",
+        "<div><p>We use a few cookies, as all do.</div><div>{body}</div><div><p>By us.</div>",
+        "<main><article>{body}</article><section><h2>Your views</h2>{posts}</section></main>",
+        "<article>{body}</article><article>{posts}</article>",
+        "<table><tr><td><p>Also new, and good.<td>{body}<tr><td>{posts}</table>",
+    ],
+)
+def test_unmarked_boxes_beside_the_headline_go(layout):
+    posts = "".join(f"<div><p>{prose(seed, 40)}</p></div>" for seed in range(10, 22))
+    assert main_text(layout.format(body=BODY, posts=posts)) == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{top}</div><div>{rest}</div>",
+        "<div class=post><header>{top}</header><div>{rest}</div></div>",
+        "<div><div class=entry-header>{top}</div>{rest}</div>",
+        "<article><div>{top}</div><section>{rest}</section></article>",
+    ],
+)
+@pytest.mark.parametrize("leads", [0, 1])
+def test_a_headline_and_lead_in_a_box_of_their_own_stay_with_the_body(layout, leads):
+    cut = BODY.index(f"<p>{PARAGRAPHS[leads]}")
+    assert main_text(layout.format(top=BODY[:cut], rest=BODY[cut:])) == ARTICLE
+
+
 def test_names_of_wrappers_do_not_condemn_the_article():
     page = f"<form><div class='with-sidebar'><div>{BODY}</div><div class=sidebar>Hi.</div></div>"
     assert main_text(page) == ARTICLE
@@ -56,6 +86,7 @@ def test_names_of_wrappers_do_not_condemn_the_article():
         ("<p>a&amp;lt; &#x41;&#66;&nbsp;&copy 1 < 2</p>", "a&lt; AB © 1 < 2"),
         ("<p> un<b>bro</b>ken\n\tline<br>end </p><p> </p><p>next", "unbroken line end\nnext"),
         ("<P TITLE='a > b'>shown</P></div></p><p>too<!-- open", "shown\ntoo"),
+        ("<p>a<span hidden>b<span>c</span>d</span>e<img hidden>f<i hidden>g<p>h", "aef\nh"),
         ("<title>no</title>plain text", "plain text"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a\nb\nc"),
         pytest.param("<p>x &#" + "9" * 5000 + ";", "x \ufffd", id="endless reference"),
