@@ -9,14 +9,17 @@ from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
+from tallyloom.llm.html_names import ADVERT_NAMES, FURNITURE_NAMES, HIDDEN, element_names
+
 # Elements that begin and end a block of text. All others are inline.
 _BLOCKS = frozenset(
     """address article aside blockquote button caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
     pre section select summary table tbody td tfoot th thead tr ul""".split()
 )
-# Elements whose content is not text that the page shows.
-_UNSHOWN = "iframe noscript script style svg template textarea title".split()
+# Elements whose content is not text that the page shows: raw text, and markup that may nest.
+_UNSHOWN_TEXT = "iframe noembed noframes noscript script style textarea title".split()
+_UNSHOWN_MARKUP = "audio canvas datalist object svg template video".split()
 # Inline elements that have no content and no end tag.
 _EMPTY = frozenset("area base br col embed img input link meta source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -40,11 +43,18 @@ _MARKUP = re.compile(
       | <[!?/][^>]*+>?""",
     re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
-_END_OF = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _UNSHOWN}
-_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
-_PERHAPS_HIDDEN = re.compile("hidden|none", re.IGNORECASE)
+_BOUNDS_OF = {
+    tag: re.compile(rf"<(?P<closing>{slash}){tag}(?![^\s/>])[^>]*+>?", re.IGNORECASE)
+    for tags, slash in ((_UNSHOWN_TEXT, "/"), (_UNSHOWN_MARKUP, "/?"))
+    for tag in tags
+}
+# A slash that ends an unquoted value closes nothing.
+_SELF_CLOSED = re.compile(r"""(?:\A<\w++|[\s"'])/>\Z""")
+# The names for which an inline element's text is left out of its block.
+_LEFT_OUT = ADVERT_NAMES | {HIDDEN}
+_PERHAPS_LEFT_OUT = re.compile("|".join(["none", *sorted(_LEFT_OUT)]), re.IGNORECASE)
+# The names for which a custom element, which is otherwise inline, counts as a box.
+_CUSTOM_BOXES = FURNITURE_NAMES | {"header"}
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*+(?<=\d{9})")
 
 
@@ -111,12 +121,22 @@ def _tokens(html: str) -> Iterator[tuple[str, re.Match | None]]:
     while markup := _MARKUP.search(html, place):
         yield html[place : markup.start()], markup
         place = markup.end()
-        end_of = _END_OF.get((markup["tag"] or "").lower())
-        if end_of and not markup["closing"] and not markup["attributes"].endswith("/"):
-            place = end_of.search(html, place).end()
+        bounds = _BOUNDS_OF.get((markup["tag"] or "").lower())
+        if bounds and not markup["closing"] and not _SELF_CLOSED.search(markup[0]):
+            place = _after_element(html, place, bounds)
     yield html[place:], None
 
 
+def _after_element(html: str, place: int, bounds: re.Pattern) -> int:
+    """Where the element ends that is open at `place`, and whose own tags `bounds` finds."""
+    depth = 1
+    for tag in bounds.finditer(html, place):
+        depth += -1 if tag["closing"] else not _SELF_CLOSED.search(tag[0])
+        if not depth:
+            return tag.end()
+    return len(html)
+
+
 class _PageBuilder:
     def __init__(self) -> None:
         self.page = Page()
@@ -124,7 +144,7 @@ class _PageBuilder:
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
-        # The tag of an open inline element that is not displayed, once per level that it nests.
+        # The tag of an open inline element that is left out, once per level that it nests.
         self._hiding: list[str] = []
 
     def add_text(self, text: str) -> None:
@@ -137,18 +157,18 @@ class _PageBuilder:
             self._link_chars += len(" ".join(text.split()))
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in self._hiding[:1] or (not self._hiding and _hides_inline(tag, attributes)):
+        if tag in self._hiding[:1] or (not self._hiding and _is_left_out(tag, attributes)):
             self._hiding.append(tag)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag == "br":
             self._pieces.append(" ")
-        elif tag in _BLOCKS:
+        elif tag in _BLOCKS or self._open_tags.get(tag) or _is_custom_box(tag, attributes):
             self.end_block()
             while (top := self.page.paths[self._path].tag) == "p" or top in _CLOSES.get(tag, ()):
                 self._leave()
             if tag != "hr":
-                self._path = self._below(tag, _names(attributes))
+                self._path = self._below(tag, element_names(tag, attributes))
                 self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -156,7 +176,7 @@ class _PageBuilder:
             self._hiding.pop()
         elif tag == "a":
             self._in_link = False
-        elif tag in _BLOCKS:
+        elif tag in _BLOCKS or self._open_tags.get(tag):
             self.end_block()
             self._in_link = False
             if tag in HEADINGS and self.page.paths[self._path].tag in HEADINGS:
@@ -183,18 +203,11 @@ class _PageBuilder:
         return tag
 
 
-def _hides_inline(tag: str, attributes: str) -> bool:
-    if tag in _BLOCKS or tag in _EMPTY or not _PERHAPS_HIDDEN.search(attributes):
+def _is_left_out(tag: str, attributes: str) -> bool:
+    if tag in _BLOCKS or tag in _EMPTY or not _PERHAPS_LEFT_OUT.search(attributes):
         return False
-    return tag not in ("html", "body") and "hidden" in _names(attributes)
-
-
-def _names(attributes: str) -> frozenset[str]:
-    """The words of class, id and role, and "hidden" for an element that is not displayed."""
-    if not attributes:
-        return frozenset()
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    words = _NAME.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
-    if "hidden" in values or _NOT_DISPLAYED.search(values.get("style", "")):
-        words.append("hidden")
-    return frozenset(map(str.lower, words))
+    return tag not in ("html", "body") and not _LEFT_OUT.isdisjoint(element_names(tag, attributes))
+
+
+def _is_custom_box(tag: str, attributes: str) -> bool:
+    return "-" in tag and not _CUSTOM_BOXES.isdisjoint(element_names(tag, attributes))

@@ -19,20 +19,13 @@ from collections import Counter
 from pyspark.sql import DataFrame
 
 from tallyloom.llm.html_blocks import HEADINGS, Block, Page, parse_page
+from tallyloom.llm.html_names import ARTICLE_NAMES, FURNITURE_NAMES
 from tallyloom.llm.workers import text_udf, utf8
 
 THRESHOLD = 0.3
 
-# Tags that hold page furniture, and words of classes, ids and roles that announce it.
+# Tags that hold page furniture, and those that hold the article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies footer gdpr hidden masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo related replies reply share
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# A header with one of these names, or in a box with one, is the article's and not the page's.
-_ARTICLE_NAMES = frozenset(["article", "entry", "post", "story"])
 _ARTICLE_TAGS = frozenset(["article", "main"])
 # Tags that divide a page into regions, unless they only divide an article into its parts.
 _REGION_TAGS = frozenset(["article", "div", "main", "section", "td"])
@@ -45,6 +38,8 @@ _OUTSIDE_ARTICLE = 0.02
 # The weight of text outside the headline's box, and the characters from which a block is prose.
 _OUTSIDE_STORY = 0.1
 _PARAGRAPH_CHARS = 120
+# Fewer paragraphs are a mere lead.
+_STORY_PARAGRAPHS = 2
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -119,15 +114,16 @@ def _weights(page: Page, blocks: list[int], length: list[int]) -> list[float]:
     wrappers = _wrappers(page, length)
     furniture, in_article = [False], [False]
     for path, (parent, tag, names, _) in enumerate(page.paths[1:], 1):
-        of_article = in_article[parent] or _ARTICLE_NAMES & (names | page.paths[parent].names)
+        of_article = in_article[parent] or ARTICLE_NAMES & (names | page.paths[parent].names)
         page_header = (tag == "header" or "header" in names) and not of_article
-        announced = page_header or tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
+        announced = page_header or tag == "form" or not names.isdisjoint(FURNITURE_NAMES)
         bare_link = tag == "a" and page.paths[parent].tag not in {"p", *HEADINGS}
         declared = tag in _FURNITURE_TAGS or bare_link or (announced and path not in wrappers)
         furniture.append(furniture[parent] or declared)
         in_article.append(in_article[parent] or tag in _ARTICLE_TAGS)
 
     prose = [count > 0 and not declared for count, declared in zip(blocks, furniture)]
+    prose = _without_replies(page, prose)
     has_article = any(counts and inside for counts, inside in zip(prose, in_article))
     outside = _OUTSIDE_ARTICLE if has_article else 1.0
     weights = [counts * (1.0 if inside else outside) for counts, inside in zip(prose, in_article)]
@@ -135,6 +131,18 @@ def _weights(page: Page, blocks: list[int], length: list[int]) -> list[float]:
     return [own if inside else min(own, _OUTSIDE_STORY) for own, inside in zip(weights, in_story)]
 
 
+def _without_replies(page: Page, prose: list[bool]) -> list[bool]:
+    """Leave out articles inside an article, as HTML marks comments, if that has its own story."""
+    depth = [0]
+    for parent, tag, _, headed in page.paths[1:]:
+        is_article = tag == "article"
+        depth.append(1 if is_article and headed else depth[parent] + is_article)
+    own = (text for path, text, _ in page.blocks if prose[path] and depth[path] == 1)
+    if sum(len(text) >= _PARAGRAPH_CHARS for text in own) < _STORY_PARAGRAPHS:
+        return prose
+    return [counts and articles < 2 for counts, articles in zip(prose, depth)]
+
+
 def _story(page: Page, blocks: list[Block]) -> list[bool]:
     """Whether each path lies in the smallest box that holds the headlines and their story.
 
@@ -144,7 +152,7 @@ def _story(page: Page, blocks: list[Block]) -> list[bool]:
     paragraphs = Counter(path for path, text, _ in blocks if len(text) >= _PARAGRAPH_CHARS)
     headlines = Counter(path for path, _, _ in blocks if page.paths[path].tag == "h1")
     runs = (count / page.elements[page.paths[path].parent] for path, count in paragraphs.items())
-    needed = max([2, *runs])
+    needed = max([_STORY_PARAGRAPHS, *runs])
     paragraphs, headlines = _with_descendants(page, paragraphs), _with_descendants(page, headlines)
     box = 0
     for path, (_, tag, *_) in enumerate(page.paths):

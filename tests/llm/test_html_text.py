@@ -36,8 +36,13 @@ def test_ratios_alone_find_the_article_among_nameless_boxes():
         f"<div style='display: none'>{CHATTER}</div>",
         f"<script>var s = '</div>{CHATTER}'</SCRIPT><style>p {{}}</style><!-- {CHATTER} -->",
         MENU,
+        f"<ol class=commentlist><li>{CHATTER}</ol><div id=sitefooter>{CHATTER}</div>",
+        f"<div role=dialog>{CHATTER}</div>",
+        f"<cookie-banner>{CHATTER}</cookie-banner>",
+        f"<div aria-hidden=true>{CHATTER}</div><div style='visibility:hidden'>{CHATTER}</div>",
+        f"<template><template></template>{CHATTER}</template><video>{CHATTER}</video>",
     ],
-    ids=["aside", "comments", "notice", "form", "hidden", "script", "links"],
+    ids="aside comments notice form hidden script links compound role custom unseen nested".split(),
 )
 def test_furniture_goes_however_long_it_is(furniture):
     page = f"<header><h1>Site</h1></header><article>{BODY}{furniture}</article>{furniture}"
@@ -75,6 +80,22 @@ def test_a_headline_and_lead_in_a_box_of_their_own_stay_with_the_body(layout, le
     assert main_text(layout.format(top=BODY[:cut], rest=BODY[cut:])) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "names", ["post tag-cookies category-social", "layout--no-sidebar", "hasAds", "overflow-hidden"]
+)
+def test_what_a_box_has_or_is_about_does_not_make_it_furniture(names):
+    story = BODY.replace("h1>", "h2>")
+    page = f"<div class='{names}'>{story}</div><div id=comments>{CHATTER}</div>"
+    assert main_text(page) == ARTICLE
+
+
+def test_inner_articles_are_comments_unless_they_are_the_story():
+    cut = BODY.index(f"<p>{PARAGRAPHS[1]}")
+    assert main_text(f"<article>{BODY}<article>{CHATTER}</article></article>") == ARTICLE
+    assert main_text(f"<article>{BODY[:cut]}<article>{BODY[cut:]}</article></article>") == ARTICLE
+    assert main_text(f"<article><article>{BODY}<article>{CHATTER}") == ARTICLE
+
+
 def test_names_of_wrappers_do_not_condemn_the_article():
     page = f"<form><div class='with-sidebar'><div>{BODY}</div><div class=sidebar>Hi.</div></div>"
     assert main_text(page) == ARTICLE
@@ -87,6 +108,8 @@ def test_names_of_wrappers_do_not_condemn_the_article():
         ("<p> un<b>bro</b>ken\n\tline<br>end </p><p> </p><p>next", "unbroken line end\nnext"),
         ("<P TITLE='a > b'>shown</P></div></p><p>too<!-- open", "shown\ntoo"),
         ("<p>a<span hidden>b<span>c</span>d</span>e<img hidden>f<i hidden>g<p>h", "aef\nh"),
+        ("<p>a <span class=advert>Buy!</span><x-term class=lead>b</x-term> c", "a b c"),
+        ("<p>a<script src=/x/>code</script><svg/>b<svg><svg/>no</svg>c", "abc"),
         ("<title>no</title>plain text", "plain text"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a\nb\nc"),
         pytest.param("<p>x &#" + "9" * 5000 + ";", "x \ufffd", id="endless reference"),
