@@ -9,26 +9,41 @@ from collections.abc import Iterator, Set
 from itertools import pairwise
 from typing import NamedTuple
 
-_NAME = "password|passwd|pwd|secret|token|credentials?|(?:api|access|auth|private|secret)[_-]?key"
-_PROVIDER_PREFIX = "gh[pousr]_|github_pat_|[sr]k_live_|xox[abprs]-|AIza"
+# The name of a setting that holds a credential, with up to two more parts as in PASSWORD_PROD.
+_NAME = (
+    "(?i:pass(?:word|wd|phrase)|[_.-]pass|pwd|secret|token|credentials?"
+    "|(?:api|access|auth|private|secret)[_-]?key)(?:[_-][A-Za-z0-9]{1,12}){0,2}"
+)
+_SIGN = r"""["']?[ \t]{0,8}(?:=>|:=|[:=])[ \t]{0,8}"""
+_QUOTE = "[\"']?"
+_PROVIDER_PREFIX = "gh[pousr]_|github_pat_|glpat-|[sr]k_live_|xox[abprs]-|AIza"
 # Printable ASCII but for the quotation marks, the comma and the semicolon, which end a value.
-_IN_VALUE = r"[!#-&(-+\--:<-~]"
-# The kinds of candidates, each with its value as its only group. Earlier kinds win. The patterns
-# keep to what both Python and RE2 understand, so that Arrow can rule out most texts first.
-_KINDS = {
-    "private_key": (
-        r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{20,})+"
-        r"(?:\s+[A-Za-z0-9+/=]{0,19}\s{0,4}-----END [A-Z ]{0,20}PRIVATE KEY-----)?)"
-    ),
-    "provider_key": rf"\b((?:AKIA|ASIA)[A-Z0-9]{{16}}|(?:{_PROVIDER_PREFIX})[\w-]{{16,}})",
-    "web_token": r"\b(eyJ[\w-]{17,}\.[\w-]{8,}\.[\w-]{8,})",
-    "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{4,128})@",
-    "assignment": (
-        rf"""(?i:{_NAME})["']?[ \t]{{0,8}}(?:=>|:=|[:=])[ \t]{{0,8}}["']?({_IN_VALUE}{{6,}})"""
-    ),
-    "opaque": r"([A-Za-z0-9+/_-]{20,}={0,2})",
-}
-CANDIDATE_PATTERN = "|".join(_KINDS.values())
+_BARE_VALUE = r"[!#-&(-+\--:<-~]{6,}"
+# A key's lines: headers, full lines, and a short one and a checksum. JSON spells out their breaks.
+_BREAK = r"(?:\s|\\[nr])"
+_KEY_TITLE = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BLOCK = (
+    rf"-----BEGIN {_KEY_TITLE}(?:{_BREAK}+[A-Za-z-]{{1,16}}: [ -\[\]-~]{{0,80}}[!-\[\]-~]){{0,2}}"
+    rf"(?:{_BREAK}+[A-Za-z0-9+/=]{{20,}})+"
+    rf"(?:(?:{_BREAK}+[A-Za-z0-9+/=]{{1,19}}){{0,2}}{_BREAK}*-----END {_KEY_TITLE})?"
+)
+# The kinds of candidates, each with its value as its only group. Earlier patterns win. They keep
+# to what both Python and RE2 understand, so that Arrow can rule out most texts first.
+_PATTERNS = [
+    ("private_key", f"(?:{_NAME}{_SIGN}{_QUOTE})?({_KEY_BLOCK})"),
+    ("provider_key", rf"\b((?:AKIA|ASIA)[A-Z0-9]{{16}}|(?:{_PROVIDER_PREFIX})[\w-]{{16,}})"),
+    ("web_token", r"\b(eyJ[\w-]{17,}\.[\w-]{8,}\.[\w-]{8,})"),
+    ("url_password", r"://[^\s:/@]{0,64}:([^\s/@]{4,128})@"),
+    ("assignment", rf"(?i:authorization{_SIGN}{_QUOTE}(?:basic|bearer|token)) ([\w+/.~=-]{{8,}})"),
+    ("assignment", rf"[?&][\w.-]{{0,16}}{_NAME}=([\w%+/.~=!$*@-]{{6,}})"),
+    ("assignment", rf'{_NAME}{_SIGN}"([^"\n]{{6,64}})"'),
+    ("assignment", rf"{_NAME}{_SIGN}'([^'\n]{{6,64}})'"),
+    ("assignment", f"{_NAME}{_SIGN}{_QUOTE}({_BARE_VALUE})"),
+    ("assignment", f"{_NAME}>([!-;=?-~]{{6,}})</"),
+    ("assignment", f"--[a-z-]{{0,16}}{_NAME} {_QUOTE}({_BARE_VALUE})"),
+    ("opaque", r"([A-Za-z0-9+/_-]{20,}={0,2})"),
+]
+CANDIDATE_PATTERN = "|".join(pattern for _, pattern in _PATTERNS)
 CONTEXT_CHARACTERS = 48
 REDACTED = "[SECRET]"
 # The lengths of the dictionary words that can cover a part of a value.
@@ -36,8 +51,8 @@ SHORTEST_WORD, LONGEST_WORD = 4, 16
 
 # Words near a candidate that speak for a credential, for a harmless identifier and for an example.
 CREDENTIAL_WORDS = frozenset(
-    """access api apikey auth authorization bearer credential credentials key login passwd password
-    private pwd secret token""".split()
+    """access api apikey auth authorization bearer credential credentials key login pass passphrase
+    passwd password private pwd secret token""".split()
 )
 IDENTIFIER_WORDS = frozenset(
     "build checksum commit digest etag hash id image integrity md order revision sha uuid".split()
@@ -51,7 +66,9 @@ EXAMPLE_PATH_WORDS = frozenset("docs examples fixtures lock readme test tests ve
 
 _TELLING_WORDS = (CREDENTIAL_WORDS, IDENTIFIER_WORDS, EXAMPLE_WORDS)
 _CANDIDATE = re.compile(CANDIDATE_PATTERN, re.ASCII)
-_KIND_OF_GROUP = dict(enumerate(_KINDS, 1))
+_KIND_OF_GROUP = {group: kind for group, (kind, _) in enumerate(_PATTERNS, 1)}
+_KINDS = sorted(set(_KIND_OF_GROUP.values()))
+_ADDRESS_SO_FAR = re.compile(r"""(?:/|www\.)[^\s"'<>]*\Z""")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -67,7 +84,10 @@ class Candidate(NamedTuple):
 
 
 def find_candidates(text: str) -> Iterator[Candidate]:
-    """The candidates of a text in order; they never overlap. Long words and numbers are none."""
+    """The candidates of a text in order; they never overlap. Long words and numbers are none.
+
+    A bracket that closes a call around the value is not a part of it.
+    """
     for found in _CANDIDATE.finditer(text):
         kind, value = _KIND_OF_GROUP[found.lastindex], found[found.lastindex]
         is_word = value.isalpha() and (value[1:].islower() or value.isupper())
@@ -75,6 +95,9 @@ def find_candidates(text: str) -> Iterator[Candidate]:
             continue
         start, end = found.span(found.lastindex)
         before = text[max(start - CONTEXT_CHARACTERS, 0) : start].rpartition("\n")[2]
+        if before.count("(") > before.count(")") and value.count(")") > value.count("("):
+            value = value.removesuffix(")")
+            end = start + len(value)
         after = text[end : end + CONTEXT_CHARACTERS].partition("\n")[0]
         yield Candidate(kind, start, end, value, before, after)
 
@@ -93,6 +116,7 @@ def features(
         -sum(n / size * math.log2(n / size) for n in Counter(value).values()),
         *(classes.count(character_class) / size for character_class in "aA9_"),
         sum(a != b for a, b in pairwise(classes)) / size,
+        value.count(" ") / size,
         steps.count(0) / size,
         steps.count(1) / size,
         _covered(value.lower(), dictionary) / size,
@@ -100,10 +124,17 @@ def features(
         *(bool(words & path_words) for words in (SETTINGS_PATH_WORDS, EXAMPLE_PATH_WORDS)),
         *(bool(words & near) for words in _TELLING_WORDS for near in neighbours),
         before.endswith(('"', "'")),
+        _in_public_address(before, value),
         *(kind == known for known in _KINDS),
     ]
 
 
+def _in_public_address(before: str, value: str) -> bool:
+    """Whether the value continues a link or inline data. A webhook's link is itself a secret."""
+    address = _ADDRESS_SO_FAR.search(before)
+    return bool(address) and "hook" not in address[0] + value[:CONTEXT_CHARACTERS]
+
+
 def _character_class(character: str) -> str:
     if character.isalpha():
         return "A" if character.isupper() else "a"

@@ -33,7 +33,8 @@ _CODE_WORDS = """account admin buffer client connection context create current d
     string system type update user value view with write""".split()
 STARTER_WORDS = frozenset(_CODE_WORDS) | CREDENTIAL_WORDS | IDENTIFIER_WORDS | EXAMPLE_WORDS
 
-_NAMES = "password passwd db_password secret client_secret token auth_token api_key apiKey".split()
+_NAMES = """password passwd passphrase db_password db_pass password_prod secret client_secret
+    secret_key_base token auth_token token_staging api_key apiKey""".split()
 _HEX = string.digits + "abcdef"
 _CAPITALS = string.ascii_uppercase + string.digits
 _ALPHANUMERIC = string.ascii_letters + string.digits
@@ -64,6 +65,11 @@ class _Examples(Random):
                 *(self._assigned(self._random_value()) for _ in range(4)),
                 self._assigned(self._draw(_ALPHANUMERIC + "!#$%&*", 8, 20)),
                 self._assigned(chosen_password),
+                self._assigned(self._draw(_ALPHANUMERIC + "  ,;", 10, 24), quotes=['"', "'"]),
+                self._assigned(f"{self._words(' ')} {self._random_value()}", quotes=['"']),
+                f"Authorization: {self.choice(['Basic', 'Bearer'])} {self._random_value()}",
+                f"{self._address()}?{self.choice(['key', 'access_token'])}={self._random_value()}",
+                f"https://hooks.example.com/{self._words('/')}/{self._random_value()}",
                 f"{self.choice(sorted(CREDENTIAL_WORDS))} {self._random_value()}",
                 f"{self._any_word()} AKIA{self._draw(_CAPITALS, 16)}",
                 f"{self._any_word()} {prefix}{self._draw(_ALPHANUMERIC, 24, 40)}",
@@ -87,6 +93,11 @@ class _Examples(Random):
                 self._assigned(self.choice([filler, "12345678", "abcdefgh", example + "123"])),
                 self._assigned(self.choice([self.choice(_CODE_WORDS), example, variable])),
                 self._assigned(self._words(".") + self.choice(["", "()"]), quotes=[""]),
+                self._assigned(self._sentence(), quotes=['"', "'"]),
+                self._about_a_credential(),
+                self._address() + self.choice(["/", "?v=", "#"]) + self._random_value(),
+                self._address() + "/" + self._draw(_ALPHANUMERIC + "_-", 11, 44),
+                f"data:{self._words('/')};base64,{self._draw(_BASE64, 40, 600)}",
                 identifier + self._random_value(),
                 self._draw(_HEX, self.choice([32, 40, 64])),
                 str(uuid.UUID(int=self.getrandbits(128))),
@@ -97,6 +108,24 @@ class _Examples(Random):
             ]
         )
 
+    def _about_a_credential(self) -> str:
+        values = {
+            "count": self._draw(string.digits, 6, 10),
+            "file": f"/{self._words('/', fewest=2)}",
+            "name": self._words("-", fewest=2),
+            "url": self._address(),
+        }
+        aspect = self.choice(list(values))
+        return f"{self.choice(['password', 'secret', 'token'])}_{aspect}={values[aspect]}"
+
+    def _sentence(self) -> str:
+        """A few words of no known language."""
+        words = [self._draw(string.ascii_lowercase, 2, 9) for _ in range(self.randint(2, 6))]
+        return self.choice([str.lower, str.capitalize])(" ".join(words)) + self.choice(["", "."])
+
+    def _address(self) -> str:
+        return f"https://{self.choice(_CODE_WORDS)}.example/{self._words('/')}"
+
     def _random_value(self) -> str:
         alphabet = self.choice([_HEX, _HEX.upper(), _CAPITALS, _ALPHANUMERIC, _BASE64])
         return self._draw(alphabet, self.choice([16, 20, 24, 32, 40, 48, 64]))
