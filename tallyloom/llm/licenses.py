@@ -26,15 +26,32 @@ NOTICES = {
     "permission is hereby granted free of charge": "mit",
     "spdx license identifier mit": "mit",
     "apache license version 2": "apache-2",
+    "apache license 2": "apache-2",
     "spdx license identifier apache 2": "apache-2",
     "gnu general public license": "gpl",
+    "under the gpl license": "gpl",
+    "spdx license identifier gpl": "gpl",
     "gnu lesser general public license": "lgpl",
+    "under the lgpl license": "lgpl",
+    "spdx license identifier lgpl": "lgpl",
     "gnu affero general public license": "agpl",
+    "under the agpl license": "agpl",
+    "spdx license identifier agpl": "agpl",
     "mozilla public license": "mpl",
+    "under the mpl license": "mpl",
+    "spdx license identifier mpl": "mpl",
+    "eclipse public license": "epl",
+    "under the epl license": "epl",
+    "spdx license identifier epl": "epl",
     "under the bsd license": "bsd",
+    "spdx license identifier bsd": "bsd",
     "redistribution and use in source and binary forms": "bsd",
     "under the isc license": "isc",
+    "spdx license identifier isc": "isc",
+    "cc by 2": "cc-by",
+    "cc by 3": "cc-by",
     "cc by 4": "cc-by",
+    "creative commons attribution 3": "cc-by",
     "creative commons attribution 4": "cc-by",
     "cc by nc": "cc-by-nc",
     "creative commons attribution noncommercial": "cc-by-nc",
@@ -42,12 +59,15 @@ NOTICES = {
     "creative commons attribution noderivatives": "cc-by-nd",
     "cc by sa": "cc-by-sa",
     "creative commons attribution sharealike": "cc-by-sa",
+    "cc0 1": "public-domain",
     "released into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
 }
 CHARACTERS_PER_EDIT = 10
 # The time that bounded-error matching takes grows steeply with the bound.
 MAX_EDITS = 3
+# Two edits turn a name of up to this length into another word: "MIT" into "site" or "city".
+_SHORT_NAME = 4
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _WORDS_ONLY = bytes(b if _WORD.match(chr(b)) else ord(" ") for b in range(256)).lower()
@@ -71,8 +91,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A match
     has its `label` and `notice`, the `edits` it took, a `score` of 1 less the edits per character,
     the index of its `first_word`, and its `start` and `end` in code points of the text as given.
-    One edit per `CHARACTERS_PER_EDIT` is allowed, but none in a version number. Every exact match
-    is reported; an inexact one gives way to a closer one that it overlaps.
+    One edit per `CHARACTERS_PER_EDIT` is allowed, but none in a version number and only one in a
+    short name that the label repeats, such as MIT. Every exact match is reported; an inexact one
+    gives way to a closer one that it overlaps.
 
     A null or empty text has no words and no matches. Repeated rows and null ids pass through, an
     empty table gives no rows, and other columns are ignored.
@@ -126,8 +147,7 @@ class NoticeSearch:
         for edits, pattern in enumerate(self._patterns[notice]):
             slack = edits + 1
             if found := pattern.search(words, max(start - slack, 0), start + len(notice) + slack):
-                versions = {word for word in notice.split(" ") if word.isdigit()}
-                if versions <= set(found[0].split(" ")):
+                if _same_license(found[0], notice, self._labels[notice]):
                     return _Hit(*found.span(), sum(found.fuzzy_counts), notice)
         return None
 
@@ -141,6 +161,21 @@ class NoticeSearch:
             yield self._labels[notice], notice, edits, score, first, spans[first][0], spans[last][1]
 
 
+def _same_license(found: str, notice: str, label: str) -> bool:
+    """Whether the edits spare what tells a license from others: its version and its short name."""
+    wanted, words = set(notice.split(" ")), found.split(" ")
+    names = (name for name in wanted.intersection(label.split("-")) if len(name) <= _SHORT_NAME)
+    return all(word in words for word in wanted if word.isdigit()) and all(
+        name in found or any(_one_slip_apart(name, word) for word in words) for name in names
+    )
+
+
+def _one_slip_apart(name: str, word: str) -> bool:
+    """Whether one edit, or letters in another order, make one the other."""
+    one_edit = f"(?:{regex.escape(name)}){{e<=1}}"
+    return sorted(name) == sorted(word) or bool(regex.fullmatch(one_edit, word))
+
+
 def _closest(hits: list[_Hit]) -> list[_Hit]:
     """Of hits in order, all exact ones, and of others that overlap the closest."""
     kept: list[_Hit] = []

@@ -63,6 +63,13 @@ def test_a_notice_is_found_after_any_edits_within_its_bound(notice):
         ("apache license version 20", []),
         ("acc by nc, cc by ncx", []),
         ("under the same license", []),
+        ("under the site license, or under the city license", []),
+        ("under the M1T licence, under the MTI license, under theMIT license", ["mit"] * 3),
+        ("under the MPL license", ["mpl"]),
+        ("SPDX-License-Identifier: MPL-2.0", ["mpl"]),
+        ("SPDX-License-Identifier: LGPL-2.1", ["lgpl"]),
+        ("SPDX-License-Identifier: Zlib", []),
+        ("Apache License 2.0 or CC0 1.0", ["apache-2", "public-domain"]),
         ("CC BY-ND", ["cc-by-nd"]),
         ("GNU Lesser General Public License", ["lgpl"]),
         ("under the BSD license", ["bsd"]),
