@@ -35,7 +35,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Far from UTC and with summer time, so that any result that depends on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
