@@ -17,6 +17,8 @@ _NAME = (
 _SIGN = r"""["']?[ \t]{0,8}(?:=>|:=|[:=])[ \t]{0,8}"""
 _QUOTE = "[\"']?"
 _PROVIDER_PREFIX = "gh[pousr]_|github_pat_|glpat-|[sr]k_live_|xox[abprs]-|AIza"
+# A path may lead up to a key, which would otherwise vanish in one opaque string with it.
+_PATH = r"(?:[\w/-]{0,80}/)?\b"
 # Printable ASCII but for the quotation marks, the comma and the semicolon, which end a value.
 _BARE_VALUE = r"[!#-&(-+\--:<-~]{6,}"
 # A key's lines: headers, full lines, and a short one and a checksum. JSON spells out their breaks.
@@ -31,8 +33,8 @@ _KEY_BLOCK = (
 # to what both Python and RE2 understand, so that Arrow can rule out most texts first.
 _PATTERNS = [
     ("private_key", f"(?:{_NAME}{_SIGN}{_QUOTE})?({_KEY_BLOCK})"),
-    ("provider_key", rf"\b((?:AKIA|ASIA)[A-Z0-9]{{16}}|(?:{_PROVIDER_PREFIX})[\w-]{{16,}})"),
-    ("web_token", r"\b(eyJ[\w-]{17,}\.[\w-]{8,}\.[\w-]{8,})"),
+    ("provider_key", rf"{_PATH}((?:AKIA|ASIA)[A-Z0-9]{{16}}|(?:{_PROVIDER_PREFIX})[\w-]{{16,}})"),
+    ("web_token", _PATH + r"(eyJ[\w-]{17,}\.[\w-]{8,}\.[\w-]{8,})"),
     ("url_password", r"://[^\s:/@]{0,64}:([^\s/@]{4,128})@"),
     ("assignment", rf"(?i:authorization{_SIGN}{_QUOTE}(?:basic|bearer|token)) ([\w+/.~=-]{{8,}})"),
     ("assignment", rf"[?&][\w.-]{{0,16}}{_NAME}=([\w%+/.~=!$*@-]{{6,}})"),
@@ -111,6 +113,8 @@ def features(
     steps = [ord(b) - ord(a) for a, b in pairwise(value)]
     path_words, earlier = set(_words(path)), _words(before)
     neighbours = set(earlier[-1:]), {*earlier[-4:-1], *_words(after)[:2]}
+    # What continues a link or inline data is public, unless the link is that of a webhook.
+    address = _ADDRESS_SO_FAR.search(before)
     return [
         len(value),
         -sum(n / size * math.log2(n / size) for n in Counter(value).values()),
@@ -124,17 +128,12 @@ def features(
         *(bool(words & path_words) for words in (SETTINGS_PATH_WORDS, EXAMPLE_PATH_WORDS)),
         *(bool(words & near) for words in _TELLING_WORDS for near in neighbours),
         before.endswith(('"', "'")),
-        _in_public_address(before, value),
+        bool(address),
+        bool(address) and "hook" in address[0] + value[:CONTEXT_CHARACTERS],
         *(kind == known for known in _KINDS),
     ]
 
 
-def _in_public_address(before: str, value: str) -> bool:
-    """Whether the value continues a link or inline data. A webhook's link is itself a secret."""
-    address = _ADDRESS_SO_FAR.search(before)
-    return bool(address) and "hook" not in address[0] + value[:CONTEXT_CHARACTERS]
-
-
 def _character_class(character: str) -> str:
     if character.isalpha():
         return "A" if character.isupper() else "a"

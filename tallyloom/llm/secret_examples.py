@@ -39,6 +39,7 @@ _HEX = string.digits + "abcdef"
 _CAPITALS = string.ascii_uppercase + string.digits
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _BASE64 = _ALPHANUMERIC + "+/"
+_PASSWORD_ALPHABETS = (string.ascii_letters, string.ascii_lowercase + string.digits, _ALPHANUMERIC)
 
 
 def starter_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
@@ -64,14 +65,17 @@ class _Examples(Random):
             [
                 *(self._assigned(self._random_value()) for _ in range(4)),
                 self._assigned(self._draw(_ALPHANUMERIC + "!#$%&*", 8, 20)),
+                *(self._assigned(self._draw(alphabet, 10, 28)) for alphabet in _PASSWORD_ALPHABETS),
                 self._assigned(chosen_password),
                 self._assigned(self._draw(_ALPHANUMERIC + "  ,;", 10, 24), quotes=['"', "'"]),
                 self._assigned(f"{self._words(' ')} {self._random_value()}", quotes=['"']),
                 f"Authorization: {self.choice(['Basic', 'Bearer'])} {self._random_value()}",
                 f"{self._address()}?{self.choice(['key', 'access_token'])}={self._random_value()}",
-                f"https://hooks.example.com/{self._words('/')}/{self._random_value()}",
+                f"https://hooks.chat.example/{self._draw(_CAPITALS, 3, 12)}/{self._random_value()}",
+                f"{self._address()}/webhooks/{self._random_value()}",
                 f"{self.choice(sorted(CREDENTIAL_WORDS))} {self._random_value()}",
                 f"{self._any_word()} AKIA{self._draw(_CAPITALS, 16)}",
+                f"{self._any_word()} ASIA{self._draw(string.ascii_uppercase + '234567', 16)}",
                 f"{self._any_word()} {prefix}{self._draw(_ALPHANUMERIC, 24, 40)}",
                 f"sk-{self._draw(_ALPHANUMERIC, 32, 48)}",
                 "eyJ" + ".".join(self._draw(_ALPHANUMERIC, 20, 60) for _ in range(3)),
