@@ -19,7 +19,7 @@ from tallyloom.functions.columns import all_present, digest, zero_filled
 from tallyloom.functions.dates import date_literal, stamp_literal
 from tallyloom.identity.accounts import PLACEHOLDER_BIRTHDAY
 from tallyloom.marts.customer_report import CUSTOMER_MART
-from tallyloom.operators.joins import lookup, lookup_id, union_all
+from tallyloom.operators.joins import broadcast_if_few, lookup, lookup_id, union_all
 from tallyloom.operators.merge import unknown_keys
 from tallyloom.schemas import (
     D_CUSTOMER,
@@ -115,6 +115,7 @@ def _extend(warehouse: Layer, table: Table, rows: DataFrame) -> int:
 
 def _scrub(layer: Layer, warehouse: Layer, run_time: datetime) -> None:
     erased = warehouse.read(ERASED_CUSTOMERS)
+    erased = broadcast_if_few(erased, erased.count())
     for table in filter(layer.holds, _CHANGE_TABLES):
         layer.clear(table)
     for table in _UNDER_WAREHOUSE_IDS:
@@ -157,7 +158,9 @@ def _mask(layer: Layer, table: Table, erased: DataFrame, run_time: datetime) ->
         if not months:
             return
     values = {c: F.when(is_due, value).otherwise(F.col(c)) for c, value in placeholders.items()}
-    layer.overwrite(table, marked(layer.read(table, months)).withColumns(values), months)
+    masked = marked(layer.read(table, months)).withColumns(values)
+    layer.clear(table, months)
+    layer.append(table, masked)
 
 
 def _unknown_customer() -> Column:

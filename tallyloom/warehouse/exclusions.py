@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.entities import CUSTOMER, Entity
 from tallyloom.functions.columns import all_present, digest
-from tallyloom.operators.joins import lookup, union_all
+from tallyloom.operators.joins import broadcast_if_few, lookup, union_all
 from tallyloom.operators.merge import unknown_keys
 from tallyloom.schemas import MERGED_ACCOUNTS, SUPPRESSED_KEYS
 from tallyloom.storage.layer import Layer
@@ -18,7 +18,8 @@ def without_erased(rows: DataFrame, warehouse: Layer) -> DataFrame:
     if not warehouse.holds(SUPPRESSED_KEYS) or not set(CUSTOMER.key) <= set(rows.columns):
         return rows
     digested = rows.withColumn("key_digest", digest(CUSTOMER.key))
-    suppressed = warehouse.read(SUPPRESSED_KEYS)
+    listed = warehouse.read(SUPPRESSED_KEYS)
+    suppressed = broadcast_if_few(listed, listed.count())
     return lookup(digested, suppressed, ["key_digest"], "left_anti").select(*rows.columns)
 
 
