@@ -2,6 +2,7 @@
 
 import re
 
+import pyspark.sql.functions as F
 import pytest
 
 from tallyloom.defaults import RUN_TIME
@@ -13,6 +14,7 @@ from tallyloom.sources.star import Star
 from tallyloom.storage import writer
 from tallyloom.storage.layer import Layer
 from tallyloom.warehouse.exclusions import without_erased
+from tallyloom.warehouse.queries import warehouse_load
 from tests.support.marketplace import craftsman, customer, order, product, write_tables
 from tests.support.running import settings, values
 
@@ -69,3 +71,19 @@ def test_an_erasure_shuffles_neither_report_nor_sources(spark, given, tmp_path,
     assert values(allowed, "customer_id") == [(1,)]
     names = values(marts.read(CUSTOMER_MART.table), "customer_name")
     assert names == [("Customer 1",), ("erased",)]
+
+
+def test_a_load_resolves_orders_without_shuffling_their_texts(spark, given, shuffles, written):
+    loaded = values(warehouse_load(spark, given), "prior_order_id", "customer_name", "load_dttm")
+    assert loaded == [(1, "Customer 1", RUN_TIME), (2, "Customer 2", RUN_TIME)]
+    moved = "".join(shuffles(written["f_order"]))
+    assert "order_status" in moved and not re.search("_name|_email|_description", moved)
+
+
+def test_keys_that_share_a_code_are_told_apart_by_their_text(spark, given, monkeypatch):
+    def name_length(dimension):
+        return F.length(dimension.key[0]).cast("bigint")
+
+    monkeypatch.setattr("tallyloom.warehouse.orders.key_code", name_length)
+    loaded = values(warehouse_load(spark, given), "prior_order_id", "customer_name", "load_dttm")
+    assert loaded == [(1, "Customer 1", RUN_TIME), (2, "Customer 2", RUN_TIME)]
