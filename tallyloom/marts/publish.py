@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.concurrency import parallel_map
+from tallyloom.functions.columns import fingerprint
 from tallyloom.marts.delta import delta_metrics
 from tallyloom.marts.mart import Mart, is_valid
-from tallyloom.operators.joins import lookup_id, union_all
+from tallyloom.operators.joins import union_all
 from tallyloom.operators.keys import with_new_ids
 from tallyloom.schemas import Table
 from tallyloom.sources.star import Star
@@ -32,51 +33,74 @@ def record_first_rows(marts: Layer, mart: Mart, rows: DataFrame) -> None:
 
 def update_owners(marts: Layer, mart: Mart, star: Star, ids: DataFrame) -> dict[str, int]:
     """Recompute the owners in `ids` over all their orders. Returns the rows per action."""
-    stored = lookup_id(mart.stored_rows(marts), ids, mart.owner.id, "left_semi")
-    return replace_rows(marts, mart, stored, mart.rows(star.of_owners(mart.owner, ids)))
+    recomputed = mart.rows(star.of_owners(mart.owner, ids))
+    return replace_rows(marts, mart, mart.stored_rows(marts), recomputed, ids)
 
 
 def replace_rows(
-    marts: Layer, mart: Mart, stored: DataFrame, recomputed: DataFrame
+    marts: Layer,
+    mart: Mart,
+    stored: DataFrame,
+    recomputed: DataFrame,
+    owners: DataFrame | None = None,
 ) -> dict[str, int]:
     """Put `recomputed` in the place of `stored`, a part of the mart. Returns the rows per action.
 
     Known months keep their ids, also while they are rejected. The comparison is stored as the
-    mart's change table, and only the rows that differ are written, as a patch.
+    mart's change table, and only the rows that differ are written, as a patch. Given the ids of
+    some `owners`, only their stored rows are replaced.
     """
     metrics = {action: F.count_if(F.col("action") == action) for action in ACTIONS}
     metrics["without_id"] = F.count_if(F.isnull("id"))
     metrics |= {table.name: F.count_if(_alters(mart, table)) for table in mart.destinations}
 
     marts.clear(mart.changes)
-    compared = compare(mart, stored, recomputed)
+    compared = compare(mart, stored, recomputed, owners)
     details = ("id", "differs", "was_valid", "new_values")
     changes = marts.append(mart.changes, compared, metrics, details)
     _apply(marts, mart, changes)
     return {action: changes.metrics[action] for action in ACTIONS}
 
 
-def compare(mart: Mart, stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Per key: the stored `id`, the `action` due, and the `new_values` if anything `differs`."""
-    values = F.struct(*(name for name in mart.rejects.columns if name not in ("id", *mart.key)))
-    before = stored.select(*mart.key, "id", values.alias("old"))
-    after = recomputed.select(*mart.key, values.alias("new"))
+def compare(
+    mart: Mart, stored: DataFrame, recomputed: DataFrame, owners: DataFrame | None = None
+) -> DataFrame:
+    """Per key: the stored `id`, the `action` due, and the `new_values` if anything `differs`.
 
-    old, new = F.col("old"), F.col("new")
-    differs = ~new.eqNullSafe(old)
+    A stored row travels as the fingerprint of its values, and only if it is one of the `owners`'.
+    Recomputed rows come partitioned by owner and stay where they are.
+    """
+    names = [name for name in mart.rejects.columns if name not in ("id", *mart.key)]
+    owner, month = map(F.col, mart.key)
+    before = stored.select(
+        *mart.key, "id", fingerprint(names).alias("old_print"), is_valid().alias("was_valid")
+    )
+    if owners is not None:
+        # Not a semi join: the optimiser would apply that to the whole rows.
+        before = before.join(owners.select(owner).distinct(), mart.owner.id)
+    before = before.withColumnsRenamed({mart.owner.id: "old_owner", "report_period": "old_month"})
+    after = recomputed.select(
+        *mart.key, F.struct(*names).alias("new"), fingerprint(names).alias("new_print")
+    )
+
+    new, old_month = F.col("new"), F.col("old_month")
+    differs = ~F.equal_null("new_print", "old_print")
     action = (
         F.when(new.isNull(), "removed")
         .when(new["bad_columns"] != "", "rejected")
-        .when(old.isNull() | (old["bad_columns"] != ""), "inserted")
+        .when(~F.col("was_valid").eqNullSafe(True), "inserted")
         .when(differs, "updated")
         .otherwise("unchanged")
     )
-    return after.join(before, mart.key, "full").select(
-        *mart.key,
+    # As an equality, the month would become a key by which both sides are shuffled anew.
+    same_key = (owner == F.col("old_owner")) & month.between(old_month, old_month)
+    return after.join(before, same_key, "full").select(
+        F.coalesce(owner, "old_owner").alias(mart.owner.id),
+        F.coalesce(month, old_month).alias("report_period"),
         action.alias("action"),
         "id",
         differs.alias("differs"),
-        (old["bad_columns"] == "").alias("was_valid"),
+        "was_valid",
         F.when(differs, new).alias("new_values"),
     )
 

@@ -8,7 +8,7 @@ import pytest
 from tallyloom.defaults import RUN_TIME
 from tallyloom.identity.erasure import erase_customers
 from tallyloom.marts.customer_report import CUSTOMER_MART
-from tallyloom.marts.publish import write_all
+from tallyloom.marts.publish import update_owners, write_all
 from tallyloom.sources.orders import SOURCE1, read_source_rows
 from tallyloom.sources.star import Star
 from tallyloom.storage import writer
@@ -87,3 +87,16 @@ def test_keys_that_share_a_code_are_told_apart_by_their_text(spark, given, monke
     monkeypatch.setattr("tallyloom.warehouse.orders.key_code", name_length)
     loaded = values(warehouse_load(spark, given), "prior_order_id", "customer_name", "load_dttm")
     assert loaded == [(1, "Customer 1", RUN_TIME), (2, "Customer 2", RUN_TIME)]
+
+
+def test_a_refresh_compares_rows_without_shuffling_them(spark, given, tmp_path, shuffles, written):
+    marts, star = Layer(spark, str(tmp_path)), Star.read(spark, given)
+    write_all(marts, CUSTOMER_MART, star)
+    reopened = star.with_fact(star.fact.withColumn("order_status", F.lit("created")))
+    twice = spark.createDataFrame([(1,), (1,)], "customer_id bigint")
+
+    actions = update_owners(marts, CUSTOMER_MART, reopened, twice)
+
+    assert actions["updated"] == sum(actions.values()) == 1
+    moved = "".join(shuffles(written["customer_report_changes"]))
+    assert moved and not re.search("customer_expenses|new#|old#", moved)
