@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.entities import DIMENSIONS, ORDER, Entity
-from tallyloom.functions.columns import summed
+from tallyloom.functions.columns import aliased, summed
 from tallyloom.functions.dates import period
 from tallyloom.operators.percentiles import median, with_positions
 from tallyloom.sources.star import Star
@@ -18,38 +19,53 @@ from tallyloom.sources.star import Star
 NEWEST_STAMPS = ("newest_order", "newest_dimension")
 
 
+def order_measures(owner: Entity, counted: Mapping[str, Column]) -> dict[str, Column]:
+    """What a single order adds to the `combined_totals` of its owner."""
+    other_stamps = [dimension.stamp for dimension in DIMENSIONS if dimension is not owner]
+    conditions = {"priced_orders": F.isnotnull("product_price"), **counted}
+    return {
+        "count_order": F.lit(1),
+        **{name: F.when(holds, 1).otherwise(0) for name, holds in conditions.items()},
+        "turnover": F.col("product_price"),
+        "id": F.col("order_id"),
+        "newest_order": F.col(ORDER.stamp),
+        "newest_dimension": F.greatest(*other_stamps),
+    }
+
+
 def order_totals(
     star: Star, owner: Entity, counted: Mapping[str, Column], *other_groups: Sequence[str]
 ) -> DataFrame:
     """Each owner's orders added up `by_duration` and month, and by the `other_groups`, in one scan.
 
     Totals are `count_order`, `priced_orders`, `turnover` and a count of the orders that meet each
-    condition in `counted`. However many orders an owner has, they have no more rows by duration
-    than the calendar has months and days.
+    condition in `counted`; the other groups have only the first. However many orders an owner has,
+    they have no more rows by duration than the calendar has months and days.
     """
     groups = [("order_month", "diff_order_date"), *other_groups]
-    columns = dict.fromkeys(name for group in groups for name in group)
-    other_stamps = [dimension.stamp for dimension in DIMENSIONS if dimension is not owner]
+    group, by_duration = F.col("group"), F.col("group") == 0
+    keys = {
+        name: F.when(group.isin([n for n, own in enumerate(groups) if name in own]), F.col(name))
+        for name in chain(*groups)
+    }
+    measures = {
+        name: value if name == "count_order" else F.when(by_duration, value)
+        for name, value in order_measures(owner, counted).items()
+    }
     return (
-        star.orders(without=owner)
-        .groupingSets([[owner.id, *group] for group in groups], owner.id, *columns)
-        .agg(
-            (F.grouping("diff_order_date") == 0).alias("by_duration"),
-            F.count("*").alias("count_order"),
-            F.count("product_price").alias("priced_orders"),
-            F.sum("product_price").alias("turnover"),
-            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
-            F.min("order_id").alias("id"),
-            F.max(ORDER.stamp).alias("newest_order"),
-            F.max(F.greatest(*other_stamps)).alias("newest_dimension"),
-        )
+        star.stamped_by_day()
+        .orders(without=owner)
+        .withColumn("group", F.explode(F.lit(list(range(len(groups))))))
+        .select(owner.id, group, by_duration.alias("by_duration"), *aliased(keys | measures))
+        .groupBy(owner.id, "group", "by_duration", *keys)
+        .agg(*combined_totals(counted))
     )
 
 
 def combined_totals(counted: Iterable[str]) -> list[Column]:
     """Aggregates that add up rows of `order_totals` under the same names."""
     return [
-        *summed("count_order", "priced_orders", "turnover", *counted),
+        *summed("count_order", "priced_orders", *counted, "turnover"),
         F.min("id").alias("id"),
         *(F.max(stamp).alias(stamp) for stamp in NEWEST_STAMPS),
     ]
@@ -71,7 +87,7 @@ def monthly_measures(
         .groupBy(*month, *carried)
         .agg(*combined_totals(counted), middle)
     )
-    return months.join(star.dimension(owner), owner.id).withColumns(
+    return months.join(star.stamped_by_day().dimension(owner), owner.id).withColumns(
         {
             "report_period": period("order_month"),
             "newest_dimension": F.greatest("newest_dimension", owner.stamp),

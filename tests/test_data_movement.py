@@ -6,8 +6,10 @@ import pyspark.sql.functions as F
 import pytest
 
 from tallyloom.defaults import RUN_TIME
+from tallyloom.entities import CUSTOMER
 from tallyloom.identity.erasure import erase_customers
 from tallyloom.marts.customer_report import CUSTOMER_MART
+from tallyloom.marts.measures import order_totals
 from tallyloom.marts.publish import update_owners, write_all
 from tallyloom.sources.orders import SOURCE1, read_source_rows
 from tallyloom.sources.star import Star
@@ -100,3 +102,10 @@ def test_a_refresh_compares_rows_without_shuffling_them(spark, given, tmp_path,
     assert actions["updated"] == sum(actions.values()) == 1
     moved = "".join(shuffles(written["customer_report_changes"]))
     assert moved and not re.search("customer_expenses|new#|old#", moved)
+
+
+def test_totals_by_craftsman_carry_only_their_count(spark, given):
+    totals = order_totals(Star.read(spark, given), CUSTOMER, {}, ["craftsman_id"])
+    carried = values(totals.where("NOT by_duration"), "count_order", "turnover", "id")
+    assert carried == [(1, None, None)] * 2
+    assert dict(totals.dtypes)["newest_order"] == "date"
