@@ -109,3 +109,19 @@ def test_totals_by_craftsman_carry_only_their_count(spark, given):
     carried = values(totals.where("NOT by_duration"), "count_order", "turnover", "id")
     assert carried == [(1, None, None)] * 2
     assert dict(totals.dtypes)["newest_order"] == "date"
+
+
+def test_orders_get_their_customer_after_the_last_shuffle(spark, given, shuffles):
+    of_orders = [text for text in shuffles(Star.read(spark, given).orders()) if "order_id" in text]
+    assert len(of_orders) == 3 and "customer_address" not in "".join(of_orders)
+
+
+def test_the_wide_orders_of_a_hot_customer_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyloom.operators.sizing.ROWS_PER_TASK", 100)
+    orders = [order(n, SELLER, TOY, ANNA if n % 50 else BORIS) for n in range(1500)]
+    dimensions = {"d_craftsman": [SELLER], "d_product": [TOY], "d_customer": [ANNA]}
+    star = Star.read(spark, write_tables(tmp_path, f_order=orders, **dimensions))
+    for how in ("inner", "left"):
+        plain, wide = star.orders(how=how), star.wide_orders(how)
+        assert values(wide, *plain.columns) == values(plain)
+    assert max(size for _, size in wide.groupBy(F.spark_partition_id()).count().collect()) < 500
