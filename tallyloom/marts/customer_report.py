@@ -46,4 +46,5 @@ CUSTOMER_MART = Mart(
     compute=customer_months,
     checked=(*CUSTOMER.values, "customer_expenses", "avg_price_order", "top_master"),
     needs_history=True,
+    wide=True,
 )

@@ -27,7 +27,8 @@ class Mart:
     The owner is whom the report is about: the customer or the craftsman. `compute` gives the rows
     for a star's orders; if a measure looks beyond its own month, the mart `needs_history`. A row
     with a null in one of the `checked` columns goes to the rejects, so that one bad customer does
-    not stop the run; values that overflow their type are computed as null.
+    not stop the run; values that overflow their type are computed as null. Rows that are `wide`
+    cost more to shuffle than to store, so each task writes its own file for every month it has.
     """
 
     table: Table
@@ -36,6 +37,7 @@ class Mart:
     compute: Callable[[Star], DataFrame]
     checked: tuple[str, ...]
     needs_history: bool = False
+    wide: bool = False
 
     @property
     def key(self) -> list[str]:

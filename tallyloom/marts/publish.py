@@ -21,7 +21,7 @@ ACTIONS = ("inserted", "updated", "unchanged", "rejected", "removed")
 
 def write_all(marts: Layer, mart: Mart, star: Star) -> Written:
     """Fill an empty mart and its rejects in one pass. The metrics are the fields of a `Delta`."""
-    rows = grouped_by_month(mart.rows(star), mart.table)
+    rows = mart.rows(star) if mart.wide else grouped_by_month(mart.rows(star), mart.table)
     return marts.append_split(rows, is_valid(), mart.table, mart.rejects, delta_metrics())
 
 

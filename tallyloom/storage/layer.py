@@ -164,7 +164,7 @@ class Layer:
     ) -> Written:
         """Add rows, taking the aggregates in `metrics` on the way.
 
-        Rows for a monthly table should come `grouped_by_month`, or straight from its own files.
+        Each task writes a file for every month it has; rows `grouped_by_month` give the fewest.
         `extra_columns` are stored with them, but only `Written.read` shows those.
         """
         types = dict(rows.dtypes)

@@ -125,3 +125,11 @@ def test_the_wide_orders_of_a_hot_customer_are_spread_over_tasks(spark, tmp_path
         plain, wide = star.orders(how=how), star.wide_orders(how)
         assert values(wide, *plain.columns) == values(plain)
     assert max(size for _, size in wide.groupBy(F.spark_partition_id()).count().collect()) < 500
+
+
+def test_the_customer_report_is_written_where_it_is_made(spark, given, tmp_path, shuffles, written):
+    marts = Layer(spark, str(tmp_path))
+    write_all(marts, CUSTOMER_MART, Star.read(spark, given))
+    moved = "".join(shuffles(written["customer_report"]))
+    assert moved and "customer_expenses" not in moved
+    assert values(marts.read(CUSTOMER_MART.table, ["2023-05"]), "customer_id") == [(2,)]
