@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tallyloom.functions.columns import aliased
 from tallyloom.storage.files import Files, unused_path
 
+# Names, addresses and descriptions take much less room with this codec than with Snappy.
+COMPRESSION = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may do without one."""
@@ -55,7 +58,7 @@ def materialize(
     """
     spark = spark or rows.sparkSession
     path = unused_path(folder or shared_folder(spark))
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,7 +11,7 @@ from tallyloom.functions.columns import aliased, all_present
 from tallyloom.operators.constraints import ConstraintViolation
 from tallyloom.schemas import Table
 from tallyloom.storage.months import WHOLE_TABLE, month_of
-from tallyloom.storage.scratch import observed
+from tallyloom.storage.scratch import COMPRESSION, observed
 
 
 def partition_folder(path: str, table: Table, month: str) -> str:
@@ -41,10 +41,12 @@ def write_tables(
         rows = rows.sortWithinPartitions(*partitions, tables[0].clustered_by)
 
     if len(tables) > 1 or tables[0].monthly:
-        rows.selectExpr(*columns, *partitions).write.parquet(path, "append", partitionBy=partitions)
+        routed = rows.selectExpr(*columns, *partitions)
+        routed.write.parquet(path, "append", partitionBy=partitions, compression=COMPRESSION)
     else:
         # Named outright, a single folder needs no sort by partition.
-        rows.selectExpr(*columns).write.parquet(partition_folder(path, tables[0], WHOLE_TABLE))
+        folder = partition_folder(path, tables[0], WHOLE_TABLE)
+        rows.selectExpr(*columns).write.parquet(folder, compression=COMPRESSION)
 
     values = observation.get
     statistics = {table: values.pop(table.name).asDict() for table in tables}

@@ -2,11 +2,12 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pyspark.sql.functions as F
 import pytest
 
 from tallyloom.defaults import RUN_TIME
-from tallyloom.entities import CUSTOMER
+from tallyloom.entities import CUSTOMER, ORDER
 from tallyloom.identity.erasure import erase_customers
 from tallyloom.marts.customer_report import CUSTOMER_MART
 from tallyloom.marts.measures import order_totals
@@ -15,6 +16,7 @@ from tallyloom.sources.orders import SOURCE1, read_source_rows
 from tallyloom.sources.star import Star
 from tallyloom.storage import writer
 from tallyloom.storage.layer import Layer
+from tallyloom.storage.scratch import materialize
 from tallyloom.warehouse.exclusions import without_erased
 from tallyloom.warehouse.queries import warehouse_load
 from tests.support.marketplace import craftsman, customer, order, product, write_tables
@@ -133,3 +135,11 @@ def test_the_customer_report_is_written_where_it_is_made(spark, given, tmp_path,
     moved = "".join(shuffles(written["customer_report"]))
     assert moved and "customer_expenses" not in moved
     assert values(marts.read(CUSTOMER_MART.table, ["2023-05"]), "customer_id") == [(2,)]
+
+
+def test_tables_and_intermediate_results_are_stored_with_zstd(spark, given, tmp_path):
+    warehouse = Layer(spark, str(tmp_path), given)
+    for table in (CUSTOMER.table, ORDER.table):
+        warehouse.overwrite(table, materialize(warehouse.read(table), str(tmp_path)))
+    files = map(pq.read_metadata, tmp_path.rglob("part-*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
