@@ -12,6 +12,7 @@ from tallyloom.identity.erasure import erase_customers
 from tallyloom.marts.customer_report import CUSTOMER_MART
 from tallyloom.marts.measures import order_totals
 from tallyloom.marts.publish import update_owners, write_all
+from tallyloom.operators.joins import lookup
 from tallyloom.sources.orders import SOURCE1, read_source_rows
 from tallyloom.sources.star import Star
 from tallyloom.storage import writer
@@ -143,3 +144,9 @@ def test_tables_and_intermediate_results_are_stored_with_zstd(spark, given, tmp_
         warehouse.overwrite(table, materialize(warehouse.read(table), str(tmp_path)))
     files = map(pq.read_metadata, tmp_path.rglob("part-*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_a_lookup_shuffles_no_column_of_its_own(spark, shuffles):
+    found = lookup(spark.range(10), spark.range(8, 20), ["id"])
+    assert [text.partition(":")[0] for text in shuffles(found)] == ["Input [1]"] * 2
+    assert values(found) == [(8,), (9,)]
