@@ -13,12 +13,14 @@ from tallyloom.storage.layer import Layer
 
 def export_orders(marts: Layer, star: Star) -> int:
     """Publish the orders by month, replacing any earlier export. Returns how many there are."""
-    rows = star.orders().select(
+    rows = star.wide_orders().select(
         *SOURCE_ROW,
         "diff_order_date",
         period("order_month").alias("report_period"),
         F.greatest(*(entity.stamp for entity in ENTITIES)).alias("last_load_dttm"),
     )
-    written = marts.overwrite(ORDER_DETAIL, rows)
+    # Grouping rows this wide by month would shuffle several times what is stored.
+    marts.clear(ORDER_DETAIL)
+    written = marts.append(ORDER_DETAIL, rows)
     marts.commit()
     return written.row_counts[ORDER_DETAIL]

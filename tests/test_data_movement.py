@@ -12,7 +12,9 @@ from tallyloom.identity.erasure import erase_customers
 from tallyloom.marts.customer_report import CUSTOMER_MART
 from tallyloom.marts.measures import order_totals
 from tallyloom.marts.publish import update_owners, write_all
+from tallyloom.marts.queries import order_detail_export
 from tallyloom.operators.joins import lookup
+from tallyloom.schemas import ORDER_DETAIL
 from tallyloom.sources.orders import SOURCE1, read_source_rows
 from tallyloom.sources.star import Star
 from tallyloom.storage import writer
@@ -150,3 +152,11 @@ def test_a_lookup_shuffles_no_column_of_its_own(spark, shuffles):
     found = lookup(spark.range(10), spark.range(8, 20), ["id"])
     assert [text.partition(":")[0] for text in shuffles(found)] == ["Input [1]"] * 2
     assert values(found) == [(8,), (9,)]
+
+
+def test_the_export_never_shuffles_its_finished_rows(spark, given, tmp_path, shuffles, written):
+    for _ in range(2):
+        assert order_detail_export(spark, given, str(tmp_path)).count() == 2
+    moved = "".join(shuffles(written["order_detail"]))
+    assert moved and "report_period" not in moved
+    assert values(Layer(spark, str(tmp_path)).read(ORDER_DETAIL, ["2023-05"]), "order_id") == [(2,)]
