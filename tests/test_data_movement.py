@@ -21,6 +21,7 @@ from tallyloom.storage import writer
 from tallyloom.storage.layer import Layer
 from tallyloom.storage.scratch import materialize
 from tallyloom.warehouse.exclusions import without_erased
+from tallyloom.warehouse.orders import order_states
 from tallyloom.warehouse.queries import warehouse_load
 from tests.support.marketplace import craftsman, customer, order, product, write_tables
 from tests.support.running import settings, values
@@ -160,3 +161,12 @@ def test_the_export_never_shuffles_its_finished_rows(spark, given, tmp_path, shu
     moved = "".join(shuffles(written["order_detail"]))
     assert moved and "report_period" not in moved
     assert values(Layer(spark, str(tmp_path)).read(ORDER_DETAIL, ["2023-05"]), "order_id") == [(2,)]
+
+
+def test_copies_are_dropped_without_shuffling_whole_rows(spark, given, tmp_path, shuffles):
+    moved_house = order(1, SELLER, TOY, customer(1, address="New Place"))
+    sources = write_tables(tmp_path, src1_orders_wide=[*ORDERS, *ORDERS, moved_house])
+    rows = read_source_rows(spark, sources, [SOURCE1])
+    states = order_states(rows, Layer(spark, given), distinct=True)
+    assert "_address" not in "".join(shuffles(states))
+    assert values(states, "source_order_id", "customer_id") == [(1, 1), (1, 1), (2, 2)]
