@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.entities import CRAFTSMAN
+from tallyloom.functions.columns import aliased
 from tallyloom.functions.money import mean_price, net_amount, platform_fee
 from tallyloom.functions.statuses import is_done
 from tallyloom.marts.mart import Mart
-from tallyloom.marts.measures import NEWEST_STAMPS, combined_totals, monthly_measures, order_totals
+from tallyloom.marts.measures import (
+    NEWEST_STAMPS,
+    combined_totals,
+    monthly_measures,
+    order_measures,
+)
 from tallyloom.schemas import CRAFTSMAN_LOAD_DATES, CRAFTSMAN_REPORT
 from tallyloom.sources.star import Star
 
 _MONTH = ["craftsman_id", "order_month"]
+# A month's customers are dealt to this many lanes, which spreads a busy one over as many tasks.
+_LANES = 16
 
 
 def craftsman_months(star: Star) -> DataFrame:
@@ -28,31 +36,40 @@ def craftsman_months(star: Star) -> DataFrame:
         "avg_price_order": mean_price(turnover, priced_orders, columns["avg_price_order"]),
     }
     counted = {"count_order_done": is_done()}
-    groups = ["order_month", "customer_id"], ["order_month", "product_type"]
-    durations = _with_customers_and_type(order_totals(star, CRAFTSMAN, counted, *groups), counted)
+    durations = _with_customers_and_type(_lane_totals(star, counted).repartition("craftsman_id"))
     carried = ["count_customer", "top_product_type"]
     months = monthly_measures(durations, star, CRAFTSMAN, counted, carried)
     return months.withColumns(amounts).select(*columns, *NEWEST_STAMPS)
 
 
-def _with_customers_and_type(totals: DataFrame, counted: Iterable[str]) -> DataFrame:
-    """The totals by duration, with their month's distinct customers and most-ordered type.
+def _lane_totals(star: Star, counted: Mapping[str, Column]) -> DataFrame:
+    """Totals by month, lane, duration and type. Each of a month's `customers` counts in one row."""
+    lane, kind = [*_MONTH, "lane"], ["diff_order_date", "product_type"]
+    place = F.row_number().over(Window.partitionBy(*lane, "customer_id").orderBy(*kind))
+    return (
+        star.stamped_by_day()
+        .orders(without=CRAFTSMAN)
+        .withColumn("lane", F.pmod(F.xxhash64("customer_id"), _LANES))
+        .select(*lane, "customer_id", *kind, *aliased(order_measures(CRAFTSMAN, counted)))
+        .repartition(*lane)
+        .withColumn("is_first", place == 1)
+        .groupBy(*lane, *kind)
+        .agg(F.count_if("is_first").alias("customers"), *combined_totals(counted))
+    )
+
 
-    On a tie the first type by bytes wins. A month's totals by customer and by type are reduced to
-    one row before a craftsman's rows meet in one task.
+def _with_customers_and_type(totals: DataFrame) -> DataFrame:
+    """The totals with their month's distinct customers and most-ordered type.
+
+    On a tie the first type by bytes wins.
     """
-    most_first = F.struct(-F.col("count_order"), "product_type")
-    reduced = totals.groupBy(*_MONTH, "by_duration", "diff_order_date").agg(
-        *combined_totals(counted),
-        F.count("customer_id").alias("customers"),
-        F.min(F.when(F.isnotnull("product_type"), most_first))["product_type"].alias("top_type"),
-    )
-    month = Window.partitionBy(*_MONTH)
+    month, of_type = Window.partitionBy(*_MONTH), Window.partitionBy(*_MONTH, "product_type")
+    most_first = F.when(F.isnotnull("product_type"), F.struct(-F.col("of_type"), "product_type"))
     of_month = {
-        "count_customer": F.max("customers").over(month),
-        "top_product_type": F.max("top_type").over(month),
+        "count_customer": F.sum("customers").over(month),
+        "top_product_type": F.min(most_first).over(month)["product_type"],
     }
-    return reduced.repartition("craftsman_id").withColumns(of_month).where("by_duration")
+    return totals.withColumn("of_type", F.sum("count_order").over(of_type)).withColumns(of_month)
 
 
 CRAFTSMAN_MART = Mart(

@@ -9,6 +9,7 @@ import pytest
 from tallyloom.defaults import RUN_TIME
 from tallyloom.entities import CUSTOMER, ORDER
 from tallyloom.identity.erasure import erase_customers
+from tallyloom.marts.craftsman_report import CRAFTSMAN_MART
 from tallyloom.marts.customer_report import CUSTOMER_MART
 from tallyloom.marts.measures import order_totals
 from tallyloom.marts.publish import update_owners, write_all
@@ -170,3 +171,9 @@ def test_copies_are_dropped_without_shuffling_whole_rows(spark, given, tmp_path,
     states = order_states(rows, Layer(spark, given), distinct=True)
     assert "_address" not in "".join(shuffles(states))
     assert values(states, "source_order_id", "customer_id") == [(1, 1), (1, 1), (2, 2)]
+
+
+def test_the_craftsman_report_shuffles_its_totals_twice(spark, given, shuffles):
+    rows = CRAFTSMAN_MART.rows(Star.read(spark, given))
+    assert sum("order_month" in text for text in shuffles(rows)) == 2
+    assert values(rows, "count_order", "count_customer") == [(1, 1), (1, 1)]
