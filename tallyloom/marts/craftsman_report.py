@@ -18,6 +18,7 @@ from tallyloom.marts.measures import (
     monthly_measures,
     order_measures,
 )
+from tallyloom.operators.sizing import tasks_for
 from tallyloom.schemas import CRAFTSMAN_LOAD_DATES, CRAFTSMAN_REPORT
 from tallyloom.sources.star import Star
 
@@ -36,13 +37,15 @@ def craftsman_months(star: Star) -> DataFrame:
         "avg_price_order": mean_price(turnover, priced_orders, columns["avg_price_order"]),
     }
     counted = {"count_order_done": is_done()}
-    durations = _with_customers_and_type(_lane_totals(star, counted).repartition("craftsman_id"))
+    tasks = tasks_for(star.fact.count())
+    totals = _lane_totals(star, counted, tasks).repartition(tasks, "craftsman_id")
+    durations = _with_customers_and_type(totals)
     carried = ["count_customer", "top_product_type"]
     months = monthly_measures(durations, star, CRAFTSMAN, counted, carried)
     return months.withColumns(amounts).select(*columns, *NEWEST_STAMPS)
 
 
-def _lane_totals(star: Star, counted: Mapping[str, Column]) -> DataFrame:
+def _lane_totals(star: Star, counted: Mapping[str, Column], tasks: int) -> DataFrame:
     """Totals by month, lane, duration and type. Each of a month's `customers` counts in one row."""
     lane, kind = [*_MONTH, "lane"], ["diff_order_date", "product_type"]
     place = F.row_number().over(Window.partitionBy(*lane, "customer_id").orderBy(*kind))
@@ -51,7 +54,7 @@ def _lane_totals(star: Star, counted: Mapping[str, Column]) -> DataFrame:
         .orders(without=CRAFTSMAN)
         .withColumn("lane", F.pmod(F.xxhash64("customer_id"), _LANES))
         .select(*lane, "customer_id", *kind, *aliased(order_measures(CRAFTSMAN, counted)))
-        .repartition(*lane)
+        .repartition(tasks, *lane)
         .withColumn("is_first", place == 1)
         .groupBy(*lane, *kind)
         .agg(F.count_if("is_first").alias("customers"), *combined_totals(counted))

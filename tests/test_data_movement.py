@@ -177,3 +177,11 @@ def test_the_craftsman_report_shuffles_its_totals_twice(spark, given, shuffles):
     rows = CRAFTSMAN_MART.rows(Star.read(spark, given))
     assert sum("order_month" in text for text in shuffles(rows)) == 2
     assert values(rows, "count_order", "count_customer") == [(1, 1), (1, 1)]
+
+
+@pytest.mark.parametrize("copies, tasks", [(100_000, 2), (1_000_000, 11)])
+def test_the_craftsman_report_takes_more_tasks_as_it_grows(spark, given, shuffles, copies, tasks):
+    star = Star.read(spark, given)
+    rows = CRAFTSMAN_MART.rows(star.with_fact(star.fact.crossJoin(spark.range(copies)).drop("id")))
+    of_totals = [text for text in shuffles(rows) if "order_month" in text]
+    assert of_totals and all(f", {tasks}), REPARTITION_BY_NUM" in text for text in of_totals)
