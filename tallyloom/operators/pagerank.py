@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import lookup_id
+from tallyloom.operators.sizing import tasks_for
 from tallyloom.storage.scratch import materialize, materialize_observed, scratch_folder
 
 MAX_ITERATIONS = 200
@@ -22,17 +25,23 @@ def walk_scores(links: DataFrame, damping: float, tolerance: float) -> DataFrame
     1 / degree, so conjugate gradients apply, and need far fewer passes than power iteration. When
     no residual exceeds `tolerance * (1 - damping)`, no score is off by more than `tolerance` of
     its value. Every pass is written down, so a lost executor repeats one pass only.
+
+    The links are arranged once by node and once by via, and a pass shuffles only weights. They are
+    distinct, so the busiest via has no more of them than there are nodes, and the other way round.
     """
     unsettled = F.abs("residual") > tolerance * (1 - damping)
     products = _inner_products()
-    with scratch_folder(links.sparkSession) as scratch:
+    with scratch_folder(links.sparkSession) as scratch, ExitStack() as cached:
         links = materialize(links, scratch)
-        degrees = links.groupBy("node").agg(F.count("*").alias("degree"))
+        tasks = tasks_for(links.count())
+        by_node = cached.enter_context(_arranged(links, "node", tasks))
+        by_via = cached.enter_context(_arranged(links, "via", tasks))
+        degrees = by_node.groupBy("node").agg(F.count("*").alias("degree"))
         state = degrees.withColumns(
             {"score": F.lit(0.0), "residual": F.lit(1.0 - damping), "direction": F.lit(1.0)}
         )
         for iteration in range(MAX_ITERATIONS):
-            state = _with_effect(state, links, damping)
+            state = _with_effect(state, by_node, by_via, tasks, damping)
             state, sums = materialize_observed(state, products, scratch)
             # The first step sets every score to 1, which gives each component its right total.
             step, turn = _step_sizes(sums) if iteration else (1.0, 0.0)
@@ -42,11 +51,26 @@ def walk_scores(links: DataFrame, damping: float, tolerance: float) -> DataFrame
     raise ArithmeticError(f"scores did not reach a tolerance of {tolerance}")
 
 
-def _with_effect(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+@contextmanager
+def _arranged(links: DataFrame, key: str, tasks: int) -> Iterator[DataFrame]:
+    """The links, cached in the partitions and the order that a join on `key` needs."""
+    arranged = links.repartition(tasks, key).sortWithinPartitions(key).persist()
+    try:
+        # The planner only knows how a cache is partitioned once it is filled.
+        arranged.count()
+        yield arranged
+    finally:
+        arranged.unpersist()
+
+
+def _with_effect(
+    state: DataFrame, by_node: DataFrame, by_via: DataFrame, tasks: int, damping: float
+) -> DataFrame:
     """Add the `effect` of moving along `direction`: (I - damping * W) applied to it."""
     shares = state.select("node", (F.col("direction") / F.col("degree")).alias("share"))
-    at_vias = lookup_id(links, shares, "node").groupBy("via").agg(F.avg("share").alias("share"))
-    at_nodes = lookup_id(links, at_vias, "via").groupBy("node").agg(F.sum("share").alias("inflow"))
+    at_vias = by_node.join(shares, "node").groupBy("via").agg(F.avg("share").alias("share"))
+    at_vias = at_vias.repartition(tasks, "via")
+    at_nodes = by_via.join(at_vias, "via").groupBy("node").agg(F.sum("share").alias("inflow"))
     effect = F.col("direction") - F.col("inflow") * damping
     return state.join(at_nodes, "node").withColumn("effect", effect).drop("inflow")
 

@@ -15,12 +15,13 @@ from tallyloom.marts.measures import order_totals
 from tallyloom.marts.publish import update_owners, write_all
 from tallyloom.marts.queries import order_detail_export
 from tallyloom.operators.joins import lookup
+from tallyloom.operators.pagerank import walk_scores
 from tallyloom.schemas import ORDER_DETAIL
 from tallyloom.sources.orders import SOURCE1, read_source_rows
 from tallyloom.sources.star import Star
 from tallyloom.storage import writer
 from tallyloom.storage.layer import Layer
-from tallyloom.storage.scratch import materialize
+from tallyloom.storage.scratch import materialize, materialize_observed
 from tallyloom.warehouse.exclusions import without_erased
 from tallyloom.warehouse.orders import order_states
 from tallyloom.warehouse.queries import warehouse_load
@@ -185,3 +186,18 @@ def test_the_craftsman_report_takes_more_tasks_as_it_grows(spark, given, shuffle
     rows = CRAFTSMAN_MART.rows(star.with_fact(star.fact.crossJoin(spark.range(copies)).drop("id")))
     of_totals = [text for text in shuffles(rows) if "order_month" in text]
     assert of_totals and all(f", {tasks}), REPARTITION_BY_NUM" in text for text in of_totals)
+
+
+def test_a_pass_of_the_walk_does_not_shuffle_the_links(spark, shuffles, monkeypatch):
+    moved = []
+
+    def recording(state, *arguments):
+        moved.extend(text for text in shuffles(state) if "ENSURE_REQUIREMENTS" in text)
+        return materialize_observed(state, *arguments)
+
+    monkeypatch.setattr("tallyloom.operators.pagerank.materialize_observed", recording)
+    monkeypatch.setattr("tallyloom.operators.sizing.ROWS_PER_TASK", 2)
+    links = spark.createDataFrame([(1, 7), (2, 7), (2, 8)], "node bigint, via bigint")
+    scores = values(walk_scores(links, damping=0.85, tolerance=1e-6), "score")
+    assert sum(score for (score,) in scores) == pytest.approx(2)
+    assert moved and not any("node#" in text and "via#" in text for text in moved)
