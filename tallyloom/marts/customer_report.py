@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.entities import CUSTOMER
+from tallyloom.functions.columns import aliased
 from tallyloom.functions.money import mean_price, net_amount, platform_fee
 from tallyloom.functions.statuses import has_status, is_done
-from tallyloom.marts.favourites import with_top_master
+from tallyloom.marts.favourites import with_most_ordered, with_top_master
 from tallyloom.marts.mart import Mart
-from tallyloom.marts.measures import NEWEST_STAMPS, monthly_measures, order_totals
+from tallyloom.marts.measures import NEWEST_STAMPS, monthly_measures, order_measures, order_totals
+from tallyloom.operators.sizing import is_busy
 from tallyloom.schemas import CUSTOMER_REPORT, LOAD_DATES
 from tallyloom.sources.star import Star
 
@@ -31,14 +35,38 @@ def customer_months(star: Star) -> DataFrame:
         "platform_money": platform_fee(turnover),
         "avg_price_order": mean_price(turnover, priced_orders, columns["avg_price_order"]),
     }
-    totals = order_totals(star, CUSTOMER, status_counts, ["craftsman_id", "craftsman_name"])
+    orders = with_most_ordered(_by_customer(star, status_counts))
     return (
-        monthly_measures(with_top_master(totals), star, CUSTOMER, status_counts, ["top_master"])
+        monthly_measures(orders, star, CUSTOMER, status_counts, ["top_master"])
         .withColumns(amounts)
         .select(*columns, *NEWEST_STAMPS)
     )
 
 
+def _by_customer(star: Star, counted: Mapping[str, Column]) -> DataFrame:
+    """The orders' measures, brought together by customer in a single shuffle.
+
+    Most customers have too few orders a month for totals to be any shorter. Only a wholesale
+    customer's are added up first, in many tasks, and then all go under the favourite's name.
+    """
+    busy, craftsman = is_busy(star.fact, CUSTOMER.id), ["craftsman_id", "craftsman_name"]
+    wholesale, retail = (star.with_fact(star.fact.where(part)) for part in (busy, ~busy))
+    totals = with_top_master(order_totals(wholesale, CUSTOMER, counted, craftsman))
+    totals = totals.withColumn("craftsman_name", F.col("top_master"))
+
+    keys = ["order_month", "diff_order_date", *craftsman]
+    measures = order_measures(CUSTOMER, counted)
+    return (
+        retail.stamped_by_day()
+        .orders(without=CUSTOMER)
+        .select(CUSTOMER.id, *keys, *aliased(measures))
+        .union(totals.select(CUSTOMER.id, *keys, *measures))
+        .groupBy(CUSTOMER.id)
+        .agg(F.collect_list(F.struct(*keys, *measures)).alias("orders"))
+        .select(CUSTOMER.id, F.inline("orders"))
+    )
+
+
 CUSTOMER_MART = Mart(
     table=CUSTOMER_REPORT,
     load_dates=LOAD_DATES,

@@ -29,6 +29,20 @@ def with_top_master(totals: DataFrame) -> DataFrame:
     )
 
 
+def with_most_ordered(orders: DataFrame) -> DataFrame:
+    """Add the `top_master`'s name to rows that each count some orders from one craftsman.
+
+    For customers whose rows all fit one task.
+    """
+    pair = Window.partitionBy("customer_id", "craftsman_id", "craftsman_name")
+    first = F.min(F.struct(-F.col("_together"), *_tie_break()))
+    return (
+        orders.withColumn("_together", F.sum("count_order").over(pair))
+        .withColumn("top_master", first.over(Window.partitionBy("customer_id"))["craftsman_name"])
+        .drop("_together")
+    )
+
+
 def top_craftsmen(star: Star) -> DataFrame:
     """Each customer's most-ordered craftsman, their orders together, and how many are level."""
     levels = (

@@ -73,6 +73,10 @@ class Mart:
         """The computed rows, valid or not, with their `bad_columns`."""
         return self.compute(star).withColumn("bad_columns", null_names(self.checked))
 
+    def rows_to_compare(self, star: Star) -> DataFrame:
+        """The computed `rows` without their ids and stamps, which only a first build needs."""
+        return self.rows(star.without_bookkeeping())
+
     def stored_rows(self, marts: Layer, months: Collection[str] | None = None) -> DataFrame:
         """The published and the rejected rows, with their `bad_columns`."""
         published = marts.read(self.table, months).withColumn("bad_columns", F.lit(""))

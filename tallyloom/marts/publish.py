@@ -9,6 +9,7 @@ from tallyloom.concurrency import parallel_map
 from tallyloom.functions.columns import fingerprint
 from tallyloom.marts.delta import delta_metrics
 from tallyloom.marts.mart import Mart, is_valid
+from tallyloom.operators.id_sets import flagged
 from tallyloom.operators.joins import union_all
 from tallyloom.operators.keys import with_new_ids
 from tallyloom.schemas import Table
@@ -33,7 +34,7 @@ def record_first_rows(marts: Layer, mart: Mart, rows: DataFrame) -> None:
 
 def update_owners(marts: Layer, mart: Mart, star: Star, ids: DataFrame) -> dict[str, int]:
     """Recompute the owners in `ids` over all their orders. Returns the rows per action."""
-    recomputed = mart.rows(star.of_owners(mart.owner, ids))
+    recomputed = mart.rows_to_compare(star.of_owners(mart.owner, ids))
     return replace_rows(marts, mart, mart.stored_rows(marts), recomputed, ids)
 
 
@@ -77,7 +78,7 @@ def compare(
     )
     if owners is not None:
         # Not a semi join: the optimiser would apply that to the whole rows.
-        before = before.join(owners.select(owner).distinct(), mart.owner.id)
+        before = flagged(before, owners, mart.owner.id, "is_theirs").where("is_theirs")
     before = before.withColumnsRenamed({mart.owner.id: "old_owner", "report_period": "old_month"})
     after = recomputed.select(
         *mart.key, F.struct(*names).alias("new"), fingerprint(names).alias("new_print")
@@ -124,21 +125,22 @@ def _alters(mart: Mart, table: Table) -> Column:
 def _apply(marts: Layer, mart: Mart, changes: Written) -> None:
     """Patch the mart's table and its rejects; a row that moves is deleted from one of them."""
     altered = [table for table in mart.destinations if changes.metrics[table.name]]
-    if not altered:
-        return
-    changed = changes.read()
-    if changes.metrics["without_id"]:
-        changed = _with_ids(changed, marts, mart)
+    last_id = max(map(marts.last_id, mart.destinations))
 
     def patch(table: Table) -> None:
-        rows = changed.where(_alters(mart, table)).select("id", *mart.key, "new_values.*")
+        # New rows of the other table take part in the numbering, but only by their keys.
+        due = _alters(mart, table)
+        new_values = F.when(due, F.col("new_values")).alias("new_values")
+        rows = changes.read().select("id", *mart.key, due.alias("due"), new_values)
+        if changes.metrics["without_id"]:
+            rows = _with_ids(rows, mart, last_id)
+        rows = rows.where("due").select("id", *mart.key, "new_values.*")
         marts.patch(table, rows, deleted=~is_valid().eqNullSafe(table is mart.table))
 
     parallel_map(marts.spark, patch, altered)
 
 
-def _with_ids(rows: DataFrame, marts: Layer, mart: Mart) -> DataFrame:
-    """Give the rows without an id one that neither the mart nor its rejects ever used."""
-    last_id = max(map(marts.last_id, mart.destinations))
+def _with_ids(rows: DataFrame, mart: Mart, last_id: int) -> DataFrame:
+    """Give the rows without an id one above `last_id`, the highest of the mart and its rejects."""
     new = with_new_ids(rows.where(F.isnull("id")), "id", mart.key, last_id)
     return union_all([rows.where(F.isnotnull("id")), new])

@@ -78,7 +78,7 @@ def backfill(marts: Layer, mart: Mart, star: Star, first: str, last: str) -> dic
     """Recompute the YYYY-MM months from `first` to `last`. Other months and the load date stay."""
     months = periods_between(first, last)
     needed = star if mart.needs_history else star.created_between(months[0], months[-1])
-    recomputed = mart.rows(needed).where(in_months(mart.table, months))
+    recomputed = mart.rows_to_compare(needed).where(in_months(mart.table, months))
     marts.create_if_missing(*mart.tables)
     rows = replace_rows(marts, mart, mart.stored_rows(marts, months), recomputed)
     marts.commit()

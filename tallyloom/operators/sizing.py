@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 # Several sorts and hash tables of this many rows together take a few hundred megabytes.
 ROWS_PER_TASK = 200_000
+# A list of this many short rows takes a few megabytes.
+ROWS_PER_LIST = 30_000
+MAX_BUSY_IDS = 10_000
 
 
 def tasks_for(row_count: int) -> int:
     """A number of partitions that grows with the rows, so that one task's share does not."""
     # With a single partition, Spark would forget the key and shuffle again for the next join.
     return max(row_count // ROWS_PER_TASK + 1, 2)
+
+
+def is_busy(rows: DataFrame, id_column: str) -> Column:
+    """A condition met by every id that has too many of the `rows` to gather them in one list.
+
+    If such ids are too many to name, all ids meet it.
+    """
+    crowded = rows.groupBy(id_column).count().where(F.col("count") > ROWS_PER_LIST)
+    ids = [row[id_column] for row in crowded.limit(MAX_BUSY_IDS + 1).collect()]
+    if not ids or len(ids) > MAX_BUSY_IDS:
+        return F.lit(bool(ids))
+    named = F.col(id_column).isin([number for number in ids if number is not None])
+    return F.isnull(id_column) | named

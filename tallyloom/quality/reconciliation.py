@@ -73,7 +73,7 @@ def mart_drift(marts: Layer, mart: Mart, star: Star) -> DataFrame:
     without a stamp, and names the months to backfill.
     """
     differs, missing, surplus = F.col("differs"), F.isnull("id"), F.col("action") == "removed"
-    rows = compare(mart, mart.stored_rows(marts), mart.rows(star))
+    rows = compare(mart, mart.stored_rows(marts), mart.rows_to_compare(star))
     return rows.groupBy("report_period").agg(
         F.count_if(~differs).alias("current_rows"),
         F.count_if(differs & ~missing & ~surplus).alias("stale_rows"),

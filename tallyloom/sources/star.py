@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT, Entity
 from tallyloom.functions.dates import month_start, stamp_literal
+from tallyloom.operators.id_sets import with_ids
 from tallyloom.operators.joins import lookup_evenly, lookup_id
 from tallyloom.schemas import REMOVED_DUPLICATES
 from tallyloom.storage.layer import Layer
@@ -77,10 +78,17 @@ class Star:
         dimensions = {entity: rows.withColumns(day) for entity, rows in self.dimensions.items()}
         return replace(self, fact=self.fact.withColumns(day), dimensions=dimensions)
 
+    def without_bookkeeping(self) -> Star:
+        """The same rows with null for order ids and stamps, which saves shuffling them."""
+        stamp = {"load_dttm": F.lit(None).cast("timestamp_ntz")}
+        dimensions = {entity: rows.withColumns(stamp) for entity, rows in self.dimensions.items()}
+        fact = self.fact.withColumns(stamp | {ORDER.id: F.lit(None).cast("bigint")})
+        return replace(self, fact=fact, dimensions=dimensions)
+
     def of_owners(self, owner: Entity, ids: DataFrame) -> Star:
         """Only the orders and the dimension rows of the customers, or craftsmen, in `ids`."""
-        theirs = lookup_id(self.dimensions[owner], ids, owner.id, "left_semi")
-        fact = lookup_id(self.fact, ids, owner.id, "left_semi")
+        theirs = with_ids(self.dimensions[owner], ids, owner.id)
+        fact = with_ids(self.fact, ids, owner.id)
         return replace(self, fact=fact, dimensions=self.dimensions | {owner: theirs})
 
     def dimension(self, entity: Entity) -> DataFrame:

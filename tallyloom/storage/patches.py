@@ -6,11 +6,10 @@ The new rows go to a small table beside it, each with the number of its `patch`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import broadcast_if_few, lookup_id
-from tallyloom.operators.ranking import top_per_group
+from tallyloom.operators.id_sets import id_set, without_ids
 from tallyloom.schemas import Table
 
 
@@ -21,11 +20,13 @@ def patch_table(table: Table) -> Table:
 
 
 def patched(table: Table, base: DataFrame, patches: DataFrame, patch_rows: int) -> DataFrame:
-    """The current rows. The base is not shuffled unless the patches are too many to broadcast."""
+    """The current rows. Only their keys are shuffled, as long as those fit an `id_set`."""
     key = table.primary_key
-    replaced = broadcast_if_few(patches.select(key), patch_rows)
-    latest = top_per_group(patches, [key], [F.desc("patch")], 1).where(~F.col("deleted"))
-    return lookup_id(base, replaced, key, "left_anti").union(latest.select(*table.columns))
+    is_outdated = F.col("patch") < F.max("patch").over(Window.partitionBy(key))
+    outdated = patches.withColumn("_outdated", is_outdated).where("_outdated").select(key, "patch")
+    latest = without_ids(patches, id_set(outdated, key, patch_rows), key).where(~F.col("deleted"))
+    kept = without_ids(base, id_set(patches.select(key), key, patch_rows), key)
+    return kept.union(latest.select(*table.columns))
 
 
 def patched_sql(table: Table, base: str, patches: str) -> str:

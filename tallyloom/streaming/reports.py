@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.entities import DIMENSIONS
 from tallyloom.marts.mart import Mart
 from tallyloom.marts.publish import record_first_rows, update_owners, write_all
-from tallyloom.operators.joins import broadcast_if_few
+from tallyloom.operators.id_sets import id_set
 from tallyloom.schemas import STREAMED_FACT
 from tallyloom.sources.star import Star
 from tallyloom.storage.clustering import skipping_filter
@@ -33,6 +33,7 @@ def maintain_mart(fact_rows: DataFrame, sink: Sink, mart: Mart) -> StreamingQuer
         else:
             ids = new.read().select(mart.owner.id).distinct()
             star = star.with_fact(star.fact.where(skipping_filter(ids, mart.owner.id)))
-            update_owners(marts, mart, star, broadcast_if_few(ids, new.row_counts[STREAMED_FACT]))
+            owners = id_set(ids, mart.owner.id, new.row_counts[STREAMED_FACT])
+            update_owners(marts, mart, star, owners)
 
     return sink.start(mart.table.name, fact_rows, apply)

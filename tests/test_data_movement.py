@@ -13,7 +13,8 @@ from tallyloom.marts.craftsman_report import CRAFTSMAN_MART
 from tallyloom.marts.customer_report import CUSTOMER_MART
 from tallyloom.marts.measures import order_totals
 from tallyloom.marts.publish import update_owners, write_all
-from tallyloom.marts.queries import order_detail_export
+from tallyloom.marts.queries import customer_report_full_build, order_detail_export
+from tallyloom.marts.sql import CUSTOMER_REPORT
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.pagerank import walk_scores
 from tallyloom.schemas import ORDER_DETAIL
@@ -25,6 +26,7 @@ from tallyloom.storage.scratch import materialize, materialize_observed
 from tallyloom.warehouse.exclusions import without_erased
 from tallyloom.warehouse.orders import order_states
 from tallyloom.warehouse.queries import warehouse_load
+from tests.support.compare import assert_same, run_sql
 from tests.support.marketplace import craftsman, customer, order, product, write_tables
 from tests.support.running import settings, values
 
@@ -201,3 +203,43 @@ def test_a_pass_of_the_walk_does_not_shuffle_the_links(spark, shuffles, monkeypa
     scores = values(walk_scores(links, damping=0.85, tolerance=1e-6), "score")
     assert sum(score for (score,) in scores) == pytest.approx(2)
     assert moved and not any("node#" in text and "via#" in text for text in moved)
+
+
+def test_the_customer_report_shuffles_its_measures_once(spark, given, shuffles):
+    rows = CUSTOMER_MART.rows(Star.read(spark, given))
+    of_measures = [text for text in shuffles(rows) if re.search("order_month|buf#", text)]
+    assert len(of_measures) == 1
+    assert values(rows, "count_order", "top_master") == [(1, "Craftsman 1")] * 2
+
+
+@pytest.mark.parametrize("rows_per_list, named", [(1000, 10), (50, 10), (50, 0)])
+def test_the_report_is_the_same_whoever_is_busy(spark, tmp_path, monkeypatch, rows_per_list, named):
+    monkeypatch.setattr("tallyloom.operators.sizing.ROWS_PER_LIST", rows_per_list)
+    monkeypatch.setattr("tallyloom.operators.sizing.MAX_BUSY_IDS", named)
+    sellers, goods = [craftsman(0, name=None), SELLER, craftsman(2)], [TOY, product(2, None)]
+    buyers = [BORIS, *[ANNA] * 10]
+    orders = [
+        order(n, sellers[n % 3], goods[n % 2], buyers[n % 11], on=f"2024-0{n % 5 + 1}-01", days=n)
+        for n in range(300)
+    ]
+    dimensions = {"d_craftsman": sellers, "d_product": goods, "d_customer": [ANNA, BORIS]}
+    folder = write_tables(tmp_path, f_order=orders, **dimensions)
+    report = customer_report_full_build(spark, folder)
+    assert_same(report.toArrow(), run_sql(folder, CUSTOMER_REPORT))
+
+
+def test_many_patches_are_read_without_shuffling_rows(spark, tmp_path, shuffles, monkeypatch):
+    monkeypatch.setattr("tallyloom.operators.joins.MAX_BROADCAST_KEYS", 10)
+    folder = write_tables(tmp_path / "given", d_customer=[*map(customer, range(60))])
+    warehouse, table = Layer(spark, f"{tmp_path}/dwh", folder), CUSTOMER.table
+    rows = warehouse.read(table)
+    warehouse.overwrite(table, rows.withColumn("customer_address", F.lit("first")))
+    for address, start in (("second", 20), ("third", 40)):
+        moved = rows.where(f"customer_id >= {start}").withColumn("customer_address", F.lit(address))
+        warehouse.patch(table, moved, deleted=F.col("customer_id") == 59)
+
+    current = warehouse.read(table)
+
+    assert "customer_address" not in "".join(shuffles(current))
+    expected = [(n, ("first", "second", "third")[n // 20]) for n in range(59)]
+    assert values(current, "customer_id", "customer_address") == expected
