@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.entities import Entity
@@ -47,6 +47,38 @@ def merge(
     return union_all([existing, inserted])
 
 
+def merge_in_order(
+    target: DataFrame,
+    incoming: DataFrame,
+    entity: Entity,
+    run_time: datetime,
+    last_id: int,
+    changed_only: bool,
+    leading: str,
+) -> tuple[DataFrame, DataFrame]:
+    """The existing and the inserted rows of a `merge`, from one shuffle of the target, not two.
+
+    Both sides are dealt to tasks by ranges of the key, its `leading` column first, and the existing
+    rows stay in that order. For targets in which the rows of any one key fit a task.
+    """
+    stamp = stamp_literal(run_time)
+    key = [leading, *(name for name in entity.key if name != leading)]
+    versions = incoming.select(*key, F.struct(*entity.attributes).alias("_incoming"))
+    same_key = Window.partitionBy(*key)
+    of_key = {
+        "_new": F.first("_incoming", ignorenulls=True).over(same_key),
+        "_stored": F.count(entity.id).over(same_key),
+    }
+    paired = union_all([target, versions]).repartitionByRange(*key).withColumns(of_key)
+    # Both parts need the same columns, so that Spark reads one shuffle twice.
+    rows = _with_new_values(paired, entity, stamp, changed_only)
+    existing = rows.where(F.isnull("_incoming")).drop("_incoming", "_stored")
+    unknown = rows.where(F.isnotnull("_incoming") & (F.col("_stored") == 0))
+    new_rows = unknown.select(*entity.values, F.coalesce("load_dttm", stamp).alias("load_dttm"))
+    inserted = with_new_ids(new_rows, entity.id, entity.key, last_id)
+    return existing, inserted.withColumn("action", F.lit("inserted"))
+
+
 def unknown_keys(incoming: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows, one per key, whose key no row of `target` has.
 
@@ -59,6 +91,14 @@ def unknown_keys(incoming: DataFrame, target: DataFrame, key: Sequence[str]) ->
 
 def _overwritten(
     target: DataFrame, incoming: DataFrame, entity: Entity, stamp: Column, changed_only: bool
+) -> DataFrame:
+    versions = incoming.select(*entity.key, F.struct(*entity.attributes).alias("_new"))
+    paired = lookup(target, versions, entity.key, "left")
+    return _with_new_values(paired, entity, stamp, changed_only)
+
+
+def _with_new_values(
+    paired: DataFrame, entity: Entity, stamp: Column, changed_only: bool
 ) -> DataFrame:
     # As structs, the attributes compare all at once and with null equal to null.
     attributes, new = F.struct(*entity.attributes), F.col("_new")
@@ -71,6 +111,4 @@ def _overwritten(
     columns["load_dttm"] = F.when(stamped, stamp).otherwise(F.col("load_dttm"))
     columns["action"] = F.when(differs, "updated").when(matched, "unchanged").otherwise("kept")
     columns["previous"] = F.when(differs, attributes)
-
-    versions = incoming.select(*entity.key, attributes.alias("_new"))
-    return lookup(target, versions, entity.key, "left").withColumns(columns).drop("_new")
+    return paired.withColumns(columns).drop("_new")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.entities import ORDER, Entity
 from tallyloom.functions.columns import aliased, stacked
+from tallyloom.operators.id_sets import id_set, without_ids
 from tallyloom.operators.joins import broadcast_if_few, fits_broadcast, lookup_id, union_all
-from tallyloom.operators.merge import merge
+from tallyloom.operators.merge import merge, merge_in_order
 from tallyloom.sources.tables import check_tables
 from tallyloom.storage.layer import Layer
 from tallyloom.storage.months import grouped_by_month, month_of
@@ -116,15 +117,23 @@ def upsert(
 
     target, last_id = warehouse.read(table, months), warehouse.last_id(table)
     incoming = admitted(incoming, warehouse, entity)
-    rows = merge(target, incoming, entity, run_time, last_id, changed_only, broadcast=file_to_file)
+    only_stamped = stored and (changed_only or sparse)
+    arguments = (target, incoming, entity, run_time, last_id, changed_only)
+    if file_to_file or not table.monthly:
+        rows = merge(*arguments, broadcast=file_to_file)
+    elif warehouse.is_empty(table):
+        rows = grouped_by_month(merge(*arguments), table)
+    else:
+        existing, inserted = merge_in_order(*arguments, leading="order_created_date")
+        inserted = inserted if only_stamped else grouped_by_month(inserted, table)
+        rows = union_all([existing, inserted])
     stamped = F.col("action").isin(["updated"] if changed_only else ["updated", "unchanged"])
 
     warehouse.clear(entity.changes)
-    if stored and (changed_only or sparse):
+    if only_stamped:
         counts = _write_stamped_rows(warehouse, entity, rows, stamped)
     else:
         warehouse.clear(table, months)
-        rows = rows if file_to_file else grouped_by_month(rows, table)
         counts = _write_all_rows(warehouse, entity, rows, stamped)
     return Upsert(entity, counts, last_id, warehouse)
 
@@ -152,8 +161,8 @@ def _write_stamped_rows(warehouse: Layer, entity: Entity, rows: DataFrame, stamp
         if found["due"]:
             warehouse.append(entity.changes, due.where(stamped).withColumns(_change(entity)))
             if table.monthly:
-                ids = broadcast_if_few(due.select(entity.id), found["due"])
-                others = lookup_id(warehouse.read(table, found["months"]), ids, entity.id, "anti")
+                ids = id_set(due.select(entity.id), entity.id, found["due"])
+                others = without_ids(warehouse.read(table, found["months"]), ids, entity.id)
                 warehouse.clear(table, found["months"])
                 warehouse.append(table, union_all([others, grouped_by_month(due, table)]))
             else:

@@ -15,7 +15,8 @@ from tallyloom.marts.measures import order_totals
 from tallyloom.marts.publish import update_owners, write_all
 from tallyloom.marts.queries import customer_report_full_build, order_detail_export
 from tallyloom.marts.sql import CUSTOMER_REPORT
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, union_all
+from tallyloom.operators.merge import merge_in_order
 from tallyloom.operators.pagerank import walk_scores
 from tallyloom.schemas import ORDER_DETAIL
 from tallyloom.sources.orders import SOURCE1, read_source_rows
@@ -25,7 +26,7 @@ from tallyloom.storage.layer import Layer
 from tallyloom.storage.scratch import materialize, materialize_observed
 from tallyloom.warehouse.exclusions import without_erased
 from tallyloom.warehouse.orders import order_states
-from tallyloom.warehouse.queries import warehouse_load
+from tallyloom.warehouse.queries import warehouse_changed_only_load, warehouse_load
 from tests.support.compare import assert_same, run_sql
 from tests.support.marketplace import craftsman, customer, order, product, write_tables
 from tests.support.running import settings, values
@@ -243,3 +244,30 @@ def test_many_patches_are_read_without_shuffling_rows(spark, tmp_path, shuffles,
     assert "customer_address" not in "".join(shuffles(current))
     expected = [(n, ("first", "second", "third")[n // 20]) for n in range(59)]
     assert values(current, "customer_id", "customer_address") == expected
+
+
+def test_a_load_shuffles_the_stored_orders_once(spark, given, tmp_path, written, capsys):
+    reopened = order(1, SELLER, TOY, ANNA, days=3, status="delivery")
+    without_state = order(3, SELLER, TOY, ANNA, on="2024-03-01", status=None)
+    folder = write_tables(tmp_path / "given", given, src1_orders_wide=[reopened, without_state])
+
+    changes = warehouse_changed_only_load(spark, folder, f"{tmp_path}/dwh", RUN_TIME)
+
+    assert values(changes, "row_id", "new_value") == [(1, "2024-01-04"), (1, "delivery")]
+    fact = Layer(spark, f"{tmp_path}/dwh").read(ORDER.table)
+    stamped = values(fact, "least(order_id, 3)", "year(load_dttm) = 2025")
+    assert stamped == [(1, True), (2, False), (3, True)]
+    written["f_order"].explain()
+    assert "hashpartitioning(xxhash64(product_id" not in capsys.readouterr().out
+
+
+def test_existing_and_inserted_rows_share_one_shuffle(spark, given, capsys):
+    fact = Star.read(spark, given).fact
+    incoming = fact.withColumn("customer_id", F.lit(1).cast("bigint"))
+    parts = merge_in_order(fact, incoming, ORDER, RUN_TIME, 2, False, "order_created_date")
+    rows = union_all(parts)
+
+    assert sorted(row["action"] for row in rows.collect()) == ["inserted", "kept", "unchanged"]
+    rows.explain()
+    executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert executed.count("- Exchange rangepartitioning") == 1
