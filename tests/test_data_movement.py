@@ -271,3 +271,8 @@ def test_existing_and_inserted_rows_share_one_shuffle(spark, given, capsys):
     rows.explain()
     executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
     assert executed.count("- Exchange rangepartitioning") == 1
+
+
+def test_a_load_does_not_shuffle_orders_to_look_up_few_keys(spark, given, shuffles, written):
+    assert warehouse_load(spark, given).count() == 2
+    assert "_code" not in "".join(shuffles(written["f_order"]))
