@@ -6,12 +6,13 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.concurrency import in_parallel
 from tallyloom.entities import ORDER, Entity
 from tallyloom.functions.dates import utc_now
-from tallyloom.operators.joins import broadcast_if_few, lookup
+from tallyloom.operators.joins import fits_broadcast, lookup
 from tallyloom.schemas import STREAMED_ORDER_STATES, UNRESOLVED_ORDERS
 from tallyloom.storage.layer import Layer
 from tallyloom.storage.months import grouped_by_month, order_months
@@ -66,7 +67,15 @@ def upsert_orders(source_rows: DataFrame, sink: Sink, clock: Clock = utc_now) ->
         if extent.rows:
             keys = new.read().where(resolved).select(*ORDER.key).distinct()
             received = warehouse.read(STREAMED_ORDER_STATES, extent.months)
-            states = lookup(received, broadcast_if_few(keys, extent.rows), ORDER.key, "left_semi")
-            upsert(warehouse, ORDER, latest_states(states), clock(), extent=extent)
+            states = _latest_of(received, keys, extent.rows)
+            upsert(warehouse, ORDER, states, clock(), extent=extent)
 
     return sink.start("order_upsert", source_rows, apply)
+
+
+def _latest_of(received: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The latest of the received states for each of the distinct `keys`."""
+    if fits_broadcast(key_count):
+        return latest_states(lookup(received, F.broadcast(keys), ORDER.key, "left_semi"))
+    # Both sides come grouped by the key, so this join shuffles neither again.
+    return latest_states(received).join(keys, list(ORDER.key))

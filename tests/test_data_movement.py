@@ -24,11 +24,13 @@ from tallyloom.sources.star import Star
 from tallyloom.storage import writer
 from tallyloom.storage.layer import Layer
 from tallyloom.storage.scratch import materialize, materialize_observed
+from tallyloom.streaming.jobs import start_stream
+from tallyloom.streaming.sink import Sink
 from tallyloom.warehouse.exclusions import without_erased
 from tallyloom.warehouse.orders import order_states
 from tallyloom.warehouse.queries import warehouse_changed_only_load, warehouse_load
 from tests.support.compare import assert_same, run_sql
-from tests.support.marketplace import craftsman, customer, order, product, write_tables
+from tests.support.marketplace import craftsman, customer, deliver, order, product, write_tables
 from tests.support.running import settings, values
 
 SELLER, TOY, ANNA, BORIS = craftsman(1), product(1), customer(1), customer(2)
@@ -276,3 +278,19 @@ def test_existing_and_inserted_rows_share_one_shuffle(spark, given, capsys):
 def test_a_load_does_not_shuffle_orders_to_look_up_few_keys(spark, given, shuffles, written):
     assert warehouse_load(spark, given).count() == 2
     assert "_code" not in "".join(shuffles(written["f_order"]))
+
+
+def test_a_large_batch_of_states_is_not_shuffled_again(
+    spark, given, tmp_path, shuffles, written, monkeypatch
+):
+    monkeypatch.setattr("tallyloom.operators.joins.MAX_BROADCAST_KEYS", 0)
+    sink = Sink(spark, f"{tmp_path}/dwh", initial=given)
+    for status, buyers in (("delivery", [ANNA]), ("created", [ANNA, BORIS])):
+        batch = [order(7, SELLER, TOY, buyer, status=status) for buyer in buyers]
+        deliver(tmp_path / "inbox", SOURCE1.orders, batch)
+        start_stream("order_upsert", f"{tmp_path}/inbox", sink).awaitTermination()
+
+    moved = "".join(shuffles(written["f_order"]))
+    assert moved and "xxhash64(product_id" not in moved
+    stored = values(sink.layer().read(ORDER.table), "least(order_id, 3)", "order_status")
+    assert stored == [(1, "delivery"), (2, "done"), (3, "created")]
