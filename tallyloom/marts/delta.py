@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyloom.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT, Entity
 from tallyloom.functions.columns import aliased, any_of
 from tallyloom.functions.dates import period, stamp_literal
+from tallyloom.operators.id_sets import id_set
 from tallyloom.operators.joins import broadcast_if_few, lookup_id, union_all
 from tallyloom.sources.star import Star
 from tallyloom.storage.scratch import materialize_observed
@@ -106,7 +107,7 @@ def affected_owners(star: Star, since: date, owner: Entity, scratch: str) -> Aff
     """The customers or craftsmen that a refresh must recompute.
 
     The ids include those that a repair removed since, whose rows must leave the mart. They are
-    materialized in `scratch`, and marked for broadcast if they are few.
+    materialized in `scratch`, and returned as an `id_set`.
     """
     owners = _summed_up(changed_orders(star, since), owner.id)
     if star.removed is not None:
@@ -121,7 +122,7 @@ def affected_owners(star: Star, since: date, owner: Entity, scratch: str) -> Aff
         "delta": F.struct(*aliased(delta_metrics())),
     }
     owners, found = materialize_observed(owners, metrics, scratch)
-    ids = broadcast_if_few(owners.select(owner.id), found["ids"]) if found["ids"] else None
+    ids = id_set(owners.select(owner.id), owner.id, found["ids"]) if found["ids"] else None
     return AffectedOwners(ids, found["with_changed_orders"], Delta(**found["delta"].asDict()))
 
 

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pyspark.sql.functions as F
 import pytest
 
-from tallyloom.defaults import RUN_TIME
+from tallyloom.defaults import LOAD_DATE, RUN_TIME
 from tallyloom.entities import CUSTOMER, ORDER
 from tallyloom.identity.erasure import erase_customers
 from tallyloom.marts.craftsman_report import CRAFTSMAN_MART
 from tallyloom.marts.customer_report import CUSTOMER_MART
+from tallyloom.marts.delta import affected_owners
 from tallyloom.marts.measures import order_totals
 from tallyloom.marts.publish import update_owners, write_all
 from tallyloom.marts.queries import customer_report_full_build, order_detail_export
@@ -294,3 +295,20 @@ def test_a_large_batch_of_states_is_not_shuffled_again(
     assert moved and "xxhash64(product_id" not in moved
     stored = values(sink.layer().read(ORDER.table), "least(order_id, 3)", "order_status")
     assert stored == [(1, "delivery"), (2, "done"), (3, "created")]
+
+
+@pytest.fixture
+def crowd(spark, tmp_path, monkeypatch):
+    """Sixty customers with an order each. Every other one is new, more than a broadcast takes."""
+    monkeypatch.setattr("tallyloom.operators.joins.MAX_BROADCAST_KEYS", 10)
+    buyers = [customer(n, RUN_TIME) if n % 2 else customer(n) for n in range(60)]
+    orders = [order(n, SELLER, TOY, buyer) for n, buyer in enumerate(buyers)]
+    dimensions = {"d_craftsman": [SELLER], "d_product": [TOY], "d_customer": buyers}
+    return Star.read(spark, write_tables(tmp_path / "crowd", f_order=orders, **dimensions))
+
+
+def test_the_orders_of_many_affected_customers_are_picked_in_place(crowd, tmp_path, shuffles):
+    affected = affected_owners(crowd, LOAD_DATE, CUSTOMER, str(tmp_path))
+    theirs = crowd.of_owners(CUSTOMER, affected.ids).fact
+    assert "order_id" not in "".join(shuffles(theirs))
+    assert values(theirs, "order_id") == [(n,) for n in range(1, 60, 2)]
