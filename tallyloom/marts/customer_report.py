@@ -50,21 +50,17 @@ def _by_customer(star: Star, counted: Mapping[str, Column]) -> DataFrame:
     customer's are added up first, in many tasks, and then all go under the favourite's name.
     """
     busy, craftsman = is_busy(star.fact, CUSTOMER.id), ["craftsman_id", "craftsman_name"]
-    wholesale, retail = (star.with_fact(star.fact.where(part)) for part in (busy, ~busy))
-    totals = with_top_master(order_totals(wholesale, CUSTOMER, counted, craftsman))
-    totals = totals.withColumn("craftsman_name", F.col("top_master"))
-
     keys = ["order_month", "diff_order_date", *craftsman]
     measures = order_measures(CUSTOMER, counted)
-    return (
-        retail.stamped_by_day()
-        .orders(without=CUSTOMER)
-        .select(CUSTOMER.id, *keys, *aliased(measures))
-        .union(totals.select(CUSTOMER.id, *keys, *measures))
-        .groupBy(CUSTOMER.id)
-        .agg(F.collect_list(F.struct(*keys, *measures)).alias("orders"))
-        .select(CUSTOMER.id, F.inline("orders"))
-    )
+    retail = star if busy is None else star.with_fact(star.fact.where(~busy))
+    rows = retail.stamped_by_day().orders(without=CUSTOMER)
+    rows = rows.select(CUSTOMER.id, *keys, *aliased(measures))
+    if busy is not None:
+        totals = order_totals(star.with_fact(star.fact.where(busy)), CUSTOMER, counted, craftsman)
+        totals = with_top_master(totals).withColumn("craftsman_name", F.col("top_master"))
+        rows = rows.union(totals.select(*rows.columns))
+    lists = rows.groupBy(CUSTOMER.id).agg(F.collect_list(F.struct(*keys, *measures)).alias("rows"))
+    return lists.select(CUSTOMER.id, F.inline("rows"))
 
 
 CUSTOMER_MART = Mart(

@@ -9,13 +9,13 @@ from tallyloom.concurrency import parallel_map
 from tallyloom.functions.columns import fingerprint
 from tallyloom.marts.delta import delta_metrics
 from tallyloom.marts.mart import Mart, is_valid
-from tallyloom.operators.id_sets import flagged
+from tallyloom.operators.id_sets import flagged, id_set
 from tallyloom.operators.joins import union_all
 from tallyloom.operators.keys import with_new_ids
 from tallyloom.schemas import Table
 from tallyloom.sources.star import Star
 from tallyloom.storage.layer import Layer, Written
-from tallyloom.storage.months import grouped_by_month
+from tallyloom.storage.months import grouped_by_month, in_months
 
 ACTIONS = ("inserted", "updated", "unchanged", "rejected", "removed")
 
@@ -109,11 +109,25 @@ def compare(
 def with_last_action(marts: Layer, mart: Mart) -> DataFrame:
     """The mart, with what the last refresh did to each row.
 
-    `action` is 'inserted', 'updated' (recomputed, whether or not it differed) or 'kept'.
+    `action` is 'inserted', 'updated' (recomputed, whether or not it differed) or 'kept'. A run
+    recomputes whole owners or whole months, so a row was recomputed if both its owner and its month
+    are among the changes. That tells the rows apart without shuffling them.
     """
-    changes = marts.read(mart.changes).replace("unchanged", "updated", "action")
-    rows = marts.read(mart.table).join(changes, mart.key, "left")
-    return rows.select(*mart.table.columns, F.coalesce("action", F.lit("kept")).alias("action"))
+    changes, owner = marts.read(mart.changes), mart.owner.id
+    is_new = F.col("action") == "inserted"
+    extent = changes.agg(F.count("*"), F.count_if(is_new), F.collect_set("report_period"))
+    changed_rows, new_rows, months = extent.first()
+    owners = id_set(changes.select(owner), owner, changed_rows)
+    new_keys = id_set(changes.where(is_new).select(*mart.key), owner, new_rows)
+
+    rows = flagged(marts.read(mart.table), owners, owner, "owner_changed")
+    action = (
+        F.when(F.col("is_new"), "inserted")
+        .when(F.col("owner_changed") & in_months(mart.table, months), "updated")
+        .otherwise("kept")
+    )
+    rows = flagged(rows, new_keys, owner, "is_new")
+    return rows.select(*mart.table.columns, action.alias("action"))
 
 
 def _alters(mart: Mart, table: Table) -> Column:

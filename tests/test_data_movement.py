@@ -13,8 +13,9 @@ from tallyloom.marts.craftsman_report import CRAFTSMAN_MART
 from tallyloom.marts.customer_report import CUSTOMER_MART
 from tallyloom.marts.delta import affected_owners
 from tallyloom.marts.measures import order_totals
-from tallyloom.marts.publish import update_owners, write_all
+from tallyloom.marts.publish import update_owners, with_last_action, write_all
 from tallyloom.marts.queries import customer_report_full_build, order_detail_export
+from tallyloom.marts.refresh import backfill
 from tallyloom.marts.sql import CUSTOMER_REPORT
 from tallyloom.operators.joins import lookup, union_all
 from tallyloom.operators.merge import merge_in_order
@@ -312,3 +313,29 @@ def test_the_orders_of_many_affected_customers_are_picked_in_place(crowd, tmp_pa
     theirs = crowd.of_owners(CUSTOMER, affected.ids).fact
     assert "order_id" not in "".join(shuffles(theirs))
     assert values(theirs, "order_id") == [(n,) for n in range(1, 60, 2)]
+
+
+def test_report_rows_get_their_last_action_in_place(spark, crowd, tmp_path, shuffles):
+    marts = Layer(spark, f"{tmp_path}/marts")
+    write_all(marts, CUSTOMER_MART, crowd.with_fact(crowd.fact.where("customer_id < 40")))
+    update_owners(marts, CUSTOMER_MART, crowd, spark.range(20, 60).toDF("customer_id"))
+    marts.fold_patches(CUSTOMER_MART.table)
+
+    rows = with_last_action(marts, CUSTOMER_MART)
+
+    assert "customer_expenses" not in "".join(shuffles(rows))
+    expected = [(n, ("kept", "updated", "inserted")[n // 20]) for n in range(60)]
+    assert values(rows, "customer_id", "action") == expected
+
+
+def test_after_a_backfill_a_customers_other_months_count_as_kept(spark, given, tmp_path):
+    marts, star = Layer(spark, str(tmp_path)), Star.read(spark, given)
+    star = star.with_fact(star.fact.withColumn("customer_id", F.lit(1).cast("bigint")))
+    marts.create_if_missing(*CUSTOMER_MART.tables)
+    write_all(marts, CUSTOMER_MART, star)
+    assert values(with_last_action(marts, CUSTOMER_MART), "action") == [("kept",)] * 2
+
+    backfill(marts, CUSTOMER_MART, star, "2024-01", "2024-01")
+
+    actions = values(with_last_action(marts, CUSTOMER_MART), "report_period", "action")
+    assert actions == [("2023-05", "kept"), ("2024-01", "updated")]
